@@ -1,6 +1,6 @@
 """Arithmetic on zoneless UTC timestamps that doesn't depend on the session time zone.
 
-``date_trunc``, ``date_format`` and ``unix_micros`` pass through the session zone and go wrong
+``date_trunc``, ``date_format`` and ``timestampdiff`` pass through the session zone and go wrong
 around its daylight saving changes, so the jobs use these instead. Arguments are column names or
 SQL expressions.
 """
@@ -37,7 +37,7 @@ def utc_clock() -> Column:
 
 def elapsed(unit: str, start: str, end: str) -> Column:
     """The whole ``unit``s (MICROSECOND, MINUTE, HOUR and so on) from ``start`` to ``end``."""
-    return F.expr(f"timestampdiff({unit}, {start}, {end})")
+    return F.expr(f"({end} - {start}) DIV INTERVAL 1 {unit}")
 
 
 def epoch_micros(time: str) -> Column:

@@ -43,6 +43,10 @@ class Lake:
     def silver(self) -> str:
         return f"{self.root}/silver"
 
+    def view(self, name: str) -> str:
+        """The tables and the progress of a job that keeps its output up to date."""
+        return f"{self.root}/views/{name}"
+
     def report(self, name: str) -> str:
         return f"{self.root}/reports/{name}"
 

@@ -30,6 +30,7 @@ def decode(messages: DataFrame, registry: DataFrame) -> DataFrame:
 
     - ``table_name``: the table of the topic
     - ``error_reason``: null for accepted messages
+    - ``op``: the op as it was sent
     - ``_op``: 'delete' for op 'd', 'r' without an op, else the op; null for rejected messages
     - ``payload``, ``before``: images for :mod:`changelake.functions.fields`, null unless objects
     - ``tx_id``: the transaction in the source
@@ -42,14 +43,15 @@ def decode(messages: DataFrame, registry: DataFrame) -> DataFrame:
         .join(schemas, "_schema_id", "left")
         .withColumn("_json", as_json.cast("string"))
         .transform(_parse_whole_json)
-        .selectExpr("*", "try_variant_get(_parsed, '$[0].op', 'string') AS _code")
+        .selectExpr("*", "try_variant_get(_parsed, '$[0].op', 'string') AS op")
         .selectExpr("*", _once(_at_payload(f"try_variant_get(_parsed, {{path}}, '{IMAGE_TYPE}')"), "payload"))
     )
-    operation = f"CASE WHEN _code = 'd' THEN '{DELETE}' WHEN _code != '' THEN _code ELSE 'r' END"
+    operation = f"CASE WHEN op = 'd' THEN '{DELETE}' WHEN op != '' THEN op ELSE 'r' END"
     return parsed.select(
         *messages.columns,
         wire.table_name().alias("table_name"),
         _rejection_reason().alias("error_reason"),
+        "op",
         F.expr(f"CASE WHEN size(payload) > 0 THEN {operation} END AS _op"),
         "payload",
         F.expr(f"try_variant_get(_parsed, '$[0].before', '{IMAGE_TYPE}') AS before"),
@@ -67,7 +69,7 @@ def rejected(decoded: DataFrame) -> DataFrame:
 
 def for_routing(decoded: DataFrame) -> DataFrame:
     """Just what :func:`bronze_rows` and :func:`dead_letters` need, for caching between the two."""
-    return decoded.drop("before", "tx_id", "headers").withColumn("msg_value", F.expr("IF(_op IS NULL, msg_value, NULL)"))
+    return decoded.drop("op", "before", "tx_id", "headers").withColumn("msg_value", F.expr("IF(_op IS NULL, msg_value, NULL)"))
 
 
 def bronze_rows(decoded: DataFrame, table: Table, ingested_at: str = "msg_timestamp") -> DataFrame:
@@ -128,7 +130,7 @@ def _once(expression: str, name: str) -> str:
 def _at_payload(expression: str) -> str:
     """``expression`` with ``{path}`` standing for the JSON path of the payload."""
     before, after = (expression.format(path=f"'$[0].{image}'") for image in ("before", "after"))
-    return f"IF(_code = 'd', {before}, {after})"
+    return f"IF(op = 'd', {before}, {after})"
 
 
 def _parse_whole_json(texts: DataFrame) -> DataFrame:
@@ -177,6 +179,6 @@ def _rejection_reason() -> Column:
         WHEN {envelope_type} != 'dict' THEN concat('envelope is not a dict (got ', {envelope_type}, ')')
         WHEN to_json({payload}) NOT IN ({_BLANK_JSON})
         THEN concat('payload is not a dict (got ', {_type_word(payload, _at_payload(text_at))}, ')')
-        WHEN _code = 'd' THEN 'delete op missing \\'before\\' payload'
-        ELSE concat('no \\'after\\' payload for op=\\'', coalesce(_code, 'None'), '\\'')
+        WHEN op = 'd' THEN 'delete op missing \\'before\\' payload'
+        ELSE concat('no \\'after\\' payload for op=\\'', coalesce(op, 'None'), '\\'')
     END""")

@@ -16,8 +16,9 @@ from changelake.operators.latest import current
 from changelake.session import configured
 from changelake.sinks.appends import write_folders
 from changelake.sinks.stored import StoredTable
-from changelake.sources.bronze import read_bronze, read_landed
+from changelake.sources.bronze import ingested_between, read_bronze, read_landed
 from changelake.sources.dataset import Dataset
+from changelake.sources.parquet import scan
 from changelake.tables import ORDERS, PRODUCTS, Table
 from changelake.workspace import new_workspace
 
@@ -36,7 +37,7 @@ def compact(source: str, table: Table, target: StoredTable, file_bytes: int = DE
     An hour gets one file, or several of up to roughly ``file_bytes``.
     """
     spark = target.spark
-    bronze = read_bronze(spark, source, table)
+    bronze = scan(spark, source, table.landed_schema)
     rows_per_file = max(1, file_bytes * bronze.count() // max(1, files.size_of(spark, source)))
     with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(file_bytes)}):
         return _rewrite(without_copies(bronze), target, maxRecordsPerFile=rows_per_file)
@@ -47,8 +48,8 @@ def prune(source: str, table: Table, target: StoredTable, cutoff: datetime) -> s
 
     The state at the cutoff and at every later instant stays the same. Returns the new location.
     """
-    old = read_bronze(target.spark, source, table, before=cutoff)
-    recent = read_bronze(target.spark, source, table, since=cutoff)
+    bronze = scan(target.spark, source, table.landed_schema)
+    old, recent = ingested_between(bronze, None, cutoff), ingested_between(bronze, cutoff, None)
     return _rewrite(current(old, table.key).unionByName(recent.distinct()), target)
 
 

@@ -15,10 +15,11 @@ from changelake.lake import Lake
 from changelake.operators.envelopes import declared_columns, decode, row_id
 from changelake.operators.frames import union_all
 from changelake.operators.latest import first_per_key
+from changelake.sinks.stored import StoredTable
 from changelake.sources.dataset import Dataset
 from changelake.sources.topics import MESSAGE_ID, FileTopics
 from changelake.tables import DEAD_LETTER_PREFIX, DEAD_LETTER_TOPICS, DELETE
-from changelake.workspace import materialize, new_workspace
+from changelake.workspace import new_workspace
 
 _LETTER = (*MESSAGE_ID, "msg_timestamp", "msg_key")
 
@@ -82,13 +83,16 @@ def salvage(letters: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def replayable(salvaged: DataFrame) -> DataFrame:
-    """The whole rows from :func:`salvage` as dead letters that a replay accepts."""
-    return salvaged.where("outcome = 'repaired'").select(
+def repair(letters: DataFrame, registry: DataFrame, lake: Lake) -> DataFrame:
+    """Store and return the result of :func:`salvage`, and write its whole rows as letters to replay."""
+    salvaged = StoredTable(letters.sparkSession, lake.report("repairs")).replace(salvage(letters, registry))
+    replayable = salvaged.where("outcome = 'repaired'").select(
         *_LETTER,
         F.col("envelope").cast("binary").alias("msg_value"),
         wire.reason_headers("concat('repaired: ', method)").alias("headers"),
     )
+    FileTopics(lake.repaired).forward(replayable)
+    return salvaged
 
 
 def _text_proposals(letters: DataFrame) -> DataFrame:
@@ -182,6 +186,4 @@ def _replace_all(text: Column, replacements: dict[str, str]) -> Column:
 def dead_letter_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try to repair every malformed dead letter, and write the whole ones as messages to replay."""
     data, lake = Dataset(spark, data_dir), Lake(new_workspace(spark, "repair"))
-    salvaged = materialize(salvage(data.dead_letters(*DEAD_LETTER_TOPICS), data.registry()), lake.report("repairs"))
-    FileTopics(lake.repaired).forward(replayable(salvaged))
-    return salvaged.drop("msg_key")
+    return repair(data.dead_letters(*DEAD_LETTER_TOPICS), data.registry(), lake).drop("msg_key")

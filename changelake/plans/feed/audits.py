@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.functions import wire
@@ -12,7 +12,7 @@ from changelake.operators.latest import first_per_key
 from changelake.operators.sequences import Histories, offset_blocks
 from changelake.sources.dataset import Dataset
 from changelake.sources.topics import MESSAGE_ID
-from changelake.tables import CHANGE_TOPICS, DELETE, ORDERS, Table
+from changelake.tables import CHANGE_TOPICS, ORDERS, Table
 
 # These change with every update, so an audit trail leaves them out.
 _UPDATE_STAMPS = ("modified_at", "modified_by")
@@ -57,7 +57,7 @@ def schema_drift(decoded: DataFrame) -> DataFrame:
 def changed_columns(decoded: DataFrame) -> DataFrame:
     """For each update that has both images, the columns whose typed values differ."""
 
-    def compare(table: Table):
+    def compare(table: Table) -> Column:
         audited = [field for field in table.fields if field.name not in _UPDATE_STAMPS]
         return changed_fields("before", "payload", audited)
 
@@ -75,13 +75,13 @@ def broken_chains(decoded_orders: DataFrame) -> DataFrame:
     changes = accepted(decoded_orders).select(
         "msg_partition",
         "msg_offset",
-        "_op",
+        "op",
         wire.value_digest().alias("digest"),
         read_row("payload", ORDERS.fields).alias("row"),
         F.when(F.size("before") > 0, read_row("before", ORDERS.fields)).alias("found"),
     )
     originals = first_per_key(changes, ["digest", "msg_partition"], ["msg_offset"]).selectExpr(
-        "msg_partition", "msg_offset", "row.order_id", "found", f"IF(_op = '{DELETE}', NULL, row) AS left_behind"
+        "msg_partition", "msg_offset", "row.order_id", "found", "IF(op = 'd', NULL, row) AS left_behind"
     )
     return (
         Histories(["order_id", "msg_partition"], ["msg_offset"], offset_blocks("msg_offset"))
@@ -120,7 +120,7 @@ def classify_tombstones(messages: DataFrame, registry: DataFrame) -> DataFrame:
         "msg_partition",
         "tombstone_offset AS msg_offset",
         "previous_offset",
-        f"_op <=> '{DELETE}' AS follows_delete",
+        "_op IS NOT NULL AND op <=> 'd' AS follows_delete",
     )
 
 
@@ -129,12 +129,12 @@ def transactions(decoded: DataFrame) -> DataFrame:
     changes = (
         accepted(decoded)
         .where("tx_id IS NOT NULL")
-        .groupBy("tx_id", "topic", "_op", wire.value_digest())
+        .groupBy("tx_id", "topic", "op", wire.value_digest())
         .agg(F.min("msg_timestamp").alias("sent"))
     )
     return changes.groupBy("tx_id").agg(
         F.count("*").alias("changes"),
-        F.expr(f"count_if(_op = '{DELETE}') AS deletes"),
+        F.expr("count_if(op = 'd') AS deletes"),
         F.count_distinct("topic").alias("tables_touched"),
         F.min("sent").alias("first_sent"),
         F.max("sent").alias("last_sent"),

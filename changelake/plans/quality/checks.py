@@ -6,10 +6,10 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from py4j.protocol import Py4JJavaError
 
 from changelake.lake import Lake
 from changelake.operators.frames import union_all
@@ -123,32 +123,46 @@ CHECKS = (
 )
 
 
-def run_checks(spark: SparkSession, silver: Silver, lake: Lake, checks: Sequence[Check] = CHECKS) -> DataFrame:
-    """Store the rows of each check as a report of ``lake``, and store and return the verdicts.
+@dataclass(frozen=True)
+class CheckRun:
+    """The stored rows of each check that ran, and one verdict per expectation."""
+
+    findings: dict[str, DataFrame]
+    verdicts: DataFrame
+
+
+def run_checks(spark: SparkSession, silver: Silver, lake: Lake, checks: Sequence[Check] = CHECKS) -> CheckRun:
+    """Run ``checks``, and store their rows and the verdicts as reports of ``lake``.
 
-    A check that can't run doesn't stop the others. It is listed as failed, with nothing observed.
+    A check that can't run, say for want of its table, doesn't stop the others. It is listed as
+    failed, with nothing observed.
     """
 
-    def observe(check: Check) -> DataFrame | None:
+    def attempt(check: Check) -> DataFrame | None:
         try:
-            findings = StoredTable(spark, lake.report(check.name)).replace(check.findings(silver))
+            return StoredTable(spark, lake.report(check.name)).replace(check.findings(silver))
         except (PySparkException, Py4JJavaError, KeyError):
             log.exception("The check %s could not run", check.name)
-            return spark.range(1).select(F.lit(check.name).alias("check_name"), F.expr("bigint(NULL) AS observed"))
-        if check.violations is None:
             return None
-        return findings.select(F.lit(check.name).alias("check_name"), F.expr(check.violations).alias("observed"))
 
-    observations = union_all(rows for rows in side_by_side(spark, observe, checks) if rows is not None)
-    verdicts = observations.selectExpr("check_name", "0L AS expected", "observed", "observed <=> 0 AS passed")
-    return StoredTable(spark, lake.report("verdicts")).replace(verdicts)
+    results = zip(checks, side_by_side(spark, attempt, checks))
+    findings = {check.name: rows for check, rows in results if rows is not None}
+    observations = []
+    for check in checks:
+        name = F.lit(check.name).alias("check_name")
+        if check.name not in findings:
+            observations.append(spark.range(1).select(name, F.expr("bigint(NULL) AS observed")))
+        elif check.violations:
+            observations.append(findings[check.name].select(name, F.expr(f"{check.violations} AS observed")))
+    verdicts = union_all(observations).selectExpr("check_name", "0L AS expected", "observed", "observed <=> 0 AS passed")
+    return CheckRun(findings, StoredTable(spark, lake.report("verdicts")).replace(verdicts))
 
 
 def silver_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish silver, run all checks on the stored tables, and tell which expectations hold."""
     lake = Lake(new_workspace(spark, "checks"))
     silver = rebuild(Dataset(spark, data_dir).bronze_tables(), Schema(spark, lake.silver))
-    return run_checks(spark, silver, lake)
+    return run_checks(spark, silver, lake).verdicts
 
 
 def check_duplicate_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:

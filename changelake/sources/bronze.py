@@ -14,25 +14,21 @@ from changelake.tables import TABLES, Table
 
 
 def read_bronze(
-    spark: SparkSession,
-    path: str,
-    table: Table,
-    since: datetime | None = None,
-    before: datetime | None = None,
+    spark: SparkSession, path: str, table: Table, since: datetime | None = None, before: datetime | None = None
 ) -> DataFrame:
-    """The bronze rows at ``path``, optionally only those ingested from ``since`` to ``before``.
+    """The bronze rows at ``path``, optionally only those ingested from ``since`` to ``before``."""
+    return ingested_between(scan(spark, path, table.bronze_schema), since, before)
 
-    Hourly folders outside that time aren't opened.
-    """
-    rows = scan(spark, path, table.bronze_schema)
-    folder = _hourly_folder()
+
+def ingested_between(scanned: DataFrame, since: datetime | None, before: datetime | None) -> DataFrame:
+    """Restrict a scan of bronze files in time. Hourly folders outside that time aren't opened."""
     if since is not None:
-        rows = rows.where((folder == "") | (folder >= _folder_of(since)))
-        rows = rows.where(F.col("_ingested_at") >= instant(since))
+        scanned = scanned.where((_hourly_folder() == "") | (_hourly_folder() >= _folder_of(since)))
+        scanned = scanned.where(F.col("_ingested_at") >= instant(since))
     if before is not None:
-        rows = rows.where(folder <= _folder_of(before))
-        rows = rows.where(F.col("_ingested_at") < instant(before))
-    return rows
+        scanned = scanned.where(_hourly_folder() <= _folder_of(before))
+        scanned = scanned.where(F.col("_ingested_at") < instant(before))
+    return scanned
 
 
 def read_all_bronze(spark: SparkSession, root: str) -> dict[Table, DataFrame]:
@@ -44,10 +40,9 @@ def read_all_bronze(spark: SparkSession, root: str) -> dict[Table, DataFrame]:
 
 def read_landed(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """The bronze rows at ``path``, if any, with ``_topic``, ``_extra`` and the ``folder`` they lie in."""
-    schema = f"{table.bronze_schema}, _topic string, _extra string"
     if not files.exists(spark, path):
-        return no_rows(spark, f"{schema}, folder string")
-    return scan(spark, path, schema).withColumn("folder", _hourly_folder())
+        return no_rows(spark, f"{table.landed_schema}, folder string")
+    return scan(spark, path, table.landed_schema).withColumn("folder", _hourly_folder())
 
 
 def _hourly_folder() -> Column:

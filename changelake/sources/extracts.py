@@ -1,4 +1,4 @@
-"""Read full extracts of source tables from the database itself."""
+"""Read full extracts of source tables, from files or from the database itself."""
 
 from __future__ import annotations
 
@@ -6,9 +6,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changelake.sources.parquet import scan
 from changelake.tables import Table
 
 
+def read_extract(spark: SparkSession, address: str, table: Table) -> DataFrame:
+    """All rows of ``table`` from the database at a ``jdbc:`` address, or else from Parquet files."""
+    if address.startswith("jdbc:"):
+        return read_database_table(spark, address, table)
+    return scan(spark, address, table.row_schema)
+
+
 def read_database_table(spark: SparkSession, url: str, table: Table, connections: int = 16) -> DataFrame:
     """All rows of ``table`` in the schema APP, in their declared types, read over JDBC in id ranges.
 

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from importlib import resources
 
 
-def statement_of(query: Callable) -> str:
-    """The text of the ``.sql`` file that lies beside ``query`` and shares its name."""
-    package = query.__module__.rpartition(".")[0]
-    return resources.files(package).joinpath(f"{query.__name__}.sql").read_text(encoding="utf-8")
+def statement_of(query: Callable) -> str | None:
+    """The text of the ``.sql`` file that lies beside ``query`` and shares its name, if there is one."""
+    file = resources.files(query.__module__.rpartition(".")[0]) / f"{query.__name__}.sql"
+    return file.read_text(encoding="utf-8") if file.is_file() else None

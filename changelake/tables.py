@@ -90,6 +90,11 @@ class Table:
     def bronze_schema(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.bronze_fields)
 
+    @property
+    def landed_schema(self) -> str:
+        """The bronze columns, the topic that a row came from, and its undeclared fields as JSON."""
+        return f"{self.bronze_schema}, _topic string, _extra string"
+
     @property
     def silver_name(self) -> str:
         return f"stg_{self.name}"

@@ -4,6 +4,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward import awkward_tables
+from tests.building import write_dataset
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -34,3 +37,19 @@ def data_root():
 def sample(data_root):
     """Three weeks of a small shop, with all the dirt that the feed brings."""
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory):
+    return write_dataset(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory):
+    return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def data_dir(request):
+    """Each of the datasets in turn."""
+    return request.getfixturevalue(request.param)
