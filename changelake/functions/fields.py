@@ -1,17 +1,16 @@
 """Read the fields of a row image into declared column types.
 
 An image is a ``map<string, variant>``. Reading is strict and never fails: a value that is
-missing, malformed, of another JSON type or out of range gives null. The readers are composed as
-SQL text, which Spark parses in one call however wide the table is.
+missing, malformed, of another JSON type or out of range gives null.
+
+A reader is a piece of a select list. Its items build on one another as lateral column aliases, so
+each step is computed once and stays in generated code. The last item is the typed column.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from changelake.functions.times import EPOCH
 from changelake.tables import ID, PRICE, QUANTITY, TEXT, TIME, Field
 
@@ -22,128 +21,94 @@ _FIRST_MICROS = -62_135_596_800_000_000
 _LAST_MICROS = 253_402_300_799_999_999
 
 
-def read_field(image: str, field: Field) -> Column:
-    """The typed value of ``field`` in the column ``image``."""
-    return F.expr(f"{_field_sql(image, field)} AS {field.name}")
-
-
-def read_row(image: str, fields: Iterable[Field]) -> Column:
-    """A struct of the typed values of ``fields`` in the column ``image``."""
-    members = ", ".join(f"{_field_sql(image, field)} AS {field.name}" for field in fields)
-    return F.expr(f"struct({members})")
-
-
-def read_text(variant: str) -> Column:
-    """The text in a variant; null if it holds anything else."""
-    return F.expr(_text(variant))
-
-
-def read_id(image: str, name: str) -> Column:
-    """The id in ``image`` whose lower-case field name is the value of the SQL expression ``name``."""
-    return F.expr(_let("field", f"coalesce({image}[upper({name})], {image}[{name}])", _id("field")))
-
-
-def changed_fields(before: str, after: str, fields: Iterable[Field]) -> Column:
-    """The names of those ``fields`` whose typed values differ between two images, joined by commas."""
-    names = ", ".join(
-        f"IF({_field_sql(before, field)} <=> {_field_sql(after, field)}, NULL, '{field.name}')" for field in fields
-    )
-    return F.expr(f"concat_ws(',', {names})")
+def read_fields(image: str, fields: Iterable[Field], prefix: str = "") -> list[str]:
+    """Items for ``selectExpr`` that give each of ``fields`` a typed column, named with ``prefix``."""
+    return [item for field in fields for item in read_value(field_of(image, field), field.type, prefix + field.name)]
 
 
-def unreadable_fields(image: str, fields: Iterable[Field]) -> Column:
-    """The names of those ``fields`` that hold a value in ``image``, yet are read as null."""
-    names = []
-    for field in fields:
-        value = _lookup(image, field)
-        present = f"{value} IS NOT NULL AND NOT is_variant_null({value})"
-        names.append(f"CASE WHEN {present} AND {_field_sql(image, field)} IS NULL THEN '{field.name}' END")
-    return F.expr(f"array_compact(array({', '.join(names)}))")
+def read_value(variant: str, column_type: str, name: str) -> list[str]:
+    """Items for ``selectExpr`` that end with column ``name``: the SQL ``variant`` as a ``column_type``."""
+    json = f"_{name}_json"
+    *steps, value = _READERS[column_type](json)
+    return [f"{variant} AS {json}", *steps, f"{value} AS {name}"]
 
 
-def undeclared_fields(image: str, fields: Iterable[Field]) -> Column:
-    """A JSON object of whatever ``image`` holds beside ``fields``; null if there is nothing."""
-    declared = ", ".join(f"'{field.name.upper()}', '{field.name}'" for field in fields)
-    others = f"map_filter({image}, (name, value) -> name NOT IN ({declared}))"
-    return F.expr(_let("others", others, "CASE WHEN size(others) > 0 THEN to_json(others) END"))
-
-
-def _field_sql(image: str, field: Field) -> str:
-    return _READERS[field.type](_lookup(image, field))
-
-
-def _lookup(image: str, field: Field) -> str:
-    """The source sends names in upper case; other producers use lower case."""
+def field_of(image: str, field: Field) -> str:
+    """SQL for the variant of a field. The source sends names in upper case, other producers in lower."""
     return f"coalesce({image}['{field.name.upper()}'], {image}['{field.name}'])"
 
 
-def _let(name: str, value: str, body: str) -> str:
-    """Evaluate ``value`` once, however often ``body`` uses it under ``name``."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+def text_in(variant: str) -> str:
+    """SQL for the text in a variant; null if it holds anything else."""
+    return _only(variant, "STRING", TEXT)
 
 
-def _exactly(variant: str, json_type: str, sql_type: str) -> str:
+def _only(variant: str, json_type: str, sql_type: str) -> str:
     return f"CASE WHEN schema_of_variant({variant}) = '{json_type}' THEN try_cast({variant} AS {sql_type}) END"
 
 
-def _text(variant: str) -> str:
-    return _exactly(variant, "STRING", TEXT)
+def _text(json: str) -> list[str]:
+    return [text_in(json)]
 
 
-def _quantity(variant: str) -> str:
-    return _exactly(variant, "BIGINT", QUANTITY)
+def _quantity(json: str) -> list[str]:
+    return [_only(json, "BIGINT", QUANTITY)]
 
 
-def _time(variant: str) -> str:
+def _time(json: str) -> list[str]:
     """Times are epoch microseconds."""
-    micros = f"try_cast({variant} AS bigint)"
-    return f"""CASE
-        WHEN schema_of_variant({variant}) = 'BIGINT' AND {micros} >= {_FIRST_MICROS} AND {micros} <= {_LAST_MICROS}
-        THEN timestampadd(MICROSECOND, {micros}, {EPOCH})
-    END"""
+    micros = f"{json}_micros"
+    return [
+        f"{_only(json, 'BIGINT', 'bigint')} AS {micros}",
+        f"IF({micros} BETWEEN {_FIRST_MICROS} AND {_LAST_MICROS}, timestampadd(MICROSECOND, {micros}, {EPOCH}), NULL)",
+    ]
 
 
-def _id(variant: str) -> str:
+def _id(json: str) -> list[str]:
     """An id is an integer, or a whole number written as ``{scale, value}``."""
-    scale = f"try_variant_get({variant}, '$.scale')"
-    unscaled = _signed_bytes(_text(f"try_variant_get({variant}, '$.value')"))
-    number = f"named_struct('scale', {_quantity(scale)}, 'digits', {unscaled})"
-    digits = """CASE
-        WHEN n.scale = 0 OR (n.digits = '0' AND n.scale IS NOT NULL) THEN n.digits
-        WHEN n.scale < -38 OR n.scale > 38 THEN NULL
-        WHEN n.scale < 0 THEN concat(n.digits, repeat('0', -n.scale))
-        WHEN endswith(n.digits, repeat('0', n.scale)) THEN left(n.digits, length(n.digits) - n.scale)
+    parts, scale, digits = f"{json}_parts", f"{json}_scale", f"{json}_digits"
+    scaled = f"""CASE
+        WHEN {scale} = 0 OR {digits} = '0' THEN {digits}
+        WHEN {scale} NOT BETWEEN -38 AND 38 THEN NULL
+        WHEN {scale} < 0 THEN concat({digits}, repeat('0', -{scale}))
+        WHEN endswith({digits}, repeat('0', {scale})) THEN left({digits}, length({digits}) - {scale})
     END"""
-    scaled = f"try_cast({_let('n', number, digits)} AS {ID})"
-    return f"CASE WHEN {scale} IS NULL THEN {_exactly(variant, 'BIGINT', ID)} ELSE {scaled} END"
+    return [
+        f"try_cast({json} AS struct<scale: variant, value: variant>) AS {parts}",
+        f"{_only(f'{parts}.scale', 'BIGINT', 'int')} AS {scale}",
+        *_signed_bytes(f"{parts}.value", digits),
+        f"IF({scale} IS NULL, {_only(json, 'BIGINT', ID)}, try_cast({scaled} AS {ID}))",
+    ]
 
 
-def _price(variant: str) -> str:
+def _price(json: str) -> list[str]:
     """A price is a number, with halves going up, or the bytes of its hundredths."""
-    hundredths = _signed_bytes(f"CAST({variant} AS string)")
-    return f"""CASE
-        WHEN substring_index(schema_of_variant({variant}), '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')
-        THEN try_cast({variant} AS {PRICE})
-        WHEN schema_of_variant({variant}) = 'STRING'
-        THEN try_cast(try_cast({hundredths} AS bigint) * 0.01 AS {PRICE})
-    END"""
-
-
-def _signed_bytes(base64_text: str) -> str:
-    """The decimal digits of base64 big-endian two's-complement bytes, for up to 128 bits."""
-    padded = "length(encoded) = 4 * ((length(decoded) + 2) DIV 3)"
-    checked = _let("decoded", "try_to_binary(encoded, 'base64')", f"CASE WHEN {padded} THEN hex(decoded) END")
-    without_filler = "regexp_replace(h, '^((00)+(?=[0-7])|(FF)+(?=[89A-F]))', '')"
-    sign = "IF(h >= '8', 'F', '0')"
-    wide = f"""CASE WHEN length(w) <= 32 THEN CAST(try_add(
-        try_multiply(CAST(conv(left(lpad(w, 32, {sign}), 16), 16, -10) AS decimal(19)), {2**64}),
-        CAST(conv(right(lpad(w, 32, {sign}), 16), 16, 10) AS decimal(20))
-    ) AS string) END"""
-    digits = f"""CASE
-        WHEN length(h) > 16 THEN {_let("w", without_filler, wide)}
-        WHEN length(h) > 0 THEN conv(lpad(h, 16, {sign}), 16, -10)
-    END"""
-    return _let("h", _let("encoded", base64_text, checked), digits)
+    hundredths = f"{json}_hundredths"
+    is_number = f"substring_index(schema_of_variant({json}), '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')"
+    return [
+        *_signed_bytes(json, hundredths),
+        f"IF({is_number}, try_cast({json} AS {PRICE}), try_cast(try_cast({hundredths} AS bigint) * 0.01 AS {PRICE}))",
+    ]
+
+
+def _signed_bytes(variant: str, name: str) -> list[str]:
+    """Steps to column ``name``: the decimal digits of base64 big-endian two's-complement bytes.
+
+    Numbers of over 124 bits give null. No id or price comes near that, whatever its scale.
+    """
+    base64, nibbles, sign = f"{name}_base64", f"{name}_hex", f"{name}_sign"
+    high = f"CAST(conv(substr(concat(repeat({sign}, 16), {nibbles}), -32, 16), 16, -10) AS decimal(19))"
+    low = f"CAST(conv(right({nibbles}, 16), 16, 10) AS decimal(20))"
+    return [
+        f"nullif({text_in(variant)}, '') AS {base64}",
+        f"hex(try_to_binary({base64}, 'base64')) AS {nibbles}",
+        f"IF({nibbles} >= '8', 'F', '0') AS {sign}",
+        f"""CASE
+            WHEN length({base64}) != 4 * ((length({nibbles}) + 4) DIV 6) THEN NULL
+            WHEN length({nibbles}) <= 16 THEN conv(lpad({nibbles}, 16, {sign}), 16, -10)
+            WHEN length(trim(LEADING {sign} FROM {nibbles})) < 32 THEN string({high} * {2**64} + {low})
+        END AS {name}""",
+    ]
 
 
 _READERS = {ID: _id, QUANTITY: _quantity, TEXT: _text, PRICE: _price, TIME: _time}
