@@ -1,13 +1,14 @@
 """Render Avro data as JSON, so that both wire formats share one set of Spark expressions.
 
 ``from_avro`` needs an extra package and one schema per column, whereas a topic mixes schema
-versions. This Arrow function takes the schema from a second column. It reads all messages of a
-schema at once, field by field, with array operations.
+versions. This Arrow function picks the schema by id. It reads all messages of a schema at once,
+field by field, with array operations.
 """
 
 import base64
 import json
 import sys
+from collections.abc import Mapping
 from decimal import Decimal
 
 import numpy as np
@@ -23,25 +24,30 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _BYTES = pa.large_binary()
 
 
-def avro_to_json(datum: Column, schema_text: Column) -> Column:
-    """The JSON bytes of one datum in Avro's binary encoding.
+def avro_to_json(datum: Column, schema_id: Column, schemas: Mapping[int, str]) -> Column:
+    """The JSON bytes of one datum in Avro's binary encoding. ``schemas`` holds schema texts by id.
 
     Decimals become numbers and other bytes base64 text. The result is null if the datum is cut
-    off or damaged, if the schema is null or unreadable, or if the datum holds an array, a map or
-    a floating-point number, none of which a captured column produces.
+    off or damaged, if its schema is unknown or unreadable, or if it holds an array or a map,
+    which no captured column produces.
     """
-    return F.arrow_udf(_render_batch, "binary")(datum, schema_text)
 
+    @F.arrow_udf("binary")
+    def render_avro(data: pa.Array, schema_ids: pa.Array) -> pa.Array:
+        return render_batch(data, schema_ids, schemas)
 
-def _render_batch(data: pa.Array, schema_texts: pa.Array) -> pa.Array:
-    schemas = schema_texts.dictionary_encode()
-    schema_numbers = schemas.indices.fill_null(-1).to_numpy()
+    return render_avro(datum, schema_id)
+
+
+def render_batch(data: pa.Array, schema_ids: pa.Array, schemas: Mapping[int, str]) -> pa.Array:
+    """What :func:`avro_to_json` does to one batch of rows."""
+    ids = schema_ids.fill_null(-1).to_numpy()
     pieces = []
-    for number, text in enumerate(schemas.dictionary.to_pylist()):
-        rows = np.flatnonzero(schema_numbers == number)
+    for schema_id in schemas.keys() & set(np.unique(ids).tolist()):
+        rows = np.flatnonzero(ids == schema_id)
         cursors = _Cursors(data.take(rows).fill_null(b"").cast(_BYTES))
         try:
-            texts = _render(_resolve(json.loads(text), {}, ""), cursors, np.arange(len(rows)))
+            texts = _render(_resolve(json.loads(schemas[schema_id]), {}, ""), cursors, np.arange(len(rows)))
         except (ValueError, KeyError, TypeError, RecursionError):
             continue
         pieces.append((rows[~cursors.broken], texts.filter(~cursors.broken)))
@@ -110,6 +116,9 @@ def _render(schema: dict, cursors: _Cursors, rows: np.ndarray) -> pa.Array:
             return _concat(len(rows), pa.array(cursors.integers(rows) != 0).cast(pa.string()))
         case "int" | "long":
             return _concat(len(rows), pa.array(cursors.integers(rows)).cast(pa.string()))
+        case "float" | "double":
+            layout = np.dtype("<f4" if schema["type"] == "float" else "<f8")
+            return _render_floats(cursors.chunks(rows, layout.itemsize), layout)
         case "string":
             return _concat(len(rows), b'"', _escape(cursors.chunks(rows, cursors.integers(rows))), b'"')
         case "bytes" | "fixed":
@@ -144,6 +153,12 @@ def _choices(cursors: _Cursors, rows: np.ndarray, options: int) -> np.ndarray:
     return np.where(cursors.broken[rows], -1, choices)
 
 
+def _render_floats(chunks: pa.Array, layout: np.dtype) -> pa.Array:
+    """JSON has no words for infinity and NaN, so those become null."""
+    numbers = np.array(chunks.to_pylist(), f"S{layout.itemsize}").view(layout)
+    return _concat(len(numbers), pa.array(np.where(np.isfinite(numbers), numbers.astype(str), "null")))
+
+
 def _render_bytes(chunks: pa.Array, schema: dict) -> pa.Array:
     values = chunks.to_numpy(zero_copy_only=False)
     if schema.get("logicalType") == "decimal":

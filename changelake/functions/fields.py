@@ -1,149 +1,137 @@
 """Read the fields of a row image into declared column types.
 
 An image is a ``map<string, variant>``. Reading is strict and never fails: a value that is
-missing, malformed, of another JSON type or out of range gives null. The readers are composed as
-SQL text, which Spark parses in one call however wide the table is.
+missing, malformed, of another JSON type or out of range gives null.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from changelake.functions.times import EPOCH
+from changelake.functions.times import from_epoch_micros
 from changelake.tables import ID, PRICE, QUANTITY, TEXT, TIME, Field
 
 IMAGE_TYPE = "map<string, variant>"
 
-# Epoch microseconds of the first and last instants of the years 1 to 9999.
-_FIRST_MICROS = -62_135_596_800_000_000
-_LAST_MICROS = 253_402_300_799_999_999
+# The most digits that a decimal holds, and so the most by which a scale can shift one.
+_MAX_DIGITS = 38
 
 
-def read_field(image: str, field: Field) -> Column:
-    """The typed value of ``field`` in the column ``image``."""
-    return F.expr(f"{_field_sql(image, field)} AS {field.name}")
+def read_row(image: str, fields: Sequence[Field]) -> Column:
+    """A struct of the typed values of ``fields`` in the column ``image``.
 
+    The fields of one type pass through their reader as one array, which keeps the plan small
+    however wide the row is.
+    """
+    names = defaultdict(list)
+    for field in fields:
+        names[field.type].append(field.name)
 
-def read_row(image: str, fields: Iterable[Field]) -> Column:
-    """A struct of the typed values of ``fields`` in the column ``image``."""
-    members = ", ".join(f"{_field_sql(image, field)} AS {field.name}" for field in fields)
-    return F.expr(f"struct({members})")
+    def read_all(column_type: str) -> Column:
+        values = F.transform(F.lit(names[column_type]), lambda name: field_of(image, name))
+        return F.transform(values, _READERS[column_type]).alias(column_type)
 
+    def as_row(typed: Column) -> Column:
+        return F.struct(*[typed[field.type][names[field.type].index(field.name)].alias(field.name) for field in fields])
 
-def read_text(variant: str) -> Column:
-    """The text in a variant; null if it holds anything else."""
-    return F.expr(_text(variant))
+    return _let(F.struct(*map(read_all, names)), as_row)
 
 
-def read_id(image: str, name: str) -> Column:
-    """The id in ``image`` whose lower-case field name is the value of the SQL expression ``name``."""
-    return F.expr(_let("field", f"coalesce({image}[upper({name})], {image}[{name}])", _id("field")))
+def field_of(image: str, name: Column) -> Column:
+    """The variant of a field. The source sends names in upper case, other producers in lower."""
+    return F.coalesce(F.try_element_at(image, F.upper(name)), F.try_element_at(image, name))
 
 
-def changed_fields(before: str, after: str, fields: Iterable[Field]) -> Column:
-    """The names of those ``fields`` whose typed values differ between two images, joined by commas."""
-    names = ", ".join(
-        f"IF({_field_sql(before, field)} <=> {_field_sql(after, field)}, NULL, '{field.name}')" for field in fields
-    )
-    return F.expr(f"concat_ws(',', {names})")
+def has_value(value: Column) -> Column:
+    """Whether a field is there and isn't JSON's null."""
+    return value.isNotNull() & ~F.is_variant_null(value)
 
 
-def unreadable_fields(image: str, fields: Iterable[Field]) -> Column:
-    """The names of those ``fields`` that hold a value in ``image``, yet are read as null."""
-    names = []
-    for field in fields:
-        value = _lookup(image, field)
-        present = f"{value} IS NOT NULL AND NOT is_variant_null({value})"
-        names.append(f"CASE WHEN {present} AND {_field_sql(image, field)} IS NULL THEN '{field.name}' END")
-    return F.expr(f"array_compact(array({', '.join(names)}))")
+def undeclared_fields(image: str, is_declared: Callable[[Column], Column]) -> Column:
+    """A JSON object of the fields whose name fails ``is_declared``; null if there are none."""
+    others = F.map_filter(image, lambda name, _: ~is_declared(name))
+    return _let(others, lambda found: F.when(F.size(found) > 0, F.to_json(found)))
 
 
-def undeclared_fields(image: str, fields: Iterable[Field]) -> Column:
-    """A JSON object of whatever ``image`` holds beside ``fields``; null if there is nothing."""
-    declared = ", ".join(f"'{field.name.upper()}', '{field.name}'" for field in fields)
-    others = f"map_filter({image}, (name, value) -> name NOT IN ({declared}))"
-    return F.expr(_let("others", others, "CASE WHEN size(others) > 0 THEN to_json(others) END"))
+def read_text(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def _field_sql(image: str, field: Field) -> str:
-    return _READERS[field.type](_lookup(image, field))
+def read_integer(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("bigint"))
 
 
-def _lookup(image: str, field: Field) -> str:
-    """The source sends names in upper case; other producers use lower case."""
-    return f"coalesce({image}['{field.name.upper()}'], {image}['{field.name}'])"
+def read_quantity(value: Column) -> Column:
+    return read_integer(value).try_cast(QUANTITY)
 
 
-def _let(name: str, value: str, body: str) -> str:
-    """Evaluate ``value`` once, however often ``body`` uses it under ``name``."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+def read_time(value: Column) -> Column:
+    """A time is a whole number of epoch microseconds."""
+    return _let(read_integer(value), from_epoch_micros)
 
 
-def _exactly(variant: str, json_type: str, sql_type: str) -> str:
-    return f"CASE WHEN schema_of_variant({variant}) = '{json_type}' THEN try_cast({variant} AS {sql_type}) END"
+def read_id(value: Column) -> Column:
+    """An id is an integer, or a whole number written as ``{scale, value}``."""
 
+    def either_form(parts: Column) -> Column:
+        number = F.struct(_signed_digits(parts["value"]).alias("digits"), read_quantity(parts["scale"]).alias("scale"))
+        return F.when(parts.isNull(), read_integer(value)).otherwise(_let(number, _whole_number))
 
-def _text(variant: str) -> str:
-    return _exactly(variant, "STRING", TEXT)
+    return _let(value.try_cast("struct<scale: variant, value: variant>"), either_form)
 
 
-def _quantity(variant: str) -> str:
-    return _exactly(variant, "BIGINT", QUANTITY)
+def read_price(value: Column) -> Column:
+    """A price is a number, with halves going up, or the bytes of its hundredths."""
+    is_number = F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
+    from_bytes = _signed_digits(value).try_cast("bigint") * Decimal("0.01")
+    return F.when(is_number, value.try_cast(PRICE)).otherwise(from_bytes.try_cast(PRICE))
 
 
-def _time(variant: str) -> str:
-    """Times are epoch microseconds."""
-    micros = f"try_cast({variant} AS bigint)"
-    return f"""CASE
-        WHEN schema_of_variant({variant}) = 'BIGINT' AND {micros} >= {_FIRST_MICROS} AND {micros} <= {_LAST_MICROS}
-        THEN timestampadd(MICROSECOND, {micros}, {EPOCH})
-    END"""
+_READERS = {ID: read_id, QUANTITY: read_quantity, TEXT: read_text, PRICE: read_price, TIME: read_time}
 
 
-def _id(variant: str) -> str:
-    """An id is an integer, or a whole number written as ``{scale, value}``."""
-    scale = f"try_variant_get({variant}, '$.scale')"
-    unscaled = _signed_bytes(_text(f"try_variant_get({variant}, '$.value')"))
-    number = f"named_struct('scale', {_quantity(scale)}, 'digits', {unscaled})"
-    digits = """CASE
-        WHEN n.scale = 0 OR (n.digits = '0' AND n.scale IS NOT NULL) THEN n.digits
-        WHEN n.scale < -38 OR n.scale > 38 THEN NULL
-        WHEN n.scale < 0 THEN concat(n.digits, repeat('0', -n.scale))
-        WHEN endswith(n.digits, repeat('0', n.scale)) THEN left(n.digits, length(n.digits) - n.scale)
-    END"""
-    scaled = f"try_cast({_let('n', number, digits)} AS {ID})"
-    return f"CASE WHEN {scale} IS NULL THEN {_exactly(variant, 'BIGINT', ID)} ELSE {scaled} END"
-
-
-def _price(variant: str) -> str:
-    """A price is a number, with halves going up, or the bytes of its hundredths."""
-    hundredths = _signed_bytes(f"CAST({variant} AS string)")
-    return f"""CASE
-        WHEN substring_index(schema_of_variant({variant}), '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')
-        THEN try_cast({variant} AS {PRICE})
-        WHEN schema_of_variant({variant}) = 'STRING'
-        THEN try_cast(try_cast({hundredths} AS bigint) * 0.01 AS {PRICE})
-    END"""
-
-
-def _signed_bytes(base64_text: str) -> str:
-    """The decimal digits of base64 big-endian two's-complement bytes, for up to 128 bits."""
-    padded = "length(encoded) = 4 * ((length(decoded) + 2) DIV 3)"
-    checked = _let("decoded", "try_to_binary(encoded, 'base64')", f"CASE WHEN {padded} THEN hex(decoded) END")
-    without_filler = "regexp_replace(h, '^((00)+(?=[0-7])|(FF)+(?=[89A-F]))', '')"
-    sign = "IF(h >= '8', 'F', '0')"
-    wide = f"""CASE WHEN length(w) <= 32 THEN CAST(try_add(
-        try_multiply(CAST(conv(left(lpad(w, 32, {sign}), 16), 16, -10) AS decimal(19)), {2**64}),
-        CAST(conv(right(lpad(w, 32, {sign}), 16), 16, 10) AS decimal(20))
-    ) AS string) END"""
-    digits = f"""CASE
-        WHEN length(h) > 16 THEN {_let("w", without_filler, wide)}
-        WHEN length(h) > 0 THEN conv(lpad(h, 16, {sign}), 16, -10)
-    END"""
-    return _let("h", _let("encoded", base64_text, checked), digits)
-
-
-_READERS = {ID: _id, QUANTITY: _quantity, TEXT: _text, PRICE: _price, TIME: _time}
+def _whole_number(number: Column) -> Column:
+    """``digits`` divided by ten to the power of ``scale``, if that is whole and fits an id."""
+    digits, scale = number["digits"], number["scale"]
+    zeros = F.repeat(F.lit("0"), F.abs(scale))
+    shifted = (
+        F.when(scale == 0, digits)
+        .when(~scale.between(-_MAX_DIGITS, _MAX_DIGITS), F.when(digits == "0", digits))
+        .when(scale < 0, F.concat(digits, zeros))
+        .when((digits == "0") & (scale > 0), digits)
+        .when(digits.endswith(zeros), F.left(digits, F.length(digits) - scale))
+    )
+    return shifted.try_cast(ID)
+
+
+def _signed_digits(value: Column) -> Column:
+    """The decimal digits of big-endian two's-complement bytes that a variant holds as base64.
+
+    Numbers of over 124 bits give null. No id or price comes near that, whatever its scale.
+    """
+
+    def from_hex(nibbles: Column) -> Column:
+        sign = F.when(nibbles >= "8", "F").otherwise("0")
+        high = F.conv(F.substring(F.concat(F.repeat(sign, 16), nibbles), -32, 16), 16, -10).cast("decimal(19)")
+        low = F.conv(F.substring(nibbles, -16, 16), 16, 10).cast("decimal(20)")
+        one_word = F.conv(F.lpad(nibbles, 16, sign), 16, -10)
+        two_words = (high * Decimal(2**64) + low).cast("string")
+        return F.when(F.length(nibbles) <= 16, one_word).when(F.length(F.ltrim(nibbles, sign)) < 32, two_words)
+
+    return _let(_let(read_text(value), _base64_to_hex), from_hex)
+
+
+def _base64_to_hex(text: Column) -> Column:
+    """Null unless ``text`` is padded base64 of at least one byte. Spark alone is more lenient."""
+    is_padded = text.rlike(r"\A[A-Za-z0-9+/]+={0,2}\z") & (F.length(text) % 4 == 0)
+    return F.when(is_padded, F.hex(F.unbase64(text)))
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` evaluated once however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]

@@ -1,8 +1,8 @@
 """Arithmetic on zoneless UTC timestamps that doesn't depend on the session time zone.
 
 ``date_trunc``, ``date_format`` and ``timestampdiff`` pass through the session zone and go wrong
-around its daylight saving changes, so the jobs use these instead. Arguments are column names or
-SQL expressions.
+around its daylight saving changes, so the jobs use these instead. Text arguments are column names
+or SQL expressions.
 """
 
 from __future__ import annotations
@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
+# Epoch microseconds of the first and last instants of the years 1 to 9999.
+_FIRST_MICROS = -62_135_596_800_000_000
+_LAST_MICROS = 253_402_300_799_999_999
+
 
 def as_utc(moment: datetime) -> datetime:
     """``moment`` as zoneless UTC. One without a zone is taken to be UTC already."""
@@ -44,6 +48,11 @@ def epoch_micros(time: str) -> Column:
     return elapsed("MICROSECOND", EPOCH, time)
 
 
+def from_epoch_micros(micros: Column) -> Column:
+    """The time of a count of epoch microseconds; null outside the years 1 to 9999."""
+    return F.when(micros.between(_FIRST_MICROS, _LAST_MICROS), F.timestamp_add("MICROSECOND", micros, F.expr(EPOCH)))
+
+
 def seconds_between(start: str, end: str) -> Column:
     """The seconds from ``start`` to ``end``, with fractions."""
     return elapsed("MICROSECOND", start, end) / 1e6

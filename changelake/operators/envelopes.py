@@ -1,32 +1,35 @@
-"""Decode change messages, and split them into bronze rows and dead letters.
+"""Decode change messages.
 
 The value of a message is an envelope, in JSON or framed Avro, with an ``op`` and the row images
-``before`` and ``after``. Its payload is ``before`` for a delete and ``after`` otherwise. Nothing
-here shuffles, and everything works on streams as well as batches.
+``before`` and ``after``. Its payload is ``before`` for a delete and ``after`` otherwise. A message
+is accepted if it decodes to an object whose payload is a non-empty object.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changelake.functions import wire
 from changelake.functions.avro import avro_to_json
-from changelake.functions.fields import IMAGE_TYPE, read_field, read_id, read_text, undeclared_fields
-from changelake.tables import DEAD_LETTER_PREFIX, DELETE, TABLES, TOPIC_PREFIX, Table
+from changelake.functions.fields import IMAGE_TYPE, read_text
+from changelake.tables import DELETE, TABLES, Table
 
 PARSE_ERROR = "ParseError"
 
-# How the JSON values that count as "no payload" are spelled by to_json.
-_BLANK_JSON = """'null', '{}', '[]', '""', '0', '0.0', '-0.0', 'false'"""
+# A registry of up to this many schemas, a few megabytes, is sent to the tasks whole.
+MAX_SHIPPED_SCHEMAS = 1000
+
+# The JSON values that count as "no payload", as to_json spells them.
+_BLANK_PAYLOADS = ("null", "{}", "[]", '""', "0", "0.0", "-0.0", "false")
 
 
 def decode(messages: DataFrame, registry: DataFrame) -> DataFrame:
     """Add the content of each message, or the reason why it is rejected. No value makes it fail.
 
-    A message is accepted if it decodes to an object whose payload is a non-empty object. Added:
+    Added are:
 
     - ``table_name``: the table of the topic
     - ``error_reason``: null for accepted messages
@@ -35,27 +38,26 @@ def decode(messages: DataFrame, registry: DataFrame) -> DataFrame:
     - ``payload``, ``before``: images for :mod:`changelake.functions.fields`, null unless objects
     - ``tx_id``: the transaction in the source
     """
-    schemas = registry.selectExpr("schema_id AS _schema_id", "schema_text AS _schema")
-    datum = F.when(F.expr("_schema IS NOT NULL"), wire.frame_datum())
-    as_json = F.nvl2("_schema_id", avro_to_json(datum, F.col("_schema")), "msg_value")
-    parsed = (
-        messages.withColumn("_schema_id", wire.frame_schema_id())
-        .join(schemas, "_schema_id", "left")
-        .withColumn("_json", as_json.cast("string"))
-        .transform(_parse_whole_json)
-        .selectExpr("*", "try_variant_get(_parsed, '$[0].op', 'string') AS op")
-        .selectExpr("*", _once(_at_payload(f"try_variant_get(_parsed, {{path}}, '{IMAGE_TYPE}')"), "payload"))
-    )
-    operation = f"CASE WHEN op = 'd' THEN '{DELETE}' WHEN op != '' THEN op ELSE 'r' END"
-    return parsed.select(
-        *messages.columns,
-        wire.table_name().alias("table_name"),
-        _rejection_reason().alias("error_reason"),
-        "op",
-        F.expr(f"CASE WHEN size(payload) > 0 THEN {operation} END AS _op"),
-        "payload",
-        F.expr(f"try_variant_get(_parsed, '$[0].before', '{IMAGE_TYPE}') AS before"),
-        read_text("try_variant_get(_parsed, '$[0].source.txId')").alias("tx_id"),
+    schemas = _schemas_for(messages, registry)
+    before, after = (F.try_variant_get("_parsed", f"$[0].{image}", IMAGE_TYPE) for image in ("before", "after"))
+    op = F.col("op")
+    operation = F.when(op == "d", DELETE).when(op != "", op).otherwise("r")
+    is_accepted = F.size("payload") > 0
+    return (
+        messages.transform(_with_json, schemas)
+        .transform(_with_parsed_json)
+        .withColumn("op", F.try_variant_get("_parsed", "$[0].op", "string"))
+        .withColumn("payload", _once(F.when(op == "d", before).otherwise(after)))
+        .select(
+            *messages.columns,
+            wire.table_name().alias("table_name"),
+            F.when(is_accepted, None).otherwise(_rejection_reason(schemas)).alias("error_reason"),
+            "op",
+            F.when(is_accepted, operation).alias("_op"),
+            "payload",
+            before.alias("before"),
+            read_text(F.try_variant_get("_parsed", "$[0].source.txId", "variant")).alias("tx_id"),
+        )
     )
 
 
@@ -67,118 +69,93 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return decoded.where("_op IS NULL")
 
 
-def for_routing(decoded: DataFrame) -> DataFrame:
-    """Just what :func:`bronze_rows` and :func:`dead_letters` need, for caching between the two."""
-    return decoded.drop("op", "before", "tx_id", "headers").withColumn("msg_value", F.expr("IF(_op IS NULL, msg_value, NULL)"))
-
-
-def bronze_rows(decoded: DataFrame, table: Table, ingested_at: str = "msg_timestamp") -> DataFrame:
-    """The accepted messages of ``table`` as typed bronze rows, stamped with column ``ingested_at``.
-
-    Beside the bronze columns, ``_topic`` names the topic that ``_partition`` and ``_offset`` refer
-    to, and ``_extra`` keeps undeclared payload fields as JSON.
-    """
-    return (
-        accepted(decoded)
-        .where(F.col("table_name") == table.name)
-        .select(
-            *[read_field("payload", field) for field in table.fields],
-            "_op",
-            F.col(ingested_at).alias("_ingested_at"),
-            F.col("msg_partition").alias("_partition"),
-            F.col("msg_offset").alias("_offset"),
-            F.col("topic").alias("_topic"),
-            undeclared_fields("payload", table.fields).alias("_extra"),
-        )
-    )
-
-
-def dead_letters(decoded: DataFrame) -> DataFrame:
-    """The rejected messages, addressed to their dead-letter topics with bytes intact and a reason."""
-    return rejected(decoded).select(
-        F.expr(f"concat('{DEAD_LETTER_PREFIX}{TOPIC_PREFIX}', upper(table_name)) AS topic"),
-        "msg_partition",
-        "msg_offset",
-        "msg_timestamp",
-        "msg_key",
-        F.expr("coalesce(msg_value, X'') AS msg_value"),
-        wire.reason_headers("error_reason").alias("headers"),
-    )
-
-
-def per_table(expression: Callable[[Table], Column]) -> Column:
+def per_table(expression: Callable[[Table], Column], tables: Sequence[Table] = TABLES) -> Column:
     """For each decoded message, the ``expression`` of its own table."""
-    return F.coalesce(*[F.when(F.expr(f"table_name = '{table.name}'"), expression(table)) for table in TABLES])
+    table_name = F.col("table_name")
+    return F.coalesce(*[F.when(table_name == table.name, expression(table)) for table in tables])
 
 
 def declared_columns() -> Column:
     """The column names of the table of each decoded message."""
-    return per_table(lambda table: F.expr(f"array{tuple(table.columns)}"))
+    return per_table(lambda table: F.lit(table.columns))
 
 
-def row_id() -> Column:
-    """The first key column in the payload of each decoded message."""
-    names = " ".join(f"WHEN '{table.name}' THEN '{table.id_column}'" for table in TABLES)
-    return read_id("payload", f"CASE table_name {names} END")
+def sent_columns() -> Column:
+    """The field names in the payload of each decoded message, in lower case."""
+    return F.transform(F.map_keys("payload"), F.lower)
 
 
-def _once(expression: str, name: str) -> str:
-    """Select a costly expression through a generator, so that later filters can't inline it."""
-    return f"explode_outer(array({expression})) AS {name}"
+def _with_json(messages: DataFrame, schemas: Mapping[int, str]) -> DataFrame:
+    """Add ``_json``: the value as text, or what an Avro frame renders to."""
+    is_frame = F.isnotnull("_schema_id")
+    rendered = avro_to_json(F.when(is_frame, wire.frame_datum()), F.col("_schema_id"), schemas)
+    as_json = F.when(is_frame, rendered).otherwise(F.col("msg_value"))
+    return messages.withColumn("_schema_id", wire.frame_schema_id()).withColumn("_json", as_json.cast("string"))
 
 
-def _at_payload(expression: str) -> str:
-    """``expression`` with ``{path}`` standing for the JSON path of the payload."""
-    before, after = (expression.format(path=f"'$[0].{image}'") for image in ("before", "after"))
-    return f"IF(op = 'd', {before}, {after})"
+def _schemas_for(messages: DataFrame, registry: DataFrame) -> dict[int, str]:
+    """The schema texts by id. Of a large registry, only those that ``messages`` refer to."""
+    schemas = registry.select("schema_id", "schema_text")
+    found = schemas.take(MAX_SHIPPED_SCHEMAS + 1)
+    if len(found) > MAX_SHIPPED_SCHEMAS:
+        in_use = messages.select(wire.frame_schema_id().alias("schema_id")).distinct()
+        found = schemas.join(in_use, "schema_id", "left_semi").collect()
+    return dict(found)
 
 
-def _parse_whole_json(texts: DataFrame) -> DataFrame:
+def _with_parsed_json(texts: DataFrame) -> DataFrame:
     """Add ``_parsed``, a variant array that starts with the one JSON value in ``_json``, or null.
 
     Spark's parser ignores what follows a complete value. So the text is parsed as
     ``[text, hash of text]``, in which the hash comes second only if nothing trails the value.
     """
-    sealed = "IF(is_valid_utf8(_json), try_parse_json(concat('[', _json, ',', _seal, ']')), NULL)"
+    seal = F.col("_seal")
+    sealed_text = F.concat(F.lit("["), "_json", F.lit(","), seal.cast("string"), F.lit("]"))
     return (
-        texts.selectExpr("*", "xxhash64(_json) AS _seal")
-        .selectExpr("*", _once(sealed, "_sealed"))
-        .selectExpr("*", "IF(try_variant_get(_sealed, '$[1]', 'bigint') = _seal, _sealed, NULL) AS _parsed")
+        texts.withColumn("_seal", F.xxhash64("_json"))
+        .withColumn("_sealed", _once(F.when(F.is_valid_utf8("_json"), F.try_parse_json(sealed_text))))
+        .withColumn("_parsed", F.when(F.try_variant_get("_sealed", "$[1]", "bigint") == seal, F.col("_sealed")))
     )
 
 
-def _type_word(variant: str, text: str) -> str:
-    """The word for a JSON type in a reason. Only the text of a number tells 1.0 from 1."""
-    return f"""CASE substring_index(schema_of_variant({variant}), '<', 1)
-        WHEN 'OBJECT' THEN 'dict'
-        WHEN 'ARRAY' THEN 'list'
-        WHEN 'STRING' THEN 'str'
-        WHEN 'BOOLEAN' THEN 'bool'
-        WHEN 'VOID' THEN 'NoneType'
-        ELSE IF({text} RLIKE '^-?[0-9]+$', 'int', 'float')
-    END"""
+def _once(costly: Column) -> Column:
+    """Pass a column through a generator, so that a later filter can't compute it a second time."""
+    return F.explode_outer(F.array(costly))
 
 
-def _rejection_reason() -> Column:
+def _rejection_reason(schemas: Mapping[int, str]) -> Column:
     """The first reason that applies. Consumers of the dead letters rely on this wording."""
-    text_at = "get_json_object(concat('[', _json, ']'), {path})"
-    envelope_type = _type_word("try_variant_get(_parsed, '$[0]')", text_at.format(path="'$[0]'"))
-    payload = _at_payload("try_variant_get(_parsed, {path})")
-    parse_detail = """CASE
-        WHEN length(msg_value) = 0 THEN 'empty value'
-        WHEN _schema_id IS NOT NULL AND _schema IS NULL THEN concat('unknown schema ', _schema_id)
-        WHEN _json IS NULL THEN concat('unreadable Avro data of schema ', _schema_id)
-        WHEN _schema_id IS NULL AND substring(msg_value, 1, 1) = X'00' THEN 'short frame'
-        WHEN is_valid_utf8(_json) THEN 'not exactly one JSON value'
-        ELSE 'invalid UTF-8'
-    END"""
-    return F.expr(f"""CASE
-        WHEN size(payload) > 0 THEN NULL
-        WHEN msg_value IS NULL THEN 'null message value'
-        WHEN _parsed IS NULL THEN concat('{PARSE_ERROR}: ', {parse_detail})
-        WHEN {envelope_type} != 'dict' THEN concat('envelope is not a dict (got ', {envelope_type}, ')')
-        WHEN to_json({payload}) NOT IN ({_BLANK_JSON})
-        THEN concat('payload is not a dict (got ', {_type_word(payload, _at_payload(text_at))}, ')')
-        WHEN op = 'd' THEN 'delete op missing \\'before\\' payload'
-        ELSE concat('no \\'after\\' payload for op=\\'', coalesce(op, 'None'), '\\'')
-    END""")
+    is_delete = F.col("op") == "d"
+    payload_path = F.when(is_delete, "$[0].before").otherwise("$[0].after")
+    payload_text = F.to_json(F.try_variant_get("_parsed", payload_path, "variant"))
+    envelope_type, payload_type = _type_word(F.lit("$[0]")), _type_word(payload_path)
+    return (
+        F.when(F.isnull("msg_value"), "null message value")
+        .when(F.isnull("_parsed"), F.format_string(f"{PARSE_ERROR}: %s", _parse_fault(schemas)))
+        .when(envelope_type != "dict", F.format_string("envelope is not a dict (got %s)", envelope_type))
+        .when(~payload_text.isin(*_BLANK_PAYLOADS), F.format_string("payload is not a dict (got %s)", payload_type))
+        .when(is_delete, "delete op missing 'before' payload")
+        .otherwise(F.format_string("no 'after' payload for op='%s'", F.coalesce("op", F.lit("None"))))
+    )
+
+
+def _parse_fault(schemas: Mapping[int, str]) -> Column:
+    """What is wrong with a value that doesn't decode."""
+    schema_id = F.col("_schema_id")
+    return (
+        F.when(wire.wire_format() == "empty", "empty value")
+        .when(wire.wire_format() == "short_frame", "short frame")
+        .when(schema_id.isNotNull() & ~schema_id.isin(*schemas), F.format_string("unknown schema %d", schema_id))
+        .when(F.isnull("_json"), F.format_string("unreadable Avro data of schema %d", schema_id))
+        .when(F.is_valid_utf8("_json"), "not exactly one JSON value")
+        .otherwise("invalid UTF-8")
+    )
+
+
+def _type_word(path: Column) -> Column:
+    """The word for the JSON type at ``path``. Only the text of a number tells 1.0 from 1."""
+    words = F.expr("map('OBJECT', 'dict', 'ARRAY', 'list', 'STRING', 'str', 'BOOLEAN', 'bool', 'VOID', 'NoneType')")
+    json_type = F.substring_index(F.schema_of_variant(F.try_variant_get("_parsed", path, "variant")), "<", 1)
+    number_text = F.call_function("get_json_object", F.expr("concat('[', _json, ']')"), path)
+    number_word = F.when(number_text.rlike("^-?[0-9]+$"), "int").otherwise("float")
+    return F.coalesce(F.try_element_at(words, json_type), number_word)

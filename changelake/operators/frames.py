@@ -25,14 +25,13 @@ def stack(frames: Mapping[Table, DataFrame]) -> DataFrame:
 
 
 def names_where(conditions: Mapping[str, str]) -> Column:
-    """The names whose SQL condition holds, in the given order, joined by commas."""
-    names = ", ".join(f"CASE WHEN {condition} THEN '{name}' END" for name, condition in conditions.items())
-    return F.expr(f"concat_ws(',', {names})")
+    """An array of the names whose SQL condition holds, in the given order, with nulls for the others."""
+    return F.array(*[F.expr(f"CASE WHEN {condition} THEN '{name}' END") for name, condition in conditions.items()])
 
 
 def differing_columns(left: str, right: str, columns: Iterable[str]) -> Column:
     """Those ``columns`` in which two structs differ, joined by commas. Null equals only null."""
-    return names_where({column: f"NOT ({left}.{column} <=> {right}.{column})" for column in columns})
+    return F.concat_ws(",", names_where({name: f"NOT ({left}.{name} <=> {right}.{name})" for name in columns}))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

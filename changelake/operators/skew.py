@@ -1,4 +1,4 @@
-"""Tools for keys that hold a large share of all rows, such as the guest customer."""
+"""Tools for uneven data: keys that hold a large share of all rows, and inputs with few partitions."""
 
 from __future__ import annotations
 
@@ -12,13 +12,16 @@ HOT_KEY_ROWS = 100_000
 _BUCKETS = 4096
 
 
-def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+def has_hot_key(scanned: DataFrame, keys: Sequence[str]) -> bool:
     """Whether a key has over ``HOT_KEY_ROWS`` rows and also over a 4,096th of all rows.
 
-    Scans the key columns and counts rows per hash bucket, so next to nothing is shuffled. The
-    answer chooses between two plans with the same result.
+    Reads the key columns and counts rows per hash bucket, so next to nothing is shuffled. An input
+    that one task reads whole isn't looked at. The answer chooses between two plans with the same
+    result.
     """
-    buckets = rows.groupBy(F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))).count()
+    if scanned.rdd.getNumPartitions() <= 1:
+        return False
+    buckets = scanned.groupBy(F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))).count()
     fullest, total = buckets.agg(F.max("count"), F.sum("count")).first()
     if not total:
         return False
@@ -26,6 +29,21 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
     return fullest - average > max(HOT_KEY_ROWS, average)
 
 
+def cluster_unless_hot(scanned: DataFrame, key: str) -> DataFrame:
+    """Partition rows by ``key``, so that one shuffle serves all later groupings that include it.
+
+    With a hot key the rows stay where they are, and the first grouping thins that key out before
+    its own shuffle.
+    """
+    return scanned if has_hot_key(scanned, [key]) else scanned.repartition(key)
+
+
+def across_cores(scanned: DataFrame, key: str) -> DataFrame:
+    """Spread an input with few partitions, such as a topic with one, before costly work per row."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores, key) if 2 * scanned.rdd.getNumPartitions() <= cores else scanned
+
+
 def look_up(facts: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Join rows to a table with one row per key, where one key may be behind most of ``facts``.
 

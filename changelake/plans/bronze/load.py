@@ -8,8 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from changelake.lake import Lake
-from changelake.operators.envelopes import bronze_rows, dead_letters, decode, for_routing
 from changelake.operators.frames import stack
+from changelake.operators.routing import bronze_rows, dead_letters, route
 from changelake.session import configured, side_by_side
 from changelake.sinks.appends import FOLDER_WRITE_SETTINGS, append_bronze
 from changelake.sources.bronze import read_landed
@@ -20,61 +20,61 @@ from changelake.workspace import cached, new_workspace
 
 
 def land(
-    decoded: DataFrame,
+    routed: DataFrame,
     lake: Lake,
-    rejects: Topics,
+    rejects: Topics | None,
     ingested_at: str = "msg_timestamp",
     resumed: bool = True,
 ) -> None:
-    """Append accepted messages to their bronze tables, and forward the others to ``rejects``.
+    """Append accepted messages to their bronze tables, and forward the others to ``rejects``, if given.
 
     Messages are decoded once for all outputs, and an output without rows isn't touched. Unless
     ``resumed`` is false, messages that an earlier attempt has landed are skipped.
     """
-    spark, needed = decoded.sparkSession, for_routing(decoded)
-    with cached(needed), configured(spark, FOLDER_WRITE_SETTINGS):
-        outputs = {name for (name,) in needed.selectExpr("IF(_op IS NULL, NULL, table_name)").distinct().collect()}
+    spark = routed.sparkSession
+    with cached(routed), configured(spark, FOLDER_WRITE_SETTINGS):
+        destinations = routed.selectExpr("IF(_op IS NULL, 'rejects', table_name)").distinct()
+        needed = {destination for (destination,) in destinations.collect()}
         writes = [
-            partial(append_bronze, bronze_rows(needed, table, ingested_at), lake.bronze(table))
+            partial(append_bronze, bronze_rows(routed, table, ingested_at), lake.bronze(table))
             for table in TABLES
-            if table.name in outputs
+            if table.name in needed
         ]
-        if None in outputs:
-            writes.append(partial(rejects.forward, dead_letters(needed)))
+        if rejects and "rejects" in needed:
+            writes.append(partial(rejects.forward, dead_letters(routed)))
         side_by_side(spark, lambda write: write(resumed), writes)
 
 
 def landed_rows(spark: SparkSession, lake: Lake, tables: Sequence[Table] = TABLES) -> DataFrame:
     """What lies in the bronze ``tables`` of ``lake``, stacked."""
-    return stack({table: read_landed(spark, lake.bronze(table), table) for table in tables})
+    scans = side_by_side(spark, lambda table: read_landed(spark, lake.bronze(table), table), tables)
+    return stack(dict(zip(tables, scans)))
 
 
-def _load(spark: SparkSession, data_dir: str, *tables: Table) -> DataFrame:
-    data, lake = Dataset(spark, data_dir), Lake(new_workspace(spark, "bronze"))
-
-    def load_topic(table: Table) -> None:
-        append_bronze(bronze_rows(decode(data.messages(table.topic), data.registry()), table), lake.bronze(table))
-
-    with configured(spark, FOLDER_WRITE_SETTINGS):
-        side_by_side(spark, load_topic, tables)
-    return landed_rows(spark, lake, tables)
+def _load(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    data, path = Dataset(spark, data_dir), Lake(new_workspace(spark, "bronze")).bronze(table)
+    routed = route(data.messages(table.topic), data.registry(), [table])
+    append_bronze(bronze_rows(routed, table), path)
+    return read_landed(spark, path, table).select(*table.bronze_columns)
 
 
 def bronze_load_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the accepted order messages, and return them as read back from bronze."""
-    return _load(spark, data_dir, ORDERS).select(*ORDERS.bronze_columns)
+    return _load(spark, data_dir, ORDERS)
 
 
 def bronze_load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the accepted customer messages, and return them as read back from bronze."""
-    return _load(spark, data_dir, CUSTOMERS).select(*CUSTOMERS.bronze_columns)
+    return _load(spark, data_dir, CUSTOMERS)
 
 
 def bronze_load_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the accepted product messages, and return them as read back from bronze."""
-    return _load(spark, data_dir, PRODUCTS).select(*PRODUCTS.bronze_columns)
+    return _load(spark, data_dir, PRODUCTS)
 
 
 def bronze_load_category_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the accepted category and link messages, and return both tables as read back."""
-    return _load(spark, data_dir, CATEGORIES, LINKS).select("table_name", "item_id", *CATEGORIES.bronze_columns)
+    data, lake, tables = Dataset(spark, data_dir), Lake(new_workspace(spark, "bronze")), (CATEGORIES, LINKS)
+    land(route(data.messages(CATEGORIES.topic, LINKS.topic), data.registry(), tables), lake, rejects=None)
+    return landed_rows(spark, lake, tables).select("table_name", "item_id", *CATEGORIES.bronze_columns)

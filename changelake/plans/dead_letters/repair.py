@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.functions import wire
+from changelake.functions.fields import field_of, read_id
 from changelake.lake import Lake
-from changelake.operators.envelopes import declared_columns, decode, row_id
+from changelake.operators.envelopes import declared_columns, decode, per_table, sent_columns
 from changelake.operators.frames import union_all
 from changelake.operators.latest import first_per_key
 from changelake.sinks.stored import StoredTable
@@ -50,10 +51,11 @@ def salvage(letters: DataFrame, registry: DataFrame) -> DataFrame:
         ),
         map('ignoreNullFields', 'false')
     )"""
-    present = F.expr("transform(map_keys(payload), name -> lower(name))")
+    row_id = read_id(field_of("payload", per_table(lambda table: F.lit(table.id_column))))
+    gaps = F.array_except(declared_columns(), sent_columns())
     attempts = (
         decode(proposals, registry)
-        .withColumns({"row_id": row_id(), "_op": F.expr(operation), "gaps": F.array_except(declared_columns(), present)})
+        .withColumns({"row_id": row_id, "_op": F.expr(operation), "gaps": gaps})
         .selectExpr(
             *_LETTER,
             "table_name",

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from changelake.functions import wire
 from changelake.lake import Lake
-from changelake.operators.envelopes import PARSE_ERROR, dead_letters, decode
+from changelake.operators.envelopes import PARSE_ERROR, decode
 from changelake.operators.frames import union_all
+from changelake.operators.routing import dead_letters, route
+from changelake.operators.skew import across_cores
 from changelake.plans.bronze.load import land, landed_rows
 from changelake.sources.dataset import Dataset
 from changelake.sources.topics import FileTopics
@@ -24,7 +26,7 @@ def replay(letters: DataFrame, registry: DataFrame, lake: Lake) -> None:
     for a redelivery from the change topic. Replaying a letter again lands nothing.
     """
     partition = F.expr("IF(_op IS NULL, msg_partition, -1 - msg_partition)")
-    land(decode(letters, registry).withColumn("msg_partition", partition), lake, FileTopics(lake.unrecovered))
+    land(route(letters, registry).withColumn("msg_partition", partition), lake, FileTopics(lake.unrecovered))
 
 
 def replay_outcomes(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -51,7 +53,8 @@ def replay_outcomes(spark: SparkSession, lake: Lake) -> DataFrame:
 def dead_letter_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the rejected change messages, and list them with the kind of reason they were given."""
     data, topics = Dataset(spark, data_dir), FileTopics(new_workspace(spark, "dead-letters"))
-    topics.forward(dead_letters(decode(data.messages(*CHANGE_TOPICS), data.registry())))
+    messages = across_cores(data.messages(*CHANGE_TOPICS), "msg_offset")
+    topics.forward(dead_letters(decode(messages, data.registry())))
     return (
         topics.read(spark, DEAD_LETTER_TOPICS)
         .withColumn("reason", wire.stated_reason())

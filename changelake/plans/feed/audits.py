@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.functions import wire
-from changelake.functions.fields import changed_fields, read_row, unreadable_fields
-from changelake.operators.envelopes import accepted, declared_columns, decode, per_table, row_id
+from changelake.functions.fields import field_of, has_value, read_row
+from changelake.operators.envelopes import accepted, declared_columns, decode, per_table, sent_columns
+from changelake.operators.frames import differing_columns, names_where
 from changelake.operators.latest import first_per_key
 from changelake.operators.sequences import Histories, offset_blocks
+from changelake.operators.skew import across_cores
 from changelake.sources.dataset import Dataset
 from changelake.sources.topics import MESSAGE_ID
-from changelake.tables import CHANGE_TOPICS, ORDERS, Table
+from changelake.tables import CHANGE_TOPICS, ORDERS, TABLES, Table, fields_of
 
 # These change with every update, so an audit trail leaves them out.
 _UPDATE_STAMPS = ("modified_at", "modified_by")
@@ -30,21 +32,20 @@ def format_census(messages: DataFrame, registry: DataFrame) -> DataFrame:
 
 def schema_drift(decoded: DataFrame) -> DataFrame:
     """Payload fields that are 'undeclared', 'missing' or hold a 'bad_value': how often and when."""
-    names = F.expr("transform(map_keys(payload), name -> lower(name))")
-    findings = F.create_map(
-        F.lit("undeclared"),
-        F.array_except("names", "declared"),
-        F.lit("missing"),
-        F.array_except("declared", "names"),
-        F.lit("bad_value"),
-        per_table(lambda table: unreadable_fields("payload", table.fields)),
-    )
+    read_as_null = per_table(lambda table: names_where({name: f"row.{name} IS NULL" for name in table.columns}))
+    findings = {
+        "undeclared": F.array_except("sent", "declared"),
+        "missing": F.array_except("declared", "sent"),
+        "bad_value": F.filter(read_as_null, lambda name: has_value(field_of("payload", name))),
+    }
     return (
         accepted(decoded)
-        .withColumns({"names": names, "declared": declared_columns()})
-        .select("table_name", "msg_timestamp", findings.alias("findings"))
-        .selectExpr("table_name", "msg_timestamp", "explode(findings) AS (finding, fields)")
-        .withColumn("field_name", F.explode("fields"))
+        .withColumn("row", read_row("payload", fields_of(TABLES)))
+        .withColumns({"sent": sent_columns(), "declared": declared_columns()})
+        .withColumns(findings)
+        .unpivot(["table_name", "msg_timestamp"], list(findings), "finding", "field_names")
+        .withColumn("field_name", F.explode_outer("field_names"))
+        .where("field_name IS NOT NULL")
         .groupBy("table_name", "field_name", "finding")
         .agg(
             F.count("*").alias("messages"),
@@ -56,17 +57,21 @@ def schema_drift(decoded: DataFrame) -> DataFrame:
 
 def changed_columns(decoded: DataFrame) -> DataFrame:
     """For each update that has both images, the columns whose typed values differ."""
+    audited = [field for field in fields_of(TABLES) if field.name not in _UPDATE_STAMPS]
 
     def compare(table: Table) -> Column:
-        audited = [field for field in table.fields if field.name not in _UPDATE_STAMPS]
-        return changed_fields("before", "payload", audited)
+        return differing_columns("old", "new", [name for name in table.columns if name not in _UPDATE_STAMPS])
 
-    return decoded.where("_op = 'u' AND size(before) > 0").select(
-        "table_name",
-        "msg_partition",
-        "msg_offset",
-        row_id().alias("row_id"),
-        per_table(compare).alias("changed_columns"),
+    return (
+        decoded.where("_op = 'u' AND size(before) > 0")
+        .withColumns({"old": read_row("before", audited), "new": read_row("payload", audited)})
+        .select(
+            "table_name",
+            "msg_partition",
+            "msg_offset",
+            per_table(lambda table: F.col("new")[table.id_column]).alias("row_id"),
+            per_table(compare).alias("changed_columns"),
+        )
     )
 
 
@@ -141,6 +146,11 @@ def transactions(decoded: DataFrame) -> DataFrame:
     )
 
 
+def _decoded(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
+    data = Dataset(spark, data_dir)
+    return decode(across_cores(data.messages(*topics), "msg_offset"), data.registry())
+
+
 def wire_format_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which wire formats and schema versions each topic carries, unregistered ones included."""
     data = Dataset(spark, data_dir)
@@ -149,20 +159,17 @@ def wire_format_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the payloads have drifted from the declared columns of their tables."""
-    data = Dataset(spark, data_dir)
-    return schema_drift(decode(data.messages(*CHANGE_TOPICS), data.registry()))
+    return schema_drift(_decoded(spark, data_dir, *CHANGE_TOPICS))
 
 
 def update_changed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """A column-level audit trail of the updates on all change topics."""
-    data = Dataset(spark, data_dir)
-    return changed_columns(decode(data.messages(*CHANGE_TOPICS), data.registry()))
+    return changed_columns(_decoded(spark, data_dir, *CHANGE_TOPICS))
 
 
 def before_image_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places in the order topic at which a change was lost or came out of order."""
-    data = Dataset(spark, data_dir)
-    return broken_chains(decode(data.messages(ORDERS.topic), data.registry()))
+    return broken_chains(_decoded(spark, data_dir, ORDERS.topic))
 
 
 def tombstone_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,5 +180,4 @@ def tombstone_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and reach of each source transaction, for finding bulk and cross-table commits."""
-    data = Dataset(spark, data_dir)
-    return transactions(decode(data.messages(*CHANGE_TOPICS), data.registry()))
+    return transactions(_decoded(spark, data_dir, *CHANGE_TOPICS))

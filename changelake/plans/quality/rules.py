@@ -189,7 +189,7 @@ def with_broken_rules(orders: DataFrame, customers: DataFrame, products: DataFra
         "unknown_product": "product_item_id IS NOT NULL AND has_product IS NULL",
     }
     matched = look_up(look_up(orders, customer_ids, "customer_id"), product_ids, "product_item_id")
-    return matched.select(*orders.columns, names_where(rules).alias("broken_rules"))
+    return matched.select(*orders.columns, F.concat_ws(",", names_where(rules)).alias("broken_rules"))
 
 
 def quarantine(judged_orders: DataFrame, schema: Schema) -> tuple[DataFrame, DataFrame]:

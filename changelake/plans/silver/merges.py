@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.functions.times import as_utc, instant
-from changelake.operators.envelopes import bronze_rows, decode
 from changelake.operators.frames import join_null_safe, union_all
 from changelake.operators.latest import first_per_key, live, newest
+from changelake.operators.routing import bronze_rows, route
 from changelake.plans.silver.models import (
     STATUS_KEY,
     history_columns,
@@ -139,7 +139,7 @@ def silver_customers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     stored = KeyedTable(spark, new_workspace(spark, "customers"), CUSTOMERS.key)
     merge_newest(stored, data.bronze(CUSTOMERS))
-    changes = bronze_rows(decode(data.messages(CUSTOMERS.topic), data.registry()), CUSTOMERS)
+    changes = bronze_rows(route(data.messages(CUSTOMERS.topic), data.registry(), [CUSTOMERS]), CUSTOMERS)
     return merge_and_describe(stored, changes, CUSTOMERS)
 
 

@@ -14,14 +14,14 @@ import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet as pq
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.functions.fields import IMAGE_TYPE, read_field
-from changelake.functions.times import utc
+from changelake.functions.fields import IMAGE_TYPE, read_row
+from changelake.functions.times import from_epoch_micros, utc
 from changelake.operators.frames import union_all
 from changelake.sources.parquet import no_rows
-from changelake.tables import TIME, Field, Table
+from changelake.tables import TIME, Table
 
 # The task function travels by value, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -41,23 +41,26 @@ def read_mixed_bronze(spark: SparkSession, path: str, table: Table) -> DataFrame
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """``rows`` with exactly the bronze columns and types of ``table``."""
-    found = {name.lower(): (name, type_name) for name, type_name in rows.dtypes}
-    return rows.select(*[_convert(field, found).alias(field.name) for field in table.bronze_fields])
-
-
-def _convert(field: Field, found: dict[str, tuple[str, str]]) -> Column:
-    if field.name not in found:
-        return F.lit(None).cast(field.type)
-    name, type_name = found[field.name]
-    if type_name == field.type:
-        return F.col(name)
-    if field.type == TIME and type_name in ("string", "timestamp"):
-        return utc(f"try_cast({name} AS timestamp)")
-    # Any other column still holds what the message held, so it is read like a payload field.
-    image = f"CAST(try_parse_json(to_json(named_struct('{field.name}', {name}))) AS {IMAGE_TYPE})"
-    if type_name in ("int", "bigint"):
-        image = f"map('{field.name}', CAST({name} AS variant))"
-    return read_field(image, field)
+    found_types = {name.lower(): type_name for name, type_name in rows.dtypes}
+    columns, as_sent = {}, []
+    for field in table.bronze_fields:
+        found = found_types.get(field.name)
+        if found is None:
+            columns[field.name] = F.lit(None).cast(field.type)
+        elif found == field.type:
+            columns[field.name] = F.col(field.name)
+        elif field.type == TIME and found in ("string", "timestamp"):
+            columns[field.name] = utc(f"try_cast({field.name} AS timestamp)")
+        elif field.type == TIME and found == "bigint":
+            columns[field.name] = from_epoch_micros(F.col(field.name))
+        else:
+            columns[field.name] = F.col("_as_sent")[field.name]
+            as_sent.append(field)
+    if as_sent:
+        # These columns still hold what the message held, so they are read like payload fields.
+        image = F.try_parse_json(F.to_json(F.struct(*[F.col(field.name).alias(field.name) for field in as_sent])))
+        rows = rows.withColumn("_image", image.cast(IMAGE_TYPE)).withColumn("_as_sent", read_row("_image", as_sent))
+    return rows.select(*[column.alias(name) for name, column in columns.items()])
 
 
 def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

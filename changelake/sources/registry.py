@@ -1,22 +1,36 @@
-"""Read the table of registered Avro schemas."""
+"""Read the registered Avro schemas, from a schema registry service or from a Parquet table."""
 
 from __future__ import annotations
 
+import json
+from urllib.request import urlopen
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from changelake import files
-from changelake.sources.parquet import scan
+from changelake.sources.parquet import SourceUnavailable, scan
+from changelake.tables import TOPIC_PREFIX
 
 REGISTRY_SCHEMA = "schema_id bigint, subject string, schema_version int, schema_text string"
-_BROADCAST_BYTES = 2**20
+_TIMEOUT_SECONDS = 30
 
 
-def read_registry(spark: SparkSession, path: str) -> DataFrame:
-    """The registry at ``path``, marked for broadcast if its files are within a megabyte.
+def read_registry(spark: SparkSession, address: str) -> DataFrame:
+    """The schemas of the service at an ``http(s)://`` address, or else of the table at that path.
 
-    A missing registry is an error rather than an empty table: an outage must stop the job, not
+    A missing registry is an error rather than an empty table: an outage must hold up the job, not
     turn every Avro message into a dead letter.
     """
-    registry = scan(spark, path, REGISTRY_SCHEMA)
-    return F.broadcast(registry) if files.size_of(spark, path) <= _BROADCAST_BYTES else registry
+    if address.startswith(("http://", "https://")):
+        return spark.createDataFrame(_fetch_schemas(address), REGISTRY_SCHEMA)
+    return scan(spark, address, REGISTRY_SCHEMA)
+
+
+def _fetch_schemas(service: str) -> list[tuple]:
+    """Every version for the change topics, retired ones too, since old messages still use them."""
+    url = f"{service.rstrip('/')}/schemas?subjectPrefix={TOPIC_PREFIX}&deleted=true"
+    try:
+        with urlopen(url, timeout=_TIMEOUT_SECONDS) as response:
+            by_id = {entry["id"]: entry for entry in json.load(response)}
+    except OSError as failure:
+        raise SourceUnavailable(f"{service}: {failure}") from failure
+    return [(entry["id"], entry["subject"], entry["version"], entry["schema"]) for entry in by_id.values()]

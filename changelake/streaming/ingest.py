@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from changelake.functions import wire
 from changelake.functions.times import utc_clock
 from changelake.lake import Lake
-from changelake.operators.envelopes import decode
 from changelake.operators.frames import union_all
+from changelake.operators.routing import route
 from changelake.plans.bronze.load import land, landed_rows
 from changelake.sources.dataset import Dataset
 from changelake.sources.registry import read_registry
@@ -61,8 +61,8 @@ class BronzeIngest(StreamJob):
         return messages.withColumn("ingested_at", stamps[self.ingestion_time])
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = decode(batch, read_registry(batch.sparkSession, self.registry_path))
-        land(decoded, self.lake, self.rejects, "ingested_at", self.resumed)
+        routed = route(batch, read_registry(batch.sparkSession, self.registry_path))
+        land(routed, self.lake, self.rejects, "ingested_at", self.resumed)
 
     def destinations(self) -> DataFrame:
         """Where each message ended up, read back from bronze and the dead-letter files."""

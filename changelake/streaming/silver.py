@@ -7,7 +7,7 @@ from types import MappingProxyType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.operators.envelopes import bronze_rows, dead_letters, decode, for_routing
+from changelake.operators.routing import bronze_rows, dead_letters, route
 from changelake.plans.silver.merges import merge_history, read_history, read_state
 from changelake.plans.silver.models import STATUS_KEY
 from changelake.sinks.stored import KeyedTable
@@ -70,10 +70,10 @@ class OrderHistoryFromTopic(StreamJob):
         return self.source.stream(self.spark, [ORDERS.topic], self.batch_size)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = for_routing(decode(batch, read_registry(batch.sparkSession, self.registry_path)))
-        with cached(decoded):
-            self.rejects.forward(dead_letters(decoded), self.resumed)
-            merge_history(self.stored, bronze_rows(decoded, ORDERS))
+        routed = route(batch, read_registry(batch.sparkSession, self.registry_path), [ORDERS])
+        with cached(routed):
+            self.rejects.forward(dead_letters(routed), self.resumed)
+            merge_history(self.stored, bronze_rows(routed, ORDERS))
 
     def read(self) -> DataFrame:
         return read_history(self.stored)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 ID = "bigint"
@@ -197,3 +198,8 @@ FOREIGN_KEYS = (
     ForeignKey(LINKS, "item_id", PRODUCTS),
     ForeignKey(LINKS, "category_id", CATEGORIES),
 )
+
+
+def fields_of(tables: Iterable[Table]) -> list[Field]:
+    """The fields of ``tables``, each name once. Tables agree on the type of a name that they share."""
+    return list({field.name: field for table in tables for field in table.fields}.values())
