@@ -1,4 +1,4 @@
-"""Look at folders on any file system that Spark can read."""
+"""Work with folders on any file system that Spark can read."""
 
 from __future__ import annotations
 
@@ -30,6 +30,12 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself has written in this run."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme, and absolute."""
     system, location = _locate(spark, path)

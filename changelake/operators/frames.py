@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -24,6 +25,11 @@ def stack(frames: Mapping[Table, DataFrame]) -> DataFrame:
     )
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether one of ``conditions`` holds; false if there are none."""
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
 def names_where(conditions: Mapping[str, str]) -> Column:
     """An array of the names whose SQL condition holds, in the given order, with nulls for the others."""
     return F.array(*[F.expr(f"CASE WHEN {condition} THEN '{name}' END") for name, condition in conditions.items()])

@@ -1,7 +1,7 @@
 """Reduce bronze change rows to the one that counts for each key.
 
-Each reduction is a top-1 window. Spark applies the limit within every input partition before it
-shuffles, so even a key with most of the rows sends one row per task.
+Spark applies a top-1 window, like an aggregation, within every input partition before it shuffles.
+So even a key with most of the rows sends one row per task.
 """
 
 from __future__ import annotations
@@ -29,6 +29,12 @@ def newest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return first_per_key(changes, keys, [F.desc(column) for column in order])
 
 
+def running_newest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`newest` as an aggregation, which a stream can keep up to date in its state store."""
+    change = F.max_by(F.struct(*changes.columns), F.struct(*POSITION))
+    return changes.groupBy(*keys).agg(change.alias("change")).select("change.*")
+
+
 def live(changes: DataFrame) -> DataFrame:
     """The changes that aren't deletes."""
     return changes.where(f"_op != '{DELETE}'")

@@ -78,11 +78,12 @@ def initial_snapshot_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     data, workspace = Dataset(spark, data_dir), new_workspace(spark, "snapshot")
     topics = FileTopics(f"{workspace}/topics")
     publish_snapshots(spark, {table: data.extract(table) for table in ENTITIES}, topics, f"{workspace}/finished")
-    return topics.read(spark, CHANGE_TOPICS).selectExpr(
+    key, envelope = F.col("msg_key").cast("string"), F.col("msg_value").cast("string")
+    return topics.read(spark, CHANGE_TOPICS).select(
         "topic",
-        "map_values(from_json(string(msg_key), 'map<string, bigint>'))[0] AS row_id",
-        "get_json_object(string(msg_value), '$.op') AS op",
-        "string(msg_value) AS envelope",
+        F.regexp_extract(key, r"-?\d+", 0).cast("bigint").alias("row_id"),
+        F.regexp_extract(envelope, r'"op":"(\w)"', 1).alias("op"),
+        envelope.alias("envelope"),
     )
 
 

@@ -134,13 +134,15 @@ def transactions(decoded: DataFrame) -> DataFrame:
     changes = (
         accepted(decoded)
         .where("tx_id IS NOT NULL")
-        .groupBy("tx_id", "topic", "op", wire.value_digest())
+        .groupBy("tx_id", "table_name", "op", wire.value_digest())
         .agg(F.min("msg_timestamp").alias("sent"))
     )
+    # One bit per topic counts them without the extra shuffle of a distinct count.
+    topic_bit = per_table(lambda table: F.lit(1 << TABLES.index(table)))
     return changes.groupBy("tx_id").agg(
         F.count("*").alias("changes"),
         F.expr("count_if(op = 'd') AS deletes"),
-        F.count_distinct("topic").alias("tables_touched"),
+        F.bit_count(F.bit_or(topic_bit)).cast("bigint").alias("tables_touched"),
         F.min("sent").alias("first_sent"),
         F.max("sent").alias("last_sent"),
     )

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changelake.functions.times import elapsed, seconds_between
-from changelake.operators.latest import first_deliveries, live, newest
+from changelake.operators.latest import live, newest
 from changelake.operators.quantiles import exact_percentiles
 from changelake.operators.sequences import Histories
+from changelake.operators.skew import cluster_unless_hot
 from changelake.plans.silver.models import STATUS_KEY, status_changes
 from changelake.sources.dataset import Dataset
-from changelake.tables import DELETE, OPEN_STATUSES, ORDERS, POSITION, STATUSES
+from changelake.tables import DELETE, ORDERS, POSITION, STATUSES
 from changelake.workspace import materialize, new_workspace
 
 
@@ -19,7 +20,7 @@ def fulfilment_facts(bronze_orders: DataFrame) -> DataFrame:
     """One row per order in the status history, with the time at which each milestone landed."""
     milestones = {f"{status.lower()}_at": status for status in STATUSES}
     return (
-        status_changes(bronze_orders.where("order_id IS NOT NULL"))
+        status_changes(_by_order(bronze_orders))
         .groupBy("order_id")
         .agg(
             F.max(F.struct(*POSITION, "customer_id", "order_status")).alias("latest"),
@@ -29,8 +30,14 @@ def fulfilment_facts(bronze_orders: DataFrame) -> DataFrame:
                 for name, status in milestones.items()
             ],
         )
-        .selectExpr("order_id", "latest.customer_id", "latest.order_status AS latest_status", "order_created_at", *milestones)
-        .withColumn("seconds_to_delivery", seconds_between("order_created_at", "delivered_at"))
+        .select(
+            "order_id",
+            "latest.customer_id",
+            F.col("latest.order_status").alias("latest_status"),
+            "order_created_at",
+            *milestones,
+            seconds_between("order_created_at", "delivered_at").alias("seconds_to_delivery"),
+        )
     )
 
 
@@ -38,7 +45,7 @@ def deleted_with_history(bronze_orders: DataFrame) -> DataFrame:
     """Orders whose newest change is a delete, and the rows they still have in the status history."""
     change = F.struct(*POSITION, "_op", "customer_id", "order_status")
     return (
-        bronze_orders.where("order_id IS NOT NULL")
+        _by_order(bronze_orders)
         .groupBy(*STATUS_KEY)
         .agg(F.max(change).alias("latest"), F.expr(f"bool_or(_op != '{DELETE}') AS in_silver"))
         .groupBy("order_id")
@@ -56,7 +63,7 @@ def deleted_with_history(bronze_orders: DataFrame) -> DataFrame:
 
 def dwell_times(bronze_orders: DataFrame, scratch: str) -> DataFrame:
     """For each pair of consecutive statuses: how often it occurs, and exact statistics of its duration."""
-    statuses = status_changes(bronze_orders.where("order_id IS NOT NULL AND order_status IS NOT NULL"))
+    statuses = status_changes(_by_order(bronze_orders).where("order_status IS NOT NULL"))
     moves = (
         Histories(["order_id"], POSITION)
         .with_previous(statuses, "order_status", "_ingested_at")
@@ -81,10 +88,13 @@ def backlog_per_day(bronze_orders: DataFrame) -> DataFrame:
     """
     dated = bronze_orders.withColumn("day", F.expr("date(_ingested_at)"))
     calendar = dated.agg(F.collect_set("day")).scalar()
-    end_of_day = newest(dated.where("order_id IS NOT NULL"), ["order_id", "day"])
+    end_of_day = newest(_by_order(dated), ["order_id", "day"])
     stays = end_of_day.withColumn("left_on", F.lead("day").over(Window.partitionBy("order_id").orderBy("day")))
-    units = "bigint(coalesce(ordered_quantity, 0))"
-    bookings = live(stays).selectExpr("order_status", f"stack(2, day, 1, {units}, left_on, -1, -{units}) AS (day, orders, units)")
+    bookings = (
+        live(stays)
+        .withColumn("quantity", F.zeroifnull("ordered_quantity").cast("bigint"))
+        .selectExpr("order_status", "stack(2, day, 1, quantity, left_on, -1, -quantity) AS (day, orders, units)")
+    )
     by_day = Window.partitionBy("order_status").orderBy("day")
     return (
         bookings.where("day IS NOT NULL")
@@ -108,62 +118,9 @@ def backlog_per_day(bronze_orders: DataFrame) -> DataFrame:
     )
 
 
-def outcome_chances(bronze_orders: DataFrame) -> DataFrame:
-    """Per product and open status, the chance that an order ends up delivered, and cancelled.
-
-    The observed moves of a product form a Markov chain over the three open statuses. For each
-    start, the other two are bypassed in turn, which leaves only the ways in which a walk can end.
-    """
-    kept = live(first_deliveries(bronze_orders)).where(
-        f"order_id IS NOT NULL AND product_item_id IS NOT NULL AND order_status IN {STATUSES}"
-    )
-    moves = (
-        Histories.by_landing(bronze_orders, ["order_id"])
-        .with_next(kept, "order_status")
-        .where(f"order_status IN {OPEN_STATUSES} AND order_status != next.order_status")
-    )
-    counts = moves.groupBy("product_item_id").agg(
-        *[
-            F.expr(f"count_if(order_status = '{start}' AND next.order_status = '{end}') AS {start}_{end}")
-            for start in OPEN_STATUSES
-            for end in STATUSES
-            if start != end
-        ]
-    )
-    walks = counts.selectExpr("product_item_id", f"inline(array({', '.join(map(_walk_from, OPEN_STATUSES))}))")
-    walks = _bypass(_bypass(walks.where("moves > 0"), "c", ["a", "b"]), "b", ["a"])
-    ended = "a_delivered + a_cancelled + a_stuck"
-    chances = [f"coalesce(try_divide(a_{end}, {ended}), 0D) AS p_{end}" for end in ("delivered", "cancelled")]
-    return walks.selectExpr("product_item_id", "order_status", "moves", *chances)
-
-
-def _walk_from(start: str) -> str:
-    """SQL for the move weights ``<from>_<to>``, with ``start`` called a and the others b and c."""
-    states = dict(zip("abc", sorted(OPEN_STATUSES, key=lambda status: status != start)))
-    targets = states | {"delivered": "DELIVERED", "cancelled": "CANCELLED"}
-    weights = [f"0D AS {state}_stuck" for state in states] + [
-        f"double({states[state]}_{targets[target]}) AS {state}_{target}"
-        for state in states
-        for target in targets
-        if state != target
-    ]
-    moves = " + ".join(f"{start}_{end}" for end in STATUSES if end != start)
-    return f"struct('{start}' AS order_status, {moves} AS moves, {', '.join(weights)})"
-
-
-def _bypass(walks: DataFrame, state: str, others: list[str]) -> DataFrame:
-    """Send the weight that flows into ``state`` on along its exits. Without any, it is stuck."""
-    targets = [*others, "delivered", "cancelled", "stuck"]
-    exits = " + ".join(f"{state}_{target}" for target in targets)
-    shares = {target: f"coalesce(try_divide({state}_{target}, {exits}), {int(target == 'stuck')})" for target in targets}
-    return walks.withColumns(
-        {
-            f"{other}_{target}": F.expr(f"{other}_{target} + {other}_{state} * {shares[target]}")
-            for other in others
-            for target in targets
-            if other != target
-        }
-    )
+def _by_order(bronze_orders: DataFrame) -> DataFrame:
+    """The changes that name their order, arranged for several groupings within each order."""
+    return cluster_unless_hot(bronze_orders.where("order_id IS NOT NULL"), "order_id")
 
 
 def order_fulfilment_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,8 +141,3 @@ def order_status_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orders stood in each status, day by day."""
     return backlog_per_day(Dataset(spark, data_dir).bronze(ORDERS))
-
-
-def order_outcome_chances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely an open order of each product is to be delivered or cancelled."""
-    return outcome_chances(Dataset(spark, data_dir).bronze(ORDERS))

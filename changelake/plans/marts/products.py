@@ -19,15 +19,17 @@ from changelake.workspace import new_workspace
 ORDER_VALUE = "CAST(ordered_quantity * unit_price AS decimal(38,2)) AS order_value"
 
 
+def memberships(links: DataFrame, categories: DataFrame) -> DataFrame:
+    """The links to existing categories, with their names. A product has at most one per category."""
+    named = look_up(links, categories.select("category_id", "category_name"), "category_id", "inner")
+    return named.where("item_id IS NOT NULL").select("item_id", "category_id", "category_name")
+
+
 def catalog(products: DataFrame, links: DataFrame, categories: DataFrame) -> DataFrame:
     """Each product with the number of its categories, and their names in the order of their ids."""
-    memberships = (
-        look_up(links, categories.select("category_id", "category_name"), "category_id", "inner")
-        .where("item_id IS NOT NULL")
-        .groupBy("item_id")
-        .agg(F.sort_array(F.collect_list(F.struct("category_id", "category_name"))).alias("categories"))
-    )
-    return products.join(memberships, "item_id", "left").selectExpr(
+    in_id_order = F.sort_array(F.collect_list(F.struct("category_id", "category_name")))
+    listed = memberships(links, categories).groupBy("item_id").agg(in_id_order.alias("categories"))
+    return products.join(listed, "item_id", "left").selectExpr(
         "item_id",
         "product_name",
         "unit_price",
@@ -50,15 +52,13 @@ def category_revenue(orders: DataFrame, products: DataFrame, links: DataFrame, c
     )
     return (
         sales.join(products.select("item_id", "unit_price"), "item_id")
-        .join(links.select("item_id", "category_id"), "item_id")
-        .groupBy("order_date", "category_id")
+        .join(memberships(links, categories), "item_id")
+        .groupBy("order_date", "category_id", "category_name")
         .agg(
             F.sum("order_count").alias("order_count"),
             F.sum("units").alias("units"),
             F.expr("CAST(sum(units * coalesce(unit_price, 0)) AS decimal(38,2)) AS revenue"),
         )
-        .join(categories, "category_id")
-        .select("order_date", "category_id", "category_name", "order_count", "units", "revenue")
     )
 
 
@@ -112,7 +112,8 @@ def price_at_creation(bronze_orders: DataFrame, bronze_products: DataFrame) -> D
         "product_item_id AS item_id", "created_at AS moment", "true AS is_order", "order_id", "ordered_quantity"
     )
     # An order without a product or a time has no price. Each such order is a timeline of its own.
-    events = union_all([price_changes, orders]).selectExpr("*", "IF(item_id IS NULL OR moment IS NULL, order_id, NULL) AS loner")
+    loner = F.expr("IF(item_id IS NULL OR moment IS NULL, order_id, NULL)")
+    events = union_all([price_changes, orders]).withColumn("loner", loner)
     items = bronze_products.select("item_id").union(bronze_orders.select("product_item_id"))
     blocks = minute_blocks("moment") if has_hot_key(items, ["item_id"]) else None
     return (

@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.operators.frames import names_where, stack, union_all
+from changelake.operators.frames import any_of, names_where, stack, union_all
 from changelake.operators.latest import first_deliveries, newest
 from changelake.operators.sequences import Histories
-from changelake.operators.skew import look_up
-from changelake.plans.silver.models import deciding_changes, silver_of
+from changelake.operators.skew import cluster_unless_hot, look_up
+from changelake.plans.silver.models import current_states, deciding_changes, order_history, silver_of
 from changelake.sinks.catalog import Schema
 from changelake.sources.dataset import Dataset
 from changelake.tables import (
@@ -25,9 +25,13 @@ from changelake.tables import (
     ENTITIES,
     FOREIGN_KEYS,
     ORDERS,
+    POSITION,
     PRODUCTS,
     STATUS_MOVES,
     STATUSES,
+    TEXT,
+    Field,
+    ForeignKey,
     Table,
 )
 from changelake.workspace import cached, new_workspace
@@ -39,19 +43,19 @@ _UNKNOWN_STATUS = f"order_status NOT IN {STATUSES}"
 
 def primary_key_violations(bronze: Bronze) -> DataFrame:
     """Changes with a 'null_key', and inserts of a key that is already live ('duplicate_key')."""
-    changes = union_all(
-        rows.selectExpr(
-            f"'{table.name}' AS table_name",
-            f"{table.id_column} AS key_id",
-            f"bigint({table.key[1] if len(table.key) > 1 else 'NULL'}) AS second_key_id",
-            f"{' OR '.join(f'{column} IS NULL' for column in table.key)} AS key_is_null",
+
+    def keyed_changes(table: Table) -> DataFrame:
+        second_key = F.col(table.key[1]) if len(table.key) > 1 else F.lit(None)
+        return bronze[table].select(
+            F.lit(table.name).alias("table_name"),
+            F.col(table.id_column).alias("key_id"),
+            second_key.cast("bigint").alias("second_key_id"),
+            any_of(map(F.isnull, table.key)).alias("key_is_null"),
             "_op",
-            "_ingested_at",
-            "_partition",
-            "_offset",
+            *POSITION,
         )
-        for table, rows in bronze.items()
-    )
+
+    changes = union_all(map(keyed_changes, bronze))
     histories = Histories.by_landing(changes, ["key_id", "second_key_id", "table_name"])
     return (
         histories.with_previous(first_deliveries(changes, within=["table_name"]), "_op")
@@ -70,13 +74,13 @@ def primary_key_violations(bronze: Bronze) -> DataFrame:
 def foreign_key_violations(bronze: Bronze) -> DataFrame:
     """Ids in silver rows that no current parent has, and whether that parent once existed."""
 
+    def reference(key: ForeignKey) -> Column:
+        names = F.lit(key.name).alias("relation_name"), F.lit(key.parent.name).alias("table_name")
+        return F.struct(*names, F.col(key.column).alias("row_id"))
+
     def held_ids(child: Table) -> DataFrame:
-        ids = ", ".join(
-            f"struct('{key.name}' AS relation_name, '{key.parent.name}' AS table_name, {key.column} AS row_id)"
-            for key in FOREIGN_KEYS
-            if key.child is child
-        )
-        return deciding_changes(bronze[child], child).selectExpr(f"inline(array({ids}))")
+        references = [reference(key) for key in FOREIGN_KEYS if key.child is child]
+        return deciding_changes(bronze[child], child).select(F.inline(F.array(*references)))
 
     children = dict.fromkeys(key.child for key in FOREIGN_KEYS)
     held = union_all(map(held_ids, children)).where("row_id IS NOT NULL")
@@ -94,15 +98,16 @@ def null_counts(bronze: Bronze) -> DataFrame:
     """For each mandatory column, the rows in which it is null. Each table is scanned once."""
 
     def count(table: Table) -> DataFrame:
-        columns = ", ".join(
-            f"struct('{field.name}' AS column_name, count(*) - count({field.name}) AS null_rows)"
-            for field in table.fields
-            if field.required
+        required = [field.name for field in table.fields if field.required]
+        return (
+            bronze[table]
+            .selectExpr("count(*) AS total_rows", *[f"count(*) - count({name}) AS {name}" for name in required])
+            .unpivot("total_rows", required, "column_name", "null_rows")
+            .withColumn("table_name", F.lit(table.name))
         )
-        totals = bronze[table].selectExpr(f"array({columns}) AS columns", "count(*) AS total_rows")
-        return totals.selectExpr(f"'{table.name}' AS table_name", "inline(columns)", "total_rows")
 
-    return union_all(map(count, bronze)).selectExpr("*", "null_rows = 0 AS passed")
+    counts = union_all(map(count, bronze))
+    return counts.selectExpr("table_name", "column_name", "null_rows", "total_rows", "null_rows = 0 AS passed")
 
 
 def shared_emails(customers: DataFrame) -> DataFrame:
@@ -120,19 +125,22 @@ def unknown_statuses(orders: DataFrame) -> DataFrame:
 def oversized_values(bronze: Bronze) -> DataFrame:
     """Values that are longer, in characters, or larger than their source column allows."""
 
+    def size(field: Field) -> Column:
+        value = F.col(field.name)
+        if field.type != TEXT:
+            return F.abs(value.cast("bigint"))
+        # Characters are counted only where there are enough bytes for too many of them.
+        return F.when(F.octet_length(value) > field.limit, F.length(value).cast("bigint"))
+
     def measure(table: Table) -> DataFrame:
-        sizes = {
-            field: f"length({field.name})" if field.type == "string" else f"abs(bigint({field.name}))"
-            for field in table.fields
-            if field.limit
-        }
-        values = ", ".join(
-            f"struct('{field.name}' AS column_name, bigint({size}) AS found_size, {field.limit}L AS size_limit)"
-            for field, size in sizes.items()
-        )
-        offenders = bronze[table].where(" OR ".join(f"{size} > {field.limit}" for field, size in sizes.items()))
-        return offenders.selectExpr(
-            f"'{table.name}' AS table_name", "_ingested_at", "_partition", "_offset", f"inline(array({values}))"
+        sizes = {field: size(field) for field in table.fields if field.limit}
+        findings = [F.struct(F.lit(field.name), found, F.lit(field.limit)) for field, found in sizes.items()]
+        layout = "array<struct<column_name: string, found_size: bigint, size_limit: bigint>>"
+        return (
+            bronze[table]
+            .where(any_of(found > field.limit for field, found in sizes.items()))
+            .withColumn("table_name", F.lit(table.name))
+            .select("table_name", "_ingested_at", "_partition", "_offset", F.inline(F.array(*findings).cast(layout)))
         )
 
     return union_all(map(measure, bronze)).where("found_size > size_limit").distinct()
@@ -141,8 +149,9 @@ def oversized_values(bronze: Bronze) -> DataFrame:
 def illegal_transitions(bronze_orders: DataFrame) -> DataFrame:
     """Consecutive changes of an order whose statuses skip a step or go against the life cycle."""
     changes = first_deliveries(bronze_orders).where("order_id IS NOT NULL")
-    statuses = changes.selectExpr("*", f"IF(_op = '{DELETE}', NULL, order_status) AS status")
-    legal = " OR ".join(f"(from_status = '{start}' AND to_status = '{end}')" for start, end in STATUS_MOVES)
+    statuses = changes.withColumn("status", F.when(F.col("_op") != DELETE, F.col("order_status")))
+    earlier, later = F.col("from_status"), F.col("to_status")
+    is_legal = any_of((earlier == start) & (later == end) for start, end in STATUS_MOVES)
     return (
         Histories.by_landing(bronze_orders, ["order_id"])
         .with_previous(statuses, "status")
@@ -154,7 +163,7 @@ def illegal_transitions(bronze_orders: DataFrame) -> DataFrame:
             "_partition",
             "_offset",
         )
-        .where(f"from_status != to_status AND NOT ({legal})")
+        .where((earlier != later) & ~is_legal)
     )
 
 
@@ -241,7 +250,8 @@ def dq_audit_stamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the silver orders into a clean table and a quarantine, and tell where each row went."""
-    judged = with_broken_rules(*silver_of(spark, data_dir, ORDERS, CUSTOMERS, PRODUCTS).values())
+    orders = order_history(cluster_unless_hot(Dataset(spark, data_dir).bronze(ORDERS), "order_id"))
+    judged = with_broken_rules(orders, *current_states(spark, data_dir, CUSTOMERS, PRODUCTS))
     clean, held = quarantine(judged, Schema(spark, new_workspace(spark, "quarantine")))
     return clean.selectExpr("order_id", "order_status", "'clean' AS destination", "'' AS broken_rules").union(
         held.selectExpr("order_id", "order_status", "'quarantine'", "broken_rules")

@@ -18,6 +18,7 @@ from changelake.functions.times import as_utc, instant
 from changelake.operators.frames import join_null_safe, union_all
 from changelake.operators.latest import first_per_key, live, newest
 from changelake.operators.routing import bronze_rows, route
+from changelake.operators.skew import cluster_unless_hot, has_hot_key
 from changelake.plans.silver.models import (
     STATUS_KEY,
     history_columns,
@@ -25,32 +26,24 @@ from changelake.plans.silver.models import (
     status_changes,
     with_order_created_at,
 )
-from changelake.sinks.stored import HighWaterMark, KeyedTable
+from changelake.sinks.keyed import KeyedTable
+from changelake.sinks.stored import HighWaterMark
 from changelake.sources.bronze import read_bronze
 from changelake.sources.dataset import EXTRACT_TIME, Dataset
 from changelake.tables import CUSTOMERS, DELETE, ORDERS, POSITION, PRODUCTS, Table
 from changelake.workspace import cached, new_workspace
 
 
-def superseding(stored: KeyedTable, candidates: DataFrame) -> DataFrame:
-    """Those ``candidates``, one per key and cached, that are at least as new as their stored row.
+def merge_newest(stored: KeyedTable, changes: DataFrame) -> DataFrame:
+    """Apply inserts, updates and deletes to ``stored``, and return the changes that took effect.
 
-    That row is added as the struct ``replaced``, which is null for a new key.
+    On a full tie the change beats the stored row. ``changes`` is read more than once.
     """
     if not stored.exists():
-        return candidates.withColumn("replaced", F.lit(None).cast(candidates.schema))
-    known = stored.rows_of(candidates).select(*stored.keys, F.struct("*").alias("replaced"))
-    not_older = F.struct(*POSITION) >= F.struct(*[f"replaced.{column}" for column in POSITION])
-    return join_null_safe(candidates, known, stored.keys, "left").where(F.isnull("replaced") | not_older)
-
-
-def merge_newest(stored: KeyedTable, changes: DataFrame) -> DataFrame:
-    """Apply inserts, updates and deletes to ``stored``, and return the changes that took effect."""
-    candidates = newest(changes, stored.keys)
-    if not stored.exists():
-        return stored.replace(candidates)
-    with cached(candidates):
-        return stored.upsert(superseding(stored, candidates).drop("replaced"))
+        return stored.replace(newest(changes, stored.keys))
+    contenders = union_all([changes, stored.versions_near(changes)])
+    winners = first_per_key(contenders, stored.keys, [*map(F.desc, POSITION), F.desc_nulls_first("_file")])
+    return stored.upsert(winners.where("_file IS NULL").drop("_file"))
 
 
 def read_state(stored: KeyedTable, table: Table) -> DataFrame:
@@ -61,7 +54,8 @@ def read_state(stored: KeyedTable, table: Table) -> DataFrame:
 def merge_and_describe(stored: KeyedTable, changes: DataFrame, table: Table) -> DataFrame:
     """Merge ``changes``, and return the silver rows with the ``merge_action`` that each one saw."""
     was_live = live(stored.read()).selectExpr(*table.key, "true AS was_live")
-    applied = merge_newest(stored, changes.select(*table.bronze_columns)).select(*table.key)
+    with cached(changes.select(*table.bronze_columns)) as rows:
+        applied = merge_newest(stored, rows).select(*table.key)
     actions = join_null_safe(applied, was_live, table.key, "left").selectExpr(
         *table.key, "IF(was_live, 'updated', 'inserted') AS action"
     )
@@ -78,7 +72,8 @@ def resync(stored: KeyedTable, snapshot: DataFrame, taken_at: datetime) -> None:
     lost_deletes = live(stored.read()).join(snapshot, stored.keys, "left_anti").select(*stored.keys)
     changes = union_all([snapshot.withColumn("_op", F.lit("r")), lost_deletes.withColumn("_op", F.lit(DELETE))])
     place = {"_partition": F.lit(None).cast("int"), "_offset": F.lit(None).cast("bigint")}
-    merge_newest(stored, changes.withColumns({"_ingested_at": instant(taken_at), **place}))
+    with cached(changes.withColumns({"_ingested_at": instant(taken_at), **place})) as stamped:
+        merge_newest(stored, stamped)
 
 
 def merge_history(stored: KeyedTable, bronze_orders: DataFrame) -> None:
@@ -86,15 +81,20 @@ def merge_history(stored: KeyedTable, bronze_orders: DataFrame) -> None:
 
     Written are the new and replaced statuses, and older rows whose ``order_created_at`` moves.
     """
-    candidates = status_changes(bronze_orders.select(*ORDERS.bronze_columns))
+    changes = live(bronze_orders).select(*ORDERS.bronze_columns)
     if not stored.exists():
-        stored.replace(with_order_created_at(candidates))
+        stored.replace(with_order_created_at(status_changes(cluster_unless_hot(changes, "order_id"))))
         return
-    with cached(candidates):
-        known = stored.rows_of(candidates).selectExpr(*ORDERS.bronze_columns, "struct(order_created_at) AS known")
-        newest_first = [F.desc(column) for column in (*POSITION, "known")]
-        merged = with_order_created_at(first_per_key(union_all([candidates, known]), STATUS_KEY, newest_first))
-        stored.upsert(merged.where("NOT (known <=> struct(order_created_at))").drop("known"))
+    known = stored.versions_near(changes).withColumnRenamed("order_created_at", "stored_created_at")
+    # Orders have a few stored rows each, so only a hot one among the changes needs thinning out.
+    thinned = status_changes(changes) if has_hot_key(changes, ["order_id"]) else changes
+    contenders = union_all([thinned, known]).repartition("order_id")
+    winners = first_per_key(contenders, STATUS_KEY, [*map(F.desc, POSITION), F.desc_nulls_last("_file")])
+    stored.upsert(
+        with_order_created_at(winners)
+        .where("_file IS NULL OR NOT (order_created_at <=> stored_created_at)")
+        .drop("_file", "stored_created_at")
+    )
 
 
 def read_history(stored: KeyedTable) -> DataFrame:

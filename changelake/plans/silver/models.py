@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from changelake.operators.frames import union_all
 from changelake.operators.latest import current, live, newest
+from changelake.operators.skew import cluster_unless_hot
 from changelake.session import side_by_side
 from changelake.sinks.catalog import Schema
 from changelake.sources.dataset import Dataset
@@ -67,13 +68,17 @@ def build_silver(bronze: DataFrame, table: Table) -> DataFrame:
     return order_history(bronze) if table is ORDERS else current_state(bronze, table)
 
 
-def rebuild(bronze: Mapping[Table, DataFrame], schema: Schema) -> dict[Table, DataFrame]:
-    """Replace the silver table of each given bronze table, and return the stored tables."""
+def publish_silver(bronze: DataFrame, table: Table, schema: Schema) -> DataFrame:
+    """Replace the silver table of ``table`` in ``schema``, and return it as stored."""
+    if table is ORDERS:
+        bronze = cluster_unless_hot(bronze, "order_id")
+    return schema.publish(table.silver_name, build_silver(bronze, table))
 
-    def publish(table: Table) -> DataFrame:
-        return schema.publish(table.silver_name, build_silver(bronze[table], table))
 
-    return dict(zip(bronze, side_by_side(schema.spark, publish, bronze)))
+def rebuild(bronze: Mapping[Table, DataFrame], schema: Schema) -> dict[Table, DataFrame]:
+    """Replace the silver table of each given bronze table, and return the stored tables."""
+    stored = side_by_side(schema.spark, lambda table: publish_silver(bronze[table], table, schema), bronze)
+    return dict(zip(bronze, stored))
 
 
 def row_counts(silver: Mapping[Table, DataFrame]) -> DataFrame:
@@ -95,8 +100,7 @@ def current_states(spark: SparkSession, data_dir: str, *tables: Table) -> list[D
 
 
 def _rebuild_one(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    schema = Schema(spark, new_workspace(spark, "silver"))
-    return schema.publish(table.silver_name, build_silver(Dataset(spark, data_dir).bronze(table), table))
+    return publish_silver(Dataset(spark, data_dir).bronze(table), table, Schema(spark, new_workspace(spark, "silver")))
 
 
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:

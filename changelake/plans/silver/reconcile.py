@@ -12,41 +12,53 @@ from changelake.operators.frames import differing_columns
 from changelake.operators.latest import current
 from changelake.sources.dataset import EXTRACT_TIME, Dataset
 from changelake.tables import CUSTOMERS, DELETE, ORDERS, PRODUCTS, Table
+from changelake.workspace import materialize, new_workspace
 
 
-def reconcile(extract: DataFrame, bronze: DataFrame, table: Table, taken_at: datetime) -> DataFrame:
+def reconcile(extract: DataFrame, bronze: DataFrame, table: Table, taken_at: datetime, scratch: str) -> DataFrame:
     """The keys on which an extract and the lake, as it was at ``taken_at``, disagree.
 
     ``finding`` is 'missing_in_lake', 'missing_in_source' or 'different'. ``arrived_later`` is true
-    if the change that settles it did land afterwards, and false if it was lost or damaged.
+    if the change that settles it did land afterwards, and false if it was lost or damaged. The
+    disagreements are written to ``scratch`` first: when Spark sees that they are few, it checks
+    the later changes against them without a shuffle.
     """
-    key, row = table.id_column, F.struct(*table.columns)
-    keyed = bronze.where(f"{key} IS NOT NULL")
+    key = table.id_column
     had_landed = F.col("_ingested_at") < instant(taken_at)
-    lake = current(keyed.where(had_landed), [key]).select(key, row.alias("lake"))
-    disagreements = (
+    lake = current(bronze.where(had_landed & F.isnotnull(key)), [key])
+    found = materialize(disagreements(extract, lake, table), scratch)
+
+    left_behind = F.when(F.col("_op") != DELETE, F.struct(*table.columns))
+    settled = (
+        bronze.where(~had_landed)
+        .join(found, key)
+        .where(left_behind.eqNullSafe(F.col("source")))
+        .select(key, F.lit(True).alias("is_settled"))
+        .distinct()
+    )
+    return found.join(settled, key, "left").select(
+        key, "finding", "differing_columns", F.isnotnull("is_settled").alias("arrived_later")
+    )
+
+
+def disagreements(extract: DataFrame, lake: DataFrame, table: Table) -> DataFrame:
+    """The keys whose rows differ between two states of ``table``, with the ``source`` row, if any."""
+    key, row = table.id_column, F.struct(*table.columns)
+    finding = (
+        F.when(F.isnull("lake"), "missing_in_lake").when(F.isnull("source"), "missing_in_source").otherwise("different")
+    )
+    differing = F.when(finding == "different", differing_columns("source", "lake", table.columns))
+    return (
         extract.select(key, row.alias("source"))
-        .join(lake, key, "full")
+        .join(lake.select(key, row.alias("lake")), key, "full")
         .where("NOT (source <=> lake)")
-        .withColumn("outcome", F.struct(key, "source"))
-    )
-    outcome = F.struct(key, F.when(F.col("_op") != DELETE, row).alias("source"))
-    later_outcomes = keyed.where(~had_landed).select(outcome.alias("outcome"), F.lit(True).alias("arrived")).distinct()
-    finding = F.expr("""CASE
-        WHEN lake IS NULL THEN 'missing_in_lake'
-        WHEN source IS NULL THEN 'missing_in_source'
-        ELSE 'different'
-    END""")
-    return disagreements.join(later_outcomes, "outcome", "left").select(
-        key,
-        finding.alias("finding"),
-        F.when(finding == "different", differing_columns("source", "lake", table.columns)).alias("differing_columns"),
-        F.isnotnull("arrived").alias("arrived_later"),
+        .select(key, finding.alias("finding"), differing.alias("differing_columns"), "source")
     )
 
 
 def _reconcile_dataset(data: Dataset, table: Table, taken_at: datetime) -> DataFrame:
-    return reconcile(data.extract(table), data.bronze(table), table, taken_at)
+    scratch = new_workspace(data.spark, "disagreements")
+    return reconcile(data.extract(table), data.bronze(table), table, taken_at, scratch)
 
 
 def source_reconcile_orders(spark: SparkSession, data_dir: str, taken_at: datetime = EXTRACT_TIME) -> DataFrame:

@@ -1 +1 @@
-"""Writers that are safe to repeat and to interrupt. None of them removes a file."""
+"""Writers that are safe to repeat and to interrupt. None of them overwrites a file."""

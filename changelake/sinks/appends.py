@@ -15,10 +15,12 @@ from changelake.session import configured
 from changelake.workspace import cached
 
 # Rebalancing gives each folder one file, or several of the advisory size if it is large. The low
-# minimum spreads a write of many small files over all cores.
+# minimum spreads a write of many small files over all cores. A task with only a few folders keeps
+# them all open instead of sorting its rows.
 FOLDER_WRITE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 
@@ -63,11 +65,6 @@ def append_once(
         write_folders(unwritten, path, folders, file_format, **options)
 
 
-def append_hourly(rows: DataFrame, path: str, time: str, identity: Sequence[str], resumed: bool = True) -> None:
-    """:func:`append_once` as Parquet, in folders ``year=/month=/day=/hour=`` of column ``time``."""
-    append_once(rows, path, folder_columns(time), identity, resumed)
-
-
 def append_bronze(rows: DataFrame, path: str, resumed: bool = True) -> None:
-    """Land bronze rows in the folders of their ingestion hour, each message once."""
-    append_hourly(rows, path, "_ingested_at", ("_topic", "_partition", "_offset"), resumed)
+    """Land bronze rows in the folders ``year=/month=/day=/hour=`` of their ingestion, each message once."""
+    append_once(rows, path, folder_columns("_ingested_at"), ("_topic", "_partition", "_offset"), resumed)

@@ -1,4 +1,4 @@
-"""Parquet tables that are replaced or updated all at once.
+"""Parquet tables that are replaced all at once.
 
 Every write goes to a new numbered folder, which counts from the moment Spark puts ``_SUCCESS``
 in it. So a stop midway leaves the table as it was, and running readers keep their files. A table
@@ -8,31 +8,34 @@ has one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from changelake import files
 from changelake.functions.times import as_utc
-from changelake.operators.frames import join_null_safe
-from changelake.operators.latest import first_per_key
 
 # A folder is named for the last and the first of the writes whose result it holds.
 _FOLDER = re.compile(r"(?P<last>\d{10})-from-(?P<first>\d+)")
 
 
 class StoredTable:
-    """A table that each write replaces in full."""
+    """A table that each write replaces in full.
+
+    A stream writes thousands of versions a day. Of those that this object has written, it keeps
+    the last ``KEPT_VERSIONS`` superseded ones for slow readers and removes the rest. Folders from
+    other runs are never removed; :meth:`superseded` lists them.
+    """
+
+    KEPT_VERSIONS = 40
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
         self._schema: StructType | None = None
+        self._own_folders: list[str] = []
 
     def exists(self) -> bool:
         return bool(self.folders())
@@ -52,7 +55,7 @@ class StoredTable:
         return folders[0]
 
     def new_folder(self, first: int | None = 0) -> str:
-        """The path for the next write, which will supersede those from number ``first`` on."""
+        """The path for the next write, which supersedes those from number ``first`` on, if any."""
         attempts = self._attempts()
         number = int(attempts[-1]["last"]) + 1 if attempts else 1
         return f"{self.path}/{number:010d}-from-{number if first is None else first}"
@@ -68,7 +71,7 @@ class StoredTable:
         return needed[::-1]
 
     def superseded(self) -> list[str]:
-        """The folders that housekeeping may remove once no reader uses them any more."""
+        """The folders that may be removed once no reader uses them any more."""
         needed = self.folders()
         attempts = [f"{self.path}/{attempt[0]}" for attempt in self._attempts()]
         return [folder for folder in attempts if needed and folder < needed[-1] and folder not in needed]
@@ -77,77 +80,26 @@ class StoredTable:
         return [match for name in files.names_in(self.spark, self.path) if (match := _FOLDER.fullmatch(name))]
 
     def _write(self, rows: DataFrame, folder: str) -> DataFrame:
-        rows.write.parquet(folder)
+        rows.write.mode("errorifexists").parquet(folder)
         self._schema = rows.schema
+        self._own_folders.append(folder)
+        self._remove_own_old_versions()
         return self._scan(folder)
 
+    def _remove_own_old_versions(self) -> None:
+        if len(self._own_folders) <= self.KEPT_VERSIONS:
+            return
+        superseded = set(self.superseded())
+        outdated = [folder for folder in self._own_folders if folder in superseded]
+        for folder in outdated[: -self.KEPT_VERSIONS]:
+            files.remove_folder(self.spark, folder)
+            self._own_folders.remove(folder)
+
     def _scan(self, *folders: str) -> DataFrame:
         reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
         return reader.parquet(*folders)
 
 
-class KeyedTable(StoredTable):
-    """A table with one row per key, in which an update writes the changed rows only.
-
-    It consists of a base and the patches written since. The first key column is an id.
-    """
-
-    MAX_PATCHES = 16
-    MAX_ID_RANGES = 32
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        super().__init__(spark, path)
-        self.keys = list(keys)
-
-    def read(self) -> DataFrame:
-        base, *patches = self.folders() or [self.location()]
-        if not patches:
-            return self._scan(base)
-        changed = self._fold(patches)
-        return join_null_safe(self._scan(base), changed, self.keys, "left_anti").unionByName(changed)
-
-    def rows_of(self, changes: DataFrame) -> DataFrame:
-        """The stored rows with an id that occurs in ``changes``, which should be cached.
-
-        Ids grow over time and recent rows change most, so the ids of a batch tend to lie in a few
-        ranges. If they do, the scan skips all row groups outside them.
-        """
-        id_column = self.keys[0]
-        ranges = changes.groupBy(F.shiftright(id_column, 24)).agg(F.min(id_column), F.max(id_column))
-        ranges = ranges.take(self.MAX_ID_RANGES + 1)
-        stored = self.read()
-        if len(ranges) <= self.MAX_ID_RANGES:
-            ids = F.col(id_column)
-            within = [ids.isNull() if low is None else ids.between(low, high) for _, low, high in ranges]
-            stored = stored.where(reduce(Column.__or__, within, F.lit(False)))
-        return join_null_safe(stored, changes, [id_column], "left_semi")
-
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Insert or replace ``rows``, at most one per key, and return them as stored."""
-        if not self.exists():
-            return self.replace(rows)
-        self._compact()
-        return self._write(rows, self.new_folder(first=None))
-
-    def _compact(self) -> None:
-        """Fold many patches into one, or into a new base once they have grown to a quarter of it."""
-        base, *patches = self.folders()
-        if len(patches) < self.MAX_PATCHES:
-            return
-        if 4 * sum(files.size_of(self.spark, patch) for patch in patches) >= files.size_of(self.spark, base):
-            self.replace(self.read())
-        else:
-            first = int(patches[0].rpartition("-")[2])
-            self._write(self._fold(patches), self.new_folder(first))
-
-    def _fold(self, patches: list[str]) -> DataFrame:
-        rows = self._scan(*patches)
-        if len(patches) == 1:
-            return rows
-        rows = rows.withColumn("_file", F.col("_metadata.file_path"))
-        return first_per_key(rows, self.keys, [F.desc("_file")]).drop("_file")
-
-
 @dataclass(frozen=True)
 class HighWaterMark:
     """A stored instant that only moves forward, kept in the names of empty files."""

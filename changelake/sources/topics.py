@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from changelake import files
 from changelake.functions.times import utc, utc_clock
-from changelake.sinks.appends import append_hourly
+from changelake.sinks.appends import append_once
 from changelake.sources.parquet import scan, scan_or_empty, scan_stream
 
 MESSAGE_SCHEMA = (
@@ -61,7 +61,7 @@ class FileTopics:
 
     def forward(self, messages: DataFrame, resumed: bool = True) -> None:
         """Add messages that keep the place and time they had in another topic, each only once."""
-        append_hourly(messages, self.path, "msg_timestamp", MESSAGE_ID, resumed)
+        append_once(messages, self.path, {"date": F.col("msg_timestamp").cast("date")}, MESSAGE_ID, resumed)
 
 
 @dataclass(frozen=True)

@@ -25,8 +25,7 @@ class DeadLetterArchive(StreamJob):
     """Write each dead letter once, as a line of JSON under ``dlq/<table>/year=/month=/day=/hour=``."""
 
     def __init__(self, spark: SparkSession, source: Topics, lake: Lake, batch_size: int | None = None):
-        super().__init__(lake.checkpoint("archive"))
-        self.spark = spark
+        super().__init__(spark, lake.checkpoint("archive"))
         self.source = source
         self.root = lake.archive_root
         self.batch_size = batch_size
@@ -63,7 +62,8 @@ class DeadLetterArchive(StreamJob):
 
 def dead_letter_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all dead letters, and return the records as read back from the archive."""
-    archive = DeadLetterArchive(spark, Dataset(spark, data_dir).dead_letter_topics, Lake(new_workspace(spark, "archive")))
+    data, lake = Dataset(spark, data_dir), Lake(new_workspace(spark, "archive"))
+    archive = DeadLetterArchive(spark, data.dead_letter_topics, lake)
     drain(archive)
     return archive.read().select(
         "topic",

@@ -43,8 +43,7 @@ class BronzeIngest(StreamJob):
         batch_size: int | None = None,
         drop_tombstones: bool = False,
     ):
-        super().__init__(lake.checkpoint("ingest"))
-        self.spark = spark
+        super().__init__(spark, lake.checkpoint("ingest"))
         self.source = source
         self.registry_path = registry_path
         self.lake = lake

@@ -5,8 +5,6 @@ from __future__ import annotations
 import logging
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
-from types import MappingProxyType
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +19,9 @@ log = logging.getLogger(__name__)
 DEFAULT_INTERVAL_SECONDS = 30.0
 DEFAULT_RETRY_SECONDS = 10.0
 
-# Failures that mean a broker, topic or store can't be reached at the moment.
+# Failures that mean a broker, topic, registry or store can't be reached at the moment.
 _OUTAGES = (
+    SourceUnavailable.__name__,
     "org.apache.kafka.common.errors.TimeoutException",
     "org.apache.kafka.common.errors.UnknownTopicOrPartitionException",
     "java.net.ConnectException",
@@ -30,6 +29,15 @@ _OUTAGES = (
     "java.net.UnknownHostException",
 )
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Keeping count of the keys would cost a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class StreamJob(ABC):
     """A stream, and what to do with each of its batches.
@@ -37,14 +45,19 @@ class StreamJob(ABC):
     Spark records progress in ``checkpoint`` only after :meth:`write` has returned. So the first
     batch after a start may have been written before, wholly or in part; :attr:`resumed` is true
     during that batch.
+
+    A job whose state grows with a table sets ``large_state``, which moves that state from the
+    executors' heaps to their disks.
     """
 
     output_mode = "append"
-    settings: Mapping[str, str] = MappingProxyType({})
+    large_state = False
 
-    def __init__(self, checkpoint: str):
+    def __init__(self, spark: SparkSession, checkpoint: str):
+        self.spark = spark
         self.checkpoint = checkpoint
         self.resumed = True
+        self._writing = threading.Lock()
 
     @abstractmethod
     def stream(self) -> DataFrame:
@@ -56,23 +69,29 @@ class StreamJob(ABC):
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start the job with the arguments of ``DataStreamWriter.trigger``."""
-        stream = self.stream()
-        writer = stream.writeStream.outputMode(self.output_mode).option("checkpointLocation", self.checkpoint)
+        writer = self.stream().writeStream.outputMode(self.output_mode).option("checkpointLocation", self.checkpoint)
         self.resumed = True
-        with configured(stream.sparkSession, self.settings):
+        with configured(self.spark, _STATE_ON_DISK if self.large_state else {}):
             return writer.foreachBatch(self._handle).trigger(**trigger).start()
 
+    def stop(self, query: StreamingQuery) -> None:
+        """Stop the query from :meth:`start`, and wait until the write that this cut short has ended."""
+        query.stop()
+        with self._writing:
+            log.info("%s has stopped", type(self).__name__)
+
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        self.write(batch, batch_id)
-        self.resumed = False
+        with self._writing:
+            self.write(batch, batch_id)
+            self.resumed = False
+        log.info("%s has written batch %d", type(self).__name__, batch_id)
 
 
 class BronzeJob(StreamJob):
     """A job that follows the files of one bronze table, and keeps all it needs below ``location``."""
 
     def __init__(self, spark: SparkSession, bronze_path: str, location: str, table: Table):
-        super().__init__(f"{location}/checkpoint")
-        self.spark = spark
+        super().__init__(spark, f"{location}/checkpoint")
         self.bronze_path = bronze_path
         self.table = table
 
@@ -103,17 +122,21 @@ def supervise(
             drain(job)
             return
         except (SourceUnavailable, StreamingQueryException) as failure:
-            if not (isinstance(failure, SourceUnavailable) or any(name in str(failure) for name in _OUTAGES)):
+            if not _is_outage(failure):
                 raise
             log.warning("The source is unavailable; trying again in %g seconds: %s", retry_seconds, failure)
         if stop.wait(retry_seconds):
             return
 
 
+def _is_outage(failure: Exception) -> bool:
+    return isinstance(failure, SourceUnavailable) or any(name in str(failure) for name in _OUTAGES)
+
+
 def _follow(job: StreamJob, stop: threading.Event, interval_seconds: float) -> None:
     query = job.start(processingTime=f"{round(interval_seconds * 1000)} milliseconds")
     try:
         while not (query.awaitTermination(1) or stop.is_set()):
             continue
     finally:
-        query.stop()
+        job.stop(query)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from changelake.functions import wire
 from changelake.functions.times import seconds_between
 from changelake.operators.envelopes import decode
+from changelake.operators.skew import across_cores
 from changelake.sinks.stored import StoredTable
 from changelake.sources.dataset import Dataset
 from changelake.sources.registry import read_registry
@@ -26,18 +27,19 @@ class TopicHealth(StreamJob):
     def __init__(
         self, spark: SparkSession, source: Topics, registry_path: str, location: str, batch_size: int | None = None
     ):
-        super().__init__(f"{location}/checkpoint")
-        self.spark = spark
+        super().__init__(spark, f"{location}/checkpoint")
         self.source = source
         self.registry_path = registry_path
         self.batch_size = batch_size
         self.totals = RunningTotals(spark, f"{location}/health", ["topic", "window_start"])
 
     def stream(self) -> DataFrame:
-        return self.source.stream(self.spark, CHANGE_TOPICS, self.batch_size).select("topic", "msg_timestamp", "msg_value")
+        messages = self.source.stream(self.spark, CHANGE_TOPICS, self.batch_size)
+        return messages.select("topic", "msg_offset", "msg_timestamp", "msg_value")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        increments = decode(batch, read_registry(batch.sparkSession, self.registry_path)).select(
+        registry = read_registry(batch.sparkSession, self.registry_path)
+        increments = decode(across_cores(batch, "msg_offset"), registry).select(
             "topic",
             F.window("msg_timestamp", "15 minutes")["start"].alias("window_start"),
             F.lit(1).alias("messages"),
@@ -68,8 +70,7 @@ class DeadLetterBursts(StreamJob):
         gap: timedelta = timedelta(minutes=5),
         topics: tuple[str, ...] = (),
     ):
-        super().__init__(f"{location}/checkpoint")
-        self.spark = spark
+        super().__init__(spark, f"{location}/checkpoint")
         self.source = source
         self.topics = topics
         self.gap_seconds = int(gap.total_seconds())

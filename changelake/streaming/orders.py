@@ -1,26 +1,26 @@
 """Live views of the bronze orders.
 
 None of them sets a watermark: a change may land days late and must still count. What they need
-to remember lies in Parquet tables, of which a batch reads only the part that concerns it.
+to remember lies on disk, and a batch reads only the part that concerns it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake import files
-from changelake.functions.times import elapsed, instant
-from changelake.operators.latest import live, newest
+from changelake.functions.times import elapsed
+from changelake.operators.latest import live, running_newest
 from changelake.operators.skew import look_up
 from changelake.plans.marts.products import ORDER_VALUE
-from changelake.plans.silver.merges import merge_newest, superseding
 from changelake.plans.silver.models import FULL_NAME, current_state
 from changelake.sinks.appends import append_once
-from changelake.sinks.stored import HighWaterMark, KeyedTable, StoredTable
+from changelake.sinks.keyed import KeyedTable
+from changelake.sinks.stored import StoredTable
 from changelake.sources.dataset import Dataset
 from changelake.sources.parquet import scan_or_empty
 from changelake.streaming.jobs import BronzeJob, drain
@@ -58,54 +58,84 @@ class StatusCounts(BronzeJob):
 
     def stream(self) -> DataFrame:
         changes = super().stream().where("order_id IS NOT NULL")
-        return changes.selectExpr("order_id", "order_status", "bigint(coalesce(ordered_quantity, 0)) AS units", "_op", *POSITION)
+        units = F.zeroifnull("ordered_quantity").cast("bigint")
+        return changes.select("order_id", "order_status", units.alias("units"), "_op", *POSITION)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(newest(batch, ORDERS.key)) as candidates:
-            moved = superseding(self.orders, candidates)
-            entering = live(moved).selectExpr("order_status", "1L AS order_count", "units")
-            leaving = live(moved.select("replaced.*")).selectExpr("order_status", "-1L", "-units")
-            # The counts go first: once the orders are stored, what they replaced is gone.
+        with cached(self._moves(batch)) as moves:
+            entering = live(moves.select("now.*")).selectExpr("order_status", "1L AS order_count", "units")
+            leaving = live(moves.select("was.*")).selectExpr("order_status", "-1L", "-units")
+            # The counts go first: once the orders are stored, they no longer look moved.
             self.totals.add(entering.union(leaving), batch_id)
-            self.orders.upsert(moved.drop("replaced"))
+            self.orders.upsert(moves.select("order_id", "now.*"))
 
     def read(self) -> DataFrame:
         return self.totals.read().where("order_count > 0")
 
+    def _moves(self, batch: DataFrame) -> DataFrame:
+        """The orders that ``batch`` moves, with their newest change as it ``was`` and is ``now``."""
+        changes = batch.withColumn("_file", F.lit(None).cast("string"))
+        if self.orders.exists():
+            changes = changes.unionByName(self.orders.versions_near(batch))
+        change = F.struct(*POSITION, "_op", "order_status", "units")
+        return (
+            changes.groupBy("order_id")
+            .agg(F.max(change).alias("now"), F.max(F.when(F.isnotnull("_file"), change)).alias("was"))
+            .where("NOT (now <=> was)")
+        )
+
 
 class StuckOrders(BronzeJob):
     """Keep a table of the open orders that haven't changed for ``patience``.
 
     The clock is the latest ingestion time of any row, so the changes of other orders raise the
-    alert for one that gets none.
+    alert for one that gets none. The state store knows the newest change of every order, but a
+    batch revisits only the open ones, however many have been closed.
     """
 
+    output_mode = "update"
+    large_state = True
+
     def __init__(self, spark: SparkSession, bronze_path: str, location: str, patience: timedelta = timedelta(hours=48)):
         super().__init__(spark, bronze_path, location, ORDERS)
         self.patience = patience
-        self.orders = KeyedTable(spark, f"{location}/orders", ORDERS.key)
-        self.clock = HighWaterMark(spark, f"{location}/clock")
+        self.clock = StoredTable(spark, f"{location}/clock")
+        self.open_orders = StoredTable(spark, f"{location}/open")
         self.alerts = StoredTable(spark, f"{location}/alerts")
 
     def stream(self) -> DataFrame:
-        return super().stream().select("order_id", "customer_id", "order_status", "_op", *POSITION)
+        changes = super().stream().select("order_id", "customer_id", "order_status", "_op", *POSITION)
+        return running_newest(changes, ORDERS.key)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        (latest,) = merge_newest(self.orders, batch).agg(F.max("_ingested_at")).first()
-        if latest:
-            self.clock.advance(latest)
-        now = self.clock.read() or datetime.max
+        with cached(batch):
+            clock, open_orders = self._advance_clock(batch), self._update_open_orders(batch)
         self.alerts.replace(
-            live(self.orders.read())
-            .where(F.col("order_status").isin(*OPEN_STATUSES) & (F.col("_ingested_at") <= instant(now - self.patience)))
-            .withColumn("now", instant(now))
-            .withColumn("idle_hours", elapsed("HOUR", "_ingested_at", "now"))
-            .selectExpr("order_id", "customer_id", "order_status", "_ingested_at AS last_seen_at", "idle_hours")
+            open_orders.withColumn("now", clock.scalar())
+            .where(F.col("now") - F.col("last_seen_at") >= self.patience)
+            .withColumn("idle_hours", elapsed("HOUR", "last_seen_at", "now"))
+            .drop("now")
         )
 
     def read(self) -> DataFrame:
         return self.alerts.read()
 
+    def _advance_clock(self, changed: DataFrame) -> DataFrame:
+        times = changed.select("_ingested_at")
+        if self.clock.exists():
+            times = times.union(self.clock.read())
+        return self.clock.replace(times.agg(F.max("_ingested_at").alias("now")))
+
+    def _update_open_orders(self, changed: DataFrame) -> DataFrame:
+        open_orders = (
+            live(changed)
+            .where(F.isnotnull("order_id") & F.col("order_status").isin(*OPEN_STATUSES))
+            .selectExpr("order_id", "customer_id", "order_status", "_ingested_at AS last_seen_at")
+        )
+        if self.open_orders.exists():
+            open_orders = open_orders.union(self.open_orders.read().join(changed, "order_id", "left_anti"))
+        return self.open_orders.replace(open_orders)
+
 
 class EnrichedOrders(BronzeJob):
     """Append each new order with the name of its customer and the name and price of its product.
@@ -160,7 +190,11 @@ def stream_stuck_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_orders_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the bronze orders, and return the new ones with their customers and products."""
-    data, location = Dataset(spark, data_dir), new_workspace(spark, "enriched-orders")
-    job = EnrichedOrders(spark, data.bronze_path(ORDERS), location, lambda table: current_state(data.bronze(table), table))
+    data = Dataset(spark, data_dir)
+
+    def silver(table: Table) -> DataFrame:
+        return current_state(data.bronze(table), table)
+
+    job = EnrichedOrders(spark, data.bronze_path(ORDERS), new_workspace(spark, "enriched-orders"), silver)
     drain(job)
     return job.read()

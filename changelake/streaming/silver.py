@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from types import MappingProxyType
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from changelake.operators.latest import running_newest
 from changelake.operators.routing import bronze_rows, dead_letters, route
 from changelake.plans.silver.merges import merge_history, read_history, read_state
 from changelake.plans.silver.models import STATUS_KEY
-from changelake.sinks.stored import KeyedTable
+from changelake.sinks.keyed import KeyedTable
 from changelake.sources.dataset import Dataset
 from changelake.sources.registry import read_registry
 from changelake.sources.topics import FileTopics, Topics
 from changelake.streaming.jobs import BronzeJob, StreamJob, drain
-from changelake.tables import ORDERS, POSITION, PRODUCTS, Table
+from changelake.tables import ORDERS, PRODUCTS, Table
 from changelake.workspace import cached, new_workspace
 
 
@@ -27,23 +25,14 @@ class CurrentState(BronzeJob):
     """
 
     output_mode = "update"
-    # State of the size of a table belongs on disk, not on the executors' heaps.
-    settings = MappingProxyType(
-        {
-            "spark.sql.streaming.stateStore.providerClass": (
-                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-            ),
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        }
-    )
+    large_state = True
 
     def __init__(self, spark: SparkSession, bronze_path: str, location: str, table: Table = PRODUCTS):
         super().__init__(spark, bronze_path, location, table)
         self.stored = KeyedTable(spark, f"{location}/state", table.key)
 
     def stream(self) -> DataFrame:
-        newest = F.max_by(F.struct(*self.table.bronze_columns), F.struct(*POSITION))
-        return super().stream().groupBy(*self.table.key).agg(newest.alias("newest")).select("newest.*")
+        return running_newest(super().stream(), self.table.key)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         self.stored.upsert(batch)
@@ -58,8 +47,7 @@ class OrderHistoryFromTopic(StreamJob):
     def __init__(
         self, spark: SparkSession, source: Topics, registry_path: str, location: str, batch_size: int | None = None
     ):
-        super().__init__(f"{location}/checkpoint")
-        self.spark = spark
+        super().__init__(spark, f"{location}/checkpoint")
         self.source = source
         self.registry_path = registry_path
         self.batch_size = batch_size
