@@ -7,7 +7,7 @@ import logging
 import signal
 import threading
 from argparse import Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +33,8 @@ from changelake.streaming.archive import DeadLetterArchive
 from changelake.streaming.ingest import BronzeIngest
 from changelake.tables import DEAD_LETTER_TOPICS, ORDERS, TABLES
 
+Command = Callable[[SparkSession, Namespace], int | None]
+
 _TABLES = {table.name: table for table in TABLES}
 _SHOWN_ROWS = 30
 
@@ -40,7 +42,7 @@ _OPTIONS = {
     "--lake": {"required": True, "help": "root of the lake, such as /data/lake or s3a://bucket"},
     "--source": {"required": True, "help": "the change topics: kafka://host:port, or a folder of message files"},
     "--dead-letters": {"help": "the dead-letter topics, given like --source (default: message files in the lake)"},
-    "--registry": {"required": True, "help": "Parquet table of the registered Avro schemas"},
+    "--registry": {"required": True, "help": "the Avro schemas: URL of a registry service, or a Parquet table"},
     "--ingestion-time": {"choices": ["clock", "message"], "default": "clock", "help": "what stamps landed rows"},
     "--drop-tombstones": {"action": "store_true", "help": "skip null values instead of making them dead letters"},
     "--batch-size": {"type": int, "help": "most messages (broker) or files (folder) per batch"},
@@ -48,46 +50,78 @@ _OPTIONS = {
     "--once": {"action": "store_true", "help": "process what has arrived, then exit"},
     "--bronze": {"help": "folder of the five bronze tables (default: bronze in the lake)"},
     "--mixed-schemas": {"action": "store_true", "help": "the bronze files differ in their columns and types"},
-    "--schema": {"default": DEFAULT_SCHEMA, "help": "catalog schema of the silver tables"},
+    "--schema": {"default": DEFAULT_SCHEMA, "type": str.strip, "help": "catalog schema of the silver tables"},
     "--table": {"required": True, "choices": list(_TABLES)},
+    "--only": {"nargs": "+", "choices": list(_TABLES), "default": list(_TABLES), "help": "default: all five tables"},
     "--extract": {"required": True, "help": "the table in full: Parquet files or a jdbc: URL"},
     "--previous": {"help": "the extract that was last published; only the differences from it are sent"},
-    "--target": {"required": True, "help": "folder that receives the new version of the table"},
+    "--target": {"required": True, "help": "folder that holds the versions of a table"},
     "--file-megabytes": {"type": int, "default": upkeep.DEFAULT_FILE_BYTES >> 20, "help": "target size of a file"},
     "--cutoff": {"required": True, "type": datetime.fromisoformat, "help": "history before this UTC time is thinned"},
     "--before": {"type": datetime.fromisoformat, "help": "merge only what was ingested before this UTC time"},
-    "--data": {"required": True, "help": "folder of the input tables, each as <name>.parquet"},
+    "--data": {"required": True, "help": "folder of the input tables, each as <name>.parquet, or a lake"},
     "--output": {"help": "new folder for the whole result as Parquet (default: print the first rows)"},
+    "order_view": {"choices": ["changes", "counts", "enriched", "stuck"]},
+    "topic_view": {"choices": ["health", "history"]},
+    "query": {"choices": sorted(ready_made_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
-_INGEST_OPTIONS = ("--lake", "--source", "--registry", "--dead-letters", "--ingestion-time", "--drop-tombstones")
-_SCHEDULE_OPTIONS = ("--interval", "--once")
+_INGEST = ("--lake", "--source", "--registry", "--dead-letters", "--ingestion-time", "--drop-tombstones")
+_SCHEDULE = ("--interval", "--once")
+
+_COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
+
+
+def _command(name: str, *options: str) -> Callable[[Command], Command]:
+    """Offer a function as a command. Its docstring is the help, and its result the exit status."""
+
+    def register(run: Command) -> Command:
+        _COMMANDS[name] = run, options
+        return run
+
+    return register
+
+
+@_command("capture", "--lake", "--source", "--table", "--extract", "--previous")
+def capture_command(spark: SparkSession, args: Namespace) -> None:
+    """Publish a source table on its change topic, as a first snapshot or as a difference."""
+    table, topics = _TABLES[args.table], open_topics(args.source)
+    extract = read_extract(spark, args.extract, table)
+    if args.previous:
+        changes = snapshots.changes_between(read_extract(spark, args.previous, table), extract, table)
+        topics.publish(snapshots.as_messages(changes, table))
+    else:
+        snapshots.publish_snapshots(spark, {table: extract}, topics, Lake(args.lake).checkpoint("snapshots"))
 
 
+@_command("ingest", *_INGEST, "--batch-size", *_SCHEDULE)
 def ingest_command(spark: SparkSession, args: Namespace) -> None:
     """Stream the change topics into bronze and the dead-letter topics."""
     _run_stream(_ingest_job(spark, args), args)
 
 
+@_command("archive", "--lake", "--dead-letters", "--batch-size", *_SCHEDULE)
 def archive_command(spark: SparkSession, args: Namespace) -> None:
     """Stream the dead-letter topics into the JSON archive."""
     _run_stream(DeadLetterArchive(spark, _dead_letters(args), Lake(args.lake), args.batch_size), args)
 
 
+@_command("silver", "--lake", "--bronze", "--mixed-schemas", "--schema", "--only")
 def silver_command(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the five silver tables from bronze."""
-    lake = Lake(args.lake)
+    """Rebuild the silver tables from bronze."""
+    lake, tables = Lake(args.lake), [_TABLES[name] for name in args.only]
     root = args.bronze or lake.bronze_root
     if args.mixed_schemas:
-        bronze = {table: read_mixed_bronze(spark, f"{root}/{table.name}", table) for table in TABLES}
+        bronze = {table: read_mixed_bronze(spark, f"{root}/{table.name}", table) for table in tables}
     else:
-        bronze = read_all_bronze(spark, root)
-    _show(models.row_counts(models.rebuild(bronze, Schema(spark, lake.silver, args.schema))))
+        bronze = read_all_bronze(spark, root, tables)
+    _show(models.row_counts(models.rebuild(bronze, Schema(spark, lake.silver_root, args.schema))))
 
 
+@_command("check", "--lake")
 def check_command(spark: SparkSession, args: Namespace) -> int:
     """Run the twelve checks on the stored silver tables. Exits with 1 if an expectation fails."""
     lake = Lake(args.lake)
-    stored = {table: StoredTable(spark, f"{lake.silver}/{table.silver_name}") for table in TABLES}
+    stored = {table: StoredTable(spark, lake.silver(table)) for table in TABLES}
     run = checks.run_checks(spark, {table: one.read() for table, one in stored.items() if one.exists()}, lake)
     for name, rows in (*run.findings.items(), ("verdicts", run.verdicts)):
         print(name)
@@ -95,17 +129,20 @@ def check_command(spark: SparkSession, args: Namespace) -> int:
     return 0 if run.verdicts.where("NOT passed").isEmpty() else 1
 
 
+@_command("refresh", *_INGEST, "--batch-size", "--schema")
 def refresh_command(spark: SparkSession, args: Namespace) -> None:
     """Ingest, archive, rebuild silver and check it, once."""
     _show(refresh(_ingest_job(spark, args), schema_name=args.schema))
 
 
+@_command("merge-orders", "--lake", "--before")
 def merge_orders_command(spark: SparkSession, args: Namespace) -> None:
     """Merge the bronze orders that have landed since the last run into a stored status history."""
     lake = Lake(args.lake)
     merges.IncrementalOrders(spark, lake.bronze(ORDERS), lake.view("merged-orders")).advance(args.before)
 
 
+@_command("replay", "--lake", "--dead-letters", "--registry")
 def replay_command(spark: SparkSession, args: Namespace) -> None:
     """Land the dead letters that decode by now in bronze."""
     lake = Lake(args.lake)
@@ -113,6 +150,7 @@ def replay_command(spark: SparkSession, args: Namespace) -> None:
     _show(replay.replay_outcomes(spark, lake).groupBy("table_name", "recovered").count())
 
 
+@_command("repair", "--lake", "--dead-letters", "--registry")
 def repair_command(spark: SparkSession, args: Namespace) -> None:
     """Repair malformed dead letters. Replay them with --dead-letters LAKE/topics/repaired."""
     letters = _dead_letters(args).read(spark, DEAD_LETTER_TOPICS)
@@ -120,64 +158,66 @@ def repair_command(spark: SparkSession, args: Namespace) -> None:
     _show(salvaged.groupBy("outcome", "method").count())
 
 
-def capture_command(spark: SparkSession, args: Namespace) -> None:
-    """Publish a source table on its change topic, as a first snapshot or as a difference."""
-    table, topics = _TABLES[args.table], open_topics(args.source)
-    extract = read_extract(spark, args.extract, table)
-    if args.previous:
-        changes = snapshots.changes_between(read_extract(spark, args.previous, table), extract, table)
-        topics.publish(snapshots.as_messages(changes, table))
-    else:
-        snapshots.publish_snapshots(spark, {table: extract}, topics, Lake(args.lake).checkpoint("snapshots"))
-
-
+@_command("compact", "--lake", "--table", "--target", "--file-megabytes")
 def compact_command(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite a bronze table into few files per hour, without redelivered copies."""
-    table = _TABLES[args.table]
-    target = StoredTable(spark, args.target)
+    """Rewrite a bronze table into few files per hour, without redelivered copies. Prints the new folder."""
+    table, target = _TABLES[args.table], StoredTable(spark, args.target)
     print(upkeep.compact(Lake(args.lake).bronze(table), table, target, args.file_megabytes << 20))
 
 
+@_command("prune", "--lake", "--table", "--target", "--cutoff")
 def prune_command(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite a bronze table with its old history reduced to one row per live key."""
-    table = _TABLES[args.table]
-    print(upkeep.prune(Lake(args.lake).bronze(table), table, StoredTable(spark, args.target), args.cutoff))
+    """Rewrite a bronze table with its old history reduced to one row per live key. Prints the new folder."""
+    table, target = _TABLES[args.table], StoredTable(spark, args.target)
+    print(upkeep.prune(Lake(args.lake).bronze(table), table, target, args.cutoff))
+
 
+@_command("superseded", "--target")
+def superseded_command(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of a stored table that it no longer needs."""
+    for folder in StoredTable(spark, args.target).superseded():
+        print(folder)
 
+
+@_command("mirror", "--lake", "--table", *_SCHEDULE)
 def mirror_command(spark: SparkSession, args: Namespace) -> None:
     """Keep the current rows of a table up to date as its bronze rows land."""
     lake, table = Lake(args.lake), _TABLES[args.table]
-    _run_stream(silver.CurrentState(spark, lake.bronze(table), lake.view(table.name), table), args)
+    _keep_view(silver.CurrentState(spark, lake.bronze(table), lake.view(table.name), table), args)
 
 
+@_command("watch-orders", "order_view", "--lake", *_SCHEDULE)
 def watch_orders_command(spark: SparkSession, args: Namespace) -> None:
     """Keep a live view of the bronze orders."""
     lake = Lake(args.lake)
-    places = (spark, lake.bronze(ORDERS), lake.view(args.view))
-    if args.view == "enriched":
-        job = orders.EnrichedOrders(*places, lambda table: StoredTable(spark, f"{lake.silver}/{table.silver_name}").read())
+    places = (spark, lake.bronze(ORDERS), lake.view(args.order_view))
+    if args.order_view == "enriched":
+        job = orders.EnrichedOrders(*places, lambda table: StoredTable(spark, lake.silver(table)).read())
     else:
         views = {"changes": orders.RedeliveryFilter, "counts": orders.StatusCounts, "stuck": orders.StuckOrders}
-        job = views[args.view](*places)
-    _run_stream(job, args)
+        job = views[args.order_view](*places)
+    _keep_view(job, args)
 
 
+@_command("watch-topics", "topic_view", "--lake", "--source", "--registry", "--batch-size", *_SCHEDULE)
 def watch_topics_command(spark: SparkSession, args: Namespace) -> None:
     """Keep a live view straight from the change topics."""
-    job = {"health": monitors.TopicHealth, "history": silver.OrderHistoryFromTopic}[args.view]
-    location = Lake(args.lake).view(args.view)
-    _run_stream(job(spark, open_topics(args.source), args.registry, location, args.batch_size), args)
+    job = {"health": monitors.TopicHealth, "history": silver.OrderHistoryFromTopic}[args.topic_view]
+    location = Lake(args.lake).view(args.topic_view)
+    _keep_view(job(spark, open_topics(args.source), args.registry, location, args.batch_size), args)
 
 
+@_command("watch-bursts", "--lake", "--dead-letters", *_SCHEDULE)
 def watch_bursts_command(spark: SparkSession, args: Namespace) -> None:
     """Keep a live table of the bursts of dead letters."""
     location = Lake(args.lake).view("bursts")
-    _run_stream(monitors.DeadLetterBursts(spark, _dead_letters(args), location, topics=DEAD_LETTER_TOPICS), args)
+    _keep_view(monitors.DeadLetterBursts(spark, _dead_letters(args), location, topics=DEAD_LETTER_TOPICS), args)
 
 
+@_command("query", "query", "--data", "--output")
 def query_command(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query on a folder of input tables."""
-    result = ready_made_queries()[args.name](spark, args.data)
+    """Run a ready-made query."""
+    result = ready_made_queries()[args.query](spark, args.data)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -209,6 +249,12 @@ def _run_stream(job: jobs.StreamJob, args: Namespace) -> None:
     jobs.supervise(job, stop, None if args.once else args.interval)
 
 
+def _keep_view(job: jobs.StreamJob, args: Namespace) -> None:
+    _run_stream(job, args)
+    if args.once:
+        _show(job.read())
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=False)
 
@@ -217,37 +263,16 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="changelake", description="Build and check a lake from database changes.")
     parser.add_argument("--hive", action="store_true", help="publish tables in the Hive metastore")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-
-    def add(name: str, run, *options: str) -> argparse.ArgumentParser:
+    for name, (run, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
-        return command
-
-    add("ingest", ingest_command, *_INGEST_OPTIONS, "--batch-size", *_SCHEDULE_OPTIONS)
-    add("archive", archive_command, "--lake", "--dead-letters", "--batch-size", *_SCHEDULE_OPTIONS)
-    add("silver", silver_command, "--lake", "--bronze", "--mixed-schemas", "--schema")
-    add("check", check_command, "--lake")
-    add("refresh", refresh_command, *_INGEST_OPTIONS, "--batch-size", "--schema")
-    add("merge-orders", merge_orders_command, "--lake", "--before")
-    add("replay", replay_command, "--lake", "--dead-letters", "--registry")
-    add("repair", repair_command, "--lake", "--dead-letters", "--registry")
-    add("capture", capture_command, "--lake", "--source", "--table", "--extract", "--previous")
-    add("compact", compact_command, "--lake", "--table", "--target", "--file-megabytes")
-    add("prune", prune_command, "--lake", "--table", "--target", "--cutoff")
-    add("mirror", mirror_command, "--lake", "--table", *_SCHEDULE_OPTIONS)
-    command = add("watch-orders", watch_orders_command, "--lake", *_SCHEDULE_OPTIONS)
-    command.add_argument("view", choices=["changes", "counts", "enriched", "stuck"])
-    command = add("watch-topics", watch_topics_command, "--lake", "--source", "--registry", "--batch-size", *_SCHEDULE_OPTIONS)
-    command.add_argument("view", choices=["health", "history"])
-    add("watch-bursts", watch_bursts_command, "--lake", "--dead-letters", *_SCHEDULE_OPTIONS)
-    command = add("query", query_command, "--data", "--output")
-    command.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME", help="one of: %(choices)s")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("changelake").setLevel(logging.INFO)
     return args.run(build_session(args.command, args.hive), args) or 0

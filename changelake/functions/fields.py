@@ -6,9 +6,9 @@ missing, malformed, of another JSON type or out of range gives null.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 from decimal import Decimal
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,33 +18,24 @@ from changelake.tables import ID, PRICE, QUANTITY, TEXT, TIME, Field
 
 IMAGE_TYPE = "map<string, variant>"
 
-# The most digits that a decimal holds, and so the most by which a scale can shift one.
-_MAX_DIGITS = 38
+# The most digits that an id has.
+_ID_DIGITS = 19
 
 
-def read_row(image: str, fields: Sequence[Field]) -> Column:
-    """A struct of the typed values of ``fields`` in the column ``image``.
+def read_row(image: str, fields: Iterable[Field]) -> Column:
+    """A struct of the typed values of ``fields`` in the column ``image``."""
+    return F.struct(*[read_field(image, field) for field in fields])
 
-    The fields of one type pass through their reader as one array, which keeps the plan small
-    however wide the row is.
-    """
-    names = defaultdict(list)
-    for field in fields:
-        names[field.type].append(field.name)
-
-    def read_all(column_type: str) -> Column:
-        values = F.transform(F.lit(names[column_type]), lambda name: field_of(image, name))
-        return F.transform(values, _READERS[column_type]).alias(column_type)
 
-    def as_row(typed: Column) -> Column:
-        return F.struct(*[typed[field.type][names[field.type].index(field.name)].alias(field.name) for field in fields])
+@cache
+def read_field(image: str, field: Field) -> Column:
+    """The typed value of one field. The expression is built once, not for every batch of a stream."""
+    return _READERS[field.type](field_of(image, field.name)).alias(field.name)
 
-    return _let(F.struct(*map(read_all, names)), as_row)
 
-
-def field_of(image: str, name: Column) -> Column:
+def field_of(image: str, name: str) -> Column:
     """The variant of a field. The source sends names in upper case, other producers in lower."""
-    return F.coalesce(F.try_element_at(image, F.upper(name)), F.try_element_at(image, name))
+    return F.expr(f"coalesce({image}['{name.upper()}'], {image}['{name}'])")
 
 
 def has_value(value: Column) -> Column:
@@ -52,9 +43,10 @@ def has_value(value: Column) -> Column:
     return value.isNotNull() & ~F.is_variant_null(value)
 
 
-def undeclared_fields(image: str, is_declared: Callable[[Column], Column]) -> Column:
-    """A JSON object of the fields whose name fails ``is_declared``; null if there are none."""
-    others = F.map_filter(image, lambda name, _: ~is_declared(name))
+def undeclared_fields(image: str, columns: Iterable[str]) -> Column:
+    """A JSON object of whatever ``image`` holds beside ``columns``; null if there is nothing."""
+    spellings = ", ".join(f"'{name.upper()}', '{name}'" for name in columns)
+    others = F.expr(f"map_filter({image}, (name, value) -> name NOT IN ({spellings}))")
     return _let(others, lambda found: F.when(F.size(found) > 0, F.to_json(found)))
 
 
@@ -72,22 +64,19 @@ def read_quantity(value: Column) -> Column:
 
 def read_time(value: Column) -> Column:
     """A time is a whole number of epoch microseconds."""
-    return _let(read_integer(value), from_epoch_micros)
+    return from_epoch_micros(read_integer(value))
 
 
 def read_id(value: Column) -> Column:
     """An id is an integer, or a whole number written as ``{scale, value}``."""
-
-    def either_form(parts: Column) -> Column:
-        number = F.struct(_signed_digits(parts["value"]).alias("digits"), read_quantity(parts["scale"]).alias("scale"))
-        return F.when(parts.isNull(), read_integer(value)).otherwise(_let(number, _whole_number))
-
-    return _let(value.try_cast("struct<scale: variant, value: variant>"), either_form)
+    scale, unscaled = (F.try_variant_get(value, path, "variant") for path in ("$.scale", "$.value"))
+    number = F.struct(_signed_digits(unscaled).alias("digits"), read_quantity(scale).alias("scale"))
+    return F.when(scale.isNull(), read_integer(value)).otherwise(_let(number, _whole_number))
 
 
 def read_price(value: Column) -> Column:
     """A price is a number, with halves going up, or the bytes of its hundredths."""
-    is_number = F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
+    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
     from_bytes = _signed_digits(value).try_cast("bigint") * Decimal("0.01")
     return F.when(is_number, value.try_cast(PRICE)).otherwise(from_bytes.try_cast(PRICE))
 
@@ -98,15 +87,10 @@ _READERS = {ID: read_id, QUANTITY: read_quantity, TEXT: read_text, PRICE: read_p
 def _whole_number(number: Column) -> Column:
     """``digits`` divided by ten to the power of ``scale``, if that is whole and fits an id."""
     digits, scale = number["digits"], number["scale"]
-    zeros = F.repeat(F.lit("0"), F.abs(scale))
-    shifted = (
-        F.when(scale == 0, digits)
-        .when(~scale.between(-_MAX_DIGITS, _MAX_DIGITS), F.when(digits == "0", digits))
-        .when(scale < 0, F.concat(digits, zeros))
-        .when((digits == "0") & (scale > 0), digits)
-        .when(digits.endswith(zeros), F.left(digits, F.length(digits) - scale))
-    )
-    return shifted.try_cast(ID)
+    trailing_zeros = F.length(F.regexp_extract(digits, "0*$", 0))
+    shifted = F.format_string("%sE%d", digits, -scale).try_cast(f"decimal({_ID_DIGITS})").try_cast(ID)
+    needs_no_shift = (scale == 0) | (scale.isNotNull() & (digits == "0"))
+    return F.when(needs_no_shift, digits.try_cast(ID)).when(scale.between(-_ID_DIGITS, trailing_zeros), shifted)
 
 
 def _signed_digits(value: Column) -> Column:
@@ -133,5 +117,9 @@ def _base64_to_hex(text: Column) -> Column:
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` evaluated once however often ``body`` uses it."""
+    """``body(value)``, with ``value`` evaluated once however often ``body`` uses it.
+
+    It also keeps a wide row out of whole-stage code generation, whose single method would be too
+    long for the JVM to compile.
+    """
     return F.transform(F.array(value), body)[0]

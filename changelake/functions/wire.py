@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 REASON_HEADER = "kafka_dlt-exception-message"
 UNKNOWN_REASON = "unknown"
 
+# What readable_text puts in place of bytes that aren't UTF-8.
+REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
+
 
 def table_name(topic: str = "topic") -> Column:
     """The table of a change topic or dead-letter topic: its last segment, in lower case."""

@@ -40,9 +40,12 @@ class Lake:
         return f"{self.root}/dlq"
 
     @property
-    def silver(self) -> str:
+    def silver_root(self) -> str:
         return f"{self.root}/silver"
 
+    def silver(self, table: Table) -> str:
+        return f"{self.silver_root}/{table.silver_name}"
+
     def view(self, name: str) -> str:
         """The tables and the progress of a job that keeps its output up to date."""
         return f"{self.root}/views/{name}"

@@ -8,6 +8,7 @@ is accepted if it decodes to an object whose payload is a non-empty object.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,20 +39,19 @@ def decode(messages: DataFrame, registry: DataFrame) -> DataFrame:
     - ``payload``, ``before``: images for :mod:`changelake.functions.fields`, null unless objects
     - ``tx_id``: the transaction in the source
     """
-    schemas = _schemas_for(messages, registry)
     before, after = (F.try_variant_get("_parsed", f"$[0].{image}", IMAGE_TYPE) for image in ("before", "after"))
     op = F.col("op")
     operation = F.when(op == "d", DELETE).when(op != "", op).otherwise("r")
     is_accepted = F.size("payload") > 0
     return (
-        messages.transform(_with_json, schemas)
+        messages.transform(_with_json, _schemas_for(messages, registry))
         .transform(_with_parsed_json)
         .withColumn("op", F.try_variant_get("_parsed", "$[0].op", "string"))
         .withColumn("payload", _once(F.when(op == "d", before).otherwise(after)))
         .select(
             *messages.columns,
             wire.table_name().alias("table_name"),
-            F.when(is_accepted, None).otherwise(_rejection_reason(schemas)).alias("error_reason"),
+            F.when(is_accepted, None).otherwise(_rejection_reason()).alias("error_reason"),
             "op",
             F.when(is_accepted, operation).alias("_op"),
             "payload",
@@ -71,8 +71,7 @@ def rejected(decoded: DataFrame) -> DataFrame:
 
 def per_table(expression: Callable[[Table], Column], tables: Sequence[Table] = TABLES) -> Column:
     """For each decoded message, the ``expression`` of its own table."""
-    table_name = F.col("table_name")
-    return F.coalesce(*[F.when(table_name == table.name, expression(table)) for table in tables])
+    return F.coalesce(*[F.when(F.expr(f"table_name = '{table.name}'"), expression(table)) for table in tables])
 
 
 def declared_columns() -> Column:
@@ -80,17 +79,17 @@ def declared_columns() -> Column:
     return per_table(lambda table: F.lit(table.columns))
 
 
-def sent_columns() -> Column:
-    """The field names in the payload of each decoded message, in lower case."""
-    return F.transform(F.map_keys("payload"), F.lower)
-
-
 def _with_json(messages: DataFrame, schemas: Mapping[int, str]) -> DataFrame:
     """Add ``_json``: the value as text, or what an Avro frame renders to."""
-    is_frame = F.isnotnull("_schema_id")
-    rendered = avro_to_json(F.when(is_frame, wire.frame_datum()), F.col("_schema_id"), schemas)
-    as_json = F.when(is_frame, rendered).otherwise(F.col("msg_value"))
-    return messages.withColumn("_schema_id", wire.frame_schema_id()).withColumn("_json", as_json.cast("string"))
+    schema_id = F.col("_schema_id")
+    is_frame = schema_id.isNotNull()
+    rendered = avro_to_json(F.when(is_frame, wire.frame_datum()), schema_id, schemas)
+    return messages.withColumn("_schema_id", wire.frame_schema_id()).withColumns(
+        {
+            "_json": F.when(is_frame, rendered).otherwise(F.col("msg_value")).cast("string"),
+            "_is_unregistered": is_frame & ~schema_id.isin(*schemas),
+        }
+    )
 
 
 def _schemas_for(messages: DataFrame, registry: DataFrame) -> dict[int, str]:
@@ -123,7 +122,8 @@ def _once(costly: Column) -> Column:
     return F.explode_outer(F.array(costly))
 
 
-def _rejection_reason(schemas: Mapping[int, str]) -> Column:
+@cache
+def _rejection_reason() -> Column:
     """The first reason that applies. Consumers of the dead letters rely on this wording."""
     is_delete = F.col("op") == "d"
     payload_path = F.when(is_delete, "$[0].before").otherwise("$[0].after")
@@ -131,7 +131,7 @@ def _rejection_reason(schemas: Mapping[int, str]) -> Column:
     envelope_type, payload_type = _type_word(F.lit("$[0]")), _type_word(payload_path)
     return (
         F.when(F.isnull("msg_value"), "null message value")
-        .when(F.isnull("_parsed"), F.format_string(f"{PARSE_ERROR}: %s", _parse_fault(schemas)))
+        .when(F.isnull("_parsed"), F.format_string(f"{PARSE_ERROR}: %s", _parse_fault()))
         .when(envelope_type != "dict", F.format_string("envelope is not a dict (got %s)", envelope_type))
         .when(~payload_text.isin(*_BLANK_PAYLOADS), F.format_string("payload is not a dict (got %s)", payload_type))
         .when(is_delete, "delete op missing 'before' payload")
@@ -139,13 +139,13 @@ def _rejection_reason(schemas: Mapping[int, str]) -> Column:
     )
 
 
-def _parse_fault(schemas: Mapping[int, str]) -> Column:
+def _parse_fault() -> Column:
     """What is wrong with a value that doesn't decode."""
     schema_id = F.col("_schema_id")
     return (
         F.when(wire.wire_format() == "empty", "empty value")
         .when(wire.wire_format() == "short_frame", "short frame")
-        .when(schema_id.isNotNull() & ~schema_id.isin(*schemas), F.format_string("unknown schema %d", schema_id))
+        .when(F.col("_is_unregistered"), F.format_string("unknown schema %d", schema_id))
         .when(F.isnull("_json"), F.format_string("unreadable Avro data of schema %d", schema_id))
         .when(F.is_valid_utf8("_json"), "not exactly one JSON value")
         .otherwise("invalid UTF-8")

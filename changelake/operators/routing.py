@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changelake.functions import wire
@@ -20,16 +20,12 @@ def route(messages: DataFrame, registry: DataFrame, tables: Sequence[Table] = TA
     An accepted message keeps its typed ``row`` and a rejected one its bytes, which makes the result
     compact enough to cache between the writes.
     """
-
-    def is_declared(name: Column) -> Column:
-        return per_table(lambda table: name.isin(*table.columns, *map(str.upper, table.columns)), tables)
-
     decoded = decode(across_cores(messages, "msg_offset"), registry)
     return decoded.withColumns(
         {
             "row": read_row("payload", fields_of(tables)),
-            "_extra": undeclared_fields("payload", is_declared),
-            "msg_value": F.when(F.isnull("_op"), F.col("msg_value")),
+            "_extra": per_table(lambda table: undeclared_fields("payload", table.columns), tables),
+            "msg_value": F.when(F.isnotnull("error_reason"), F.col("msg_value")),
         }
     ).drop("headers", "op", "payload", "before", "tx_id")
 

@@ -74,10 +74,11 @@ def volume_against_baseline(bronze: Bronze) -> DataFrame:
 
     Hours without rows are listed too, since a stall is what the report is meant to show.
     """
-    hourly = stack(bronze).groupBy(F.expr("date(_ingested_at) AS day"), "table_name", F.expr("hour(_ingested_at) AS hour"))
     counts_of_day = F.map_from_entries(F.collect_list(F.struct(F.struct("table_name", "hour"), "count")))
     return (
-        hourly.count()
+        stack(bronze)
+        .groupBy(F.to_date("_ingested_at").alias("day"), "table_name", F.hour("_ingested_at").alias("hour"))
+        .count()
         .groupBy("day")
         .agg(counts_of_day.alias("counts"))
         .withColumn("table_name", F.explode(F.lit([table.name for table in bronze])))

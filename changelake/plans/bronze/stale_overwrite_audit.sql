@@ -8,5 +8,7 @@ SELECT table_name, row_id, _partition, _offset AS winning_offset, _op AS winning
 FROM landed
 WHERE row_id IS NOT NULL
 WINDOW by_offset AS (PARTITION BY table_name, row_id, _partition ORDER BY _offset DESC, _ingested_at DESC)
-QUALIFY row_number() OVER (PARTITION BY table_name, row_id ORDER BY _ingested_at DESC, _offset DESC, _partition DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY table_name, row_id ORDER BY _ingested_at DESC, _offset DESC, _partition DESC
+) = 1
     AND highest_offset > winning_offset

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from changelake.functions import wire
 from changelake.functions.fields import field_of, read_id
+from changelake.functions.mending import closed, member, requoted, unwrapped
 from changelake.lake import Lake
-from changelake.operators.envelopes import declared_columns, decode, per_table, sent_columns
+from changelake.operators.envelopes import declared_columns, decode, per_table
 from changelake.operators.frames import union_all
 from changelake.operators.latest import first_per_key
+from changelake.operators.skew import across_cores
 from changelake.sinks.stored import StoredTable
 from changelake.sources.dataset import Dataset
 from changelake.sources.topics import MESSAGE_ID, FileTopics
@@ -24,8 +26,10 @@ from changelake.workspace import new_workspace
 
 _LETTER = (*MESSAGE_ID, "msg_timestamp", "msg_key")
 
-_DOUBLE_QUOTED = r'"(?:[^"\\]++|\\.)*+"'
-_SINGLE_QUOTED = r"'(?:[^'\\]++|\\.)*+'"
+# The preference of a letter's own value. Proposals count up from 0, the best one first.
+_AS_SENT = -1
+# Zeros read as nulls and empty texts, and this many complete the end of any envelope.
+_FILLER = bytes(64)
 
 
 def salvage(letters: DataFrame, registry: DataFrame) -> DataFrame:
@@ -34,54 +38,21 @@ def salvage(letters: DataFrame, registry: DataFrame) -> DataFrame:
     ``outcome`` is 'repaired' for a whole row, 'partial' for one with ``missing_columns`` or
     replaced characters, and 'lost' if there is no row to be had. ``envelope`` is the new JSON.
     """
-    valued = letters.where(wire.value_bytes() > 0)
-    untouched = valued.selectExpr(*_LETTER, "msg_value", "-1 AS preference")
+    valued = across_cores(letters.where(wire.value_bytes() > 0), "msg_offset")
+    untouched = valued.select(*_LETTER, "msg_value", F.lit(_AS_SENT).alias("preference"))
     proposals = union_all([untouched, _text_proposals(valued), _frame_proposals(valued, registry)])
-    # The op comes last on the wire, so a cut takes it away. The images tell what it was.
-    operation = "IF(method LIKE 'cut_off%' AND _op = 'r', IF(size(before) > 0, 'u', 'c'), _op)"
-    # Bytes can decode under a wrong schema, or thanks to the filler. The closing fields expose that.
-    plausible = f"""CASE method
-        WHEN 'other_schema' THEN _op IN ('r', 'c', 'u', '{DELETE}') AND tx_id IS NOT NULL
-        WHEN 'cut_off_frame' THEN tx_id IS NOT NULL
-        ELSE true
-    END"""
-    envelope = f"""to_json(
-        named_struct(
-            'op', IF(_op = '{DELETE}', 'd', _op), 'before', before, 'after', IF(_op = '{DELETE}', NULL, payload)
-        ),
-        map('ignoreNullFields', 'false')
-    )"""
-    row_id = read_id(field_of("payload", per_table(lambda table: F.lit(table.id_column))))
-    gaps = F.array_except(declared_columns(), sent_columns())
+    is_sound = (F.col("preference") == _AS_SENT) & F.isnotnull("_op")
     attempts = (
         decode(proposals, registry)
-        .withColumns({"row_id": row_id, "_op": F.expr(operation), "gaps": gaps})
-        .selectExpr(
-            *_LETTER,
-            "table_name",
-            "preference",
-            "method IS NULL AND _op IS NOT NULL AS is_sound",
-            f"IF(row_id IS NOT NULL AND {plausible}, struct(method, _op, row_id, gaps, {envelope} AS json), NULL) AS fix",
-        )
+        .withColumn("_op", _original_operation())
+        .select(*_LETTER, "table_name", "preference", is_sound.alias("is_sound"), _fix().alias("fix"))
     )
-    outcome = """CASE
-        WHEN fix IS NULL THEN 'lost'
-        WHEN size(fix.gaps) > 0 OR contains(fix.json, '�') THEN 'partial'
-        ELSE 'repaired'
-    END"""
+    is_damaged = (F.col("fix.missing_columns") != "") | F.col("fix.envelope").contains(wire.REPLACEMENT)
+    outcome = F.when(F.isnull("fix"), "lost").when(is_damaged, "partial").otherwise("repaired")
     return (
         first_per_key(attempts, MESSAGE_ID, [F.desc("is_sound"), F.isnull("fix"), "preference"])
         .where("NOT is_sound")
-        .selectExpr(
-            *_LETTER,
-            "table_name",
-            f"{outcome} AS outcome",
-            "fix.method",
-            "fix._op",
-            "fix.row_id",
-            "array_join(fix.gaps, ',') AS missing_columns",
-            "fix.json AS envelope",
-        )
+        .select(*_LETTER, "table_name", outcome.alias("outcome"), "fix.*")
     )
 
 
@@ -99,14 +70,19 @@ def repair(letters: DataFrame, registry: DataFrame, lake: Lake) -> DataFrame:
 
 def _text_proposals(letters: DataFrame) -> DataFrame:
     """New values for letters that aren't Avro frames, in order of preference."""
-    text, is_json = F.col("text"), F.isnotnull("json")
+    text, json = F.col("text"), F.col("json")
+    is_broken_object = json.isNull() & text.rlike(r"^\s*\{")
+    images = [unwrapped(member(json, f"$.{image}")).alias(image) for image in ("before", "after")]
+    # Only a delete has no row after it, which tells its op even where the cut took that away.
+    is_cut_delete = text.rlike(r'"after"\s*:\s*null') & ~text.rlike(r'"op"\s*:\s*"\w*"\s*[,}]')
+    with_op = F.when(is_cut_delete, F.regexp_replace(text, r"^\s*\{", '{"op":"d",')).otherwise(text)
     methods = {
-        "bad_encoding": F.expr("IF(is_valid_utf8(string(msg_value)), NULL, text)"),
-        "trailing_text": F.to_json("json"),
-        "wrapped_envelope": F.to_json(F.expr(f"coalesce(try_variant_get(json, '$.payload'), {_unwrapped('json')})")),
-        "wrapped_row": F.when(is_json, _with_unwrapped_rows("json")),
-        "wrong_quotes": F.when(~is_json & text.rlike(r"^\s*\{"), _requoted(text)),
-        "cut_off_text": F.when(~is_json & text.rlike(r"^\s*\{"), _closed(text)),
+        "bad_encoding": F.when(~F.is_valid_utf8(F.col("msg_value").cast("string")), text),
+        "trailing_text": F.to_json(json),
+        "wrapped_envelope": F.to_json(F.coalesce(member(json, "$.payload"), unwrapped(json))),
+        "wrapped_row": F.when(json.isNotNull(), F.to_json(F.struct(member(json, "$.op").alias("op"), *images))),
+        "wrong_quotes": F.when(is_broken_object, requoted(text)),
+        "cut_off_text": F.when(is_broken_object, closed(with_op)),
     }
     proposals = [F.struct(F.lit(name).alias("method"), value.alias("text")) for name, value in methods.items()]
     return (
@@ -122,67 +98,55 @@ def _text_proposals(letters: DataFrame) -> DataFrame:
 def _frame_proposals(letters: DataFrame, registry: DataFrame) -> DataFrame:
     """Frames filled up with zeros, and frames with an unknown id under each schema of their topic."""
     frames = letters.withColumn("schema_id", wire.frame_schema_id()).where("schema_id IS NOT NULL")
-    filled = frames.selectExpr(
-        *_LETTER, "0 AS preference", "'cut_off_frame' AS method", "concat(msg_value, unhex(repeat('00', 64))) AS msg_value"
+    filled = frames.select(
+        *_LETTER,
+        F.lit(0).alias("preference"),
+        F.lit("cut_off_frame").alias("method"),
+        F.concat("msg_value", F.lit(_FILLER)).alias("msg_value"),
     )
-    schemas = registry.where("endswith(subject, '-value')").selectExpr(
-        f"concat('{DEAD_LETTER_PREFIX}', regexp_replace(subject, '-value$', '')) AS topic",
-        "schema_version AS preference",
-        "unhex(lpad(hex(schema_id), 10, '0')) AS header",
+    versions = registry.where(F.col("subject").endswith("-value")).select(
+        F.concat(F.lit(DEAD_LETTER_PREFIX), F.regexp_replace("subject", "-value$", "")).alias("topic"),
+        F.col("schema_version").alias("preference"),
+        F.unhex(F.lpad(F.hex("schema_id"), 10, "0")).alias("header"),
     )
     reframed = (
         frames.join(registry, "schema_id", "left_anti")
-        .join(schemas, "topic")
-        .select(*_LETTER, "preference", F.concat("header", wire.frame_datum()).alias("msg_value"))
+        .join(versions, "topic")
+        .withColumns({"method": F.lit("other_schema"), "msg_value": F.concat("header", wire.frame_datum())})
     )
-    return filled.unionByName(reframed.withColumn("method", F.lit("other_schema")))
-
-
-def _unwrapped(variant: str) -> str:
-    """SQL for what a JSON string or a one-element list holds. Other values stay as they are."""
-    return f"""CASE
-        WHEN schema_of_variant({variant}) = 'STRING' THEN try_parse_json(string({variant}))
-        WHEN try_variant_get({variant}, '$[1]') IS NULL THEN coalesce(try_variant_get({variant}, '$[0]'), {variant})
-        ELSE {variant}
-    END"""
-
-
-def _with_unwrapped_rows(envelope: str) -> Column:
-    before, after = (_unwrapped(f"try_variant_get({envelope}, '$.{image}')") for image in ("before", "after"))
-    return F.expr(f"to_json(named_struct('op', try_variant_get({envelope}, '$.op'), 'before', {before}, 'after', {after}))")
-
+    return filled.union(reframed.select(*filled.columns))
 
-def _requoted(text: Column) -> Column:
-    """JSON for a printed Python dict. Strings and what lies between them are converted apart."""
-    tokens = F.regexp_extract_all(text, F.lit(f"(?s){_SINGLE_QUOTED}|{_DOUBLE_QUOTED}|[^'\"]++|."), 0)
 
-    def convert(token: Column) -> Column:
-        content = token.substr(F.lit(2), F.length(token) - 2)
-        escapes = {"\\\\": "\\u005c", "\\'": "'", '\\"': '"', '"': '\\"', "\\x": "\\u00"}
-        string = F.concat(F.lit('"'), _replace_all(content, escapes), F.lit('"'))
-        words = _replace_all(token, {"None": "null", "True": "true", "False": "false"})
-        return F.when(token.rlike("(?s)^['\"]."), string).otherwise(words)
+def _original_operation() -> Column:
+    """The op comes last on the wire, so a cut takes it away. The images tell what it was."""
+    has_lost_op = F.col("method").startswith("cut_off") & (F.coalesce("op", F.lit("")) == "") & F.isnotnull("_op")
+    return F.when(has_lost_op, F.when(F.size("before") > 0, "u").otherwise("c")).otherwise(F.col("_op"))
 
-    return F.array_join(F.transform(tokens, convert), "")
 
-
-def _closed(text: Column) -> Column:
-    """Cut-off JSON up to its last complete member, with the open objects closed.
-
-    A value counts only once a comma or brace follows it, since a cut number still looks whole.
-    """
-    members = F.regexp_extract(text, rf'^(?:(?:{_DOUBLE_QUOTED}|[^",}}]++)*+[,}}])*+', 0)
-    braces = F.regexp_replace(members, _DOUBLE_QUOTED, "")
-    depth = F.regexp_count(braces, F.lit(r"\{")) - F.regexp_count(braces, F.lit(r"\}"))
-    closed = F.concat(F.regexp_replace(members, ",$", ""), F.repeat(F.lit("}"), depth))
-    is_delete = members.rlike(r'"after"\s*:\s*null') & ~members.rlike(r'"op"\s*:')
-    return F.when(is_delete, F.regexp_replace(closed, r"^\s*\{", '{"op":"d",')).otherwise(closed)
-
-
-def _replace_all(text: Column, replacements: dict[str, str]) -> Column:
-    for old, new in replacements.items():
-        text = F.replace(text, F.lit(old), F.lit(new))
-    return text
+def _fix() -> Column:
+    """What a decoded proposal has recovered; null unless that is a credible row with its key."""
+    method, is_delete = F.col("method"), F.col("_op") == DELETE
+    # Bytes can decode under a wrong schema, or thanks to the filler. The closing fields expose that.
+    is_credible = (
+        F.when(method == "other_schema", F.col("_op").isin("r", "c", "u", DELETE) & F.isnotnull("tx_id"))
+        .when(method == "cut_off_frame", F.isnotnull("tx_id"))
+        .otherwise(method.isNotNull())
+    )
+    row_id = read_id(per_table(lambda table: field_of("payload", table.id_column)))
+    missing = F.array_except(declared_columns(), F.transform(F.map_keys("payload"), F.lower))
+    envelope = F.struct(
+        F.when(is_delete, "d").otherwise(F.col("_op")).alias("op"),
+        "before",
+        F.when(~is_delete, F.col("payload")).alias("after"),
+    )
+    recovered = F.struct(
+        method,
+        "_op",
+        row_id.alias("row_id"),
+        F.array_join(missing, ",").alias("missing_columns"),
+        F.to_json(envelope, {"ignoreNullFields": "false"}).alias("envelope"),
+    )
+    return F.when(is_credible & row_id.isNotNull(), recovered)
 
 
 def dead_letter_repair(spark: SparkSession, data_dir: str) -> DataFrame:

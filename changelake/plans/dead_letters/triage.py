@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.functions import wire
 from changelake.operators.components import connected_components, link_by_shared_value
-from changelake.operators.skew import look_up
+from changelake.operators.skew import across_cores, look_up
 from changelake.sources.dataset import Dataset
 from changelake.sources.topics import MESSAGE_ID
 from changelake.workspace import materialize, new_workspace
@@ -39,34 +39,42 @@ def with_signature(letters: DataFrame) -> DataFrame:
     ``reason`` is the stated one with numbers and quoted arguments masked, or null if it is absent,
     empty or garbled. ``payload_shape`` describes the value. ``signature`` is a hash of the two.
     """
-    masked = r"""regexp_replace(regexp_replace(trim(_stated), r"(?<==)'[^']*'", '?'), r'\b\w*\d\w*', 'N')"""
-    reason = f"IF(trim(_stated) IN ('', '{wire.UNKNOWN_REASON}') OR contains(_stated, '�'), NULL, {masked})"
-    image = "try_variant_get(_json, IF(try_variant_get(_json, '$.op', 'string') = 'd', '$.before', '$.after'))"
-    shape = f"""CASE
-        WHEN _format IN ('null', 'empty') THEN 'no value'
-        WHEN _format = 'short_frame' THEN 'short frame'
-        WHEN _format = 'avro' THEN 'Avro frame'
-        WHEN NOT is_valid_utf8(_text) THEN 'not UTF-8'
-        WHEN _json IS NULL AND _text RLIKE r"^\\s*\\{{\\s*'" THEN 'single-quoted object'
-        WHEN _json IS NULL AND _text RLIKE r'^\\s*\\{{' THEN 'broken object'
-        WHEN _json IS NULL THEN 'plain text'
-        WHEN schema_of_variant(_json) LIKE 'ARRAY%' THEN 'JSON list'
-        WHEN schema_of_variant(_json) = 'STRING' THEN 'JSON string'
-        WHEN schema_of_variant(_json) NOT LIKE 'OBJECT%' THEN 'JSON scalar'
-        WHEN coalesce(schema_of_variant({image}), 'VOID') IN ('VOID', 'OBJECT<>') THEN 'envelope without a row'
-        WHEN schema_of_variant({image}) LIKE 'OBJECT%' THEN 'envelope with a row'
-        ELSE 'envelope with a mistyped row'
-    END"""
-    helpers = {
-        "_stated": wire.stated_reason(),
-        "_format": wire.wire_format(),
-        "_text": F.expr("string(msg_value)"),
-        "_json": F.expr("try_parse_json(string(msg_value))"),
-    }
-    described = letters.withColumns(helpers).selectExpr(
-        *letters.columns, f"{reason} AS reason", f"{shape} AS payload_shape"
+    text = F.col("msg_value").cast("string")
+    return (
+        letters.withColumns({"_stated": F.trim(wire.stated_reason()), "_text": text, "_json": F.try_parse_json(text)})
+        .select(*letters.columns, _masked_reason().alias("reason"), _payload_shape().alias("payload_shape"))
+        .withColumn("signature", F.xxhash64("payload_shape", "reason"))
+    )
+
+
+def _masked_reason() -> Column:
+    stated = F.col("_stated")
+    is_usable = ~(stated.isin("", wire.UNKNOWN_REASON) | stated.contains(wire.REPLACEMENT))
+    without_arguments = F.regexp_replace(stated, r"(?<==)'[^']*'", "?")
+    return F.when(is_usable, F.regexp_replace(without_arguments, r"\b\w*\d\w*", "N"))
+
+
+def _payload_shape() -> Column:
+    wire_format, text, json = wire.wire_format(), F.col("_text"), F.col("_json")
+    payload_path = F.when(F.try_variant_get(json, "$.op", "string") == "d", "$.before").otherwise("$.after")
+    json_type = F.schema_of_variant(json)
+    payload_type = F.coalesce(F.schema_of_variant(F.try_variant_get(json, payload_path, "variant")), F.lit("VOID"))
+    return (
+        F.when(wire_format.isin("null", "empty"), "no value")
+        .when(wire_format == "short_frame", "short frame")
+        .when(wire_format == "avro", "Avro frame")
+        .when(~F.is_valid_utf8(text), "not UTF-8")
+        .when(json.isNull() & text.rlike(r"^\s*\{\s*'"), "single-quoted object")
+        .when(json.isNull() & text.rlike(r"^\s*\{"), "broken object")
+        .when(json.isNull(), "plain text")
+        .when(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNull(), "JSON with trailing text")
+        .when(json_type.startswith("ARRAY"), "JSON list")
+        .when(json_type == "STRING", "JSON string")
+        .when(~json_type.startswith("OBJECT"), "JSON scalar")
+        .when(payload_type.isin("VOID", "OBJECT<>"), "envelope without a row")
+        .when(payload_type.startswith("OBJECT"), "envelope with a row")
+        .otherwise("envelope with a mistyped row")
     )
-    return described.withColumn("signature", F.xxhash64("payload_shape", "reason"))
 
 
 def cluster_signatures(letters: DataFrame, scratch: str) -> DataFrame:
@@ -76,29 +84,44 @@ def cluster_signatures(letters: DataFrame, scratch: str) -> DataFrame:
     cluster is a chain of similar ones. Letters without a usable reason join the commonest reason
     of their shape. Join the result to :func:`with_signature` for the cluster of each letter.
     """
-    signatures = with_signature(letters).groupBy("signature", "payload_shape", "reason").agg(
+    signed = with_signature(across_cores(letters, "msg_offset"))
+    signatures = signed.groupBy("signature", "payload_shape", "reason").agg(
         F.count("*").alias("letters"),
         F.min(F.struct("msg_timestamp", *MESSAGE_ID)).alias("first_letter"),
         F.max("msg_timestamp").alias("last_seen"),
     )
     signatures = materialize(signatures, f"{scratch}/signatures")
-    explained = signatures.where("reason IS NOT NULL")
-
-    # Taking one word out of the hash of all words gives a value that only such similar reasons share.
-    outlines = (
-        explained.selectExpr("*", r"transform(split(reason, r'\s+'), (word, at) -> xxhash64(word, at)) AS words")
-        .where(f"size(words) >= {_MIN_WORDS_TO_VARY}")
-        .selectExpr("*", "aggregate(words, 0L, (all_words, word) -> all_words ^ word) AS all_words")
-        .selectExpr("signature", "payload_shape", "explode(transform(words, word -> all_words ^ word)) AS outline")
-    )
-    commonest = explained.groupBy("payload_shape").agg(F.expr("max_by(signature, struct(letters, signature)) AS a"))
-    adopted = signatures.where("reason IS NULL").join(commonest, "payload_shape").selectExpr("a", "signature AS b")
-    edges = link_by_shared_value(outlines, "signature", ["payload_shape", "outline"]).union(adopted)
+    edges = _similar_reasons(signatures).union(_adoptions(signatures))
     components = connected_components(edges, f"{scratch}/components").withColumnRenamed("node", "signature")
     clustered = look_up(signatures, components, "signature")
     return clustered.withColumn("cluster_id", F.coalesce("component", "signature")).drop("component")
 
 
+def _similar_reasons(signatures: DataFrame) -> DataFrame:
+    """Edges that connect the signatures of a shape whose reasons differ in one word.
+
+    Taking one word out of the hash of all words gives an outline that only such reasons share, so
+    no pairs need be compared.
+    """
+    words = F.transform(F.split("reason", r"\s+"), lambda word, place: F.xxhash64(word, place))
+    all_words = F.aggregate("words", F.lit(0).cast("bigint"), lambda mixed, word: mixed.bitwiseXOR(word))
+    outlines = (
+        signatures.withColumn("words", words)
+        .where(F.size("words") >= _MIN_WORDS_TO_VARY)
+        .withColumn("all_words", all_words)
+        .withColumn("word", F.explode("words"))
+        .selectExpr("signature", "payload_shape", "all_words ^ word AS outline")
+    )
+    return link_by_shared_value(outlines, "signature", ["payload_shape", "outline"])
+
+
+def _adoptions(signatures: DataFrame) -> DataFrame:
+    """Edges from each signature without a reason to the commonest one of its shape that has one."""
+    commonest = F.max_by("signature", F.struct("letters", "signature")).alias("a")
+    adopters = signatures.where("reason IS NOT NULL").groupBy("payload_shape").agg(commonest)
+    return signatures.where("reason IS NULL").join(adopters, "payload_shape").selectExpr("a", "signature AS b")
+
+
 def failure_clusters(letters: DataFrame, scratch: str) -> DataFrame:
     """One row per likely root cause, largest first, with a typical reason and a letter to look at."""
     return (

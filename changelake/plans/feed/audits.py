@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.functions import wire
-from changelake.functions.fields import field_of, has_value, read_row
-from changelake.operators.envelopes import accepted, declared_columns, decode, per_table, sent_columns
-from changelake.operators.frames import differing_columns, names_where
+from changelake.functions.fields import field_of, has_value, read_field, read_row
+from changelake.operators.envelopes import accepted, declared_columns, decode, per_table
+from changelake.operators.frames import differing_columns
 from changelake.operators.latest import first_per_key
 from changelake.operators.sequences import Histories, offset_blocks
 from changelake.operators.skew import across_cores
@@ -31,28 +31,36 @@ def format_census(messages: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def schema_drift(decoded: DataFrame) -> DataFrame:
-    """Payload fields that are 'undeclared', 'missing' or hold a 'bad_value': how often and when."""
-    read_as_null = per_table(lambda table: names_where({name: f"row.{name} IS NULL" for name in table.columns}))
-    findings = {
-        "undeclared": F.array_except("sent", "declared"),
-        "missing": F.array_except("declared", "sent"),
-        "bad_value": F.filter(read_as_null, lambda name: has_value(field_of("payload", name))),
-    }
-    return (
+    """Payload fields that are 'undeclared', 'missing' or hold a 'bad_value': how often and when.
+
+    Messages of the same shape are counted together, and only the few shapes are taken apart.
+    """
+    unreadable = [
+        F.when(read_field("payload", field).isNull() & has_value(field_of("payload", field.name)), field.name)
+        for field in fields_of(TABLES)
+    ]
+    shapes = (
         accepted(decoded)
-        .withColumn("row", read_row("payload", fields_of(TABLES)))
-        .withColumns({"sent": sent_columns(), "declared": declared_columns()})
-        .withColumns(findings)
-        .unpivot(["table_name", "msg_timestamp"], list(findings), "finding", "field_names")
-        .withColumn("field_name", F.explode_outer("field_names"))
-        .where("field_name IS NOT NULL")
-        .groupBy("table_name", "field_name", "finding")
+        .groupBy("table_name", F.map_keys("payload").alias("sent"), F.concat_ws(",", *unreadable).alias("unreadable"))
         .agg(
             F.count("*").alias("messages"),
-            F.min("msg_timestamp").alias("first_seen"),
-            F.max("msg_timestamp").alias("last_seen"),
+            F.min("msg_timestamp").alias("since"),
+            F.max("msg_timestamp").alias("until"),
         )
     )
+    sent, declared = F.transform("sent", F.lower), declared_columns()
+    findings = {
+        "undeclared": F.array_except(sent, declared),
+        "missing": F.array_except(declared, sent),
+        "bad_value": F.array_intersect(declared, F.split("unreadable", ",")),
+    }
+    return (
+        shapes.withColumns(findings)
+        .unpivot(["table_name", "messages", "since", "until"], list(findings), "finding", "field_names")
+        .withColumn("field_name", F.explode("field_names"))
+        .groupBy("table_name", "field_name", "finding")
+        .agg(F.sum("messages").alias("messages"), F.min("since").alias("first_seen"), F.max("until").alias("last_seen"))
+    )
 
 
 def changed_columns(decoded: DataFrame) -> DataFrame:

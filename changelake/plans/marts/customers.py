@@ -45,10 +45,10 @@ def identity_clusters(bronze_customers: DataFrame, scratch: str) -> DataFrame:
     cluster is named for its least ``customer_id``.
     """
     accounts = bronze_customers.where("customer_id IS NOT NULL")
-    email = f"translate(trim(email), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
-    mobile = "regexp_replace(mobile, '[^0-9]+', '')"
+    email = F.translate(F.trim("email"), string.ascii_uppercase, string.ascii_lowercase)
     contacts = (
-        accounts.selectExpr("customer_id", f"stack(2, 'email', {email}, 'mobile', {mobile}) AS (kind, contact)")
+        accounts.withColumns({"email": email, "mobile": F.regexp_replace("mobile", "[^0-9]+", "")})
+        .unpivot("customer_id", ["email", "mobile"], "kind", "contact")
         .where("contact != ''")
         .distinct()
     )
@@ -58,7 +58,11 @@ def identity_clusters(bronze_customers: DataFrame, scratch: str) -> DataFrame:
         accounts.select("customer_id")
         .distinct()
         .join(sized, F.expr("customer_id = node"), "left")
-        .selectExpr("customer_id", "coalesce(component, customer_id) AS cluster_id", "coalesce(count, 1) AS cluster_size")
+        .select(
+            "customer_id",
+            F.coalesce("component", "customer_id").alias("cluster_id"),
+            F.coalesce("count", F.lit(1)).alias("cluster_size"),
+        )
     )
 
 

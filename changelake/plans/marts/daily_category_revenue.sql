@@ -10,7 +10,9 @@ products AS (
 ),
 links AS (
     SELECT * FROM bronze_products_x_category
-    QUALIFY row_number() OVER (PARTITION BY item_id, category_id ORDER BY _ingested_at DESC, _offset DESC, _partition DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY item_id, category_id ORDER BY _ingested_at DESC, _offset DESC, _partition DESC
+    ) = 1
         AND _op <> 'delete'
 ),
 categories AS (

@@ -7,15 +7,15 @@ fitting costs the same however many orders there are.
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changelake.functions.times import instant, seconds_between
@@ -23,8 +23,11 @@ from changelake.sources.dataset import Dataset
 from changelake.tables import ORDERS, POSITION
 from changelake.workspace import materialize, new_workspace
 
+log = logging.getLogger(__name__)
+
 DEFAULT_CUTOFF = datetime(2024, 12, 23)
 
+_TRAIT_COLUMNS = ("created_by", "country", "city", "street", "ordered_quantity")
 # Quantities above this are typing errors or wholesale, and say no more than this one does.
 _TELLING_QUANTITY = 20
 _VOCABULARY = 512
@@ -46,59 +49,72 @@ def placed_orders(bronze_orders: DataFrame, cutoff: datetime) -> DataFrame:
     For orders placed before ``cutoff`` (``is_past``), that covers only what had landed by then.
     ``cancelled`` is 1, 0 for a delivered order or null for an open one. ``hours`` is the delivery time.
     """
-    described = ("_op", "created_at", "created_by", "country", "city", "street", "ordered_quantity")
-
-    def outcome(among: str) -> Column:
-        return F.expr(f"""struct(
-            max(CASE order_status WHEN 'CANCELLED' THEN 1D WHEN 'DELIVERED' THEN 0D END) FILTER (WHERE {among}) AS cancelled,
-            min(modified_at) FILTER (WHERE order_status = 'DELIVERED' AND {among}) AS delivered_at
-        )""")
-
-    # The token 'unit' occurs once per ordered unit, which makes the quantity a numeric feature.
-    traits = f"""concat(
-        array(
-            concat_ws('=', 'country', placed.country),
-            concat_ws('=', 'channel', placed.created_by),
-            IF(placed.city IS NULL, 'no city', 'city'),
-            IF(placed.street IS NULL, 'no street', 'street')
-        ),
-        array_repeat('unit', least(greatest(placed.ordered_quantity, 1), {_TELLING_QUANTITY}))
-    )"""
+    status = F.col("order_status")
+    had_landed = F.col("_ingested_at") < instant(cutoff)
+
+    def outcome(among: Column) -> Column:
+        ending = F.when(status == "CANCELLED", 1.0).when(status == "DELIVERED", 0.0)
+        delivery = F.when(status == "DELIVERED", F.col("modified_at"))
+        return F.struct(
+            F.max(F.when(among, ending)).alias("cancelled"), F.min(F.when(among, delivery)).alias("delivered_at")
+        )
+
     return (
         bronze_orders.where("order_id IS NOT NULL")
-        .withColumn("is_past", F.col("_ingested_at") < instant(cutoff))
         .groupBy("order_id")
         .agg(
-            F.min(F.struct(*POSITION, *described)).alias("placed"),
-            F.bool_or("is_past").alias("is_past"),
-            F.when(F.bool_or("is_past"), outcome("is_past")).otherwise(outcome("true")).alias("outcome"),
+            F.min(F.struct(*POSITION, "_op", "created_at", *_TRAIT_COLUMNS)).alias("placed"),
+            F.bool_or(had_landed).alias("is_past"),
+            F.when(F.bool_or(had_landed), outcome(had_landed)).otherwise(outcome(F.lit(True))).alias("outcome"),
         )
         .where("placed._op = 'c'")
         .select(
             "order_id",
             "is_past",
-            F.expr(traits).alias("traits"),
+            _traits(F.col("placed")).alias("traits"),
             "outcome.cancelled",
             (seconds_between("placed.created_at", "outcome.delivered_at") / 3600).alias("hours"),
         )
     )
 
 
+def _traits(order: Column) -> Column:
+    """Tokens that describe an order. 'unit' occurs once per unit, which makes the quantity a number."""
+    units = F.least(F.greatest(order["ordered_quantity"], F.lit(1)), F.lit(_TELLING_QUANTITY))
+    labels = F.array(
+        F.concat_ws("=", F.lit("country"), order["country"]),
+        F.concat_ws("=", F.lit("channel"), order["created_by"]),
+        F.when(order["city"].isNull(), "no city").otherwise("city"),
+        F.when(order["street"].isNull(), "no street").otherwise("street"),
+    )
+    return F.concat(labels, F.array_repeat(F.lit("unit"), units))
+
+
 def forecast_cancellations(bronze_orders: DataFrame, cutoff: datetime, location: str) -> Forecast:
     """Fit a logistic regression, and store it with its area under the ROC curve below ``location``."""
     orders = materialize(placed_orders(bronze_orders, cutoff).drop("hours"), f"{location}/orders")
     model = _fit(orders, F.col("cancelled"), "binomial", prior=0.5, location=location)
     scored = model.transform(orders.where("NOT is_past")).withColumn("cancel_probability", F.round("prediction", 6))
-    decided = scored.where("cancelled IS NOT NULL").groupBy("cancel_probability", "cancelled").count()
-    decided = materialize(decided, f"{location}/decided")
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="cancel_probability", labelCol="cancelled", weightCol="count")
-    area = None if decided.isEmpty() else evaluator.evaluate(decided)
-    report = decided.select(
-        F.expr("coalesce(sum(count), 0) AS decided_orders"),
-        F.expr("coalesce(sum(count) FILTER (WHERE cancelled = 1), 0) AS cancelled_orders"),
-        F.when(F.min("cancelled") < F.max("cancelled"), F.lit(area).cast("double")).alias("area_under_roc"),
+    report = _publish_report(ranking_quality(scored), location)
+    return Forecast(model, scored.select("order_id", "cancel_probability"), report)
+
+
+def ranking_quality(scored: DataFrame) -> DataFrame:
+    """The area under the ROC curve: how often a cancelled order scores above a delivered one.
+
+    Orders are counted in 10,001 bands of their score first, so only those need to be sorted.
+    """
+    bands = (
+        scored.where("cancelled IS NOT NULL")
+        .groupBy(F.round("cancel_probability", 4).alias("band"))
+        .agg(F.expr("count_if(cancelled = 1) AS cancelled"), F.expr("count_if(cancelled = 0) AS delivered"))
+    )
+    outscored = F.sum("delivered").over(Window.orderBy("band")) - F.col("delivered") / 2
+    return bands.withColumn("outscored", outscored).selectExpr(
+        "coalesce(sum(cancelled + delivered), 0) AS decided_orders",
+        "coalesce(sum(cancelled), 0) AS cancelled_orders",
+        "try_divide(sum(cancelled * outscored), double(sum(cancelled)) * sum(delivered)) AS area_under_roc",
     )
-    return Forecast(model, scored.select("order_id", "cancel_probability"), materialize(report, f"{location}/report"))
 
 
 def forecast_delivery_times(bronze_orders: DataFrame, cutoff: datetime, location: str) -> Forecast:
@@ -117,12 +133,13 @@ def forecast_delivery_times(bronze_orders: DataFrame, cutoff: datetime, location
         "avg(abs(hours - predicted_hours)) AS model_error_hours",
         "avg(abs(hours - median_hours)) AS median_error_hours",
     )
-    return Forecast(model, scored.select("order_id", "predicted_hours"), materialize(report, f"{location}/report"))
+    return Forecast(model, scored.select("order_id", "predicted_hours"), _publish_report(report, location))
 
 
 def _fit(orders: DataFrame, label: Column, family: str, prior: float, location: str) -> PipelineModel:
     """Fit and store a model of ``label``. One example at ``prior`` keeps it defined without history."""
-    observed = orders.where("is_past").groupBy("traits").agg(F.avg(label).alias("label"), F.count(label).alias("weight"))
+    alike = orders.where("is_past").groupBy("traits")
+    observed = alike.agg(F.avg(label).alias("label"), F.count(label).alias("weight"))
     assumed = orders.sparkSession.range(1).select(F.lit(["unit"]), F.lit(prior), F.lit(1))
     examples = materialize(observed.where("weight > 0").union(assumed), f"{location}/examples")
     stages = [
@@ -134,6 +151,12 @@ def _fit(orders: DataFrame, label: Column, family: str, prior: float, location:
     return model
 
 
+def _publish_report(report: DataFrame, location: str) -> DataFrame:
+    stored = materialize(report, f"{location}/report")
+    log.info("Quality of the model in %s: %s", location, stored.first().asDict())
+    return stored
+
+
 def order_cancellation_model(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """The chance of cancellation of each order placed from ``cutoff`` on."""
     orders = Dataset(spark, data_dir).bronze(ORDERS)

@@ -147,21 +147,25 @@ def run_checks(spark: SparkSession, silver: Silver, lake: Lake, checks: Sequence
 
     results = zip(checks, side_by_side(spark, attempt, checks))
     findings = {check.name: rows for check, rows in results if rows is not None}
+    verdicts = _verdicts(spark, checks, findings)
+    return CheckRun(findings, StoredTable(spark, lake.report("verdicts")).replace(verdicts))
+
+
+def _verdicts(spark: SparkSession, checks: Sequence[Check], findings: Mapping[str, DataFrame]) -> DataFrame:
     observations = []
     for check in checks:
         name = F.lit(check.name).alias("check_name")
         if check.name not in findings:
-            observations.append(spark.range(1).select(name, F.expr("bigint(NULL) AS observed")))
+            observations.append(spark.range(1).select(name, F.lit(None).cast("bigint").alias("observed")))
         elif check.violations:
-            observations.append(findings[check.name].select(name, F.expr(f"{check.violations} AS observed")))
-    verdicts = union_all(observations).selectExpr("check_name", "0L AS expected", "observed", "observed <=> 0 AS passed")
-    return CheckRun(findings, StoredTable(spark, lake.report("verdicts")).replace(verdicts))
+            observations.append(findings[check.name].select(name, F.expr(check.violations).alias("observed")))
+    return union_all(observations).selectExpr("check_name", "0L AS expected", "observed", "observed <=> 0 AS passed")
 
 
 def silver_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish silver, run all checks on the stored tables, and tell which expectations hold."""
     lake = Lake(new_workspace(spark, "checks"))
-    silver = rebuild(Dataset(spark, data_dir).bronze_tables(), Schema(spark, lake.silver))
+    silver = rebuild(Dataset(spark, data_dir).bronze_tables(), Schema(spark, lake.silver_root))
     return run_checks(spark, silver, lake).verdicts
 
 

@@ -19,7 +19,8 @@ WITH counts(table_name, column_name, filled_rows, total_rows) AS (
     UNION ALL SELECT 'products', 'created_at', count(created_at), count(*) FROM bronze_products
     UNION ALL SELECT 'products', 'created_by', count(created_by), count(*) FROM bronze_products
     UNION ALL SELECT 'product_categories', 'category_id', count(category_id), count(*) FROM bronze_product_categories
-    UNION ALL SELECT 'product_categories', 'category_name', count(category_name), count(*) FROM bronze_product_categories
+    UNION ALL SELECT 'product_categories', 'category_name', count(category_name), count(*)
+        FROM bronze_product_categories
     UNION ALL SELECT 'product_categories', 'created_at', count(created_at), count(*) FROM bronze_product_categories
     UNION ALL SELECT 'product_categories', 'created_by', count(created_by), count(*) FROM bronze_product_categories
     UNION ALL SELECT 'products_x_category', 'item_id', count(item_id), count(*) FROM bronze_products_x_category

@@ -19,12 +19,14 @@ judged AS (
     SELECT o.order_id, o.order_status,
         concat_ws(',',
             CASE
-                WHEN o.order_id IS NULL OR o.customer_id IS NULL OR o.product_item_id IS NULL OR o.ordered_quantity IS NULL
+                WHEN o.order_id IS NULL OR o.customer_id IS NULL OR o.product_item_id IS NULL
+                    OR o.ordered_quantity IS NULL
                     OR o.order_status IS NULL OR o.created_at IS NULL OR o.created_by IS NULL
                 THEN 'null_value'
             END,
             CASE
-                WHEN o.order_status NOT IN ('PENDING', 'PROCESSING', 'SHIPPED', 'DELIVERED', 'CANCELLED') THEN 'bad_status'
+                WHEN o.order_status NOT IN ('PENDING', 'PROCESSING', 'SHIPPED', 'DELIVERED', 'CANCELLED')
+                THEN 'bad_status'
             END,
             CASE WHEN o.customer_id IS NOT NULL AND c.customer_id IS NULL THEN 'unknown_customer' END,
             CASE WHEN o.product_item_id IS NOT NULL AND p.item_id IS NULL THEN 'unknown_product' END

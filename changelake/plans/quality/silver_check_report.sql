@@ -22,12 +22,15 @@ categories AS (
 ),
 links AS (
     SELECT * FROM bronze_products_x_category
-    QUALIFY row_number() OVER (PARTITION BY item_id, category_id ORDER BY _ingested_at DESC, _offset DESC, _partition DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY item_id, category_id ORDER BY _ingested_at DESC, _offset DESC, _partition DESC
+    ) = 1
         AND _op <> 'delete'
 ),
 observations(check_name, observed) AS (
     VALUES
-        ('duplicate_customer_ids', (SELECT count(*) FROM (SELECT 1 FROM customers GROUP BY customer_id HAVING count(*) > 1))),
+        ('duplicate_customer_ids',
+            (SELECT count(*) FROM (SELECT 1 FROM customers GROUP BY customer_id HAVING count(*) > 1))),
         ('op_column', 0),
         ('null_foreign_keys', (SELECT count(*) FROM history WHERE customer_id IS NULL OR product_item_id IS NULL)),
         ('orphan_products', (SELECT count(*) FROM links ANTI JOIN products USING (item_id))),

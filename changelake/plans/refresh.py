@@ -40,8 +40,8 @@ def refresh(
         drain(archive)
 
     landed = {table: read_landed(spark, lake.bronze(table), table) for table in TABLES}
-    bronze = {table: union_all([rows, earlier_bronze[table]]) for table, rows in landed.items()} if earlier_bronze else landed
-    run_checks(spark, rebuild(bronze, Schema(spark, lake.silver, schema_name)), lake)
+    bronze = landed | {table: union_all([landed[table], rows]) for table, rows in (earlier_bronze or {}).items()}
+    run_checks(spark, rebuild(bronze, Schema(spark, lake.silver_root, schema_name)), lake)
     return _totals(spark, landed, archive.read(), bronze)
 
 

@@ -20,7 +20,9 @@ intervals AS (
     FROM turns
 )
 SELECT customer_id,
-    CAST(row_number() OVER (PARTITION BY customer_id ORDER BY _ingested_at, _offset, _partition) AS INTEGER) AS version_no,
-    first_name, last_name, email, mobile, city, country, _ingested_at AS valid_from, valid_to, valid_to IS NULL AS is_current
+    CAST(row_number() OVER (PARTITION BY customer_id ORDER BY _ingested_at, _offset, _partition) AS INTEGER)
+        AS version_no,
+    first_name, last_name, email, mobile, city, country,
+    _ingested_at AS valid_from, valid_to, valid_to IS NULL AS is_current
 FROM intervals
 WHERE _op <> 'delete'

@@ -35,10 +35,6 @@ class Schema:
         self.spark.catalog.createTable(name, stored.location(), "parquet", written.schema)
         return written
 
-    def read(self, table_name: str) -> DataFrame:
-        """A published table, read from its files, so that it works without a shared metastore."""
-        return StoredTable(self.spark, f"{self.location}/{table_name}").read()
-
 
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake import files
@@ -21,7 +21,7 @@ class KeyedTable(StoredTable):
 
     MAX_PATCHES = 16
     MAX_ID_RANGES = 32
-    MAX_BROADCAST_IDS = 200_000
+    MAX_BROADCAST_IDS = 2_000_000
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         super().__init__(spark, path)
@@ -30,8 +30,8 @@ class KeyedTable(StoredTable):
     def read(self) -> DataFrame:
         """All rows. While the patches are small, Spark broadcasts their keys and the base isn't shuffled."""
         base, *patches = self.folders() or [self.location()]
-        if not patches:
-            return self._scan(base)
+        if not patches or self._have_outgrown(patches, base):
+            return self._fold([base, *patches])
         unchanged = join_null_safe(self._scan(base), self._scan(*patches), self.keys, "left_anti")
         return unchanged.unionByName(self._fold(patches))
 
@@ -42,19 +42,19 @@ class KeyedTable(StoredTable):
         ranges, outside of which Parquet statistics skip the data. A batch that is small enough to
         broadcast also filters the rows inside them.
         """
-        id_column = self.keys[0]
-        ids, versions = F.col(id_column), self._versions(self.folders())
-        ranges = changes.groupBy(F.shiftright(ids, 24)).agg(
-            F.min(ids).alias("low"), F.max(ids).alias("high"), F.count("*").alias("rows")
-        )
-        ranges = ranges.take(self.MAX_ID_RANGES + 1)
+        ids, versions = F.col(self.keys[0]), self._versions(self.folders())
+        extent = F.min(ids).alias("low"), F.max(ids).alias("high"), F.count("*").alias("rows")
+        ranges = changes.groupBy(F.shiftright(ids, 24)).agg(*extent).take(self.MAX_ID_RANGES + 1)
+        touched = changes.select(F.zeroifnull(ids).alias("_touched")).distinct()
+        is_touched = F.zeroifnull(ids) == F.col("_touched")
         if len(ranges) > self.MAX_ID_RANGES:
-            return join_null_safe(versions, changes.select(ids).distinct(), [id_column], "left_semi")
+            return versions.join(touched, is_touched, "left_semi")
+
         within = [ids.isNull() if one.low is None else ids.between(one.low, one.high) for one in ranges]
         versions = versions.where(any_of(within))
         if sum(one.rows for one in ranges) > self.MAX_BROADCAST_IDS:
             return versions
-        return join_null_safe(versions, F.broadcast(changes.select(ids)), [id_column], "left_semi")
+        return versions.join(F.broadcast(touched), is_touched, "left_semi")
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or replace ``rows``, at most one per key, and return them as stored."""
@@ -64,21 +64,26 @@ class KeyedTable(StoredTable):
         return self._write(rows, self.new_folder(first=None))
 
     def _compact(self) -> None:
-        """Fold many patches into one, or into a new base once they have grown to a quarter of it."""
+        """Fold many patches into one, or into a new base once they are large."""
         base, *patches = self.folders()
         if len(patches) < self.MAX_PATCHES:
             return
-        if 4 * sum(files.size_of(self.spark, patch) for patch in patches) >= files.size_of(self.spark, base):
-            self.replace(self.read())
+        if self._have_outgrown(patches, base):
+            self.replace(self._fold([base, *patches]))
         else:
             first = int(patches[0].rpartition("-")[2])
             self._write(self._fold(patches), self.new_folder(first))
 
+    def _have_outgrown(self, patches: Sequence[str], base: str) -> bool:
+        """Whether the patches have reached a quarter of the size of the base."""
+        return 4 * sum(files.size_of(self.spark, patch) for patch in patches) >= files.size_of(self.spark, base)
+
     def _versions(self, folders: Sequence[str]) -> DataFrame:
         """Every row in ``folders``, with its ``_file``. A later write has a greater path."""
         return self._scan(*folders).withColumn("_file", F.col("_metadata.file_path"))
 
-    def _fold(self, patches: Sequence[str]) -> DataFrame:
-        if len(patches) == 1:
-            return self._scan(*patches)
-        return first_per_key(self._versions(patches), self.keys, [F.desc("_file")]).drop("_file")
+    def _fold(self, folders: Sequence[str]) -> DataFrame:
+        """The row that was written last for each key in ``folders``."""
+        if len(folders) == 1:
+            return self._scan(*folders)
+        return first_per_key(self._versions(folders), self.keys, [F.desc("_file")]).drop("_file")

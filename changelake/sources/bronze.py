@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,11 +32,11 @@ def ingested_between(scanned: DataFrame, since: datetime | None, before: datetim
     return scanned
 
 
-def read_all_bronze(spark: SparkSession, root: str) -> dict[Table, DataFrame]:
-    """The five tables below ``root``. One in which nothing has landed yet is empty."""
+def read_all_bronze(spark: SparkSession, root: str, tables: Sequence[Table] = TABLES) -> dict[Table, DataFrame]:
+    """The bronze tables below ``root``. One in which nothing has landed yet is empty."""
     if not files.exists(spark, root):
         raise FileNotFoundError(f"There is no bronze folder at {root}")
-    return {table: scan_or_empty(spark, f"{root}/{table.name}", table.bronze_schema) for table in TABLES}
+    return {table: scan_or_empty(spark, f"{root}/{table.name}", table.bronze_schema) for table in tables}
 
 
 def read_landed(spark: SparkSession, path: str, table: Table) -> DataFrame:

@@ -8,6 +8,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changelake import files
+from changelake.lake import Lake
 from changelake.sources.bronze import read_bronze
 from changelake.sources.parquet import scan
 from changelake.sources.registry import read_registry
@@ -29,7 +31,9 @@ class Dataset:
         return f"{self.folder}/{name}.parquet"
 
     def bronze_path(self, table: Table) -> str:
-        return self.path(f"bronze_{table.name}")
+        """``bronze_<table>.parquet``, or the hourly folders of that table if the dataset is a lake."""
+        lake = Lake(self.folder)
+        return lake.bronze(table) if files.exists(self.spark, lake.bronze_root) else self.path(f"bronze_{table.name}")
 
     def bronze(self, table: Table, since: datetime | None = None, before: datetime | None = None) -> DataFrame:
         return read_bronze(self.spark, self.bronze_path(table), table, since, before)

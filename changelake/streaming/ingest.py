@@ -25,7 +25,7 @@ class BronzeIngest(StreamJob):
     """Land every message of the five change topics exactly once, in bronze or as a dead letter.
 
     Args:
-        registry_path: The table of Avro schemas. It is read anew for each batch.
+        registry: The address of the Avro schemas. They are read anew for each batch.
         rejects: Where dead letters go; by default to message files in the lake.
         ingestion_time: Whether rows are stamped with the UTC 'clock' or the time of their 'message'.
         batch_size: The most messages (on a broker) or files (in a folder) per batch.
@@ -36,7 +36,7 @@ class BronzeIngest(StreamJob):
         self,
         spark: SparkSession,
         source: Topics,
-        registry_path: str,
+        registry: str,
         lake: Lake,
         rejects: Topics | None = None,
         ingestion_time: Literal["clock", "message"] = "clock",
@@ -45,7 +45,7 @@ class BronzeIngest(StreamJob):
     ):
         super().__init__(spark, lake.checkpoint("ingest"))
         self.source = source
-        self.registry_path = registry_path
+        self.registry = registry
         self.lake = lake
         self.rejects = rejects or FileTopics(lake.dead_letter_topics)
         self.ingestion_time = ingestion_time
@@ -60,10 +60,10 @@ class BronzeIngest(StreamJob):
         return messages.withColumn("ingested_at", stamps[self.ingestion_time])
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        routed = route(batch, read_registry(batch.sparkSession, self.registry_path))
+        routed = route(batch, read_registry(batch.sparkSession, self.registry))
         land(routed, self.lake, self.rejects, "ingested_at", self.resumed)
 
-    def destinations(self) -> DataFrame:
+    def read(self) -> DataFrame:
         """Where each message ended up, read back from bronze and the dead-letter files."""
         landed = landed_rows(self.spark, self.lake).where(F.col("_topic").isin(*CHANGE_TOPICS))
         in_bronze = landed.selectExpr(
@@ -87,7 +87,7 @@ class BronzeIngest(StreamJob):
     def progress(self) -> DataFrame:
         """Per topic partition, how many messages went to each output, and the offsets they span."""
         return (
-            self.destinations()
+            self.read()
             .groupBy("topic", "msg_partition")
             .agg(
                 F.expr("count_if(destination = 'bronze') AS bronze_rows"),
@@ -103,4 +103,4 @@ def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     data, lake = Dataset(spark, data_dir), Lake(new_workspace(spark, "ingest"))
     ingest = BronzeIngest(spark, data.change_topics, data.registry_path, lake, ingestion_time="message")
     drain(ingest)
-    return ingest.destinations()
+    return ingest.read()

@@ -67,6 +67,10 @@ class StreamJob(ABC):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         """Store one batch, in such a way that doing it again changes nothing."""
 
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """What the job has stored so far."""
+
     def start(self, **trigger: object) -> StreamingQuery:
         """Start the job with the arguments of ``DataStreamWriter.trigger``."""
         writer = self.stream().writeStream.outputMode(self.output_mode).option("checkpointLocation", self.checkpoint)

@@ -25,11 +25,11 @@ class TopicHealth(StreamJob):
     """Count the messages, rejections and bytes of each change topic per quarter of an hour."""
 
     def __init__(
-        self, spark: SparkSession, source: Topics, registry_path: str, location: str, batch_size: int | None = None
+        self, spark: SparkSession, source: Topics, registry: str, location: str, batch_size: int | None = None
     ):
         super().__init__(spark, f"{location}/checkpoint")
         self.source = source
-        self.registry_path = registry_path
+        self.registry = registry
         self.batch_size = batch_size
         self.totals = RunningTotals(spark, f"{location}/health", ["topic", "window_start"])
 
@@ -38,7 +38,7 @@ class TopicHealth(StreamJob):
         return messages.select("topic", "msg_offset", "msg_timestamp", "msg_value")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        registry = read_registry(batch.sparkSession, self.registry_path)
+        registry = read_registry(batch.sparkSession, self.registry)
         increments = decode(across_cores(batch, "msg_offset"), registry).select(
             "topic",
             F.window("msg_timestamp", "15 minutes")["start"].alias("window_start"),

@@ -45,11 +45,11 @@ class OrderHistoryFromTopic(StreamJob):
     """Merge the order topic straight into a stored status history, setting rejected messages aside."""
 
     def __init__(
-        self, spark: SparkSession, source: Topics, registry_path: str, location: str, batch_size: int | None = None
+        self, spark: SparkSession, source: Topics, registry: str, location: str, batch_size: int | None = None
     ):
         super().__init__(spark, f"{location}/checkpoint")
         self.source = source
-        self.registry_path = registry_path
+        self.registry = registry
         self.batch_size = batch_size
         self.stored = KeyedTable(spark, f"{location}/history", STATUS_KEY)
         self.rejects = FileTopics(f"{location}/rejects")
@@ -58,7 +58,7 @@ class OrderHistoryFromTopic(StreamJob):
         return self.source.stream(self.spark, [ORDERS.topic], self.batch_size)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        routed = route(batch, read_registry(batch.sparkSession, self.registry_path), [ORDERS])
+        routed = route(batch, read_registry(batch.sparkSession, self.registry), [ORDERS])
         with cached(routed):
             self.rejects.forward(dead_letters(routed), self.resumed)
             merge_history(self.stored, bronze_rows(routed, ORDERS))

@@ -1,6 +1,7 @@
 WITH marked AS (
     SELECT *,
-        msg_timestamp > lag(msg_timestamp) OVER (PARTITION BY topic ORDER BY msg_timestamp) + INTERVAL 5 MINUTE AS starts
+        msg_timestamp > lag(msg_timestamp) OVER (PARTITION BY topic ORDER BY msg_timestamp) + INTERVAL 5 MINUTE
+            AS starts
     FROM dlq_messages
 ),
 numbered AS (

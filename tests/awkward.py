@@ -33,7 +33,8 @@ _BY_TYPE = {
 _BY_NAME = {
     "order_id": [*_IDS, *range(14, 60)],
     "order_status": [*STATUSES * 4, "pending", "SHIPPED ", ""],
-    "email": ["", " ", " ANN@mail.example ", "ann@mail.example", "É@mail.example", *(f"u{n}@mail.example" for n in range(90))],
+    "email": ["", " ", " ANN@mail.example ", "ann@mail.example", "É@mail.example"]
+    + [f"u{number}@mail.example" for number in range(90)],
     "mobile": ["", "n/a", "+1 555-0100", "15550100", *map(str, range(300))],
 }
 _JUNK = [
@@ -87,7 +88,8 @@ def _bronze(chance: random.Random, table: Table) -> list[dict]:
     count = 400 if table.name == "orders" else 70
     by_position = {}
     for _ in range(count):
-        place = {"_partition": chance.randrange(2), "_offset": chance.randrange(count) + chance.choice([0, 0, 0, 2**40])}
+        place = {"_partition": chance.randrange(2)}
+        place["_offset"] = chance.randrange(count) + chance.choice([0, 0, 0, 2**40])
         row = _row(chance, table) | place | {"_op": chance.choice(["c", "c", "u", "u", "u", "r", "delete", "D"])}
         if by_position and chance.random() < 0.3:
             row = chance.choice(list(by_position.values())) | chance.choice([{}, place])

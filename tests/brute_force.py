@@ -14,7 +14,20 @@ from itertools import pairwise
 import numpy as np
 
 from changelake.functions.wire import REASON_HEADER
-from changelake.tables import CATEGORIES, CUSTOMERS, ID, LINKS, ORDERS, PRICE, PRODUCTS, QUANTITY, TABLES, TEXT, TIME, Table
+from changelake.tables import (
+    CATEGORIES,
+    CUSTOMERS,
+    ID,
+    LINKS,
+    ORDERS,
+    PRICE,
+    PRODUCTS,
+    QUANTITY,
+    TABLES,
+    TEXT,
+    TIME,
+    Table,
+)
 from tests.building import EPOCH, read_input
 
 UNDECODABLE = object()
@@ -156,7 +169,8 @@ class Sent:
         return "unknown" if values[-1] is None else values[-1].decode(errors="replace")
 
     def row(self, image: dict | None = None) -> dict:
-        return {field.name: typed(field_of(image or self.payload, field.name), field.type) for field in self.table.fields}
+        image = image or self.payload
+        return {field.name: typed(field_of(image, field.name), field.type) for field in self.table.fields}
 
     def bronze_row(self) -> dict:
         place = {"_ingested_at": self.time, "_partition": self.partition, "_offset": self.offset}
@@ -176,7 +190,8 @@ def all_sent(data_dir: str, name: str = "cdc_messages") -> list[Sent]:
         except (KeyError, OverflowError, ValueError):
             return UNDECODABLE
 
-    return [Sent(tables.get(row["topic"]), *row.values(), content(row["msg_value"])) for row in read_input(data_dir, name)]
+    rows = read_input(data_dir, name)
+    return [Sent(tables.get(row["topic"]), *row.values(), content(row["msg_value"])) for row in rows]
 
 
 def changes(data_dir: str, *tables: Table) -> list[Sent]:
@@ -199,7 +214,8 @@ def with_new_rows(data_dir: str, table: Table) -> list[dict]:
 def bronze_ingest_stream(data_dir):
     for sent in changes(data_dir):
         landed = "bronze", sent.operation, f"{sent.time:year=%Y/month=%m/day=%d/hour=%H}"
-        yield sent.topic, sent.partition, sent.offset, sent.table.name, *(landed if sent.operation else ("dead_letter", None, None))
+        outcome = landed if sent.operation else ("dead_letter", None, None)
+        yield sent.topic, sent.partition, sent.offset, sent.table.name, *outcome
 
 
 def ingest_progress(data_dir):
@@ -233,7 +249,9 @@ def dead_letter_publish(data_dir):
 
 def dead_letter_replay(data_dir):
     for sent in letters(data_dir):
-        outcome = (True, sent.operation, sent.row()[sent.table.id_column], sent.time) if sent.operation else (False, None, None, None)
+        outcome = False, None, None, None
+        if sent.operation:
+            outcome = True, sent.operation, sent.row()[sent.table.id_column], sent.time
         yield sent.table.name, sent.partition, sent.offset, *outcome
 
 
@@ -244,7 +262,8 @@ def archived_letters(data_dir):
 
 
 def dead_letter_reason_summary(data_dir):
-    kinds = grouped(all_sent(data_dir, "dlq_messages"), lambda sent: (sent.time.date(), sent.topic, sent.stated_reason.split(":")[0]))
+    every_letter = all_sent(data_dir, "dlq_messages")
+    kinds = grouped(every_letter, lambda sent: (sent.time.date(), sent.topic, sent.stated_reason.split(":")[0]))
     for key, group in kinds.items():
         values, times = [sent.value for sent in group if sent.value], [sent.time for sent in group]
         yield *key, len(group), len(set(values)), len(group) - len(values), min(times), max(times)
@@ -272,7 +291,8 @@ def update_changed_columns(data_dir):
 def before_image_breaks(data_dir):
     in_order = sorted(accepted(data_dir, ORDERS), key=lambda sent: sent.offset)
     originals = [group[0] for group in grouped(in_order, lambda sent: (sent.partition, sent.value)).values()]
-    for (partition, order_id), chain in grouped(originals, lambda sent: (sent.partition, sent.row()["order_id"])).items():
+    chains = grouped(originals, lambda sent: (sent.partition, sent.row()["order_id"]))
+    for (partition, order_id), chain in chains.items():
         for earlier, later in pairwise(chain):
             left = {} if earlier["op"] == "d" else earlier.row()
             if order_id is not None and is_row(later["before"]) and left != (found := later.row(later["before"])):
@@ -281,7 +301,8 @@ def before_image_breaks(data_dir):
 
 def tombstone_audit(data_dir):
     in_order = sorted(changes(data_dir), key=lambda sent: sent.offset)
-    for (topic, partition, key), chain in grouped(in_order, lambda sent: (sent.topic, sent.partition, sent.key)).items():
+    chains = grouped(in_order, lambda sent: (sent.topic, sent.partition, sent.key))
+    for (topic, partition, key), chain in chains.items():
         for earlier, sent in pairwise([None, *chain]):
             if sent.value is None and (earlier is None or key is None):
                 yield topic, partition, sent.offset, None, False
@@ -314,7 +335,8 @@ def stream_topic_to_silver_orders(data_dir):
 
 
 def stream_topic_health(data_dir):
-    windows = grouped(changes(data_dir), lambda sent: (sent.topic, sent.time - (sent.time - EPOCH) % timedelta(minutes=15)))
+    quarter = timedelta(minutes=15)
+    windows = grouped(changes(data_dir), lambda sent: (sent.topic, sent.time - (sent.time - EPOCH) % quarter))
     for key, group in windows.items():
         rejected = sum(not sent.operation for sent in group)
         yield *key, len(group), rejected, rejected / len(group), sum(len(sent.value or b"") for sent in group)
@@ -324,7 +346,8 @@ def topics_to_silver_refresh(data_dir):
     for table in TABLES:
         rows, landed = with_new_rows(data_dir, table), len(accepted(data_dir, table))
         newest = max((row["_ingested_at"] for row in rows), default=None)
-        yield table.silver_name, landed, len(changes(data_dir, table)) - landed, len(rows), sum("is_new" in row for row in rows), newest
+        rejected, refreshed = len(changes(data_dir, table)) - landed, sum("is_new" in row for row in rows)
+        yield table.silver_name, landed, rejected, len(rows), refreshed, newest
 
 
 def customer_identity_clusters(data_dir):
@@ -341,11 +364,13 @@ def customer_identity_clusters(data_dir):
 
 def order_outcome_chances(data_dir):
     statuses = ["PENDING", "PROCESSING", "SHIPPED", "DELIVERED", "CANCELLED"]
-    landed = grouped(sorted(read_input(data_dir, "bronze_orders"), key=position), lambda row: (row["_partition"], row["_offset"]))
+    in_order = sorted(read_input(data_dir, "bronze_orders"), key=position)
+    landed = grouped(in_order, lambda row: (row["_partition"], row["_offset"]))
     kept = [
         row
         for row, *_ in landed.values()
-        if row["_op"] != "delete" and None not in (row["order_id"], row["product_item_id"]) and row["order_status"] in statuses
+        if row["_op"] != "delete" and row["order_status"] in statuses
+        if None not in (row["order_id"], row["product_item_id"])
     ]
     moves = defaultdict(lambda: np.zeros((5, 5)))
     for chain in grouped(kept, lambda row: row["order_id"]).values():
@@ -356,4 +381,5 @@ def order_outcome_chances(data_dir):
         leaving = counts.sum(axis=1)
         step = (counts + np.diag(leaving == 0)) / np.maximum(leaving, 1)[:, None]
         ends = np.linalg.matrix_power(step, 4096)
-        yield from ((product, statuses[start], int(leaving[start]), *ends[start, 3:]) for start in np.flatnonzero(leaving))
+        for start in np.flatnonzero(leaving):
+            yield product, statuses[start], int(leaving[start]), *ends[start, 3:]

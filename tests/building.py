@@ -16,7 +16,13 @@ from changelake.tables import CUSTOMERS, ENTITIES, ID, ORDERS, PRICE, QUANTITY,
 EPOCH = datetime(1970, 1, 1)
 NOON = datetime(2024, 12, 20, 12)
 
-_ARROW_TYPES = {ID: pa.int64(), QUANTITY: pa.int32(), TEXT: pa.string(), PRICE: pa.decimal128(10, 2), TIME: pa.timestamp("us")}
+_ARROW_TYPES = {
+    ID: pa.int64(),
+    QUANTITY: pa.int32(),
+    TEXT: pa.string(),
+    PRICE: pa.decimal128(10, 2),
+    TIME: pa.timestamp("us"),
+}
 _MESSAGES = pa.schema(
     {
         "topic": pa.string(),
@@ -66,7 +72,12 @@ def envelope_schema(table: Table) -> dict:
 
 SCHEMA_IDS = {table: 500 + number for number, table in enumerate(TABLES)}
 REGISTRY = [
-    {"schema_id": schema_id, "subject": f"{table.topic}-value", "schema_version": 1, "schema_text": json.dumps(envelope_schema(table))}
+    {
+        "schema_id": schema_id,
+        "subject": f"{table.topic}-value",
+        "schema_version": 1,
+        "schema_text": json.dumps(envelope_schema(table)),
+    }
     for table, schema_id in SCHEMA_IDS.items()
 ]
 
@@ -109,10 +120,11 @@ def frame(schema_id: int, datum: bytes) -> bytes:
 
 def image(table: Table, row: dict | None) -> dict | None:
     """A row as it travels: every column, in upper case, with times as epoch microseconds."""
-    if row is None:
-        return None
-    values = {column.upper(): row.get(column) for column in table.columns}
-    return {name: (value - EPOCH) // timedelta.resolution if isinstance(value, datetime) else value for name, value in values.items()}
+
+    def as_sent(value):
+        return (value - EPOCH) // timedelta.resolution if isinstance(value, datetime) else value
+
+    return None if row is None else {column.upper(): as_sent(row.get(column)) for column in table.columns}
 
 
 def json_value(table: Table, op: str, before: dict | None, after: dict | None, tx_id: str | None = "t1") -> bytes:
@@ -127,7 +139,8 @@ def avro_value(table: Table, op: str, before: dict | None, after: dict | None, t
 
 def message(value: bytes | str | None, offset: int, topic: str = ORDERS.topic, at: datetime = NOON, **others) -> dict:
     content = value.encode() if isinstance(value, str) else value
-    return {"topic": topic, "msg_partition": 0, "msg_offset": offset, "msg_timestamp": at, "msg_value": content} | others
+    place = {"topic": topic, "msg_partition": 0, "msg_offset": offset}
+    return place | {"msg_timestamp": at, "msg_value": content} | others
 
 
 def letter(value: bytes | str | None, offset: int, reason: str | None = None, table: Table = ORDERS, **others) -> dict:
@@ -165,11 +178,10 @@ def add_file(folder: Path, name: str, rows: list[dict]) -> str:
 
 
 def write_dataset(folder: Path, **tables: list[dict]) -> str:
-    """A dataset of the given tables. The registry is ``REGISTRY``, and all others are empty."""
-    folder.mkdir(parents=True, exist_ok=True)
+    """A dataset of the given tables, three files each. The registry is ``REGISTRY``, and all others are empty."""
     tables.setdefault("schema_registry", REGISTRY)
-    for name, schema in SCHEMAS.items():
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+    for name, part in itertools.product(SCHEMAS, range(3)):
+        add_file(folder / f"{name}.parquet", name, tables.get(name, [])[part::3])
     return str(folder)
 
 

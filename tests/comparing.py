@@ -26,7 +26,7 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view of each table of a dataset."""
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
-        connection.read_parquet(str(path)).create_view(path.stem)
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 

@@ -4,8 +4,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from changelake.lake import Lake
 from tests.awkward import awkward_tables
-from tests.building import write_dataset
+from tests.building import REGISTRY, to_frame, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -49,6 +50,16 @@ def empty(tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def registry(spark):
+    return to_frame(spark, "schema_registry", REGISTRY)
+
+
+@pytest.fixture
+def lake(tmp_path):
+    return Lake(str(tmp_path / "lake"))
+
+
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def data_dir(request):
     """Each of the datasets in turn."""

@@ -4,7 +4,9 @@ import pytest
 
 from changelake.operators import skew
 from changelake.queries import ready_made_queries
+from changelake.sources.dataset import Dataset
 from changelake.statements import statement_of
+from changelake.tables import ENTITIES
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_same_rows
 
@@ -27,11 +29,17 @@ def test_query_matches_brute_force(spark, data_dir, name):
     "name",
     [
         "customers_version_history",
+        "daily_order_backlog",
         "daily_stock_movements",
+        "deleted_orders_in_silver",
         "dq_primary_keys",
         "dq_status_transitions",
+        "order_fulfilment_facts",
+        "order_status_dwell_times",
         "orders_priced_at_creation",
         "products_price_history",
+        "silver_orders",
+        "silver_orders_incremental",
     ],
 )
 def test_the_plan_for_hot_keys_gives_the_same_result(spark, awkward, monkeypatch, name):
@@ -39,6 +47,14 @@ def test_the_plan_for_hot_keys_gives_the_same_result(spark, awkward, monkeypatch
     assert_matches_sql(QUERIES[name](spark, awkward), statement_of(QUERIES[name]), awkward)
 
 
+@pytest.mark.parametrize("table", ENTITIES, ids=lambda table: table.name)
+def test_the_lowered_threshold_does_make_keys_hot(spark, awkward, monkeypatch, table):
+    bronze = Dataset(spark, awkward).bronze(table)
+    assert not skew.has_hot_key(bronze, table.key)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 2)
+    assert skew.has_hot_key(bronze, table.key)
+
+
 def test_only_queries_without_one_exact_result_are_left_to_other_tests():
     assert set(QUERIES) - {*WITH_SQL, *WITH_BRUTE_FORCE} == {
         "approx_changed_keys",
