@@ -40,6 +40,11 @@ def sample(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample(data_root):
+    return str(data_root / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
