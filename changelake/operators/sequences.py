@@ -13,14 +13,30 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from changelake.functions.times import EPOCH, elapsed
 from changelake.operators.skew import has_hot_key
 from changelake.tables import POSITION
 
+_BLOCKS_PER_CORE = 16
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
-def minute_blocks(time: str) -> Column:
-    """Blocks for a history ordered by ``time``."""
-    return elapsed("MINUTE", EPOCH, time)
+
+def even_blocks(scanned: DataFrame, order: Sequence[str]) -> Column:
+    """Blocks along ``order`` that each hold a small share of ``scanned``, however its values crowd together.
+
+    A few random rows per core serve as the bounds between blocks, and each row finds its place
+    among them by bisection. Any choice of bounds leads to the same results.
+    """
+    blocks, place = _BLOCKS_PER_CORE * scanned.sparkSession.sparkContext.defaultParallelism, F.struct(*order)
+    drawn = scanned.select(place.alias("place")).sample(blocks / max(blocks, scanned.count()), seed=0)
+    drawn = drawn.agg(F.sort_array(F.collect_set("place")).alias("bounds"))
+    (text,) = drawn.select(F.to_json("bounds", _EXACT_TIMES)).first()
+    bounds = F.from_json(F.lit(text), drawn.schema["bounds"].dataType, _EXACT_TIMES)
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.try_element_at(bounds, passed + step) <= place, passed + step).otherwise(passed)
+
+    steps = [2**power for power in range(blocks.bit_length(), -1, -1)]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
 
 
 def offset_blocks(offset: str) -> Column:
@@ -40,9 +56,9 @@ class Histories:
     block: Column | None = None
 
     @classmethod
-    def by_landing(cls, bronze: DataFrame, keys: Sequence[str]) -> Histories:
-        """Histories in landing order, cut into minutes if a key of ``bronze`` needs that."""
-        return cls(keys, POSITION, minute_blocks("_ingested_at") if has_hot_key(bronze, keys) else None)
+    def of(cls, scanned: DataFrame, keys: Sequence[str], order: Sequence[str] = POSITION) -> Histories:
+        """Histories for rows that derive from ``scanned``, cut into blocks if one of its keys is hot."""
+        return cls(keys, order, even_blocks(scanned, order) if has_hot_key(scanned, keys) else None)
 
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add the struct ``previous`` with ``columns`` of the row before; null for the first."""

@@ -18,6 +18,7 @@ _HLL_BITS = 15
 _QUANTILE_ACCURACY = 2000
 # With 4,096 tracked values, a frequency is off by less than 0.1% of all rows.
 _TRACKED_VALUES = 4096
+_MERGE_GROUPS = 512
 
 
 def changed_keys_per_day(bronze: Mapping[Table, DataFrame]) -> DataFrame:
@@ -64,11 +65,19 @@ def ingest_lag_per_day(bronze: Mapping[Table, DataFrame]) -> DataFrame:
 
 
 def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
-    """The non-null values of ``column`` whose estimated part of the rows is at least ``share``."""
-    most_frequent = f"approx_top_k({column}, {_TRACKED_VALUES}, {_TRACKED_VALUES})"
+    """The non-null values of ``column`` whose estimated part of the rows is at least ``share``.
+
+    The sketches of the input partitions are merged in two steps, so that no task gets all of them.
+    """
     return (
-        rows.where(f"{column} IS NOT NULL")
-        .selectExpr(f"{most_frequent} AS candidates", "count(*) AS total_rows")
+        rows.where(F.isnotnull(column))
+        .select(column, (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
+        .groupBy("merge_group")
+        .agg(F.expr(f"approx_top_k_accumulate({column}, {_TRACKED_VALUES}) AS sketch"), F.count("*").alias("rows"))
+        # Merging no sketches at all is an error, which a constant group avoids.
+        .groupBy(F.lit(column))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {_TRACKED_VALUES}) AS sketch"), F.sum("rows").alias("total_rows"))
+        .selectExpr(f"approx_top_k_estimate(sketch, {_TRACKED_VALUES}) AS candidates", "total_rows")
         .selectExpr("inline(candidates) AS (key_value, estimated_rows)", "total_rows")
         .where(F.col("estimated_rows") >= share * F.col("total_rows"))
     )

@@ -1,0 +1,19 @@
+WITH bronze(topic, msg_partition, msg_offset) AS (
+    SELECT 'cdc.APP.CUSTOMERS', _partition, _offset FROM bronze_customers
+    UNION ALL SELECT 'cdc.APP.ORDERS', _partition, _offset FROM bronze_orders
+    UNION ALL SELECT 'cdc.APP.PRODUCTS', _partition, _offset FROM bronze_products
+    UNION ALL SELECT 'cdc.APP.PRODUCT_CATEGORIES', _partition, _offset FROM bronze_product_categories
+    UNION ALL SELECT 'cdc.APP.PRODUCTS_X_CATEGORY', _partition, _offset FROM bronze_products_x_category
+),
+landed AS (
+    SELECT topic, msg_partition, max(msg_offset) AS landed_offset FROM bronze GROUP BY ALL
+)
+SELECT topic, msg_partition, landed_offset, max(msg_offset) AS end_offset,
+    count(*) FILTER (landed_offset IS NULL OR msg_offset > landed_offset) AS waiting,
+    min(msg_timestamp) FILTER (landed_offset IS NULL OR msg_offset > landed_offset) AS waiting_since
+FROM cdc_messages LEFT JOIN landed USING (topic, msg_partition)
+WHERE topic IN (
+    'cdc.APP.CUSTOMERS', 'cdc.APP.ORDERS', 'cdc.APP.PRODUCTS',
+    'cdc.APP.PRODUCT_CATEGORIES', 'cdc.APP.PRODUCTS_X_CATEGORY'
+)
+GROUP BY ALL

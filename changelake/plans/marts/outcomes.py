@@ -24,7 +24,7 @@ def status_moves(bronze_orders: DataFrame) -> DataFrame:
         F.isnotnull("order_id") & F.isnotnull("product_item_id") & F.col("order_status").isin(*STATUSES)
     )
     return (
-        Histories.by_landing(bronze_orders, ["order_id"])
+        Histories.of(bronze_orders, ["order_id"])
         .with_next(changes, "order_status")
         .selectExpr("product_item_id", "order_status AS from_status", "next.order_status AS to_status")
         .where(F.col("from_status").isin(*OPEN_STATUSES) & (F.col("from_status") != F.col("to_status")))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from changelake.operators.frames import union_all
 from changelake.operators.latest import first_deliveries, live, newest
-from changelake.operators.sequences import Histories, minute_blocks
-from changelake.operators.skew import has_hot_key, look_up
+from changelake.operators.sequences import Histories
+from changelake.operators.skew import look_up
 from changelake.plans.silver.models import current_state, current_states
 from changelake.sinks.catalog import Schema
 from changelake.sources.dataset import Dataset
@@ -81,7 +81,7 @@ def stock_movements(bronze_products: DataFrame) -> DataFrame:
     """Per product and day: the units that came in and went out, and the closing stock."""
     levels = live(first_deliveries(bronze_products)).where("item_id IS NOT NULL AND quantity IS NOT NULL")
     return (
-        Histories.by_landing(bronze_products, ["item_id"])
+        Histories.of(bronze_products, ["item_id"])
         .with_previous(levels, "quantity")
         .withColumn("movement", F.expr("bigint(quantity) - previous.quantity"))
         .groupBy("item_id", F.expr("date(_ingested_at) AS stock_date"))
@@ -105,20 +105,10 @@ def price_at_creation(bronze_orders: DataFrame, bronze_products: DataFrame) -> D
         .withColumn("moment", F.coalesce("modified_at", "created_at"))
         .where("item_id IS NOT NULL AND moment IS NOT NULL AND unit_price IS NOT NULL")
     )
-    price_changes = newest(prices, ["item_id", "moment"]).selectExpr(
-        "item_id", "moment", "false AS is_order", "struct(moment AS price_since, unit_price) AS price"
-    )
-    orders = current_state(bronze_orders, ORDERS).selectExpr(
-        "product_item_id AS item_id", "created_at AS moment", "true AS is_order", "order_id", "ordered_quantity"
-    )
-    # An order without a product or a time has no price. Each such order is a timeline of its own.
-    loner = F.expr("IF(item_id IS NULL OR moment IS NULL, order_id, NULL)")
-    events = union_all([price_changes, orders]).withColumn("loner", loner)
-    items = bronze_products.select("item_id").union(bronze_orders.select("product_item_id"))
-    blocks = minute_blocks("moment") if has_hot_key(items, ["item_id"]) else None
+    timelines = Histories.of(_timeline(prices, bronze_orders), ["item_id"], ["moment", "is_order", "order_id"])
+    events = _timeline(newest(prices, ["item_id", "moment"]), current_state(bronze_orders, ORDERS))
     return (
-        Histories(["item_id", "loner"], ["moment", "is_order", "order_id"], blocks)
-        .with_running_max(events, "in_effect", F.col("price"))
+        timelines.with_running_max(events, "in_effect", F.col("price"))
         .where("is_order")
         .selectExpr(
             "order_id",
@@ -132,6 +122,13 @@ def price_at_creation(bronze_orders: DataFrame, bronze_products: DataFrame) -> D
     )
 
 
+def _timeline(prices: DataFrame, orders: DataFrame) -> DataFrame:
+    """Prices and orders as events of their product. An order without a time comes before all prices."""
+    price = "struct(moment AS price_since, unit_price) AS price"
+    placed = orders.selectExpr("product_item_id AS item_id", "created_at AS moment", "order_id", "ordered_quantity")
+    return union_all([prices.selectExpr("item_id", "moment", price), placed]).withColumn("is_order", F.isnull("price"))
+
+
 def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish ``silver.product_catalog``: the current products with the names of their categories."""
     rows = catalog(*current_states(spark, data_dir, PRODUCTS, LINKS, CATEGORIES))

@@ -56,7 +56,7 @@ def primary_key_violations(bronze: Bronze) -> DataFrame:
         )
 
     changes = union_all(map(keyed_changes, bronze))
-    histories = Histories.by_landing(changes, ["key_id", "second_key_id", "table_name"])
+    histories = Histories.of(changes, ["key_id", "second_key_id", "table_name"])
     return (
         histories.with_previous(first_deliveries(changes, within=["table_name"]), "_op")
         .where(f"key_is_null OR (_op = 'c' AND previous._op != '{DELETE}')")
@@ -74,13 +74,13 @@ def primary_key_violations(bronze: Bronze) -> DataFrame:
 def foreign_key_violations(bronze: Bronze) -> DataFrame:
     """Ids in silver rows that no current parent has, and whether that parent once existed."""
 
-    def reference(key: ForeignKey) -> Column:
+    def held_id(key: ForeignKey) -> Column:
         names = F.lit(key.name).alias("relation_name"), F.lit(key.parent.name).alias("table_name")
         return F.struct(*names, F.col(key.column).alias("row_id"))
 
     def held_ids(child: Table) -> DataFrame:
-        references = [reference(key) for key in FOREIGN_KEYS if key.child is child]
-        return deciding_changes(bronze[child], child).select(F.inline(F.array(*references)))
+        ids = [held_id(key) for key in FOREIGN_KEYS if key.child is child]
+        return deciding_changes(bronze[child], child).select(F.inline(F.array(*ids)))
 
     children = dict.fromkeys(key.child for key in FOREIGN_KEYS)
     held = union_all(map(held_ids, children)).where("row_id IS NOT NULL")
@@ -153,7 +153,7 @@ def illegal_transitions(bronze_orders: DataFrame) -> DataFrame:
     earlier, later = F.col("from_status"), F.col("to_status")
     is_legal = any_of((earlier == start) & (later == end) for start, end in STATUS_MOVES)
     return (
-        Histories.by_landing(bronze_orders, ["order_id"])
+        Histories.of(bronze_orders, ["order_id"])
         .with_previous(statuses, "status")
         .selectExpr(
             "order_id",

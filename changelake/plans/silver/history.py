@@ -26,7 +26,7 @@ def version_history(bronze: DataFrame, key: str, tracked: Sequence[str]) -> Data
     A version opens with the first change of a key, with the first after a delete, and whenever a
     tracked column changes. It lasts until, but excluding, the next version or delete.
     """
-    histories = Histories.by_landing(bronze, [key])
+    histories = Histories.of(bronze, [key])
     changes = first_deliveries(bronze).where(f"{key} IS NOT NULL")
     states = changes.select(key, "_op", *POSITION, F.when(F.col("_op") != DELETE, F.struct(*tracked)).alias("state"))
     turns = histories.with_previous(states, "state").where("NOT (state <=> previous.state)")

@@ -20,6 +20,10 @@ MESSAGE_SCHEMA = (
 )
 MESSAGE_ID = ("topic", "msg_partition", "msg_offset")
 
+# A stream works off a backlog on a broker in batches of this size, and a busy partition in several tasks.
+DEFAULT_BATCH_MESSAGES = 100_000_000
+_MESSAGES_PER_TASK = 250_000
+
 _KAFKA_SCHEME = "kafka://"
 
 
@@ -79,7 +83,8 @@ class KafkaTopics:
 
     def stream(self, spark: SparkSession, topics: Sequence[str], batch_size: int | None = None) -> DataFrame:
         """The messages as a stream, in batches of at most ``batch_size`` messages."""
-        return from_kafka(spark.readStream.format("kafka").options(**self.read_options(topics, batch_size)).load())
+        options = self.read_options(topics, batch_size or DEFAULT_BATCH_MESSAGES)
+        return from_kafka(spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, messages: DataFrame) -> None:
         """Send new messages (``topic``, ``msg_key``, ``msg_value``)."""
@@ -99,7 +104,12 @@ class KafkaTopics:
         return {"kafka.bootstrap.servers": self.servers, **credentials}
 
     def read_options(self, topics: Sequence[str], batch_size: int | None = None) -> dict[str, str]:
-        options = {"subscribe": ",".join(topics), "startingOffsets": "earliest", "includeHeaders": "true"}
+        options = {
+            "subscribe": ",".join(topics),
+            "startingOffsets": "earliest",
+            "includeHeaders": "true",
+            "maxRecordsPerPartition": str(_MESSAGES_PER_TASK),
+        }
         if batch_size:
             options["maxOffsetsPerTrigger"] = str(batch_size)
         return self.connection_options() | options

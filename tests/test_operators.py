@@ -2,16 +2,18 @@
 
 import math
 import random
+from collections import Counter
 from itertools import accumulate, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
+from changelake.functions.times import instant
 from changelake.operators import skew
 from changelake.operators.components import connected_components, link_by_shared_value
 from changelake.operators.latest import first_deliveries, newest, running_newest
 from changelake.operators.quantiles import exact_percentiles
-from changelake.operators.sequences import Histories
+from changelake.operators.sequences import Histories, even_blocks
 from changelake.session import configured
 from changelake.sources.dataset import Dataset
 from changelake.tables import LINKS
@@ -48,6 +50,14 @@ def test_histories_give_the_same_neighbours_and_running_values_however_they_are_
     assert_same_rows(found.select("at", "previous.at", "next.at", "place", "peak"), expected)
 
 
+def test_blocks_stay_small_and_in_order_when_a_whole_batch_shares_one_instant(spark):
+    landed = F.when(F.col("id") >= 1000, instant(NOON.replace(microsecond=123_456)))
+    rows = spark.range(20_000).withColumn("landed", landed)
+    blocks = [block for _, block in sorted(rows.select("id", even_blocks(rows, ["landed", "id"])).collect())]
+    assert blocks == sorted(blocks)
+    assert max(Counter(blocks).values()) < len(blocks) / 4
+
+
 @pytest.mark.parametrize("bucket_bits", [0, 4, 40])
 def test_percentiles_are_exact_whatever_the_buckets(spark, bucket_bits):
     chance = random.Random(bucket_bits)

@@ -32,6 +32,7 @@ def test_query_matches_brute_force(spark, data_dir, name):
         "daily_order_backlog",
         "daily_stock_movements",
         "deleted_orders_in_silver",
+        "double_sent_changes",
         "dq_primary_keys",
         "dq_status_transitions",
         "order_fulfilment_facts",
