@@ -20,7 +20,7 @@ from changelake.plans.quality import checks
 from changelake.plans.refresh import refresh
 from changelake.plans.silver import merges, models
 from changelake.queries import ready_made_queries
-from changelake.session import build_session
+from changelake.session import build_session, size_shuffles
 from changelake.sinks.catalog import DEFAULT_SCHEMA, Schema
 from changelake.sinks.stored import StoredTable
 from changelake.sources.bronze import read_all_bronze
@@ -110,6 +110,7 @@ def silver_command(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the silver tables from bronze."""
     lake, tables = Lake(args.lake), [_TABLES[name] for name in args.only]
     root = args.bronze or lake.bronze_root
+    size_shuffles(spark, root)
     if args.mixed_schemas:
         bronze = {table: read_mixed_bronze(spark, f"{root}/{table.name}", table) for table in tables}
     else:
@@ -121,6 +122,7 @@ def silver_command(spark: SparkSession, args: Namespace) -> None:
 def check_command(spark: SparkSession, args: Namespace) -> int:
     """Run the twelve checks on the stored silver tables. Exits with 1 if an expectation fails."""
     lake = Lake(args.lake)
+    size_shuffles(spark, lake.silver_root)
     stored = {table: StoredTable(spark, lake.silver(table)) for table in TABLES}
     run = checks.run_checks(spark, {table: one.read() for table, one in stored.items() if one.exists()}, lake)
     for name, rows in (*run.findings.items(), ("verdicts", run.verdicts)):
@@ -132,6 +134,7 @@ def check_command(spark: SparkSession, args: Namespace) -> int:
 @_command("refresh", *_INGEST, "--batch-size", "--schema")
 def refresh_command(spark: SparkSession, args: Namespace) -> None:
     """Ingest, archive, rebuild silver and check it, once."""
+    size_shuffles(spark, Lake(args.lake).bronze_root)
     _show(refresh(_ingest_job(spark, args), schema_name=args.schema))
 
 
@@ -144,7 +147,7 @@ def merge_orders_command(spark: SparkSession, args: Namespace) -> None:
 
 @_command("replay", "--lake", "--dead-letters", "--registry")
 def replay_command(spark: SparkSession, args: Namespace) -> None:
-    """Land the dead letters that decode by now in bronze."""
+    """Land the dead letters that decode by now in bronze. Pause the ingest meanwhile."""
     lake = Lake(args.lake)
     replay.replay(_dead_letters(args).read(spark, DEAD_LETTER_TOPICS), read_registry(spark, args.registry), lake)
     _show(replay.replay_outcomes(spark, lake).groupBy("table_name", "recovered").count())
@@ -161,15 +164,13 @@ def repair_command(spark: SparkSession, args: Namespace) -> None:
 @_command("compact", "--lake", "--table", "--target", "--file-megabytes")
 def compact_command(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a bronze table into few files per hour, without redelivered copies. Prints the new folder."""
-    table, target = _TABLES[args.table], StoredTable(spark, args.target)
-    print(upkeep.compact(Lake(args.lake).bronze(table), table, target, args.file_megabytes << 20))
+    _rewrite(upkeep.compact, spark, args, file_bytes=args.file_megabytes << 20)
 
 
 @_command("prune", "--lake", "--table", "--target", "--cutoff")
 def prune_command(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a bronze table with its old history reduced to one row per live key. Prints the new folder."""
-    table, target = _TABLES[args.table], StoredTable(spark, args.target)
-    print(upkeep.prune(Lake(args.lake).bronze(table), table, target, args.cutoff))
+    _rewrite(upkeep.prune, spark, args, cutoff=args.cutoff)
 
 
 @_command("superseded", "--target")
@@ -217,6 +218,7 @@ def watch_bursts_command(spark: SparkSession, args: Namespace) -> None:
 @_command("query", "query", "--data", "--output")
 def query_command(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query."""
+    size_shuffles(spark, args.data)
     result = ready_made_queries()[args.query](spark, args.data)
     if args.output:
         result.write.parquet(args.output)
@@ -237,6 +239,13 @@ def _ingest_job(spark: SparkSession, args: Namespace) -> BronzeIngest:
     )
 
 
+def _rewrite(job: Callable[..., str], spark: SparkSession, args: Namespace, **settings: object) -> None:
+    table = _TABLES[args.table]
+    source = Lake(args.lake).bronze(table)
+    size_shuffles(spark, source)
+    print(job(source, table, StoredTable(spark, args.target), **settings))
+
+
 def _dead_letters(args: Namespace) -> Topics:
     return open_topics(args.dead_letters or Lake(args.lake).dead_letter_topics)
 

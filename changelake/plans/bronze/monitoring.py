@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changelake.functions.times import hour_start, seconds_between
-from changelake.operators.frames import stack, union_all
+from changelake.operators.frames import stack
 from changelake.operators.latest import first_per_key
 from changelake.operators.sequences import Histories, offset_blocks
 from changelake.operators.skew import look_up
@@ -20,16 +20,25 @@ Bronze = Mapping[Table, DataFrame]
 _OPERATIONS = {"snapshots": "r", "inserts": "c", "updates": "u", "deletes": DELETE}
 
 
+def _offset_word() -> Column:
+    """The run of 64 offsets that a row lies in. Grouping by it shrinks a shuffle 64-fold."""
+    return F.expr("shiftright(_offset, 6) AS word")
+
+
+def _offset_bits() -> Column:
+    """The offsets that occur in a group of one :func:`_offset_word`, as one bit each."""
+    return F.expr("bit_or(shiftleft(1L, int(_offset & 63))) AS bits")
+
+
 def offset_gaps(bronze: Bronze) -> DataFrame:
     """The runs of offsets that are missing between the landed ones of each topic partition.
 
-    Offsets are packed into 64-bit words before the shuffle, which also absorbs repeats. Only a
-    word that has a hole, or doesn't join up with the word before it, is unpacked again.
+    Only a word of offsets that has a hole, or doesn't join up with the word before it, is unpacked.
     """
     words = (
         stack(bronze)
-        .groupBy("_partition", "table_name", F.expr("shiftright(_offset, 6) AS word"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(_offset & 63))) AS bits"), F.max("_offset").alias("highest"))
+        .groupBy("_partition", "table_name", _offset_word())
+        .agg(_offset_bits(), F.max("_offset").alias("highest"))
     )
     return (
         Histories(["_partition", "table_name"], ["word"], offset_blocks("word"))
@@ -51,21 +60,22 @@ def offset_gaps(bronze: Bronze) -> DataFrame:
 
 def hourly_load(bronze: Bronze) -> DataFrame:
     """Per table and hour, the rows by operation, and how many of them had landed before."""
-    changes = stack(bronze)
-    first_landings = (
-        changes.groupBy("table_name", "_partition", "_offset")
-        .agg(F.min("_ingested_at").alias("_ingested_at"))
-        .selectExpr("table_name", "_ingested_at", "true AS is_first")
-    )
+    counts = {
+        "row_count": F.count("*"),
+        **{name: F.count_if(F.col("_op") == code) for name, code in _OPERATIONS.items()},
+        "other_ops": F.count_if(~F.col("_op").isin(*_OPERATIONS.values())),
+    }
+    hour = hour_start("date(_ingested_at)", "hour(_ingested_at)")
+    in_time = Window.partitionBy("word", "_partition", "table_name").orderBy("ingest_hour")
+    landed_earlier = F.bit_or("bits").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        union_all([changes.select("table_name", "_ingested_at", "_op"), first_landings])
-        .groupBy("table_name", hour_start("date(_ingested_at)", "hour(_ingested_at)").alias("ingest_hour"))
-        .agg(
-            F.count("_op").alias("row_count"),
-            *[F.expr(f"count_if(_op = '{code}') AS {name}") for name, code in _OPERATIONS.items()],
-            F.expr(f"count_if(_op NOT IN {tuple(_OPERATIONS.values())}) AS other_ops"),
-            F.expr("count(_op) - count(is_first) AS redelivered"),
-        )
+        stack(bronze)
+        .groupBy(_offset_word(), "_partition", "table_name", hour.alias("ingest_hour"))
+        .agg(_offset_bits(), *[count.alias(name) for name, count in counts.items()])
+        .withColumn("earlier_bits", F.zeroifnull(landed_earlier))
+        .withColumn("redelivered", F.expr("row_count - bit_count(bits & ~earlier_bits)"))
+        .groupBy("table_name", "ingest_hour")
+        .agg(*[F.sum(name).alias(name) for name in (*counts, "redelivered")])
     )
 
 

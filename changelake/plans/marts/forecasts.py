@@ -13,9 +13,10 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.functions.times import instant, seconds_between
@@ -100,20 +101,16 @@ def forecast_cancellations(bronze_orders: DataFrame, cutoff: datetime, location:
 
 
 def ranking_quality(scored: DataFrame) -> DataFrame:
-    """The area under the ROC curve: how often a cancelled order scores above a delivered one.
-
-    Orders are counted in 10,001 bands of their score first, so only those need to be sorted.
-    """
-    bands = (
-        scored.where("cancelled IS NOT NULL")
-        .groupBy(F.round("cancel_probability", 4).alias("band"))
-        .agg(F.expr("count_if(cancelled = 1) AS cancelled"), F.expr("count_if(cancelled = 0) AS delivered"))
+    """The area under the ROC curve over the decided orders; null unless both endings occur."""
+    decided = scored.where("cancelled IS NOT NULL").groupBy("cancel_probability", "cancelled").count()
+    evaluator = BinaryClassificationEvaluator(
+        rawPredictionCol="cancel_probability", labelCol="cancelled", weightCol="count"
     )
-    outscored = F.sum("delivered").over(Window.orderBy("band")) - F.col("delivered") / 2
-    return bands.withColumn("outscored", outscored).selectExpr(
-        "coalesce(sum(cancelled + delivered), 0) AS decided_orders",
-        "coalesce(sum(cancelled), 0) AS cancelled_orders",
-        "try_divide(sum(cancelled * outscored), double(sum(cancelled)) * sum(delivered)) AS area_under_roc",
+    area = None if decided.isEmpty() else evaluator.evaluate(decided)
+    return decided.select(
+        F.expr("coalesce(sum(count), 0) AS decided_orders"),
+        F.expr("coalesce(sum(count) FILTER (WHERE cancelled = 1), 0) AS cancelled_orders"),
+        F.when(F.min("cancelled") < F.max("cancelled"), F.lit(area).cast("double")).alias("area_under_roc"),
     )
 
 

@@ -10,15 +10,41 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from changelake import files
+
+# The jobs plan the same wide expressions for every batch and table. These settings keep the code
+# generated from them for reuse, and spare each column expression the capture of its call site.
+FAST_PLANNING = {
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_STORED_BYTES_PER_TASK = 128 * 2**20
+_MAX_SHUFFLE_PARTITIONS = 200_000
+
 
 def build_session(name: str, hive_catalog: bool = False) -> SparkSession:
     """A session for the command line. Cluster size and packages come from ``spark-submit``."""
     builder = SparkSession.builder.appName(f"changelake {name}").config(
-        map={"spark.sql.session.timeZone": "UTC", **object_store_settings(os.environ)}
+        map={"spark.sql.session.timeZone": "UTC", **FAST_PLANNING, **object_store_settings(os.environ)}
     )
     return (builder.enableHiveSupport() if hive_catalog else builder).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, path: str) -> None:
+    """Give shuffles enough partitions for the data at ``path``, unless their number has been set.
+
+    Adaptive execution merges them again wherever a table is smaller.
+    """
+    initial_count = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    is_set = any(spark.conf.get(key, None) for key in (initial_count, "spark.sql.shuffle.partitions"))
+    if is_set or not files.exists(spark, path):
+        return
+    needed = max(files.size_of(spark, path) // _STORED_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    spark.conf.set(initial_count, str(min(needed, _MAX_SHUFFLE_PARTITIONS)))
+
+
 def object_store_settings(environment: Mapping[str, str]) -> dict[str, str]:
     """Settings for ``s3a://`` locations, from the standard AWS environment variables."""
     variables = {

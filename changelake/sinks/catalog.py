@@ -27,13 +27,19 @@ class Schema:
         stored = StoredTable(self.spark, f"{self.location}/{table_name}")
         written = stored.replace(rows)
         name = f"{_identifier(self.name)}.{_identifier(table_name)}"
-        if self.spark.catalog.tableExists(name):
+        self._point(name, stored.location(), written)
+        return written
+
+    def _point(self, name: str, location: str, written: DataFrame) -> None:
+        catalog = self.spark.catalog
+        if catalog.tableExists(name):
             if self.spark.table(name).dtypes == written.dtypes:
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(stored.location())}")
-                return written
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
+                return
+            if catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} has other columns, and dropping it would remove its files.")
             self.spark.sql(f"DROP TABLE {name}")
-        self.spark.catalog.createTable(name, stored.location(), "parquet", written.schema)
-        return written
+        catalog.createTable(name, location, "parquet", written.schema)
 
 
 def _identifier(name: str) -> str:

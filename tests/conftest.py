@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from changelake.lake import Lake
+from changelake.session import FAST_PLANNING
 from tests.awkward import awkward_tables
 from tests.building import REGISTRY, to_frame, write_dataset
 
@@ -16,6 +17,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        .config(map=FAST_PLANNING)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))

@@ -86,7 +86,7 @@ def test_the_ingest_waits_for_its_source_and_writes_what_is_pending_when_stopped
         running = pool.submit(supervise, new_ingest(), stop, interval_seconds=86_400, retry_seconds=0.1)
         try:
             wait_until(lambda: "unavailable" in caplog.text)
-            add_file(inbox, "cdc_messages", [message(ORDER, 0)])
+            Path(add_file(inbox.with_name("arriving"), "cdc_messages", [message(ORDER, 0)])).rename(inbox)
             wait_until(Path(lake.checkpoint("ingest"), "commits", "0").exists)
             add_file(inbox, "cdc_messages", [message(ORDER, 1)])
         finally:

@@ -1,5 +1,7 @@
 """Every query with an exact result, against its SQL statement or a brute-force version."""
 
+from pathlib import Path
+
 import pytest
 
 from changelake.operators import skew
@@ -68,3 +70,8 @@ def test_only_queries_without_one_exact_result_are_left_to_other_tests():
         "initial_snapshot_feed",
         "order_cancellation_model",
     }
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"`{name}`" not in listing] == []

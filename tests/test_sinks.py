@@ -113,3 +113,18 @@ def test_publishing_replaces_the_rows_and_if_need_be_the_columns(spark, tmp_path
     for rows in (pairs(spark, {1: "a"}), pairs(spark, {2: "b"}), spark.range(3)):
         schema.publish("things", rows)
         assert_same_rows(spark.table("published.things"), rows)
+
+
+def test_publishing_never_drops_a_table_that_owns_its_files(spark, tmp_path):
+    schema = Schema(spark, str(tmp_path), "shared")
+    spark.range(2).write.saveAsTable("shared.theirs")
+    with pytest.raises(ValueError, match="other columns"):
+        Schema(spark, str(tmp_path / "ours"), schema.name).publish("theirs", pairs(spark, {1: "a"}))
+    assert spark.table("shared.theirs").count() == 2
+
+
+def test_a_table_whose_files_are_gone_can_be_published_again(spark, tmp_path):
+    schema = Schema(spark, str(tmp_path), "restored")
+    spark.sql(f"CREATE TABLE restored.things (id bigint) USING parquet LOCATION '{tmp_path}/gone'")
+    schema.publish("things", spark.range(3))
+    assert spark.table("restored.things").count() == 3

@@ -12,7 +12,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameReader
 
-from changelake.session import configured, object_store_settings, side_by_side
+from changelake import files
+from changelake.session import configured, object_store_settings, side_by_side, size_shuffles
 from changelake.sources import registry as registries
 from changelake.sources.bronze import read_all_bronze, read_bronze
 from changelake.sources.extracts import read_extract
@@ -44,12 +45,12 @@ def test_a_table_without_files_is_empty_but_a_missing_bronze_folder_is_an_error(
 
 def test_files_with_schemas_inferred_from_their_rows_are_read_as_one_table(spark, tmp_path):
     stamp = {"_op": "c", "_ingested_at": "2024-12-20T13:00:00.000001+01:00"}
-    files = {
+    contents = {
         "a.parquet": {"ITEM_ID": {"scale": 0, "value": signed_bytes(300)}, "UNIT_PRICE": Decimal("1.50")},
         "deep er/b.parquet": {"item_id": 2, "UNIT_PRICE": 2.345, "QUANTITY": 2**40, "CREATED_AT": 1, "NOTE": "x"},
         "deep er/still/c.parquet": {"ITEM_ID": "three", "QUANTITY": 4, "MODIFIED_AT": None, "PRODUCT_NAME": None},
     }
-    for name, row in files.items():
+    for name, row in contents.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         pq.write_table(pa.Table.from_pylist([row | stamp]), tmp_path / name)
 
@@ -147,6 +148,16 @@ def test_a_cluster_must_name_its_shared_folder():
         new_workspace(SimpleNamespace(sparkContext=context, conf={}), "job")
 
 
+def test_shuffles_are_sized_by_the_input_unless_their_number_is_set(spark, tmp_path, monkeypatch):
+    session, setting = spark.newSession(), "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    monkeypatch.setattr(files, "size_of", lambda *_: 2**40)
+    size_shuffles(session, str(tmp_path))
+    assert session.conf.get(setting, None) is None
+    session.conf.unset("spark.sql.shuffle.partitions")
+    size_shuffles(session, str(tmp_path))
+    assert session.conf.get(setting) == "8192"
+
+
 def test_settings_are_restored_and_every_job_ends_before_a_failure_is_raised(spark):
     done = []
     with pytest.raises(ZeroDivisionError), configured(spark, {"spark.sql.shuffle.partitions": "3", "made.up": "1"}):
