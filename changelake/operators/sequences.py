@@ -84,6 +84,7 @@ class Histories:
         return self._window(F.expr("IF(_edge, NULL, _block)"))
 
     def _with_neighbour(self, rows: DataFrame, name: str, neighbour: Column) -> DataFrame:
+        """The first and last row of each block are its edges. They find a missing neighbour among the other edges."""
         if self.block is None:
             return rows.withColumn(name, neighbour.over(self._window()))
         inside = self._window("_block")
@@ -103,6 +104,7 @@ class Histories:
         aggregate: Callable[[Column | str], Column],
         combine: Callable[[Column, Column], Column],
     ) -> DataFrame:
+        """The last row of each block is its edge. It learns what the earlier blocks add, and tells its own block."""
         start = Window.unboundedPreceding
         if self.block is None:
             return rows.withColumn(name, aggregate(value).over(self._window().rowsBetween(start, 0)))

@@ -14,8 +14,7 @@ from changelake.functions import wire
 from changelake.functions.fields import field_of, read_id
 from changelake.functions.mending import closed, member, requoted, unwrapped
 from changelake.lake import Lake
-from changelake.operators.envelopes import declared_columns, decode, per_table
-from changelake.operators.frames import union_all
+from changelake.operators.envelopes import declared_columns, decode, per_table, rejected
 from changelake.operators.latest import first_per_key
 from changelake.operators.skew import across_cores
 from changelake.sinks.stored import StoredTable
@@ -26,39 +25,38 @@ from changelake.workspace import new_workspace
 
 _LETTER = (*MESSAGE_ID, "msg_timestamp", "msg_key")
 
-# The preference of a letter's own value. Proposals count up from 0, the best one first.
-_AS_SENT = -1
 # Zeros read as nulls and empty texts, and this many complete the end of any envelope.
 _FILLER = bytes(64)
 
 
+def malformed(letters: DataFrame, registry: DataFrame) -> DataFrame:
+    """The letters that have a value and still don't decode. The others need no more than a replay."""
+    valued = across_cores(letters.where(wire.value_bytes() > 0), "msg_offset")
+    return rejected(decode(valued, registry)).select(*_LETTER, "msg_value")
+
+
 def salvage(letters: DataFrame, registry: DataFrame) -> DataFrame:
-    """One row per letter that has a value and still doesn't decode.
+    """One row for each of the :func:`malformed` ``letters``, which are read more than once.
 
     ``outcome`` is 'repaired' for a whole row, 'partial' for one with ``missing_columns`` or
     replaced characters, and 'lost' if there is no row to be had. ``envelope`` is the new JSON.
     """
-    valued = across_cores(letters.where(wire.value_bytes() > 0), "msg_offset")
-    untouched = valued.select(*_LETTER, "msg_value", F.lit(_AS_SENT).alias("preference"))
-    proposals = union_all([untouched, _text_proposals(valued), _frame_proposals(valued, registry)])
-    is_sound = (F.col("preference") == _AS_SENT) & F.isnotnull("_op")
+    proposals = _text_proposals(letters).unionByName(_frame_proposals(letters, registry))
     attempts = (
         decode(proposals, registry)
         .withColumn("_op", _original_operation())
-        .select(*_LETTER, "table_name", "preference", is_sound.alias("is_sound"), _fix().alias("fix"))
+        .select(*_LETTER, "table_name", "preference", _fix().alias("fix"))
     )
     is_damaged = (F.col("fix.missing_columns") != "") | F.col("fix.envelope").contains(wire.REPLACEMENT)
     outcome = F.when(F.isnull("fix"), "lost").when(is_damaged, "partial").otherwise("repaired")
-    return (
-        first_per_key(attempts, MESSAGE_ID, [F.desc("is_sound"), F.isnull("fix"), "preference"])
-        .where("NOT is_sound")
-        .select(*_LETTER, "table_name", outcome.alias("outcome"), "fix.*")
-    )
+    best = first_per_key(attempts, MESSAGE_ID, [F.isnull("fix"), "preference"])
+    return best.select(*_LETTER, "table_name", outcome.alias("outcome"), "fix.*")
 
 
 def repair(letters: DataFrame, registry: DataFrame, lake: Lake) -> DataFrame:
     """Store and return the result of :func:`salvage`, and write its whole rows as letters to replay."""
-    salvaged = StoredTable(letters.sparkSession, lake.report("repairs")).replace(salvage(letters, registry))
+    with cached(malformed(letters, registry)) as broken:
+        salvaged = StoredTable(letters.sparkSession, lake.report("repairs")).replace(salvage(broken, registry))
     replayable = salvaged.where("outcome = 'repaired'").select(
         *_LETTER,
         F.col("envelope").cast("binary").alias("msg_value"),

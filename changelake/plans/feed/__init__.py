@@ -1 +1 @@
-"""Audits of the raw change topics."""
+"""Audits of the change topics and of their delivery."""

@@ -54,8 +54,8 @@ def read_state(stored: KeyedTable, table: Table) -> DataFrame:
 def merge_and_describe(stored: KeyedTable, changes: DataFrame, table: Table) -> DataFrame:
     """Merge ``changes``, and return the silver rows with the ``merge_action`` that each one saw."""
     was_live = live(stored.read()).selectExpr(*table.key, "true AS was_live")
-    with cached(changes.select(*table.bronze_columns)) as rows:
-        applied = merge_newest(stored, rows).select(*table.key)
+    with cached(changes.select(*table.bronze_columns)) as incoming:
+        applied = merge_newest(stored, incoming).select(*table.key)
     actions = join_null_safe(applied, was_live, table.key, "left").selectExpr(
         *table.key, "IF(was_live, 'updated', 'inserted') AS action"
     )
