@@ -63,6 +63,7 @@ _OPTIONS = {
     "--output": {"help": "new folder for the whole result as Parquet (default: print the first rows)"},
     "order_view": {"choices": ["changes", "counts", "enriched", "stuck"]},
     "topic_view": {"choices": ["health", "history"]},
+    "statement": {"help": "such as: SELECT count(*) FROM silver.stg_orders"},
     "query": {"choices": sorted(ready_made_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
 _INGEST = ("--lake", "--source", "--registry", "--dead-letters", "--ingestion-time", "--drop-tombstones")
@@ -219,11 +220,16 @@ def watch_bursts_command(spark: SparkSession, args: Namespace) -> None:
 def query_command(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query."""
     size_shuffles(spark, args.data)
-    result = ready_made_queries()[args.query](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result)
+    _deliver(ready_made_queries()[args.query](spark, args.data), args)
+
+
+@_command("sql", "statement", "--lake", "--schema", "--output")
+def sql_command(spark: SparkSession, args: Namespace) -> None:
+    """Run Spark SQL on the stored silver tables."""
+    root = Lake(args.lake).silver_root
+    size_shuffles(spark, root)
+    Schema(spark, root, args.schema).attach()
+    _deliver(spark.sql(args.statement), args)
 
 
 def _ingest_job(spark: SparkSession, args: Namespace) -> BronzeIngest:
@@ -264,6 +270,13 @@ def _keep_view(job: jobs.StreamJob, args: Namespace) -> None:
         _show(job.read())
 
 
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        _show(result)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=False)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -18,6 +19,8 @@ from changelake.sources.topics import Topics
 from changelake.tables import CATEGORIES, CUSTOMERS, LINKS, ORDERS, PRODUCTS, TABLES, Table
 from changelake.workspace import cached, new_workspace
 
+log = logging.getLogger(__name__)
+
 
 def land(
     routed: DataFrame,
@@ -33,16 +36,16 @@ def land(
     """
     spark = routed.sparkSession
     with cached(routed), configured(spark, FOLDER_WRITE_SETTINGS):
-        destinations = routed.selectExpr("IF(_op IS NULL, 'rejects', table_name)").distinct()
-        needed = {destination for (destination,) in destinations.collect()}
+        counts = dict(routed.groupBy(F.expr("IF(_op IS NULL, 'rejects', table_name)")).count().collect())
         writes = [
             partial(append_bronze, bronze_rows(routed, table, ingested_at), lake.bronze(table))
             for table in TABLES
-            if table.name in needed
+            if table.name in counts
         ]
-        if rejects and "rejects" in needed:
+        if rejects and "rejects" in counts:
             writes.append(partial(rejects.forward, dead_letters(routed)))
         side_by_side(spark, lambda write: write(resumed), writes)
+    log.info("Messages by destination: %s", counts)
 
 
 def landed_rows(spark: SparkSession, lake: Lake, tables: Sequence[Table] = TABLES) -> DataFrame:

@@ -67,7 +67,7 @@ def repair(letters: DataFrame, registry: DataFrame, lake: Lake) -> DataFrame:
 
 
 def _text_proposals(letters: DataFrame) -> DataFrame:
-    """New values for letters that aren't Avro frames, in order of preference."""
+    """New values for letters that aren't Avro frames, in order of preference. Where no method fits, null."""
     text, json = F.col("text"), F.col("json")
     is_broken_object = json.isNull() & text.rlike(r"^\s*\{")
     images = [unwrapped(member(json, f"$.{image}")).alias(image) for image in ("before", "after")]
@@ -83,12 +83,12 @@ def _text_proposals(letters: DataFrame) -> DataFrame:
         "cut_off_text": F.when(is_broken_object, closed(with_op)),
     }
     proposals = [F.struct(F.lit(name).alias("method"), value.alias("text")) for name, value in methods.items()]
+    fitting = F.filter(F.array(*proposals), lambda proposal: proposal["text"].isNotNull())
     return (
-        letters.where(wire.wire_format() == "json")
+        letters.where(wire.wire_format() != "avro")
         .withColumn("text", wire.readable_text("msg_value"))
         .withColumn("json", F.try_parse_json("text"))
-        .select(*_LETTER, F.posexplode(F.array(*proposals)).alias("preference", "proposal"))
-        .where("proposal.text IS NOT NULL")
+        .select(*_LETTER, F.posexplode_outer(fitting).alias("preference", "proposal"))
         .selectExpr(*_LETTER, "preference", "proposal.method", "binary(proposal.text) AS msg_value")
     )
 

@@ -26,12 +26,18 @@ class Schema:
         """
         stored = StoredTable(self.spark, f"{self.location}/{table_name}")
         written = stored.replace(rows)
-        name = f"{_identifier(self.name)}.{_identifier(table_name)}"
-        self._point(name, stored.location(), written)
+        self._point(table_name, stored.location(), written)
         return written
 
-    def _point(self, name: str, location: str, written: DataFrame) -> None:
-        catalog = self.spark.catalog
+    def attach(self) -> None:
+        """Make the tables that other sessions have published here known to this one."""
+        for table_name in files.names_in(self.spark, self.location):
+            stored = StoredTable(self.spark, f"{self.location}/{table_name}")
+            if stored.exists():
+                self._point(table_name, stored.location(), stored.read())
+
+    def _point(self, table_name: str, location: str, written: DataFrame) -> None:
+        catalog, name = self.spark.catalog, f"{_identifier(self.name)}.{_identifier(table_name)}"
         if catalog.tableExists(name):
             if self.spark.table(name).dtypes == written.dtypes:
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")

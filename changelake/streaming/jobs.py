@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import threading
+import time
 from abc import ABC, abstractmethod
 
 from pyspark.errors import StreamingQueryException
@@ -79,8 +80,12 @@ class StreamJob(ABC):
             return writer.foreachBatch(self._handle).trigger(**trigger).start()
 
     def stop(self, query: StreamingQuery) -> None:
-        """Stop the query from :meth:`start`, and wait until the write that this cut short has ended."""
+        """Stop the query from :meth:`start` after the batch in hand."""
+        last_batch = _last_batch(query)
+        while query.status["isTriggerActive"] and _last_batch(query) == last_batch and query.isActive:
+            time.sleep(0.1)
         query.stop()
+        # If the next batch had begun by then, its write is cut short and must end before any new start.
         with self._writing:
             log.info("%s has stopped", type(self).__name__)
 
@@ -133,6 +138,12 @@ def supervise(
             return
 
 
+def _last_batch(query: StreamingQuery) -> str | None:
+    """When the last finished trigger of ``query`` began."""
+    progress = query.lastProgress
+    return progress and progress["timestamp"]
+
+
 def _is_outage(failure: Exception) -> bool:
     return isinstance(failure, SourceUnavailable) or any(name in str(failure) for name in _OUTAGES)
 

@@ -71,6 +71,7 @@ def test_views_upkeep_and_queries_on_bronze(spark, run, lake, tmp_path):
     for name, row in {"customers": ANN, "products": LAMP, "orders": ORDER}.items():
         add_file(Path(lake.bronze_root, name), f"bronze_{name}", [change("c", 0, **row)] * 2)
     run("silver", "--mixed-schemas", "--only", "customers", "products", "--schema", "shop")
+    assert "|Lamp|" in run("sql", "SELECT product_name FROM elsewhere.stg_products", "--schema", "elsewhere")
     assert "|AnnLee|Lamp|9.50|38.00|" in run("watch-orders", "enriched", "--once")
     assert "|PENDING|1|4|" in run("watch-orders", "counts", "--once")
     assert "|1|Ann|Lee|" in run("mirror", "--table", "customers", "--once")

@@ -95,6 +95,22 @@ def test_the_ingest_waits_for_its_source_and_writes_what_is_pending_when_stopped
     assert_same_rows(destinations(new_ingest()), [(0, "bronze"), (1, "bronze")])
 
 
+def test_a_planned_stop_lets_the_batch_in_hand_finish(new_ingest, inbox):
+    add_file(inbox, "cdc_messages", [message(ORDER, 0)])
+    ingest, stop = new_ingest(), threading.Event()
+    write = ingest.write
+
+    def write_while_stopping(batch, batch_id):
+        stop.set()
+        time.sleep(2)
+        write(batch, batch_id)
+
+    with mock.patch.object(ingest, "write", side_effect=write_while_stopping) as writes:
+        supervise(ingest, stop, interval_seconds=86_400)
+    assert writes.call_count == 1
+    assert_same_rows(destinations(ingest), [(0, "bronze")])
+
+
 def test_a_registry_outage_holds_up_the_batch_instead_of_rejecting_it(new_ingest, inbox, registry):
     add_file(inbox, "cdc_messages", [message(ORDER, 0)])
     with mock.patch("changelake.streaming.ingest.read_registry", side_effect=[SourceUnavailable("down"), registry]):
