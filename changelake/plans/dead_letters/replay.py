@@ -19,7 +19,7 @@ from changelake.workspace import new_workspace
 
 
 def replay(letters: DataFrame, registry: DataFrame, lake: Lake) -> None:
-    """Judge dead letters afresh: land those that decode now, and keep the rest with a new reason.
+    """Decode dead letters afresh: land those that are accepted now, and keep the rest with a new reason.
 
     A recovered change is stamped with the time of its letter, so it can't overrule a newer one.
     Letters have offsets of their own, so partition p lands as -1 - p, where it can't be mistaken
