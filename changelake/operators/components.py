@@ -62,12 +62,9 @@ def connected_components(edges: DataFrame, scratch: str) -> DataFrame:
     return labels
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each node in one task's edges the least node that it reaches through them."""
-    ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-    if not ends:
-        return
-    nodes, numbers = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
+def least_reachable(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of some edges, given as two rows of ends, and the least node that each reaches."""
+    nodes, numbers = np.unique(edges, return_inverse=True)
     a, b = numbers.reshape(2, -1)
     root = np.arange(len(nodes))
     while len(a):
@@ -76,4 +73,12 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             root = root[root]
         apart = root[a] != root[b]
         a, b = root[a[apart]], root[b[apart]]
-    yield pa.record_batch({"node": nodes, "root": nodes[root]})
+    return nodes, nodes[root]
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each node in one task's edges the least node that it reaches through them."""
+    ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
+    if ends:
+        nodes, roots = least_reachable(np.concatenate(ends, axis=1))
+        yield pa.record_batch({"node": nodes, "root": roots})
