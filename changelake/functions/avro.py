@@ -9,7 +9,7 @@ import base64
 import json
 import sys
 from collections.abc import Mapping
-from decimal import Decimal
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,40 +24,44 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _BYTES = pa.large_binary()
 
 
-def avro_to_json(datum: Column, schema_id: Column, schemas: Mapping[int, str]) -> Column:
+def avro_to_json(datum: Column, schema_id: Column, schemas: Mapping[int, str], cut_ending: str | None = None) -> Column:
     """The JSON bytes of one datum in Avro's binary encoding. ``schemas`` holds schema texts by id.
 
-    Decimals become numbers and other bytes base64 text. The result is null if the datum is cut
-    off or damaged, if its schema is unknown or unreadable, or if it holds an array or a map,
-    which no captured column produces.
+    Bytes become base64 text, and decimals ``{logicalType, scale, value}``. The result is null if the
+    datum is cut off or damaged, if its schema is unknown or unreadable, or if it holds an array or
+    a map, which no captured column produces. Given a ``cut_ending``, a cut-off datum keeps its
+    whole fields instead, and its unfinished records end with that text.
     """
 
     @F.arrow_udf("binary")
     def render_avro(data: pa.Array, schema_ids: pa.Array) -> pa.Array:
-        return render_batch(data, schema_ids, schemas)
+        return render_batch(data, schema_ids, schemas, cut_ending)
 
     return render_avro(datum, schema_id)
 
 
-def render_batch(data: pa.Array, schema_ids: pa.Array, schemas: Mapping[int, str]) -> pa.Array:
+def render_batch(
+    data: pa.Array, schema_ids: pa.Array, schemas: Mapping[int, str], cut_ending: str | None = None
+) -> pa.Array:
     """What :func:`avro_to_json` does to one batch of rows."""
     ids = schema_ids.fill_null(-1).to_numpy()
     pieces = []
     for schema_id in schemas.keys() & set(np.unique(ids).tolist()):
         rows = np.flatnonzero(ids == schema_id)
-        cursors = _Cursors(data.take(rows).fill_null(b"").cast(_BYTES))
+        cursors = _Cursors(data.take(rows).fill_null(b"").cast(_BYTES), cut_ending)
         try:
             texts = _render(_resolve(json.loads(schemas[schema_id]), {}, ""), cursors, np.arange(len(rows)))
         except (ValueError, KeyError, TypeError, RecursionError):
             continue
-        pieces.append((rows[~cursors.broken], texts.filter(~cursors.broken)))
+        pieces.append((rows, texts) if cut_ending else (rows[~cursors.broken], texts.filter(~cursors.broken)))
     return _scatter(pieces, len(data)).cast(data.type)
 
 
 class _Cursors:
     """One read position per message. A read that leaves its message marks that one as broken."""
 
-    def __init__(self, data: pa.Array):
+    def __init__(self, data: pa.Array, cut_ending: str | None):
+        self.cut_ending = cut_ending
         _, offsets, self.buffer = data.buffers()
         bounds = np.frombuffer(offsets, np.int64, len(data) + 1)
         self.bytes = np.append(np.frombuffer(self.buffer, np.uint8), np.uint8(0))
@@ -109,6 +113,12 @@ def _resolve(schema: str | list | dict, named: dict, namespace: str) -> dict:
 
 def _render(schema: dict, cursors: _Cursors, rows: np.ndarray) -> pa.Array:
     """Read the next value of each of ``rows`` as JSON."""
+    texts = _render_type(schema, cursors, rows)
+    is_all_or_nothing = cursors.cut_ending and schema["type"] not in ("record", "union")
+    return pc.if_else(cursors.broken[rows], None, texts) if is_all_or_nothing else texts
+
+
+def _render_type(schema: dict, cursors: _Cursors, rows: np.ndarray) -> pa.Array:
     match schema["type"]:
         case "null":
             return _concat(len(rows), b"null")
@@ -139,8 +149,12 @@ def _render(schema: dict, cursors: _Cursors, rows: np.ndarray) -> pa.Array:
             members = []
             for field in schema["fields"]:
                 label = ("," if members else "") + json.dumps(field["name"]) + ":"
-                members += [label.encode(), _render(field["type"], cursors, rows)]
-            return _concat(len(rows), b"{", *members, b"}")
+                members.append((label.encode(), _render(field["type"], cursors, rows)))
+            if not (cursors.cut_ending and members):
+                return _concat(len(rows), b"{", *chain(*members), b"}")
+            first, *others = (_concat(len(rows), *member) for member in members)
+            ending = pc.if_else(cursors.broken[rows], cursors.cut_ending, "}")
+            return _concat(len(rows), b"{", first, *(member.fill_null(b"") for member in others), ending)
         case _:
             cursors.broken[rows] = True
             return pa.nulls(len(rows), _BYTES)
@@ -160,11 +174,18 @@ def _render_floats(chunks: pa.Array, layout: np.dtype) -> pa.Array:
 
 
 def _render_bytes(chunks: pa.Array, schema: dict) -> pa.Array:
-    values = chunks.to_numpy(zero_copy_only=False)
+    """Filled up to multiples of three bytes, all values are encoded in one go."""
+    missing = -pc.binary_length(chunks).to_numpy() % 3
+    _, offsets, data = _concat(len(chunks), chunks, pc.binary_repeat(b"\0", missing)).buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(chunks) + 1)
+    text, bounds = np.frombuffer(bytearray(base64.b64encode(data[: bounds[-1]])), np.uint8), bounds // 3 * 4
+    for place in (1, 2):
+        text[bounds[1:][missing >= place] - place] = ord("=")
+    encoded = pa.Array.from_buffers(_BYTES, len(chunks), [None, pa.py_buffer(bounds), pa.py_buffer(text)])
     if schema.get("logicalType") == "decimal":
-        unscaled = (Decimal(int.from_bytes(value, "big", signed=True)) for value in values)
-        return pa.array([f"{number.scaleb(-schema.get('scale', 0)):f}" for number in unscaled], _BYTES)
-    return _concat(len(values), b'"', pa.array(map(base64.b64encode, values), _BYTES), b'"')
+        opening = b'{"logicalType":"decimal","scale":%d,"value":"' % schema.get("scale", 0)
+        return _concat(len(chunks), opening, encoded, b'"}')
+    return _concat(len(chunks), b'"', encoded, b'"')
 
 
 def _escape(texts: pa.Array) -> pa.Array:

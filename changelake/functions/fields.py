@@ -6,13 +6,14 @@ missing, malformed, of another JSON type or out of range gives null.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable
-from decimal import Decimal
 from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from changelake.functions.json_text import member
 from changelake.functions.times import from_epoch_micros
 from changelake.tables import ID, PRICE, QUANTITY, TEXT, TIME, Field
 
@@ -20,6 +21,8 @@ IMAGE_TYPE = "map<string, variant>"
 
 # The most digits that an id has.
 _ID_DIGITS = 19
+_PRICE_SCALE = 2
+_HEX_DIGITS = "0123456789ABCDEF"
 
 
 def read_row(image: str, fields: Iterable[Field]) -> Column:
@@ -69,45 +72,67 @@ def read_time(value: Column) -> Column:
 
 def read_id(value: Column) -> Column:
     """An id is an integer, or a whole number written as ``{scale, value}``."""
-    scale, unscaled = (F.try_variant_get(value, path, "variant") for path in ("$.scale", "$.value"))
-    number = F.struct(_signed_digits(unscaled).alias("digits"), read_quantity(scale).alias("scale"))
-    return F.when(scale.isNull(), read_integer(value)).otherwise(_let(number, _whole_number))
+    scale, unscaled = member(value, "$.scale"), member(value, "$.value")
+    scaled = _read_scaled(unscaled, read_quantity(scale), _whole_number)
+    return F.when(scale.isNull(), read_integer(value)).otherwise(scaled)
 
 
 def read_price(value: Column) -> Column:
-    """A price is a number, with halves going up, or the bytes of its hundredths."""
+    """A price is a number or an Avro decimal, with halves going up, or the bytes of its hundredths."""
     is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    from_bytes = _signed_digits(value).try_cast("bigint") * Decimal("0.01")
-    return F.when(is_number, value.try_cast(PRICE)).otherwise(from_bytes.try_cast(PRICE))
+    is_decimal = member(value, "$.logicalType").isNotNull()
+    unscaled = F.when(is_decimal, member(value, "$.value")).otherwise(value)
+    scale = F.when(is_decimal, read_quantity(member(value, "$.scale"))).otherwise(_PRICE_SCALE)
+    return F.when(is_number, value.try_cast(PRICE)).otherwise(_read_scaled(unscaled, scale, _rounded_price))
 
 
 _READERS = {ID: read_id, QUANTITY: read_quantity, TEXT: read_text, PRICE: read_price, TIME: read_time}
 
 
-def _whole_number(number: Column) -> Column:
+def _read_scaled(unscaled: Column, scale: Column, convert: Callable[[Column, Column], Column]) -> Column:
+    """``convert(digits, scale)`` for a number whose big-endian two's-complement bytes a variant holds as base64."""
+
+    def from_hex(number: Column) -> Column:
+        return _let(_signed_digits(number["nibbles"], number["scale"]), lambda digits: convert(digits, number["scale"]))
+
+    return _let(F.struct(_let(read_text(unscaled), _base64_to_hex).alias("nibbles"), scale.alias("scale")), from_hex)
+
+
+def _whole_number(digits: Column, scale: Column) -> Column:
     """``digits`` divided by ten to the power of ``scale``, if that is whole and fits an id."""
-    digits, scale = number["digits"], number["scale"]
-    trailing_zeros = F.length(F.regexp_extract(digits, "0*$", 0))
+    trailing_zeros = F.length(digits) - F.length(F.rtrim(digits, F.lit("0")))
     shifted = F.format_string("%sE%d", digits, -scale).try_cast(f"decimal({_ID_DIGITS})").try_cast(ID)
     needs_no_shift = (scale == 0) | (scale.isNotNull() & (digits == "0"))
     return F.when(needs_no_shift, digits.try_cast(ID)).when(scale.between(-_ID_DIGITS, trailing_zeros), shifted)
 
 
-def _signed_digits(value: Column) -> Column:
-    """The decimal digits of big-endian two's-complement bytes that a variant holds as base64.
+def _rounded_price(digits: Column, scale: Column) -> Column:
+    """Beyond these scales, any digits give zero or are out of range, so the cast is spared the work."""
+    telling_scale = F.greatest(F.least(scale, F.length(digits) + _PRICE_SCALE + 1), F.lit(-_ID_DIGITS))
+    return F.when(scale.isNotNull(), F.concat(digits, F.lit("E"), (-telling_scale).cast("string")).try_cast(PRICE))
 
-    Numbers of over 124 bits give null. No id or price comes near that, whatever its scale.
-    """
 
-    def from_hex(nibbles: Column) -> Column:
-        sign = F.when(nibbles >= "8", "F").otherwise("0")
-        high = F.conv(F.substring(F.concat(F.repeat(sign, 16), nibbles), -32, 16), 16, -10).cast("decimal(19)")
-        low = F.conv(F.substring(nibbles, -16, 16), 16, 10).cast("decimal(20)")
-        one_word = F.conv(F.lpad(nibbles, 16, sign), 16, -10)
-        two_words = (high * Decimal(2**64) + low).cast("string")
-        return F.when(F.length(nibbles) <= 16, one_word).when(F.length(F.ltrim(nibbles, sign)) < 32, two_words)
+def _signed_digits(nibbles: Column, scale: Column) -> Column:
+    """The decimal digits of a two's-complement number of any width, given in hexadecimal.
 
-    return _let(_let(read_text(value), _base64_to_hex), from_hex)
+    It is null where the width alone shows that the scaled number fits no column.
+    """
+    is_negative = nibbles >= "8"
+    sign = F.when(is_negative, "F").otherwise("0")
+    one_word = F.conv(F.lpad(nibbles, 16, sign), 16, -10)
+    may_fit = (F.length(F.ltrim(nibbles, sign)) - 1) * math.log10(16) - scale <= _ID_DIGITS
+    is_zero = F.ltrim(nibbles, F.lit("0")) == ""
+    literal = F.when(is_negative, F.concat(F.lit("-0x"), _negated(nibbles))).otherwise(F.concat(F.lit("0x"), nibbles))
+    any_width = F.reflect(F.lit("org.apache.commons.lang3.math.NumberUtils"), F.lit("createBigInteger"), literal)
+    return F.when(F.length(nibbles) <= 16, one_word).when(may_fit | is_zero, any_width)
+
+
+def _negated(nibbles: Column) -> Column:
+    """Two's complement: trailing zeros stay, the digit before them goes to 16 minus itself, all others to 15."""
+    body = F.rtrim(nibbles, F.lit("0"))
+    leading = F.translate(F.left(body, F.length(body) - 1), _HEX_DIGITS, _HEX_DIGITS[::-1])
+    last = F.translate(F.right(body, F.lit(1)), _HEX_DIGITS[1:], _HEX_DIGITS[:0:-1])
+    return F.rpad(F.concat(leading, last), F.length(nibbles), "0")
 
 
 def _base64_to_hex(text: Column) -> Column:

@@ -7,7 +7,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DOUBLE_QUOTED = r'"(?:[^"\\]++|\\.)*+"'
+from changelake.functions.json_text import JSON_STRING, member
+
+# What closes an object that a cut has left open, and the member by which it is known afterwards.
+CUT_MARK = "_cut"
+CUT_ENDING = f',"{CUT_MARK}":true}}'
+
 _SINGLE_QUOTED = r"'(?:[^'\\]++|\\.)*+'"
 
 # How Python prints things, and how JSON spells them. An escaped backslash is put out of the way
@@ -17,11 +22,6 @@ _PYTHON_ESCAPES = {r"\\": f"{_CODE}005c", r"\'": "'", r"\"": '"', '"': r"\"", r"
 _PYTHON_WORDS = {"None": "null", "True": "true", "False": "false"}
 
 
-def member(value: Column, path: str) -> Column:
-    """The variant at a JSON ``path`` of a variant; null if there is none."""
-    return F.try_variant_get(value, path, "variant")
-
-
 def unwrapped(value: Column) -> Column:
     """The variant that a JSON string or a one-element list holds. Other values stay as they are."""
     only_element = F.when(member(value, "$[1]").isNull(), member(value, "$[0]"))
@@ -31,7 +31,7 @@ def unwrapped(value: Column) -> Column:
 
 def requoted(text: Column) -> Column:
     """JSON for a printed Python dict. Strings and what lies between them are converted apart."""
-    tokens = F.regexp_extract_all(text, F.lit(f"(?s){_SINGLE_QUOTED}|{_DOUBLE_QUOTED}|[^'\"]++|."), 0)
+    tokens = F.regexp_extract_all(text, F.lit(f"(?s){_SINGLE_QUOTED}|{JSON_STRING}|[^'\"]++|."), 0)
 
     def convert(token: Column) -> Column:
         content = token.substr(F.lit(2), F.length(token) - 2)
@@ -42,14 +42,14 @@ def requoted(text: Column) -> Column:
 
 
 def closed(text: Column) -> Column:
-    """Cut-off JSON up to its last complete member, with the open objects closed.
+    """Cut-off JSON up to its last complete member, with the open objects marked and closed.
 
     A value counts only once a comma or brace follows it, since a cut number still looks whole.
     """
-    members = F.regexp_extract(text, rf'^(?:(?:{_DOUBLE_QUOTED}|[^",}}]++)*+[,}}])*+', 0)
-    braces = F.regexp_replace(members, _DOUBLE_QUOTED, "")
+    members = F.regexp_extract(text, rf'^(?:(?:{JSON_STRING}|[^",}}]++)*+[,}}])*+', 0)
+    braces = F.regexp_replace(members, JSON_STRING, "")
     depth = F.regexp_count(braces, F.lit(r"\{")) - F.regexp_count(braces, F.lit(r"\}"))
-    return F.concat(F.regexp_replace(members, ",$", ""), F.repeat(F.lit("}"), depth))
+    return F.concat(F.regexp_replace(members, ",$", ""), F.repeat(F.lit(CUT_ENDING), depth))
 
 
 def _replace_all(text: Column, replacements: Mapping[str, str]) -> Column:

@@ -16,8 +16,12 @@ from pyspark.sql import functions as F
 from changelake.functions import wire
 from changelake.functions.avro import avro_to_json
 from changelake.functions.fields import IMAGE_TYPE, read_text
+from changelake.functions.json_text import once, with_parsed_json
 from changelake.tables import DELETE, TABLES, Table
 
+# A registry table, or the texts of Avro schemas by id.
+Schemas = DataFrame | Mapping[int, str]
+
 PARSE_ERROR = "ParseError"
 
 # A registry of up to this many schemas, a few megabytes, is sent to the tasks whole.
@@ -27,7 +31,7 @@ MAX_SHIPPED_SCHEMAS = 1000
 _BLANK_PAYLOADS = ("null", "{}", "[]", '""', "0", "0.0", "-0.0", "false")
 
 
-def decode(messages: DataFrame, registry: DataFrame) -> DataFrame:
+def decode(messages: DataFrame, registry: Schemas, frames_apart: bool = False) -> DataFrame:
     """Add the content of each message, or the reason why it is rejected. No value makes it fail.
 
     Added are:
@@ -38,16 +42,19 @@ def decode(messages: DataFrame, registry: DataFrame) -> DataFrame:
     - ``_op``: 'delete' for op 'd', 'r' without an op, else the op; null for rejected messages
     - ``payload``, ``before``: images for :mod:`changelake.functions.fields`, null unless objects
     - ``tx_id``: the transaction in the source
+
+    Only the bytes of frames are ever sent to Python. With ``frames_apart``, the other rows don't wait
+    in that stage either, for the price of reading ``messages`` twice.
     """
     before, after = (F.try_variant_get("_parsed", f"$[0].{image}", IMAGE_TYPE) for image in ("before", "after"))
     op = F.col("op")
     operation = F.when(op == "d", DELETE).when(op != "", op).otherwise("r")
     is_accepted = F.size("payload") > 0
     return (
-        messages.transform(_with_json, _schemas_for(messages, registry))
-        .transform(_with_parsed_json)
+        messages.transform(_with_json, schemas_for(messages, registry), frames_apart)
+        .transform(with_parsed_json, "_json", "_parsed")
         .withColumn("op", F.try_variant_get("_parsed", "$[0].op", "string"))
-        .withColumn("payload", _once(F.when(op == "d", before).otherwise(after)))
+        .withColumn("payload", once(F.when(op == "d", before).otherwise(after)))
         .select(
             *messages.columns,
             wire.table_name().alias("table_name"),
@@ -61,6 +68,18 @@ def decode(messages: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+def schemas_for(messages: DataFrame, registry: Schemas) -> Mapping[int, str]:
+    """The schema texts by id. Of a large registry table, only those that ``messages`` refer to."""
+    if not isinstance(registry, DataFrame):
+        return registry
+    schemas = registry.select("schema_id", "schema_text")
+    found = schemas.take(MAX_SHIPPED_SCHEMAS + 1)
+    if len(found) > MAX_SHIPPED_SCHEMAS:
+        in_use = messages.select(wire.frame_schema_id().alias("schema_id")).distinct()
+        found = schemas.join(in_use, "schema_id", "left_semi").collect()
+    return dict(found)
+
+
 def accepted(decoded: DataFrame) -> DataFrame:
     return decoded.where("_op IS NOT NULL")
 
@@ -79,47 +98,20 @@ def declared_columns() -> Column:
     return per_table(lambda table: F.lit(table.columns))
 
 
-def _with_json(messages: DataFrame, schemas: Mapping[int, str]) -> DataFrame:
+def _with_json(messages: DataFrame, schemas: Mapping[int, str], frames_apart: bool) -> DataFrame:
     """Add ``_json``: the value as text, or what an Avro frame renders to."""
     schema_id = F.col("_schema_id")
-    is_frame = schema_id.isNotNull()
-    rendered = avro_to_json(F.when(is_frame, wire.frame_datum()), schema_id, schemas)
-    return messages.withColumn("_schema_id", wire.frame_schema_id()).withColumns(
-        {
-            "_json": F.when(is_frame, rendered).otherwise(F.col("msg_value")).cast("string"),
-            "_is_unregistered": is_frame & ~schema_id.isin(*schemas),
-        }
-    )
-
-
-def _schemas_for(messages: DataFrame, registry: DataFrame) -> dict[int, str]:
-    """The schema texts by id. Of a large registry, only those that ``messages`` refer to."""
-    schemas = registry.select("schema_id", "schema_text")
-    found = schemas.take(MAX_SHIPPED_SCHEMAS + 1)
-    if len(found) > MAX_SHIPPED_SCHEMAS:
-        in_use = messages.select(wire.frame_schema_id().alias("schema_id")).distinct()
-        found = schemas.join(in_use, "schema_id", "left_semi").collect()
-    return dict(found)
-
-
-def _with_parsed_json(texts: DataFrame) -> DataFrame:
-    """Add ``_parsed``, a variant array that starts with the one JSON value in ``_json``, or null.
-
-    Spark's parser ignores what follows a complete value. So the text is parsed as
-    ``[text, hash of text]``, in which the hash comes second only if nothing trails the value.
-    """
-    seal = F.col("_seal")
-    sealed_text = F.concat(F.lit("["), "_json", F.lit(","), seal.cast("string"), F.lit("]"))
-    return (
-        texts.withColumn("_seal", F.xxhash64("_json"))
-        .withColumn("_sealed", _once(F.when(F.is_valid_utf8("_json"), F.try_parse_json(sealed_text))))
-        .withColumn("_parsed", F.when(F.try_variant_get("_sealed", "$[1]", "bigint") == seal, F.col("_sealed")))
-    )
-
-
-def _once(costly: Column) -> Column:
-    """Pass a column through a generator, so that a later filter can't compute it a second time."""
-    return F.explode_outer(F.array(costly))
+    is_readable = schema_id.isNotNull() & schema_id.isin(*schemas)
+    messages = messages.withColumn("_schema_id", wire.frame_schema_id())
+    messages = messages.withColumn("_is_unregistered", schema_id.isNotNull() & ~is_readable)
+    plain = F.when(schema_id.isNull(), F.col("msg_value")).cast("string")
+    if not schemas:
+        return messages.withColumn("_json", plain)
+    rendered = avro_to_json(F.when(is_readable, wire.frame_datum()), schema_id, schemas).cast("string")
+    if not frames_apart:
+        return messages.withColumn("_json", F.coalesce(plain, rendered))
+    frames = messages.where(is_readable).withColumn("_json", rendered)
+    return frames.union(messages.where(~is_readable).withColumn("_json", plain))
 
 
 @cache

@@ -1,5 +1,6 @@
 """The Avro reader on single batches. The damaged bytes are made up for the tests."""
 
+import base64
 import json
 import struct
 from decimal import Decimal
@@ -23,9 +24,16 @@ products = st.none() | st.fixed_dictionaries(
 )
 
 
+def with_decimals(value):
+    if value.get("logicalType") != "decimal":
+        return value
+    return Decimal(int.from_bytes(base64.b64decode(value["value"], validate=True), signed=True)).scaleb(-value["scale"])
+
+
 def render(schema, *data):
     texts = render_batch(pa.array(data, pa.binary()), pa.array([1] * len(data)), {1: json.dumps(schema)})
-    return [text and json.loads(text.decode(errors="replace"), parse_float=Decimal) for text in texts.to_pylist()]
+    parser = json.JSONDecoder(parse_float=Decimal, object_hook=with_decimals)
+    return [text and parser.decode(text.decode(errors="replace")) for text in texts.to_pylist()]
 
 
 @given(st.lists(st.tuples(products, products), min_size=1, max_size=8))

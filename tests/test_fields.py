@@ -13,6 +13,8 @@ from changelake.tables import ID, PRICE, QUANTITY, TABLES, TEXT, TIME, Field, fi
 from tests.brute_force import typed
 from tests.building import scaled
 
+AVRO_DECIMAL = {"logicalType": "decimal"}
+
 # For each column type, JSON values and what they are read as.
 CASES = {
     ID: {
@@ -31,6 +33,12 @@ CASES = {
         json.dumps(scaled(1250, 2)): None,
         json.dumps(scaled(12, -3)): 12_000,
         json.dumps(scaled(-(2**62) * 1000, 3)): -(2**62),
+        json.dumps(scaled(5 * 10**37, 30)): 50_000_000,
+        json.dumps(scaled(-256 * 10**400, 400)): -256,
+        json.dumps(scaled(10**400 + 1, 400)): None,
+        json.dumps(scaled(10**400)): None,
+        json.dumps({"scale": -40, "value": "AAAA" * 9}): 0,
+        json.dumps({"scale": 0, "value": "////" * 9}): -1,
         json.dumps(scaled(0, 2**31 - 1)): 0,
         json.dumps(scaled(1, -(2**31))): None,
         '{"scale": "0", "value": "Bw=="}': None,
@@ -53,6 +61,12 @@ CASES = {
         json.dumps(scaled(1999)["value"]): Decimal("19.99"),
         json.dumps(scaled(-250)["value"]): Decimal("-2.50"),
         json.dumps(scaled(10**10)["value"]): None,
+        json.dumps(AVRO_DECIMAL | scaled(19_995, 3)): Decimal("20.00"),
+        json.dumps(AVRO_DECIMAL | scaled(-(10**50) // 8, 50)): Decimal("-0.13"),
+        json.dumps(AVRO_DECIMAL | scaled(7, -2)): Decimal("700.00"),
+        json.dumps(AVRO_DECIMAL | scaled(7, 2**31 - 1)): Decimal("0.00"),
+        json.dumps(AVRO_DECIMAL | scaled(7, -(2**31))): None,
+        json.dumps(scaled(1999, 2)): None,
         '"19.99"': None,
         "false": None,
     },
@@ -88,6 +102,8 @@ def test_scaled_ids_of_any_width_agree_with_integer_arithmetic(spark):
     chance = random.Random(3)
     numbers = [chance.randrange(-(2**bits), 2**bits) for bits in range(1, 70) for _ in range(10)]
     values = [scaled(number * 10 ** chance.randrange(8), chance.randrange(-2, 8)) for number in numbers]
+    for number, zeros in zip(numbers, chance.choices(range(90), k=len(numbers))):
+        values.append(scaled(number * 10**zeros, zeros + chance.randrange(-1, 2)))
     assert read_all(spark, ID, map(json.dumps, values)) == [typed(value, ID) for value in values]
 
 
