@@ -13,9 +13,11 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +31,8 @@ log = logging.getLogger(__name__)
 DEFAULT_CUTOFF = datetime(2024, 12, 23)
 
 _TRAIT_COLUMNS = ("created_by", "country", "city", "street", "ordered_quantity")
-# Quantities above this are typing errors or wholesale, and say no more than this one does.
-_TELLING_QUANTITY = 20
-_VOCABULARY = 512
+# Every trait is hashed to one of these, so none is left out however many there are.
+_TRAIT_FEATURES = 2**13
 _REGULARIZATION = 0.01
 
 
@@ -73,6 +74,8 @@ def placed_orders(bronze_orders: DataFrame, cutoff: datetime) -> DataFrame:
             "order_id",
             "is_past",
             _traits(F.col("placed")).alias("traits"),
+            # Like a logarithm for large quantities, but defined for zero and negative ones too.
+            F.asinh(F.zeroifnull("placed.ordered_quantity")).alias("log_quantity"),
             "outcome.cancelled",
             (seconds_between("placed.created_at", "outcome.delivered_at") / 3600).alias("hours"),
         )
@@ -80,22 +83,23 @@ def placed_orders(bronze_orders: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def _traits(order: Column) -> Column:
-    """Tokens that describe an order. 'unit' occurs once per unit, which makes the quantity a number."""
-    units = F.least(F.greatest(order["ordered_quantity"], F.lit(1)), F.lit(_TELLING_QUANTITY))
-    labels = F.array(
+    """Tokens that describe an order."""
+    return F.array(
         F.concat_ws("=", F.lit("country"), order["country"]),
         F.concat_ws("=", F.lit("channel"), order["created_by"]),
         F.when(order["city"].isNull(), "no city").otherwise("city"),
         F.when(order["street"].isNull(), "no street").otherwise("street"),
+        F.when(order["ordered_quantity"].isNull(), "no quantity").otherwise("quantity"),
     )
-    return F.concat(labels, F.array_repeat(F.lit("unit"), units))
 
 
 def forecast_cancellations(bronze_orders: DataFrame, cutoff: datetime, location: str) -> Forecast:
     """Fit a logistic regression, and store it with its area under the ROC curve below ``location``."""
     orders = materialize(placed_orders(bronze_orders, cutoff).drop("hours"), f"{location}/orders")
-    model = _fit(orders, F.col("cancelled"), "binomial", prior=0.5, location=location)
-    scored = model.transform(orders.where("NOT is_past")).withColumn("cancel_probability", F.round("prediction", 6))
+    examples = orders.where("is_past AND cancelled IS NOT NULL").groupBy("traits", "log_quantity", "cancelled").count()
+    model = _fit(examples, LogisticRegression(), assumed_labels=[0.0, 1.0], location=location)
+    chance = F.round(vector_to_array(F.col("probability"))[1], 6)
+    scored = model.transform(orders.where("NOT is_past")).withColumn("cancel_probability", chance)
     report = _publish_report(ranking_quality(scored), location)
     return Forecast(model, scored.select("order_id", "cancel_probability"), report)
 
@@ -121,7 +125,9 @@ def forecast_delivery_times(bronze_orders: DataFrame, cutoff: datetime, location
     least absolute error. The report sets that error beside the one of the overall median.
     """
     orders = materialize(placed_orders(bronze_orders, cutoff).drop("cancelled"), f"{location}/orders")
-    model = _fit(orders, F.expr("IF(hours >= 0, log1p(hours), NULL)"), "gaussian", math.log1p(24), location)
+    alike = orders.where("is_past AND hours >= 0").groupBy("traits", "log_quantity")
+    examples = alike.agg(F.avg(F.log1p("hours")), F.count("*"))
+    model = _fit(examples, LinearRegression(), assumed_labels=[math.log1p(24)], location=location)
     hours = F.expr("round(greatest(expm1(prediction), 0D), 4)")
     scored = model.transform(orders.where("NOT is_past")).withColumn("predicted_hours", hours)
     median = orders.where("is_past").agg(F.percentile_approx("hours", 0.5)).scalar()
@@ -133,15 +139,17 @@ def forecast_delivery_times(bronze_orders: DataFrame, cutoff: datetime, location
     return Forecast(model, scored.select("order_id", "predicted_hours"), _publish_report(report, location))
 
 
-def _fit(orders: DataFrame, label: Column, family: str, prior: float, location: str) -> PipelineModel:
-    """Fit and store a model of ``label``. One example at ``prior`` keeps it defined without history."""
-    alike = orders.where("is_past").groupBy("traits")
-    observed = alike.agg(F.avg(label).alias("label"), F.count(label).alias("weight"))
-    assumed = orders.sparkSession.range(1).select(F.lit(["unit"]), F.lit(prior), F.lit(1))
-    examples = materialize(observed.where("weight > 0").union(assumed), f"{location}/examples")
+def _fit(
+    observed: DataFrame, regression: LinearRegression | LogisticRegression, assumed_labels: list[float], location: str
+) -> PipelineModel:
+    """Fit and store a model of (traits, log quantity, label, weight). Assumed examples define it without history."""
+    assumed = observed.sparkSession.range(1).select(F.array(), F.lit(0.0), F.explode(F.lit(assumed_labels)), F.lit(1))
+    examples = observed.union(assumed).toDF("traits", "log_quantity", "label", "weight")
+    examples = materialize(examples, f"{location}/examples")
     stages = [
-        CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_VOCABULARY),
-        GeneralizedLinearRegression(family=family, weightCol="weight", regParam=_REGULARIZATION),
+        HashingTF(inputCol="traits", outputCol="hashed_traits", numFeatures=_TRAIT_FEATURES),
+        VectorAssembler(inputCols=["hashed_traits", "log_quantity"], outputCol="features"),
+        regression.setParams(weightCol="weight", regParam=_REGULARIZATION),
     ]
     model = Pipeline(stages=stages).fit(examples)
     model.save(f"{location}/model")

@@ -13,7 +13,7 @@ from changelake.plans.marts.forecasts import DEFAULT_CUTOFF
 from changelake.sources.dataset import Dataset
 from changelake.tables import ORDERS
 from tests.brute_force import grouped, position
-from tests.building import read_input, write_dataset
+from tests.building import NOON, change, read_input, to_frame, write_dataset
 from tests.comparing import assert_same_rows
 
 QUERIES = [forecasts.order_cancellation_model, forecasts.delivery_time_model]
@@ -78,3 +78,18 @@ def test_orders_are_scored_even_without_any_history(spark, awkward, tmp_path, qu
     predictions = dict(query(spark, write_dataset(tmp_path, bronze_orders=rows)).collect())
     assert predictions.keys() == histories(rows).keys()
     assert all(0 <= value < math.inf for value in predictions.values())
+
+
+def test_rare_traits_and_large_quantities_count(spark, tmp_path):
+    # Each is (country, quantity, hours to delivery).
+    past = [(f"country {n // 2}", 30, 20) for n in range(1200)] + [("rare", 30, 400), ("country 0", 3000, 200)]
+    rows = []
+    for order, (country, quantity, hours) in enumerate(past):
+        row = {"order_id": order, "country": country, "ordered_quantity": quantity, "created_at": NOON}
+        delivery = {"order_status": "DELIVERED", "modified_at": NOON + timedelta(hours=hours)}
+        rows += [change("c", 2 * order, NOON, **row), change("u", 2 * order + 1, NOON, **row, **delivery)]
+    for order, (country, quantity) in enumerate([("country 1", 30), ("rare", 30), ("country 1", 3000)], len(past)):
+        rows.append(change("c", 2 * order, DEFAULT_CUTOFF, order_id=order, country=country, ordered_quantity=quantity))
+    forecast = forecasts.forecast_delivery_times(to_frame(spark, "bronze_orders", rows), DEFAULT_CUTOFF, str(tmp_path))
+    usual, rare, large = (hours for _, hours in sorted(forecast.predictions.collect()))
+    assert min(rare, large) > 5 * usual
