@@ -18,6 +18,12 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def any_matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path with wildcards names anything."""
+    system, location = _locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
 def size_of(spark: SparkSession, path: str) -> int:
     """The bytes of a file, or of all files below a folder."""
     system, location = _locate(spark, path)

@@ -11,12 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake import files
-from changelake.functions.times import folder_columns
 from changelake.operators.latest import current
 from changelake.session import configured
-from changelake.sinks.appends import write_folders
 from changelake.sinks.stored import StoredTable
-from changelake.sources.bronze import ingested_between, read_bronze, read_landed
+from changelake.sources.bronze import read_bronze, read_landed, scan_between
 from changelake.sources.dataset import Dataset
 from changelake.sources.parquet import scan
 from changelake.tables import ORDERS, PRODUCTS, Table
@@ -40,7 +38,7 @@ def compact(source: str, table: Table, target: StoredTable, file_bytes: int = DE
     bronze = scan(spark, source, table.landed_schema)
     rows_per_file = max(1, file_bytes * bronze.count() // max(1, files.size_of(spark, source)))
     with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(file_bytes)}):
-        return _rewrite(without_copies(bronze), target, maxRecordsPerFile=rows_per_file)
+        return target.replace_hourly(without_copies(bronze), maxRecordsPerFile=rows_per_file)
 
 
 def prune(source: str, table: Table, target: StoredTable, cutoff: datetime) -> str:
@@ -48,15 +46,9 @@ def prune(source: str, table: Table, target: StoredTable, cutoff: datetime) -> s
 
     The state at the cutoff and at every later instant stays the same. Returns the new location.
     """
-    bronze = scan(target.spark, source, table.landed_schema)
-    old, recent = ingested_between(bronze, None, cutoff), ingested_between(bronze, cutoff, None)
-    return _rewrite(current(old, table.key).unionByName(recent.distinct()), target)
-
-
-def _rewrite(rows: DataFrame, target: StoredTable, **options: object) -> str:
-    location = target.new_folder()
-    write_folders(rows, location, folder_columns("_ingested_at"), **options)
-    return location
+    old = scan_between(target.spark, source, table.landed_schema, None, cutoff)
+    recent = scan_between(target.spark, source, table.landed_schema, cutoff, None)
+    return target.replace_hourly(current(old, table.key).unionByName(recent.distinct()))
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str, file_bytes: int = DEFAULT_FILE_BYTES) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from changelake import files
-from changelake.functions.times import as_utc
+from changelake.functions.times import as_utc, folder_columns
+from changelake.sinks.appends import write_folders
 
 # A folder is named for the last and the first of the writes whose result it holds.
 _FOLDER = re.compile(r"(?P<last>\d{10})-from-(?P<first>\d+)")
@@ -47,6 +48,13 @@ class StoredTable:
         """Make ``rows`` the content of the table, and return them as stored."""
         return self._write(rows, self.new_folder())
 
+    def replace_hourly(self, bronze: DataFrame, **options: object) -> str:
+        """Make bronze rows the content of the table, in hourly folders, and return their location."""
+        folder = self.new_folder()
+        write_folders(bronze, folder, folder_columns("_ingested_at"), **options)
+        self._own_folders.append(folder)
+        return folder
+
     def location(self) -> str:
         """The folder of the last complete replacement."""
         folders = self.folders()
@@ -76,6 +84,16 @@ class StoredTable:
         attempts = [f"{self.path}/{attempt[0]}" for attempt in self._attempts()]
         return [folder for folder in attempts if needed and folder < needed[-1] and folder not in needed]
 
+    def remove_own_old_versions(self, kept: int = 0) -> None:
+        """Remove the superseded folders that this object has written, but for the last ``kept`` ones."""
+        if len(self._own_folders) <= kept:
+            return
+        superseded = set(self.superseded())
+        outdated = [folder for folder in self._own_folders if folder in superseded]
+        for folder in outdated[: max(len(outdated) - kept, 0)]:
+            files.remove_folder(self.spark, folder)
+            self._own_folders.remove(folder)
+
     def _attempts(self) -> list[re.Match]:
         return [match for name in files.names_in(self.spark, self.path) if (match := _FOLDER.fullmatch(name))]
 
@@ -83,18 +101,9 @@ class StoredTable:
         rows.write.mode("errorifexists").parquet(folder)
         self._schema = rows.schema
         self._own_folders.append(folder)
-        self._remove_own_old_versions()
+        self.remove_own_old_versions(self.KEPT_VERSIONS)
         return self._scan(folder)
 
-    def _remove_own_old_versions(self) -> None:
-        if len(self._own_folders) <= self.KEPT_VERSIONS:
-            return
-        superseded = set(self.superseded())
-        outdated = [folder for folder in self._own_folders if folder in superseded]
-        for folder in outdated[: -self.KEPT_VERSIONS]:
-            files.remove_folder(self.spark, folder)
-            self._own_folders.remove(folder)
-
     def _scan(self, *folders: str) -> DataFrame:
         reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
         return reader.parquet(*folders)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,33 +11,46 @@ from pyspark.sql import functions as F
 
 from changelake import files
 from changelake.functions.times import as_utc, instant
-from changelake.sources.parquet import no_rows, scan, scan_or_empty
+from changelake.sources.parquet import no_rows, scan, scan_all, scan_or_empty
 from changelake.tables import TABLES, Table
 
+_LEVELS = ("year", "month", "day", "hour")
+
 
 def read_bronze(
     spark: SparkSession, path: str, table: Table, since: datetime | None = None, before: datetime | None = None
 ) -> DataFrame:
     """The bronze rows at ``path``, optionally only those ingested from ``since`` to ``before``."""
-    return ingested_between(scan(spark, path, table.bronze_schema), since, before)
+    return scan_between(spark, path, table.bronze_schema, since, before)
+
+
+def scan_between(
+    spark: SparkSession, path: str, schema: str, since: datetime | None, before: datetime | None
+) -> DataFrame:
+    """Scan a span of ingestion time. Folders outside it aren't even listed."""
+    first, last = (moment and as_utc(moment) for moment in (since, before))
+    return ingested_between(scan_all(spark, list(_paths_between(spark, path, first, last)), schema), since, before)
 
 
-def ingested_between(scanned: DataFrame, since: datetime | None, before: datetime | None) -> DataFrame:
-    """Restrict a scan of bronze files in time. Hourly folders outside that time aren't opened."""
+def read_hours(spark: SparkSession, path: str, table: Table, hours: Iterable[datetime]) -> DataFrame:
+    """The bronze rows in some of the hourly folders below ``path``."""
+    return scan_all(spark, [f"{path}/{_folder_of(hour)}" for hour in hours], table.bronze_schema)
+
+
+def ingested_between(rows: DataFrame, since: datetime | None, before: datetime | None) -> DataFrame:
+    """Restrict bronze rows to a half-open span of ingestion time."""
     if since is not None:
-        scanned = scanned.where((_hourly_folder() == "") | (_hourly_folder() >= _folder_of(since)))
-        scanned = scanned.where(F.col("_ingested_at") >= instant(since))
+        rows = rows.where(F.col("_ingested_at") >= instant(since))
     if before is not None:
-        scanned = scanned.where(_hourly_folder() <= _folder_of(before))
-        scanned = scanned.where(F.col("_ingested_at") < instant(before))
-    return scanned
+        rows = rows.where(F.col("_ingested_at") < instant(before))
+    return rows
 
 
 def read_all_bronze(spark: SparkSession, root: str, tables: Sequence[Table] = TABLES) -> dict[Table, DataFrame]:
     """The bronze tables below ``root``. One in which nothing has landed yet is empty."""
     if not files.exists(spark, root):
         raise FileNotFoundError(f"There is no bronze folder at {root}")
-    return {table: scan_or_empty(spark, f"{root}/{table.name}", table.bronze_schema) for table in tables}
+    return {table: scan_or_empty(spark, f"{root}/{table.name}", table.landed_schema) for table in tables}
 
 
 def read_landed(spark: SparkSession, path: str, table: Table) -> DataFrame:
@@ -46,6 +60,24 @@ def read_landed(spark: SparkSession, path: str, table: Table) -> DataFrame:
     return scan(spark, path, table.landed_schema).withColumn("folder", _hourly_folder())
 
 
+def _paths_between(
+    spark: SparkSession, path: str, first: datetime | None, last: datetime | None, levels: Sequence[str] = _LEVELS
+) -> Iterator[str]:
+    """What lies below ``path``, but for the folders outside a span. Only those at its two ends are opened."""
+    if not (levels and (first or last) and files.any_matches(spark, f"{path}/{levels[0]}=*")):
+        yield path
+        return
+    low, high = (moment and getattr(moment, levels[0]) for moment in (first, last))
+    for name in files.names_in(spark, path):
+        if folder := re.fullmatch(rf"{levels[0]}=(\d+)", name):
+            number = int(folder[1])
+            if (low is None or number >= low) and (high is None or number <= high):
+                ends = first if number == low else None, last if number == high else None
+                yield from _paths_between(spark, f"{path}/{name}", *ends, levels[1:])
+        elif not name.startswith(("_", ".")):
+            yield f"{path}/{name}"
+
+
 def _hourly_folder() -> Column:
     return F.regexp_extract("_metadata.file_path", r"/(year=\d{4}/month=\d\d/day=\d\d/hour=\d\d)/", 1)
 

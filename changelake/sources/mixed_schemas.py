@@ -5,6 +5,7 @@ or text and ids as ``{scale, value}``. One scan can't reconcile differing physic
 executors read the footers, and each group of like files is scanned and converted on its own.
 """
 
+import re
 import sys
 from collections import defaultdict
 from collections.abc import Iterator
@@ -14,29 +15,51 @@ import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet as pq
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from changelake import files
 from changelake.functions.fields import IMAGE_TYPE, read_row
 from changelake.functions.times import from_epoch_micros, utc
 from changelake.operators.frames import union_all
 from changelake.sources.parquet import no_rows
 from changelake.tables import TIME, Table
+from changelake.workspace import cached
 
 # The task function travels by value, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_ALL_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.parquet"}
+
 
 def read_mixed_bronze(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """All Parquet files at any depth below ``path``, as one table with the declared bronze schema."""
-    listing = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet").load(path)
-    footers = listing.select("path").mapInArrow(_read_footers, "path string, schema string")
-    like_files = defaultdict(list)
-    for file, layout in footers.select("path", F.xxhash64("schema")).collect():
-        like_files[layout].append(file)
-    if not like_files:
+    like_paths = defaultdict(list)
+    for found, layout in uniform_paths(spark, path):
+        like_paths[layout].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", found))
+    if not like_paths:
         return no_rows(spark, table.bronze_schema)
-    return union_all(conform(spark.read.parquet(*group), table) for group in like_files.values())
+    return union_all(conform(spark.read.options(**_ALL_FILES).parquet(*group), table) for group in like_paths.values())
+
+
+def uniform_paths(spark: SparkSession, path: str) -> list[Row]:
+    """The fewest paths that cover the files below ``path``, each with the one ``layout`` of the files in it.
+
+    A single file is named only in a folder that mixes layouts.
+    """
+    depth = files.qualified(spark, path).count("/") + 1
+    listing = spark.read.format("binaryFile").options(**_ALL_FILES).load(path)
+    layouts = (
+        listing.select("path")
+        .mapInArrow(_read_footers, "path string, schema string")
+        .selectExpr("path", "xxhash64(schema) AS layout", f"explode(sequence({depth}, size(split(path, '/')))) AS n")
+        .selectExpr("substring_index(path, '/', n) AS found", "substring_index(path, '/', n - 1) AS parent", "layout")
+        .groupBy("found", "parent")
+        .agg(F.min("layout").alias("layout"), F.max("layout").alias("last_layout"))
+    )
+    with cached(layouts.where("layout = last_layout")) as uniform:
+        topmost = uniform.join(uniform.selectExpr("found AS parent"), "parent", "left_anti")
+        return topmost.select("found", "layout").collect()
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:

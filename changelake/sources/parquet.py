@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from changelake import files
@@ -11,11 +13,18 @@ DEFAULT_BATCH_BYTES = 64 * 2**30
 
 
 class SourceUnavailable(Exception):
-    """The input of a stream doesn't exist yet."""
+    """An input doesn't exist yet, or can't be read at the moment."""
 
 
 def scan(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
+    return scan_all(spark, [path], schema)
+
+
+def scan_all(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
+    """Like :func:`scan`, for any number of files and folders."""
+    if not paths:
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
 
 def scan_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
