@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.functions import wire
+from changelake.functions.json_text import with_parsed_json
 from changelake.operators.components import connected_components, link_by_shared_value
 from changelake.operators.skew import across_cores, look_up
 from changelake.sources.dataset import Dataset
@@ -39,9 +40,10 @@ def with_signature(letters: DataFrame) -> DataFrame:
     ``reason`` is the stated one with numbers and quoted arguments masked, or null if it is absent,
     empty or garbled. ``payload_shape`` describes the value. ``signature`` is a hash of the two.
     """
-    text = F.col("msg_value").cast("string")
     return (
-        letters.withColumns({"_stated": F.trim(wire.stated_reason()), "_text": text, "_json": F.try_parse_json(text)})
+        letters.withColumns({"_stated": F.trim(wire.stated_reason()), "_text": F.col("msg_value").cast("string")})
+        .transform(with_parsed_json, "_text", "_only_value")
+        .withColumn("_json", F.try_parse_json("_text"))
         .select(*letters.columns, _masked_reason().alias("reason"), _payload_shape().alias("payload_shape"))
         .withColumn("signature", F.xxhash64("payload_shape", "reason"))
     )
@@ -67,7 +69,7 @@ def _payload_shape() -> Column:
         .when(json.isNull() & text.rlike(r"^\s*\{\s*'"), "single-quoted object")
         .when(json.isNull() & text.rlike(r"^\s*\{"), "broken object")
         .when(json.isNull(), "plain text")
-        .when(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNull(), "JSON with trailing text")
+        .when(F.isnull("_only_value"), "JSON with trailing text")
         .when(json_type.startswith("ARRAY"), "JSON list")
         .when(json_type == "STRING", "JSON string")
         .when(~json_type.startswith("OBJECT"), "JSON scalar")
