@@ -11,7 +11,7 @@ from changelake.operators.envelopes import accepted, declared_columns, decode, p
 from changelake.operators.frames import differing_columns
 from changelake.operators.latest import first_per_key
 from changelake.operators.sequences import Histories, offset_blocks
-from changelake.operators.skew import across_cores
+from changelake.operators.skew import across_cores, has_hot_key
 from changelake.sources.dataset import Dataset
 from changelake.sources.topics import MESSAGE_ID
 from changelake.tables import CHANGE_TOPICS, ORDERS, TABLES, Table, fields_of
@@ -114,26 +114,21 @@ def broken_chains(decoded_orders: DataFrame) -> DataFrame:
 def classify_tombstones(messages: DataFrame, registry: DataFrame) -> DataFrame:
     """For each null-valued message, whether the previous message with its key is a valid delete.
 
-    Only those previous messages are decoded.
+    Messages are judged as they are scanned, so only the verdicts are sorted by key.
     """
-    places = messages.selectExpr(*MESSAGE_ID, "msg_key", "msg_value IS NULL AS is_tombstone")
-    tombstones = (
-        Histories(["msg_key", "msg_partition", "topic"], ["msg_offset"], offset_blocks("msg_offset"))
-        .with_previous(places, "msg_offset")
-        .where("is_tombstone")
-        .selectExpr(*MESSAGE_ID, "IF(msg_key IS NULL, NULL, previous.msg_offset) AS previous_offset")
-    )
-    # A tombstone without a predecessor is matched with itself, which keeps the join keys distinct.
-    wanted = tombstones.withColumnRenamed("msg_offset", "tombstone_offset").withColumn(
-        "msg_offset", F.coalesce("previous_offset", "tombstone_offset")
+    keyed, keys = messages.where("msg_key IS NOT NULL OR msg_value IS NULL"), ["msg_key", "msg_partition", "topic"]
+    places = decode(across_cores(keyed, "msg_offset"), registry).selectExpr(
+        *MESSAGE_ID, "msg_key", "msg_value IS NULL AS is_tombstone", "_op IS NOT NULL AND op <=> 'd' AS is_delete"
     )
-    predecessors = wanted.join(messages.select(*MESSAGE_ID, "msg_value"), list(MESSAGE_ID))
-    return decode(predecessors, registry).selectExpr(
-        "topic",
-        "msg_partition",
-        "tombstone_offset AS msg_offset",
-        "previous_offset",
-        "_op IS NOT NULL AND op <=> 'd' AS follows_delete",
+    return (
+        Histories(keys, ["msg_offset"], offset_blocks("msg_offset") if has_hot_key(messages, keys) else None)
+        .with_previous(places, "msg_offset", "is_delete")
+        .where("is_tombstone")
+        .selectExpr(
+            *MESSAGE_ID,
+            "IF(msg_key IS NULL, NULL, previous.msg_offset) AS previous_offset",
+            "msg_key IS NOT NULL AND previous.is_delete <=> true AS follows_delete",
+        )
     )
 
 
