@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from changelake.functions.times import epoch_micros, from_epoch_micros
+
 # The header under which a dead letter carries its reason.
 REASON_HEADER = "kafka_dlt-exception-message"
 UNKNOWN_REASON = "unknown"
+# The header with "partition:offset:microseconds": where the rejected message stood, and when it was ingested.
+ORIGIN_HEADER = "origin"
 
 # What readable_text puts in place of bytes that aren't UTF-8.
 REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
@@ -60,10 +64,35 @@ def readable_text(value: str) -> Column:
 
 def stated_reason(headers: str = "headers") -> Column:
     """The reason in the last reason header of a dead letter, or 'unknown'."""
-    value = f"try_element_at(filter({headers}, header -> header.key = '{REASON_HEADER}'), -1).value"
-    return F.coalesce(readable_text(value), F.lit(UNKNOWN_REASON))
+    return F.coalesce(readable_text(_last_header(headers, REASON_HEADER)), F.lit(UNKNOWN_REASON))
+
+
+def message_origin(ingested_at: str = "msg_timestamp") -> Column:
+    """What orders a change in bronze: a struct of its ``partition``, ``offset`` and ``ingested_at``."""
+    return F.expr(f"struct(msg_partition AS partition, msg_offset AS offset, {ingested_at} AS ingested_at)")
+
+
+def letter_origin(headers: str = "headers") -> Column:
+    """The :func:`message_origin` of the message that became a dead letter.
+
+    A letter from another writer doesn't state it, and stands in with its own time and place. Its
+    partition p becomes -1 - p, where it can't be mistaken for a redelivery from the change topic.
+    """
+    parts = F.split(readable_text(_last_header(headers, ORIGIN_HEADER)), ":")
+    partition, offset, micros = (F.get(parts, at).try_cast(kind) for at, kind in enumerate(("int", "bigint", "bigint")))
+    stated = {"partition": partition, "offset": offset, "ingested_at": from_epoch_micros(micros)}
+    is_stated = partition.isNotNull() & offset.isNotNull() & stated["ingested_at"].isNotNull()
+    stand_in = message_origin().withField("partition", -1 - F.col("msg_partition"))
+    return F.when(is_stated, F.struct(*[value.alias(name) for name, value in stated.items()])).otherwise(stand_in)
+
+
+def letter_headers(reason: str, origin: str = "origin") -> Column:
+    """The headers of a dead letter with the given reason and :func:`message_origin`."""
+    place = F.concat_ws(":", f"{origin}.partition", f"{origin}.offset", epoch_micros(f"{origin}.ingested_at"))
+    values = {REASON_HEADER: F.expr(reason), ORIGIN_HEADER: place}
+    headers = [F.struct(F.lit(key).alias("key"), text.cast("binary").alias("value")) for key, text in values.items()]
+    return F.array(*headers)
 
 
-def reason_headers(reason: str) -> Column:
-    """The headers of a dead letter with the given reason."""
-    return F.expr(f"array(named_struct('key', '{REASON_HEADER}', 'value', CAST({reason} AS binary)))")
+def _last_header(headers: str, key: str) -> str:
+    return f"try_element_at(filter({headers}, header -> header.key = '{key}'), -1).value"

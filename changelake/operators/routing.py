@@ -4,25 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changelake.functions import wire
 from changelake.functions.fields import read_row, undeclared_fields
-from changelake.operators.envelopes import accepted, decode, per_table, rejected
+from changelake.operators.envelopes import Schemas, accepted, decode, per_table, rejected
 from changelake.operators.skew import across_cores
 from changelake.tables import DEAD_LETTER_PREFIX, TABLES, TOPIC_PREFIX, Table, fields_of
 
 
-def route(messages: DataFrame, registry: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame:
+def route(
+    messages: DataFrame, registry: Schemas, tables: Sequence[Table] = TABLES, origin: Column | None = None
+) -> DataFrame:
     """Decode the messages of ``tables`` once for both :func:`bronze_rows` and :func:`dead_letters`.
 
     An accepted message keeps its typed ``row`` and a rejected one its bytes, which makes the result
-    compact enough to cache between the writes.
+    compact enough to cache between the writes. Both keep their ``origin``, by default the place and
+    time of the message. Messages that are cached are cheap to read twice, so their frames are
+    decoded apart.
     """
-    decoded = decode(across_cores(messages, "msg_offset"), registry)
+    decoded = decode(across_cores(messages, "msg_offset"), registry, frames_apart=messages.is_cached)
     return decoded.withColumns(
         {
+            "origin": wire.message_origin() if origin is None else origin,
             "row": read_row("payload", fields_of(tables)),
             "_extra": per_table(lambda table: undeclared_fields("payload", table.columns), tables),
             "msg_value": F.when(F.isnotnull("error_reason"), F.col("msg_value")),
@@ -30,11 +35,11 @@ def route(messages: DataFrame, registry: DataFrame, tables: Sequence[Table] = TA
     ).drop("headers", "op", "payload", "before", "tx_id")
 
 
-def bronze_rows(routed: DataFrame, table: Table, ingested_at: str = "msg_timestamp") -> DataFrame:
-    """The accepted messages of ``table`` as bronze rows, stamped with the column ``ingested_at``.
+def bronze_rows(routed: DataFrame, table: Table) -> DataFrame:
+    """The accepted messages of ``table`` as bronze rows.
 
-    Beside the bronze columns, ``_topic`` names the topic that ``_partition`` and ``_offset`` refer
-    to, and ``_extra`` keeps undeclared payload fields as JSON.
+    Beside the bronze columns, ``_topic`` names the topic that the row was read from, and
+    ``_extra`` keeps undeclared payload fields as JSON.
     """
     return (
         accepted(routed)
@@ -42,9 +47,9 @@ def bronze_rows(routed: DataFrame, table: Table, ingested_at: str = "msg_timesta
         .selectExpr(
             *[f"row.{column}" for column in table.columns],
             "_op",
-            f"{ingested_at} AS _ingested_at",
-            "msg_partition AS _partition",
-            "msg_offset AS _offset",
+            "origin.ingested_at AS _ingested_at",
+            "origin.partition AS _partition",
+            "origin.offset AS _offset",
             "topic AS _topic",
             "_extra",
         )
@@ -52,7 +57,7 @@ def bronze_rows(routed: DataFrame, table: Table, ingested_at: str = "msg_timesta
 
 
 def dead_letters(decoded: DataFrame) -> DataFrame:
-    """The rejected messages, addressed to their dead-letter topics with bytes intact and a reason."""
+    """The rejected messages, addressed to their dead-letter topics, with bytes intact, a reason and their origin."""
     return rejected(decoded).select(
         F.concat(F.lit(DEAD_LETTER_PREFIX + TOPIC_PREFIX), F.upper("table_name")).alias("topic"),
         "msg_partition",
@@ -60,5 +65,5 @@ def dead_letters(decoded: DataFrame) -> DataFrame:
         "msg_timestamp",
         "msg_key",
         F.coalesce("msg_value", F.lit(b"")).alias("msg_value"),
-        wire.reason_headers("error_reason").alias("headers"),
+        wire.letter_headers("error_reason").alias("headers"),
     )

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.lake import Lake
-from changelake.operators.frames import stack
+from changelake.operators.frames import stack, union_all
 from changelake.operators.routing import bronze_rows, dead_letters, route
 from changelake.session import configured, side_by_side
 from changelake.sinks.appends import FOLDER_WRITE_SETTINGS, append_bronze
@@ -23,23 +23,18 @@ from changelake.workspace import cached, new_workspace
 log = logging.getLogger(__name__)
 
 
-def land(
-    routed: DataFrame,
-    lake: Lake,
-    rejects: Topics | None,
-    ingested_at: str = "msg_timestamp",
-    resumed: bool = True,
-) -> None:
+def land(routed: DataFrame, lake: Lake, rejects: Topics | None, resumed: bool = True, late: bool = False) -> None:
     """Append accepted messages to their bronze tables, and forward the others to ``rejects``, if given.
 
     Messages are decoded once for all outputs, and an output without rows isn't touched. Unless
-    ``resumed`` is false, messages that an earlier attempt has landed are skipped.
+    ``resumed`` is false, messages that an earlier attempt has landed are skipped. Rows that are
+    ``late`` may lie behind what incremental jobs have read, so their hours are noted for those.
     """
     spark = routed.sparkSession
     with cached(routed), configured(spark, FOLDER_WRITE_SETTINGS):
         counts = dict(routed.groupBy(F.expr("IF(_op IS NULL, 'rejects', table_name)")).count().collect())
         writes = [
-            partial(append_bronze, bronze_rows(routed, table, ingested_at), lake.bronze(table))
+            partial(append_bronze, bronze_rows(routed, table), lake.bronze(table), late=late)
             for table in TABLES
             if table.name in counts
         ]
@@ -55,6 +50,14 @@ def landed_rows(spark: SparkSession, lake: Lake, tables: Sequence[Table] = TABLE
     return stack(dict(zip(tables, scans)))
 
 
+def whole_bronze(
+    spark: SparkSession, lake: Lake, earlier_bronze: Mapping[Table, DataFrame] | None = None
+) -> dict[Table, DataFrame]:
+    """The rows of each bronze table of ``lake``, with any that landed elsewhere before the lake took over."""
+    landed = {table: read_landed(spark, lake.bronze(table), table) for table in TABLES}
+    return landed | {table: union_all([landed[table], rows]) for table, rows in (earlier_bronze or {}).items()}
+
+
 def _load(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     data, path = Dataset(spark, data_dir), Lake(new_workspace(spark, "bronze")).bronze(table)
     routed = route(data.messages(table.topic), data.registry(), [table])

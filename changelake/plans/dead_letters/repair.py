@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.functions import wire
-from changelake.functions.fields import field_of, read_id
-from changelake.functions.mending import closed, member, requoted, unwrapped
+from changelake.functions.avro import avro_to_json
+from changelake.functions.fields import field_of, has_value, read_id
+from changelake.functions.json_text import member
+from changelake.functions.mending import CUT_ENDING, CUT_MARK, closed, requoted, unwrapped
 from changelake.lake import Lake
-from changelake.operators.envelopes import declared_columns, decode, per_table, rejected
+from changelake.operators.envelopes import declared_columns, decode, per_table, rejected, schemas_for
 from changelake.operators.latest import first_per_key
 from changelake.operators.skew import across_cores
 from changelake.sinks.stored import StoredTable
@@ -23,34 +25,32 @@ from changelake.sources.topics import MESSAGE_ID, FileTopics
 from changelake.tables import DEAD_LETTER_PREFIX, DEAD_LETTER_TOPICS, DELETE
 from changelake.workspace import cached, new_workspace
 
-_LETTER = (*MESSAGE_ID, "msg_timestamp", "msg_key")
-
-# Zeros read as nulls and empty texts, and this many complete the end of any envelope.
-_FILLER = bytes(64)
+_LETTER = (*MESSAGE_ID, "msg_timestamp", "msg_key", "origin")
 
 
 def malformed(letters: DataFrame, registry: DataFrame) -> DataFrame:
     """The letters that have a value and still don't decode. The others need no more than a replay."""
     valued = across_cores(letters.where(wire.value_bytes() > 0), "msg_offset")
-    return rejected(decode(valued, registry)).select(*_LETTER, "msg_value")
+    return rejected(decode(valued, registry)).withColumn("origin", wire.letter_origin()).select(*_LETTER, "msg_value")
 
 
 def salvage(letters: DataFrame, registry: DataFrame) -> DataFrame:
     """One row for each of the :func:`malformed` ``letters``, which are read more than once.
 
-    ``outcome`` is 'repaired' for a whole row, 'partial' for one with ``missing_columns`` or
-    replaced characters, and 'lost' if there is no row to be had. ``envelope`` is the new JSON.
+    ``outcome`` is 'repaired' for a whole row, 'lost' if there is no row to be had, and 'partial' for
+    one with ``missing_columns``, replaced characters, a cut-off end or an op that can't be told.
+    ``op_is_inferred`` where the op was cut off. ``envelope`` is the new JSON.
     """
     proposals = _text_proposals(letters).unionByName(_frame_proposals(letters, registry))
     attempts = (
-        decode(proposals, registry)
+        decode(_with_stand_in_op(proposals), registry)
         .withColumn("_op", _original_operation())
         .select(*_LETTER, "table_name", "preference", _fix().alias("fix"))
     )
     is_damaged = (F.col("fix.missing_columns") != "") | F.col("fix.envelope").contains(wire.REPLACEMENT)
-    outcome = F.when(F.isnull("fix"), "lost").when(is_damaged, "partial").otherwise("repaired")
+    outcome = F.when(F.isnull("fix"), "lost").when(is_damaged | F.col("fix.is_cut"), "partial").otherwise("repaired")
     best = first_per_key(attempts, MESSAGE_ID, [F.isnull("fix"), "preference"])
-    return best.select(*_LETTER, "table_name", outcome.alias("outcome"), "fix.*")
+    return best.select(*_LETTER, "table_name", outcome.alias("outcome"), "fix.*").drop("is_cut")
 
 
 def repair(letters: DataFrame, registry: DataFrame, lake: Lake) -> DataFrame:
@@ -60,7 +60,7 @@ def repair(letters: DataFrame, registry: DataFrame, lake: Lake) -> DataFrame:
     replayable = salvaged.where("outcome = 'repaired'").select(
         *_LETTER,
         F.col("envelope").cast("binary").alias("msg_value"),
-        wire.reason_headers("concat('repaired: ', method)").alias("headers"),
+        wire.letter_headers("concat('repaired: ', method)").alias("headers"),
     )
     FileTopics(lake.repaired).forward(replayable)
     return salvaged
@@ -71,16 +71,13 @@ def _text_proposals(letters: DataFrame) -> DataFrame:
     text, json = F.col("text"), F.col("json")
     is_broken_object = json.isNull() & text.rlike(r"^\s*\{")
     images = [unwrapped(member(json, f"$.{image}")).alias(image) for image in ("before", "after")]
-    # Only a delete has no row after it, which tells its op even where the cut took that away.
-    is_cut_delete = text.rlike(r'"after"\s*:\s*null') & ~text.rlike(r'"op"\s*:\s*"\w*"\s*[,}]')
-    with_op = F.when(is_cut_delete, F.regexp_replace(text, r"^\s*\{", '{"op":"d",')).otherwise(text)
     methods = {
         "bad_encoding": F.when(~F.is_valid_utf8(F.col("msg_value").cast("string")), text),
         "trailing_text": F.to_json(json),
         "wrapped_envelope": F.to_json(F.coalesce(member(json, "$.payload"), unwrapped(json))),
         "wrapped_row": F.when(json.isNotNull(), F.to_json(F.struct(member(json, "$.op").alias("op"), *images))),
         "wrong_quotes": F.when(is_broken_object, requoted(text)),
-        "cut_off_text": F.when(is_broken_object, closed(with_op)),
+        "cut_off_text": F.when(is_broken_object, closed(text)),
     }
     proposals = [F.struct(F.lit(name).alias("method"), value.alias("text")) for name, value in methods.items()]
     fitting = F.filter(F.array(*proposals), lambda proposal: proposal["text"].isNotNull())
@@ -94,13 +91,11 @@ def _text_proposals(letters: DataFrame) -> DataFrame:
 
 
 def _frame_proposals(letters: DataFrame, registry: DataFrame) -> DataFrame:
-    """Frames filled up with zeros, and frames with an unknown id under each schema of their topic."""
+    """Frames up to their last whole field, and frames with an unknown id under each schema of their topic."""
     frames = letters.withColumn("schema_id", wire.frame_schema_id()).where("schema_id IS NOT NULL")
-    filled = frames.select(
-        *_LETTER,
-        F.lit(0).alias("preference"),
-        F.lit("cut_off_frame").alias("method"),
-        F.concat("msg_value", F.lit(_FILLER)).alias("msg_value"),
+    whole_fields = avro_to_json(wire.frame_datum(), F.col("schema_id"), schemas_for(letters, registry), CUT_ENDING)
+    shortened = frames.select(
+        *_LETTER, F.lit(0).alias("preference"), F.lit("cut_off_frame").alias("method"), whole_fields.alias("msg_value")
     )
     versions = registry.where(F.col("subject").endswith("-value")).select(
         F.concat(F.lit(DEAD_LETTER_PREFIX), F.regexp_replace("subject", "-value$", "")).alias("topic"),
@@ -112,42 +107,69 @@ def _frame_proposals(letters: DataFrame, registry: DataFrame) -> DataFrame:
         .join(versions, "topic")
         .withColumns({"method": F.lit("other_schema"), "msg_value": F.concat("header", wire.frame_datum())})
     )
-    return filled.union(reframed.select(*filled.columns))
+    return shortened.union(reframed.select(*shortened.columns))
+
+
+def _with_stand_in_op(proposals: DataFrame) -> DataFrame:
+    """The op comes last on the wire, so a cut takes it away. Without a new row, the old one is read as a delete's.
+
+    Only ``after`` being null proves a delete. If the cut came before that, it may have been an update.
+    """
+    text, json = F.col("msg_value").cast("string"), F.col("cut_json")
+    has_lost_op = json.isNotNull() & member(json, "$.op").isNull()
+    reads_as_delete = has_lost_op & ~has_value(member(json, "$.after"))
+    as_delete = F.regexp_replace(text, r"^\s*\{", '{"op":"d",').cast("binary")
+    return (
+        proposals.withColumn("cut_json", F.when(F.col("method").startswith("cut_off"), F.try_parse_json(text)))
+        .withColumns(
+            {
+                "op_is_inferred": has_lost_op,
+                "op_is_unknown": has_lost_op & member(json, "$.after").isNull(),
+                "msg_value": F.when(reads_as_delete, as_delete).otherwise(F.col("msg_value")),
+            }
+        )
+        .drop("cut_json")
+    )
 
 
 def _original_operation() -> Column:
-    """The op comes last on the wire, so a cut takes it away. The images tell what it was."""
-    has_lost_op = F.col("method").startswith("cut_off") & (F.coalesce("op", F.lit("")) == "") & F.isnotnull("_op")
-    return F.when(has_lost_op, F.when(F.size("before") > 0, "u").otherwise("c")).otherwise(F.col("_op"))
+    """The images tell a lost op. The snapshot of a never modified row passes for an insert, as in silver."""
+    is_modified = has_value(field_of("payload", "modified_at"))
+    of_new_row = F.when(F.size("before") > 0, "u").when(is_modified, "r").otherwise("c")
+    has_new_row = F.col("op_is_inferred") & (F.col("_op") != DELETE)
+    return F.when(F.col("op_is_unknown"), None).when(has_new_row, of_new_row).otherwise(F.col("_op"))
 
 
 def _fix() -> Column:
     """What a decoded proposal has recovered; null unless that is a credible row with its key."""
     method, is_delete = F.col("method"), F.col("_op") == DELETE
-    # Bytes can decode under a wrong schema, or thanks to the filler. The closing fields expose that.
-    is_credible = (
-        F.when(method == "other_schema", F.col("_op").isin("r", "c", "u", DELETE) & F.isnotnull("tx_id"))
-        .when(method == "cut_off_frame", F.isnotnull("tx_id"))
-        .otherwise(method.isNotNull())
-    )
+    # Bytes can decode under a wrong schema. The closing fields expose that.
+    closes_well = F.col("_op").isin("r", "c", "u", DELETE) & F.isnotnull("tx_id")
+    is_credible = F.when(method == "other_schema", closes_well).otherwise(method.isNotNull())
     row_id = read_id(per_table(lambda table: field_of("payload", table.id_column)))
-    missing = F.array_except(declared_columns(), F.transform(F.map_keys("payload"), F.lower))
+    missing = F.array_except(declared_columns(), F.transform(F.map_keys(_whole_fields("payload")), F.lower))
     envelope = F.struct(
         F.when(is_delete, "d").otherwise(F.col("_op")).alias("op"),
-        "before",
-        F.when(~is_delete, F.col("payload")).alias("after"),
+        _whole_fields("before").alias("before"),
+        F.when(~is_delete, _whole_fields("payload")).alias("after"),
     )
     recovered = F.struct(
         method,
         "_op",
+        "op_is_inferred",
         row_id.alias("row_id"),
         F.array_join(missing, ",").alias("missing_columns"),
+        (F.col("op_is_unknown") | F.map_contains_key("payload", CUT_MARK)).alias("is_cut"),
         F.to_json(envelope, {"ignoreNullFields": "false"}).alias("envelope"),
     )
     return F.when(is_credible & row_id.isNotNull(), recovered)
 
 
+def _whole_fields(image: str) -> Column:
+    return F.map_filter(image, lambda name, value: (name != CUT_MARK) & member(value, f"$.{CUT_MARK}").isNull())
+
+
 def dead_letter_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try to repair every malformed dead letter, and write the whole ones as messages to replay."""
     data, lake = Dataset(spark, data_dir), Lake(new_workspace(spark, "repair"))
-    return repair(data.dead_letters(*DEAD_LETTER_TOPICS), data.registry(), lake).drop("msg_key")
+    return repair(data.dead_letters(*DEAD_LETTER_TOPICS), data.registry(), lake).drop("msg_key", "origin")

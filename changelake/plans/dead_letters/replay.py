@@ -2,59 +2,67 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.functions import wire
 from changelake.lake import Lake
-from changelake.operators.envelopes import PARSE_ERROR, decode
+from changelake.operators.envelopes import PARSE_ERROR, Schemas, accepted, decode
 from changelake.operators.frames import union_all
+from changelake.operators.latest import first_per_key
 from changelake.operators.routing import dead_letters, route
 from changelake.operators.skew import across_cores
 from changelake.plans.bronze.load import land, landed_rows
 from changelake.sources.dataset import Dataset
 from changelake.sources.topics import FileTopics
-from changelake.tables import CHANGE_TOPICS, DEAD_LETTER_TOPICS
-from changelake.workspace import new_workspace
+from changelake.tables import CHANGE_TOPICS, DEAD_LETTER_TOPICS, TABLES, Table
+from changelake.workspace import cached, new_workspace
 
 
-def replay(letters: DataFrame, registry: DataFrame, lake: Lake) -> None:
+def replay(letters: DataFrame, registry: Schemas, lake: Lake) -> dict[Table, datetime]:
     """Decode dead letters afresh: land those that are accepted now, and keep the rest with a new reason.
 
-    A recovered change is stamped with the time of its letter, so it can't overrule a newer one.
-    Letters have offsets of their own, so partition p lands as -1 - p, where it can't be mistaken
-    for a redelivery from the change topic. Replaying a letter again lands nothing.
+    A recovered change takes the place of its :func:`~changelake.functions.wire.letter_origin`, so it
+    beats older changes and loses to newer ones, as if it had never been rejected. Replaying a letter
+    again lands nothing. Returns the earliest ingestion time of the recovered changes of each table.
     """
-    partition = F.expr("IF(_op IS NULL, msg_partition, -1 - msg_partition)")
-    land(route(letters, registry).withColumn("msg_partition", partition), lake, FileTopics(lake.unrecovered))
+    routed = route(letters, registry, origin=wire.letter_origin())
+    # A broker may hold the letter of one message several times.
+    with cached(first_per_key(routed, ["topic", "origin"], ["msg_offset", "msg_partition"])) as distinct:
+        earliest = dict(accepted(distinct).groupBy("table_name").agg(F.min("origin.ingested_at")).collect())
+        land(distinct, lake, FileTopics(lake.unrecovered), late=True)
+    return {table: earliest[table.name] for table in TABLES if table.name in earliest}
 
 
 def replay_outcomes(spark: SparkSession, lake: Lake) -> DataFrame:
-    """One row per letter that was replayed into ``lake``, read back from what was written."""
-    letter = ["table_name", "msg_partition", "msg_offset"]
+    """One row per letter that was replayed into ``lake``, read back from what was written.
+
+    A letter that states its origin is listed under that place.
+    """
+    place = ["table_name", "_partition", "_offset"]
     recovered = (
         landed_rows(spark, lake)
         .where(F.col("_topic").isin(*DEAD_LETTER_TOPICS))
-        .selectExpr(
-            "table_name",
-            "-1 - _partition AS msg_partition",
-            "_offset AS msg_offset",
-            "true AS recovered",
-            "_op",
-            "row_id",
-            "_ingested_at",
-        )
+        .selectExpr(*place, "true AS recovered", "_op", "row_id", "_ingested_at")
+    )
+    origin = wire.letter_origin()
+    kept = FileTopics(lake.unrecovered).read(spark, DEAD_LETTER_TOPICS)
+    kept = kept.select(wire.table_name(), origin["partition"], origin["offset"]).toDF(*place)
+    still_dead = kept.join(recovered, place, "left_anti").selectExpr(*place, "false AS recovered")
+    return (
+        union_all([recovered, still_dead])
+        .withColumn("_partition", F.expr("greatest(_partition, -1 - _partition)"))
+        .withColumnsRenamed({"_partition": "msg_partition", "_offset": "msg_offset"})
     )
-    kept = FileTopics(lake.unrecovered).read(spark, DEAD_LETTER_TOPICS).withColumn("table_name", wire.table_name())
-    still_dead = kept.join(recovered, letter, "left_anti").selectExpr(*letter, "false AS recovered")
-    return union_all([recovered, still_dead])
 
 
 def dead_letter_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the rejected change messages, and list them with the kind of reason they were given."""
     data, topics = Dataset(spark, data_dir), FileTopics(new_workspace(spark, "dead-letters"))
     messages = across_cores(data.messages(*CHANGE_TOPICS), "msg_offset")
-    topics.forward(dead_letters(decode(messages, data.registry())))
+    topics.forward(dead_letters(decode(messages, data.registry()).withColumn("origin", wire.message_origin())))
     return (
         topics.read(spark, DEAD_LETTER_TOPICS)
         .withColumn("reason", wire.stated_reason())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import secrets
 from collections.abc import Mapping, Sequence
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from changelake import files
 from changelake.functions.times import folder_columns
 from changelake.operators.frames import join_null_safe
-from changelake.session import configured
+from changelake.session import configured, side_by_side
+from changelake.sinks.late_hours import LateHours
 from changelake.workspace import cached
 
 # Rebalancing gives each folder one file, or several of the advisory size if it is large. The low
@@ -56,15 +58,19 @@ def append_once(
     with cached(rows):
         folder = F.concat(*[part for name, value in folders.items() for part in (F.lit(f"/{name}="), value)])
         targets = [path + name for (name,) in rows.select(folder).distinct().collect()]
-        existing = [target for target in targets if files.exists(spark, target)]
+        existing = list(compress(targets, side_by_side(spark, lambda target: files.exists(spark, target), targets)))
         unwritten = rows
         if existing:
-            reader = spark.read.schema(rows.select(*identity).schema).option("recursiveFileLookup", True)
-            written = reader.format(file_format).load(existing)
-            unwritten = join_null_safe(rows, written, identity, "left_anti")
+            offered = rows.select(*identity)
+            written = spark.read.schema(offered.schema).option("recursiveFileLookup", True).load(existing, file_format)
+            # Few rows can be broadcast to the scan of large folders, which an anti join alone would shuffle.
+            repeats = join_null_safe(written, offered, identity, "left_semi")
+            unwritten = join_null_safe(rows, repeats, identity, "left_anti")
         write_folders(unwritten, path, folders, file_format, **options)
 
 
-def append_bronze(rows: DataFrame, path: str, resumed: bool = True) -> None:
+def append_bronze(rows: DataFrame, path: str, resumed: bool = True, late: bool = False) -> None:
     """Land bronze rows in the folders ``year=/month=/day=/hour=`` of their ingestion, each message once."""
     append_once(rows, path, folder_columns("_ingested_at"), ("_topic", "_partition", "_offset"), resumed)
+    if late:
+        LateHours(rows.sparkSession, path).note(rows)

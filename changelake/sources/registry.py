@@ -1,36 +1,141 @@
-"""Read the registered Avro schemas, from a schema registry service or from a Parquet table."""
+"""The registered Avro schemas, from a schema registry service or from a Parquet table."""
 
 from __future__ import annotations
 
 import json
+import logging
+from abc import ABC, abstractmethod
+from collections import Counter
+from collections.abc import Iterator
+from dataclasses import dataclass
+from http import HTTPStatus
+from http.client import HTTPException
+from urllib.error import HTTPError
 from urllib.request import urlopen
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from changelake import files
+from changelake.functions import wire
 from changelake.sources.parquet import SourceUnavailable, scan
 from changelake.tables import TOPIC_PREFIX
 
+log = logging.getLogger(__name__)
+
 REGISTRY_SCHEMA = "schema_id bigint, subject string, schema_version int, schema_text string"
 _TIMEOUT_SECONDS = 30
+_PAGE_SCHEMAS = 500
 
 
-def read_registry(spark: SparkSession, address: str) -> DataFrame:
-    """The schemas of the service at an ``http(s)://`` address, or else of the table at that path.
+class Registry(ABC):
+    """Delivers schemas by id, and raises ``SourceUnavailable`` while it can't."""
+
+    @abstractmethod
+    def schema(self, schema_id: int) -> str | None:
+        """The text of one schema; None if it isn't registered."""
+
+    def schemas(self, ids: DataFrame) -> Iterator[tuple[int, str]]:
+        """The registered ones among the distinct ``ids``, each with its text."""
+        for (schema_id,) in ids.toLocalIterator():
+            if (text := self.schema(schema_id)) is not None:
+                yield schema_id, text
+
+
+@dataclass(frozen=True)
+class RegistryTable(Registry):
+    """Parquet files of ``REGISTRY_SCHEMA``, to which more may be added at any time."""
+
+    spark: SparkSession
+    path: str
+
+    @property
+    def rows(self) -> DataFrame:
+        if not files.exists(self.spark, self.path):
+            raise SourceUnavailable(self.path)
+        return scan(self.spark, self.path, REGISTRY_SCHEMA)
+
+    def schema(self, schema_id: int) -> str | None:
+        found = self.rows.where(F.col("schema_id") == schema_id).first()
+        return found and found.schema_text
+
+    def schemas(self, ids: DataFrame) -> Iterator[tuple[int, str]]:
+        return iter(self.rows.join(ids, "schema_id", "left_semi").select("schema_id", "schema_text").collect())
+
+
+@dataclass(frozen=True)
+class RegistryService(Registry):
+    """The HTTP interface of a schema registry."""
+
+    url: str
 
-    A missing registry is an error rather than an empty table: an outage must hold up the job, not
-    turn every Avro message into a dead letter.
+    def schema(self, schema_id: int) -> str | None:
+        entry = self._get(f"schemas/ids/{schema_id}")
+        return entry and entry["schema"]
+
+    def listing(self) -> list[tuple]:
+        """Every version for the change topics, retired ones too, since old messages still use them."""
+        found: dict[tuple[str, int], tuple] = {}
+        while True:
+            known = len(found)
+            page = self._get(f"schemas?subjectPrefix={TOPIC_PREFIX}&deleted=true&offset={known}&limit={_PAGE_SCHEMAS}")
+            if page is None:
+                raise SourceUnavailable(f"{self.url} offers no list of schemas")
+            for entry in page:
+                version = entry["subject"], entry["version"]
+                found[version] = entry["id"], *version, entry["schema"]
+            if len(found) == known:
+                return list({row[0]: row for row in found.values()}.values())
+
+    def _get(self, resource: str) -> dict | list | None:
+        try:
+            with urlopen(f"{self.url.rstrip('/')}/{resource}", timeout=_TIMEOUT_SECONDS) as response:
+                return json.load(response)
+        except (OSError, HTTPException, json.JSONDecodeError) as failure:
+            if isinstance(failure, HTTPError) and failure.code == HTTPStatus.NOT_FOUND:
+                return None
+            raise SourceUnavailable(f"{self.url}: {failure}") from failure
+
+
+class SchemaCache:
+    """Asks a registry for each schema until it has been delivered once. An id never changes its meaning.
+
+    So JSON and frames with known schemas don't notice an outage. Frames with new ones go without,
+    and become dead letters that a replay recovers. With ``wait``, the outage is raised instead.
     """
+
+    def __init__(self, registry: Registry, wait: bool = False):
+        self.registry = registry
+        self.wait = wait
+        self.deliveries: Counter[int] = Counter()
+        self._known: dict[int, str] = {}
+
+    def for_messages(self, messages: DataFrame) -> dict[int, str]:
+        """The texts of all known schemas, after asking for the new ones that ``messages`` refer to."""
+        ids = messages.select(wire.frame_schema_id().alias("schema_id")).where("schema_id IS NOT NULL")
+        try:
+            for schema_id, text in self.registry.schemas(ids.where(~F.col("schema_id").isin(*self._known)).distinct()):
+                self._known[schema_id] = text
+                self.deliveries[schema_id] += 1
+        except SourceUnavailable as outage:
+            if self.wait:
+                raise
+            log.warning("The registry is unavailable, so frames with new schemas are rejected: %s", outage)
+        return dict(self._known)
+
+
+def open_registry(spark: SparkSession, address: str) -> Registry:
+    """The service at an ``http(s)://`` address, or else the table at that path, which must exist."""
     if address.startswith(("http://", "https://")):
-        return spark.createDataFrame(_fetch_schemas(address), REGISTRY_SCHEMA)
-    return scan(spark, address, REGISTRY_SCHEMA)
-
-
-def _fetch_schemas(service: str) -> list[tuple]:
-    """Every version for the change topics, retired ones too, since old messages still use them."""
-    url = f"{service.rstrip('/')}/schemas?subjectPrefix={TOPIC_PREFIX}&deleted=true"
-    try:
-        with urlopen(url, timeout=_TIMEOUT_SECONDS) as response:
-            by_id = {entry["id"]: entry for entry in json.load(response)}
-    except OSError as failure:
-        raise SourceUnavailable(f"{service}: {failure}") from failure
-    return [(entry["id"], entry["subject"], entry["version"], entry["schema"]) for entry in by_id.values()]
+        return RegistryService(address)
+    if not files.exists(spark, address):
+        raise FileNotFoundError(f"There is no schema registry at {address}")
+    return RegistryTable(spark, address)
+
+
+def read_registry(spark: SparkSession, address: str) -> DataFrame:
+    """All schemas at an address, as rows of ``REGISTRY_SCHEMA``."""
+    registry = open_registry(spark, address)
+    if isinstance(registry, RegistryService):
+        return spark.createDataFrame(registry.listing(), REGISTRY_SCHEMA)
+    return registry.rows

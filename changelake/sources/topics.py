@@ -70,9 +70,14 @@ class FileTopics:
 
 @dataclass(frozen=True)
 class KafkaTopics:
-    """Topics on a broker. Needs the spark-sql-kafka package."""
+    """Topics on a broker. Needs the spark-sql-kafka package.
+
+    If the broker has expired messages that were never read, a stream fails. Without
+    ``fail_on_data_loss`` it goes on from the oldest message that is left.
+    """
 
     servers: str
+    fail_on_data_loss: bool = True
 
     def exists(self, spark: SparkSession) -> bool:
         """Topics on a broker can be read even while they are empty."""
@@ -108,6 +113,7 @@ class KafkaTopics:
             "subscribe": ",".join(topics),
             "startingOffsets": "earliest",
             "includeHeaders": "true",
+            "failOnDataLoss": str(self.fail_on_data_loss).lower(),
             "maxRecordsPerPartition": str(_MESSAGES_PER_TASK),
         }
         if batch_size:
@@ -121,10 +127,10 @@ class KafkaTopics:
 Topics = FileTopics | KafkaTopics
 
 
-def open_topics(address: str) -> Topics:
+def open_topics(address: str, fail_on_data_loss: bool = True) -> Topics:
     """The topics at ``kafka://host:port[,host:port]``, or else in the folder ``address``."""
     if address.startswith(_KAFKA_SCHEME):
-        return KafkaTopics(address.removeprefix(_KAFKA_SCHEME))
+        return KafkaTopics(address.removeprefix(_KAFKA_SCHEME), fail_on_data_loss)
     return FileTopics(address)
 
 
@@ -147,11 +153,5 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
 
 def to_kafka(messages: DataFrame) -> DataFrame:
-    """Messages as records for Spark's Kafka sink, with their first place in the header 'origin'."""
-    origin = "named_struct('key', 'origin', 'value', CAST(concat(msg_partition, ':', msg_offset) AS binary))"
-    return messages.selectExpr(
-        "topic",
-        "msg_key AS key",
-        "msg_value AS value",
-        f"array_append(coalesce(headers, array()), {origin}) AS headers",
-    )
+    """Messages as records for Spark's Kafka sink."""
+    return messages.selectExpr("topic", "msg_key AS key", "msg_value AS value", "headers")

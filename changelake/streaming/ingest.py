@@ -2,66 +2,67 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import datetime
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.functions import wire
-from changelake.functions.times import utc_clock
+from changelake.functions.times import instant, utc_clock
 from changelake.lake import Lake
 from changelake.operators.frames import union_all
 from changelake.operators.routing import route
 from changelake.plans.bronze.load import land, landed_rows
 from changelake.sources.dataset import Dataset
-from changelake.sources.registry import read_registry
+from changelake.sources.registry import Registry
 from changelake.sources.topics import FileTopics, Topics
-from changelake.streaming.jobs import StreamJob, drain
+from changelake.streaming.jobs import TopicJob, drain
 from changelake.tables import CHANGE_TOPICS, DEAD_LETTER_PREFIX, DEAD_LETTER_TOPICS
 from changelake.workspace import new_workspace
 
 
-class BronzeIngest(StreamJob):
+class BronzeIngest(TopicJob):
     """Land every message of the five change topics exactly once, in bronze or as a dead letter.
 
     Args:
-        registry: The address of the Avro schemas. They are read anew for each batch.
         rejects: Where dead letters go; by default to message files in the lake.
-        ingestion_time: Whether rows are stamped with the UTC 'clock' or the time of their 'message'.
-        batch_size: The most messages (on a broker) or files (in a folder) per batch.
+        ingestion_time: What rows are stamped with: the UTC 'clock', the time of their 'message', or an instant.
         drop_tombstones: Skip null values, such as follow each delete, instead of rejecting them.
+        wait_for_registry: While the registry is down, hold up a batch that needs a new schema instead
+            of rejecting its frames.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         source: Topics,
-        registry: str,
+        registry: Registry | str,
         lake: Lake,
         rejects: Topics | None = None,
-        ingestion_time: Literal["clock", "message"] = "clock",
+        ingestion_time: Literal["clock", "message"] | datetime = "clock",
         batch_size: int | None = None,
         drop_tombstones: bool = False,
+        wait_for_registry: bool = False,
     ):
-        super().__init__(spark, lake.checkpoint("ingest"))
-        self.source = source
-        self.registry = registry
+        super().__init__(spark, source, registry, lake.checkpoint("ingest"), batch_size, wait_for_registry)
         self.lake = lake
         self.rejects = rejects or FileTopics(lake.dead_letter_topics)
         self.ingestion_time = ingestion_time
-        self.batch_size = batch_size
         self.drop_tombstones = drop_tombstones
 
     def stream(self) -> DataFrame:
-        messages = self.source.stream(self.spark, CHANGE_TOPICS, self.batch_size)
+        messages = super().stream().drop("headers")
         if self.drop_tombstones:
             messages = messages.where("msg_value IS NOT NULL")
+        if isinstance(self.ingestion_time, datetime):
+            return messages.withColumn("ingested_at", instant(self.ingestion_time))
         stamps = {"clock": utc_clock(), "message": F.col("msg_timestamp")}
         return messages.withColumn("ingested_at", stamps[self.ingestion_time])
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        routed = route(batch, read_registry(batch.sparkSession, self.registry))
-        land(routed, self.lake, self.rejects, "ingested_at", self.resumed)
+    def write_messages(self, messages: DataFrame, schemas: Mapping[int, str], batch_id: int) -> None:
+        land(route(messages, schemas, origin=wire.message_origin("ingested_at")), self.lake, self.rejects, self.resumed)
 
     def read(self) -> DataFrame:
         """Where each message ended up, read back from bronze and the dead-letter files."""

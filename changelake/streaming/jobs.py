@@ -6,29 +6,35 @@ import logging
 import threading
 import time
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, IllegalArgumentException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from changelake.operators.skew import across_cores
 from changelake.session import configured
 from changelake.sources.parquet import SourceUnavailable, scan_stream
-from changelake.tables import Table
+from changelake.sources.registry import Registry, SchemaCache, open_registry
+from changelake.sources.topics import Topics
+from changelake.tables import CHANGE_TOPICS, Table
+from changelake.workspace import cached
 
 log = logging.getLogger(__name__)
 
 DEFAULT_INTERVAL_SECONDS = 30.0
-DEFAULT_RETRY_SECONDS = 10.0
 
-# Failures that mean a broker, topic, registry or store can't be reached at the moment.
-_OUTAGES = (
-    SourceUnavailable.__name__,
-    "org.apache.kafka.common.errors.TimeoutException",
-    "org.apache.kafka.common.errors.UnknownTopicOrPartitionException",
+# What a failure says when no broker answers, when a store can't be reached, and when unread messages have expired.
+_BROKERS_DOWN = ("org.apache.kafka.common.errors.TimeoutException", "No resolvable bootstrap urls")
+_UNREACHABLE = (
+    *_BROKERS_DOWN,
     "java.net.ConnectException",
     "java.net.SocketTimeoutException",
     "java.net.UnknownHostException",
 )
+_DATA_LOSS = "KAFKA_DATA_LOSS"
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -40,6 +46,17 @@ _STATE_ON_DISK = {
 }
 
 
+@dataclass(frozen=True)
+class Waits:
+    """The seconds to wait before trying again, when no broker answers and after any other error."""
+
+    brokers_down: float = 10.0
+    other: float = 5.0
+
+    def after(self, failure: Exception) -> float:
+        return self.brokers_down if _mentions(failure, _BROKERS_DOWN) else self.other
+
+
 class StreamJob(ABC):
     """A stream, and what to do with each of its batches.
 
@@ -58,6 +75,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.checkpoint = checkpoint
         self.resumed = True
+        self.has_failed_writing = False
         self._writing = threading.Lock()
 
     @abstractmethod
@@ -74,8 +92,10 @@ class StreamJob(ABC):
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start the job with the arguments of ``DataStreamWriter.trigger``."""
-        writer = self.stream().writeStream.outputMode(self.output_mode).option("checkpointLocation", self.checkpoint)
-        self.resumed = True
+        self.resumed, self.has_failed_writing = True, False
+        with reading_source():
+            rows = self.stream()
+        writer = rows.writeStream.outputMode(self.output_mode).option("checkpointLocation", self.checkpoint)
         with configured(self.spark, _STATE_ON_DISK if self.large_state else {}):
             return writer.foreachBatch(self._handle).trigger(**trigger).start()
 
@@ -91,7 +111,11 @@ class StreamJob(ABC):
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         with self._writing:
-            self.write(batch, batch_id)
+            try:
+                self.write(batch, batch_id)
+            except Exception as failure:
+                self.has_failed_writing = not isinstance(failure, SourceUnavailable)
+                raise
             self.resumed = False
         log.info("%s has written batch %d", type(self).__name__, batch_id)
 
@@ -108,6 +132,57 @@ class BronzeJob(StreamJob):
         return scan_stream(self.spark, self.bronze_path, self.table.bronze_schema)
 
 
+class TopicJob(StreamJob):
+    """A job that decodes change topics. It fetches each batch once, and each schema once.
+
+    ``registry`` is one, or its address. ``batch_size`` limits the messages (on a broker) or the files
+    (in a folder) of a batch.
+    """
+
+    topics: Sequence[str] = CHANGE_TOPICS
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: Topics,
+        registry: Registry | str,
+        checkpoint: str,
+        batch_size: int | None = None,
+        wait_for_registry: bool = True,
+    ):
+        super().__init__(spark, checkpoint)
+        self.source = source
+        opened = open_registry(spark, registry) if isinstance(registry, str) else registry
+        self.schemas = SchemaCache(opened, wait_for_registry)
+        self.batch_size = batch_size
+
+    @abstractmethod
+    def write_messages(self, messages: DataFrame, schemas: Mapping[int, str], batch_id: int) -> None:
+        """Store one batch that is cached, given the schemas that are known for it."""
+
+    def stream(self) -> DataFrame:
+        return self.source.stream(self.spark, self.topics, self.batch_size)
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        with reading_source():
+            spread = across_cores(batch, "msg_offset")
+        with cached(spread) as messages:
+            with reading_source():
+                schemas = self.schemas.for_messages(messages)
+            self.write_messages(messages, schemas, batch_id)
+
+
+@contextmanager
+def reading_source() -> Iterator[None]:
+    """Within this block, any error but a wrong setting is one of the source."""
+    try:
+        yield
+    except (SourceUnavailable, AnalysisException, IllegalArgumentException):
+        raise
+    except Exception as failure:
+        raise SourceUnavailable(str(failure)) from failure
+
+
 def drain(job: StreamJob) -> None:
     """Process all that has arrived since the last run, and return."""
     job.start(availableNow=True).awaitTermination()
@@ -117,12 +192,13 @@ def supervise(
     job: StreamJob,
     stop: threading.Event,
     interval_seconds: float | None = DEFAULT_INTERVAL_SECONDS,
-    retry_seconds: float = DEFAULT_RETRY_SECONDS,
+    waits: Waits = Waits(),
 ) -> None:
     """Write a batch every ``interval_seconds`` until ``stop`` is set, and then what is pending.
 
-    Without an interval, only what is pending is written. While the source is missing or
-    unreachable, the job waits and tries again. Any other failure is raised.
+    Without an interval, only what is pending is written. After any error of the source, the job
+    waits and carries on from its recorded progress. So it does when its output can't be reached.
+    Other failures to write are raised, and so is the loss of unread messages.
     """
     while True:
         try:
@@ -131,10 +207,11 @@ def supervise(
             drain(job)
             return
         except (SourceUnavailable, StreamingQueryException) as failure:
-            if not _is_outage(failure):
+            if _mentions(failure, [_DATA_LOSS]) or (job.has_failed_writing and not _mentions(failure, _UNREACHABLE)):
                 raise
-            log.warning("The source is unavailable; trying again in %g seconds: %s", retry_seconds, failure)
-        if stop.wait(retry_seconds):
+            seconds = waits.after(failure)
+            log.warning("An input or output is unavailable; trying again in %g seconds: %s", seconds, failure)
+        if stop.wait(seconds):
             return
 
 
@@ -144,8 +221,8 @@ def _last_batch(query: StreamingQuery) -> str | None:
     return progress and progress["timestamp"]
 
 
-def _is_outage(failure: Exception) -> bool:
-    return isinstance(failure, SourceUnavailable) or any(name in str(failure) for name in _OUTAGES)
+def _mentions(failure: Exception, phrases: Sequence[str]) -> bool:
+    return any(phrase in str(failure) for phrase in phrases)
 
 
 def _follow(job: StreamJob, stop: threading.Event, interval_seconds: float) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,36 +11,28 @@ from pyspark.sql import functions as F
 from changelake.functions import wire
 from changelake.functions.times import seconds_between
 from changelake.operators.envelopes import decode
-from changelake.operators.skew import across_cores
 from changelake.sinks.stored import StoredTable
 from changelake.sources.dataset import Dataset
-from changelake.sources.registry import read_registry
 from changelake.sources.topics import Topics
-from changelake.streaming.jobs import StreamJob, drain
+from changelake.streaming.jobs import StreamJob, TopicJob, drain
 from changelake.streaming.totals import RunningTotals
-from changelake.tables import CHANGE_TOPICS
 from changelake.workspace import new_workspace
 
 
-class TopicHealth(StreamJob):
+class TopicHealth(TopicJob):
     """Count the messages, rejections and bytes of each change topic per quarter of an hour."""
 
     def __init__(
         self, spark: SparkSession, source: Topics, registry: str, location: str, batch_size: int | None = None
     ):
-        super().__init__(spark, f"{location}/checkpoint")
-        self.source = source
-        self.registry = registry
-        self.batch_size = batch_size
+        super().__init__(spark, source, registry, f"{location}/checkpoint", batch_size)
         self.totals = RunningTotals(spark, f"{location}/health", ["topic", "window_start"])
 
     def stream(self) -> DataFrame:
-        messages = self.source.stream(self.spark, CHANGE_TOPICS, self.batch_size)
-        return messages.select("topic", "msg_offset", "msg_timestamp", "msg_value")
+        return super().stream().select("topic", "msg_offset", "msg_timestamp", "msg_value")
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        registry = read_registry(batch.sparkSession, self.registry)
-        increments = decode(across_cores(batch, "msg_offset"), registry).select(
+    def write_messages(self, messages: DataFrame, schemas: Mapping[int, str], batch_id: int) -> None:
+        increments = decode(messages, schemas, frames_apart=True).select(
             "topic",
             F.window("msg_timestamp", "15 minutes")["start"].alias("window_start"),
             F.lit(1).alias("messages"),

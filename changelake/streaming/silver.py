@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from changelake.operators.latest import running_newest
@@ -10,9 +12,8 @@ from changelake.plans.silver.merges import merge_history, read_history, read_sta
 from changelake.plans.silver.models import STATUS_KEY
 from changelake.sinks.keyed import KeyedTable
 from changelake.sources.dataset import Dataset
-from changelake.sources.registry import read_registry
 from changelake.sources.topics import FileTopics, Topics
-from changelake.streaming.jobs import BronzeJob, StreamJob, drain
+from changelake.streaming.jobs import BronzeJob, TopicJob, drain
 from changelake.tables import ORDERS, PRODUCTS, Table
 from changelake.workspace import cached, new_workspace
 
@@ -41,25 +42,20 @@ class CurrentState(BronzeJob):
         return read_state(self.stored, self.table)
 
 
-class OrderHistoryFromTopic(StreamJob):
+class OrderHistoryFromTopic(TopicJob):
     """Merge the order topic straight into a stored status history, setting rejected messages aside."""
 
+    topics = (ORDERS.topic,)
+
     def __init__(
         self, spark: SparkSession, source: Topics, registry: str, location: str, batch_size: int | None = None
     ):
-        super().__init__(spark, f"{location}/checkpoint")
-        self.source = source
-        self.registry = registry
-        self.batch_size = batch_size
+        super().__init__(spark, source, registry, f"{location}/checkpoint", batch_size)
         self.stored = KeyedTable(spark, f"{location}/history", STATUS_KEY)
         self.rejects = FileTopics(f"{location}/rejects")
 
-    def stream(self) -> DataFrame:
-        return self.source.stream(self.spark, [ORDERS.topic], self.batch_size)
-
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        routed = route(batch, read_registry(batch.sparkSession, self.registry), [ORDERS])
-        with cached(routed):
+    def write_messages(self, messages: DataFrame, schemas: Mapping[int, str], batch_id: int) -> None:
+        with cached(route(messages, schemas, [ORDERS])) as routed:
             self.rejects.forward(dead_letters(routed), self.resumed)
             merge_history(self.stored, bronze_rows(routed, ORDERS))
 

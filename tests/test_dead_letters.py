@@ -2,6 +2,9 @@
 
 import json
 from datetime import timedelta
+from itertools import groupby
+
+import pytest
 
 from changelake.plans.dead_letters.repair import dead_letter_repair, repair
 from changelake.plans.dead_letters.replay import replay, replay_outcomes
@@ -34,7 +37,8 @@ WHOLE_ROWS = {
 OTHERS = {
     SOUND[: SOUND.index(b"CREATED_AT") + 18]: "partial",
     SOUND.replace(b"Rome", b"R\xf3ma"): "partial",
-    SOUND_FRAME[:12]: "lost",
+    SOUND_FRAME[:12]: "partial",
+    SOUND_FRAME[:7]: "lost",
     b"plain words": "lost",
     b'{"op":"c","after":null}': "lost",
 }
@@ -75,6 +79,24 @@ def test_a_cut_that_took_the_op_is_told_from_the_images(spark, registry, lake):
     assert_same_rows(salvaged["msg_offset", "_op"], [(0, "u"), (1, "delete"), (2, "r")])
 
 
+@pytest.mark.parametrize("encode", [json_value, avro_value])
+def test_no_cut_gives_a_repaired_row_with_another_op_or_other_values(spark, registry, lake, encode):
+    moved = ORDER | {"order_status": "SHIPPED", "modified_at": NOON, "modified_by": "clerk"}
+    changes = {"r": (None, moved), "c": (None, ORDER), "u": (ORDER, moved), "d": (moved, None)}
+    whole = {op: encode(ORDERS, op, *images) for op, images in changes.items()}
+    cuts = [(op, value[:length]) for op, value in whole.items() for length in range(1, len(value))]
+    salvaged = repair(letters_of(spark, [value for _, value in cuts]), registry, lake)
+    outcomes = dict(salvaged["msg_offset", "outcome"].collect())
+    for op in changes:
+        in_order = [outcomes[offset] for offset, (its_op, _) in enumerate(cuts) if its_op == op]
+        assert [outcome for outcome, _ in groupby(in_order)] == ["lost", "partial", "repaired"]
+
+    replay(FileTopics(lake.repaired).read(spark, DEAD_LETTER_TOPICS), registry, lake)
+    rows = {op: (*(after or before).values(), "delete" if op == "d" else op) for op, (before, after) in changes.items()}
+    landed = read_bronze(spark, lake.bronze(ORDERS), ORDERS).select("_offset", *ORDERS.columns, "_op")
+    assert_same_rows(landed, [(at, *rows[op]) for at, (op, _) in enumerate(cuts) if outcomes[at] == "repaired"])
+
+
 def test_every_malformed_letter_gets_one_verdict(spark, data_dir):
     malformed = [sent for sent in brute_force.letters(data_dir) if sent.value and sent.rejection]
     found = dead_letter_repair(spark, data_dir)["topic", "msg_partition", "msg_offset"]
@@ -102,3 +124,10 @@ def test_letters_with_one_root_cause_form_one_cluster(spark, tmp_path):
 def test_every_letter_is_in_a_cluster(spark, data_dir):
     clusters = dead_letter_failure_clusters(spark, data_dir).collect()
     assert sum(cluster.letters for cluster in clusters) == len(read_input(data_dir, "dlq_messages"))
+
+
+def test_trailing_text_of_any_kind_is_one_cluster_without_sound_letters(spark, tmp_path):
+    failures = [(SOUND + tail, "ParseError: text goes on") for tail in (b" x", b",1", b"]", b"}")] + [(SOUND, None)] * 3
+    rows = [letter(value, offset, reason) for offset, (value, reason) in enumerate(failures)]
+    clusters = failure_clusters(to_frame(spark, "dlq_messages", rows), str(tmp_path))
+    assert_same_rows(clusters["typical_reason", "letters"], [("ParseError: text goes on", 4), ("unknown", 3)])

@@ -3,14 +3,15 @@
 import random
 from decimal import Decimal
 
-from changelake.functions.wire import REASON_HEADER
+from changelake.functions.wire import ORIGIN_HEADER, REASON_HEADER
 from changelake.operators import envelopes
 from changelake.operators.envelopes import decode
 from changelake.operators.routing import bronze_rows, dead_letters, route
 from changelake.sources.dataset import Dataset
 from changelake.tables import ORDERS, PRODUCTS
 from tests import brute_force
-from tests.building import NOON, SCHEMA_IDS, avro_value, frame, json_value, message, to_frame, write_dataset
+from tests.building import NOON, SCHEMA_IDS, avro_bytes, avro_value, frame, json_value, message, to_frame, write_dataset
+from tests.comparing import assert_same_rows
 
 OPERATIONS = {
     '{"op":"r","after":{"id":1},"before":null}': "r",
@@ -112,11 +113,28 @@ def test_json_and_avro_give_the_same_bronze_row(spark, registry):
     assert [row.asDict() for row in rows.drop("_offset").collect()] == [expected, expected]
 
 
-def test_dead_letters_keep_their_bytes_and_carry_the_reason_in_a_header(spark, registry):
+def test_numbers_of_any_length_cost_no_more_than_their_own_field(spark, registry):
+    sound, digits = avro_value(PRODUCTS, "c", None, {"item_id": 1, "unit_price": Decimal("1.27")}), "9" * 1001
+    template = '{"after":{"ITEM_ID":1,"PRODUCT_NAME":"%s","QUANTITY":%s,"UNIT_PRICE":%s}}'
+    values = {
+        sound.replace(avro_bytes(b"\x7f"), avro_bytes(b"\x7f" * 430_000)): (None, None, None),
+        sound: (None, None, Decimal("1.27")),
+        template % (digits, digits, f"1.{digits}"): (digits, None, Decimal("2.00")),
+        template % ("", 3, f"-{digits}e-999"): ("", 3, Decimal("-100.00")),
+        template % ("", f"-{digits}", f"1e{digits}"): ("", None, None),
+    }
+    malformed = template % ("", f"0{digits}", 1)
+    rows = bronze_rows(route(messages_of(spark, [*values, malformed], PRODUCTS.topic), registry), PRODUCTS)
+    found = rows["_offset", "item_id", "product_name", "quantity", "unit_price"]
+    assert_same_rows(found, [(offset, 1, *fields) for offset, fields in enumerate(values.values())])
+
+
+def test_dead_letters_keep_their_bytes_and_carry_reason_and_origin_in_headers(spark, registry):
     letters = dead_letters(route(messages_of(spark, [None, b"\xff", *OPERATIONS]), registry)).orderBy("msg_offset")
+    origins = [(ORIGIN_HEADER, b"0:%d:1734696000000000" % offset) for offset in (0, 1)]
     assert [(row.topic, row.msg_value, row.headers) for row in letters.collect()] == [
-        ("dlq.cdc.APP.ORDERS", b"", [(REASON_HEADER, b"null message value")]),
-        ("dlq.cdc.APP.ORDERS", b"\xff", [(REASON_HEADER, b"ParseError: invalid UTF-8")]),
+        ("dlq.cdc.APP.ORDERS", b"", [(REASON_HEADER, b"null message value"), origins[0]]),
+        ("dlq.cdc.APP.ORDERS", b"\xff", [(REASON_HEADER, b"ParseError: invalid UTF-8"), origins[1]]),
     ]
 
 

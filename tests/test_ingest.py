@@ -13,11 +13,10 @@ from pyspark.errors import StreamingQueryException
 
 from changelake.sources.bronze import read_landed
 from changelake.sources.dataset import Dataset
-from changelake.sources.parquet import SourceUnavailable
 from changelake.sources.topics import FileTopics
 from changelake.streaming.archive import DeadLetterArchive, dead_letter_archive_stream
 from changelake.streaming.ingest import BronzeIngest
-from changelake.streaming.jobs import drain, supervise
+from changelake.streaming.jobs import Waits, drain, supervise
 from changelake.tables import CUSTOMERS, ORDERS
 from tests import brute_force
 from tests.building import add_file, letter, message
@@ -83,7 +82,7 @@ def test_the_ingest_waits_for_its_source_and_writes_what_is_pending_when_stopped
 
     stop = threading.Event()
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(supervise, new_ingest(), stop, interval_seconds=86_400, retry_seconds=0.1)
+        running = pool.submit(supervise, new_ingest(), stop, interval_seconds=86_400, waits=Waits(other=0.1))
         try:
             wait_until(lambda: "unavailable" in caplog.text)
             Path(add_file(inbox.with_name("arriving"), "cdc_messages", [message(ORDER, 0)])).rename(inbox)
@@ -111,13 +110,6 @@ def test_a_planned_stop_lets_the_batch_in_hand_finish(new_ingest, inbox):
     assert_same_rows(destinations(ingest), [(0, "bronze")])
 
 
-def test_a_registry_outage_holds_up_the_batch_instead_of_rejecting_it(new_ingest, inbox, registry):
-    add_file(inbox, "cdc_messages", [message(ORDER, 0)])
-    with mock.patch("changelake.streaming.ingest.read_registry", side_effect=[SourceUnavailable("down"), registry]):
-        supervise(new_ingest(), threading.Event(), interval_seconds=None, retry_seconds=0)
-    assert_same_rows(destinations(new_ingest()), [(0, "bronze")])
-
-
 def test_the_archive_holds_every_letter_as_readable_text(spark, data_dir):
     archived = dead_letter_archive_stream(spark, data_dir)
     assert_same_rows(archived.drop("archived_at"), brute_force.archived_letters(data_dir))

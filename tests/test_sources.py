@@ -2,10 +2,10 @@
 
 import io
 import json
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from types import SimpleNamespace
-from urllib.error import URLError
+from urllib.error import HTTPError, URLError
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -17,7 +17,7 @@ from changelake.session import configured, object_store_settings, side_by_side,
 from changelake.sources import registry as registries
 from changelake.sources.bronze import read_all_bronze, read_bronze
 from changelake.sources.extracts import read_extract
-from changelake.sources.mixed_schemas import read_mixed_bronze
+from changelake.sources.mixed_schemas import read_mixed_bronze, uniform_paths
 from changelake.sources.parquet import SourceUnavailable
 from changelake.sources.topics import FileTopics, KafkaTopics, from_kafka, open_topics, to_kafka
 from changelake.tables import CHANGE_TOPICS, LINKS, ORDERS, PRODUCTS
@@ -37,6 +37,18 @@ def test_a_time_span_leaves_the_other_hourly_folders_unopened(spark, tmp_path):
     assert_same_rows(found.select("_offset"), [(10,)])
 
 
+def test_a_time_span_lists_only_its_own_hours(spark, tmp_path):
+    times = [datetime(2024, 12, 31) + timedelta(hours=9 * step) for step in range(-6, 9)]
+    for offset, at in enumerate(times):
+        add_file(tmp_path / f"{at:year=%Y/month=%m/day=%d/hour=%H}", "bronze_orders", [change("c", offset, at)])
+    add_file(tmp_path, "bronze_orders", [change("c", 99, times[5])])
+    spans = [(times[3], times[12], range(3, 12)), (None, times[6], range(6)), (times[5], None, range(5, 15))]
+    for since, before, offsets in spans:
+        found = read_bronze(spark, str(tmp_path), ORDERS, since, before)
+        assert_same_rows(found.select("_offset"), [(offset,) for offset in (*offsets, 99)])
+        assert len(found.inputFiles()) <= len(offsets) + 2
+
+
 def test_a_table_without_files_is_empty_but_a_missing_bronze_folder_is_an_error(spark, tmp_path):
     assert read_all_bronze(spark, str(tmp_path))[ORDERS].isEmpty()
     with pytest.raises(FileNotFoundError):
@@ -67,12 +79,33 @@ def test_files_with_schemas_inferred_from_their_rows_are_read_as_one_table(spark
     )
 
 
-def test_schemas_come_from_a_registry_service(spark, monkeypatch):
-    entry = {"subject": "cdc.APP.ORDERS-value", "version": 2, "id": 7, "schema": '"long"'}
-    answers = {"http://registry.example/schemas?subjectPrefix=cdc.APP.&deleted=true": [entry, entry]}
-    monkeypatch.setattr(registries, "urlopen", lambda url, timeout: io.StringIO(json.dumps(answers[url])))
+def test_only_a_folder_that_mixes_layouts_has_its_files_named(spark, tmp_path):
+    columns = {"old/a/1": "x", "old/a/2": "x", "old/b/1": "x", "new[1]/1": "y", "mixed/1": "x", "mixed/2": "y"}
+    for name, column in columns.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(pa.table({column: [1]}), tmp_path / f"{name}.parquet")
+    named = sorted(row.found.removeprefix(f"file:{tmp_path}/") for row in uniform_paths(spark, str(tmp_path)))
+    assert named == ["mixed/1.parquet", "mixed/2.parquet", "new[1]", "old"]
+    assert read_mixed_bronze(spark, str(tmp_path), PRODUCTS).count() == 6
+
+
+def test_schemas_come_from_a_registry_service_by_id_or_page_by_page(spark, monkeypatch):
+    subject = "cdc.APP.ORDERS-value"
+    entries = [{"subject": subject, "version": n, "id": 6 + n, "schema": f'"type {n}"'} for n in (1, 2, 3)]
+    listing = "schemas?subjectPrefix=cdc.APP.&deleted=true&offset={}&limit=2"
+    answers = {listing.format(at): entries[at : at + 2] for at in (0, 2, 3)} | {"schemas/ids/7": entries[0]}
+
+    def answer(url, timeout):
+        if (resource := url.removeprefix("http://registry.example/")) not in answers:
+            raise HTTPError(url, 404, "not found", None, None)
+        return io.StringIO(json.dumps(answers[resource]))
+
+    monkeypatch.setattr(registries, "urlopen", answer)
+    monkeypatch.setattr(registries, "_PAGE_SCHEMAS", 2)
+    service = registries.open_registry(spark, "http://registry.example/")
+    assert (service.schema(7), service.schema(99)) == ('"type 1"', None)
     found = registries.read_registry(spark, "http://registry.example/")
-    assert_same_rows(found, [(7, "cdc.APP.ORDERS-value", 2, '"long"')])
+    assert_same_rows(found, [(6 + n, "cdc.APP.ORDERS-value", n, f'"type {n}"') for n in (1, 2, 3)])
 
 
 def test_an_unreachable_registry_is_an_outage(spark, monkeypatch):
@@ -107,9 +140,11 @@ def test_a_broker_is_read_from_the_start_with_headers_and_credentials_from_the_e
         "subscribe": "cdc.APP.CUSTOMERS,cdc.APP.ORDERS",
         "startingOffsets": "earliest",
         "includeHeaders": "true",
+        "failOnDataLoss": "true",
         "maxOffsetsPerTrigger": "500",
     }
     assert topics.read_options(CHANGE_TOPICS[:2], batch_size=500).items() >= expected.items()
+    assert open_topics("kafka://a.example", fail_on_data_loss=False).read_options([])["failOnDataLoss"] == "false"
 
 
 def test_broker_records_become_messages_and_back(spark):
@@ -119,7 +154,7 @@ def test_broker_records_become_messages_and_back(spark):
         "headers array<struct<key: string, value: binary>>",
     )
     assert_same_rows(from_kafka(records), [(ORDERS.topic, 2, 9, NOON, b"k", b"v", None)])
-    assert_same_rows(to_kafka(from_kafka(records)), [(ORDERS.topic, b"k", b"v", [("origin", b"2:9")])])
+    assert_same_rows(to_kafka(from_kafka(records)), [(ORDERS.topic, b"k", b"v", None)])
 
 
 def test_messages_published_later_get_greater_offsets(spark, tmp_path):
