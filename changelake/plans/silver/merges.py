@@ -18,7 +18,6 @@ from changelake.functions.times import as_utc, instant
 from changelake.operators.frames import join_null_safe, union_all
 from changelake.operators.latest import first_per_key, live, newest
 from changelake.operators.routing import bronze_rows, route
-from changelake.operators.skew import cluster_unless_hot, has_hot_key
 from changelake.plans.silver.models import (
     STATUS_KEY,
     history_columns,
@@ -27,8 +26,9 @@ from changelake.plans.silver.models import (
     with_order_created_at,
 )
 from changelake.sinks.keyed import KeyedTable
+from changelake.sinks.late_hours import LateHours
 from changelake.sinks.stored import HighWaterMark
-from changelake.sources.bronze import read_bronze
+from changelake.sources.bronze import read_bronze, read_hours
 from changelake.sources.dataset import EXTRACT_TIME, Dataset
 from changelake.tables import CUSTOMERS, DELETE, ORDERS, POSITION, PRODUCTS, Table
 from changelake.workspace import cached, new_workspace
@@ -37,13 +37,14 @@ from changelake.workspace import cached, new_workspace
 def merge_newest(stored: KeyedTable, changes: DataFrame) -> DataFrame:
     """Apply inserts, updates and deletes to ``stored``, and return the changes that took effect.
 
-    On a full tie the change beats the stored row. ``changes`` is read more than once.
+    On a full tie the change beats the stored row. ``changes`` is read once.
     """
     if not stored.exists():
         return stored.replace(newest(changes, stored.keys))
-    contenders = union_all([changes, stored.versions_near(changes)])
-    winners = first_per_key(contenders, stored.keys, [*map(F.desc, POSITION), F.desc_nulls_first("_file")])
-    return stored.upsert(winners.where("_file IS NULL").drop("_file"))
+    with cached(newest(changes, stored.keys)) as batch:
+        contenders = union_all([batch, stored.versions_of(batch)])
+        winners = first_per_key(contenders, stored.keys, [*map(F.desc, POSITION), F.desc_nulls_first("_file")])
+        return stored.upsert(winners.where("_file IS NULL").drop("_file"))
 
 
 def read_state(stored: KeyedTable, table: Table) -> DataFrame:
@@ -54,8 +55,7 @@ def read_state(stored: KeyedTable, table: Table) -> DataFrame:
 def merge_and_describe(stored: KeyedTable, changes: DataFrame, table: Table) -> DataFrame:
     """Merge ``changes``, and return the silver rows with the ``merge_action`` that each one saw."""
     was_live = live(stored.read()).selectExpr(*table.key, "true AS was_live")
-    with cached(changes.select(*table.bronze_columns)) as incoming:
-        applied = merge_newest(stored, incoming).select(*table.key)
+    applied = merge_newest(stored, changes.select(*table.bronze_columns)).select(*table.key)
     actions = join_null_safe(applied, was_live, table.key, "left").selectExpr(
         *table.key, "IF(was_live, 'updated', 'inserted') AS action"
     )
@@ -72,29 +72,26 @@ def resync(stored: KeyedTable, snapshot: DataFrame, taken_at: datetime) -> None:
     lost_deletes = live(stored.read()).join(snapshot, stored.keys, "left_anti").select(*stored.keys)
     changes = union_all([snapshot.withColumn("_op", F.lit("r")), lost_deletes.withColumn("_op", F.lit(DELETE))])
     place = {"_partition": F.lit(None).cast("int"), "_offset": F.lit(None).cast("bigint")}
-    with cached(changes.withColumns({"_ingested_at": instant(taken_at), **place})) as stamped:
-        merge_newest(stored, stamped)
+    merge_newest(stored, changes.withColumns({"_ingested_at": instant(taken_at), **place}))
 
 
-def merge_history(stored: KeyedTable, bronze_orders: DataFrame) -> None:
-    """Merge order changes into a stored status history.
+def merge_history(stored: KeyedTable, bronze_orders: DataFrame) -> DataFrame:
+    """Merge order changes, which are read once, into a stored status history.
 
-    Written are the new and replaced statuses, and older rows whose ``order_created_at`` moves.
+    Written and returned are the new and replaced statuses, and older rows whose ``order_created_at`` moves.
     """
-    changes = live(bronze_orders).select(*ORDERS.bronze_columns)
+    statuses = status_changes(bronze_orders.select(*ORDERS.bronze_columns))
     if not stored.exists():
-        stored.replace(with_order_created_at(status_changes(cluster_unless_hot(changes, "order_id"))))
-        return
-    known = stored.versions_near(changes).withColumnRenamed("order_created_at", "stored_created_at")
-    # Orders have a few stored rows each, so only a hot one among the changes needs thinning out.
-    thinned = status_changes(changes) if has_hot_key(changes, ["order_id"]) else changes
-    contenders = union_all([thinned, known]).repartition("order_id")
-    winners = first_per_key(contenders, STATUS_KEY, [*map(F.desc, POSITION), F.desc_nulls_last("_file")])
-    stored.upsert(
-        with_order_created_at(winners)
-        .where("_file IS NULL OR NOT (order_created_at <=> stored_created_at)")
-        .drop("_file", "stored_created_at")
-    )
+        return stored.replace(with_order_created_at(statuses.repartitionByRange("order_id")))
+    with cached(statuses) as batch:
+        known = stored.versions_of(batch).withColumnRenamed("order_created_at", "stored_created_at")
+        contenders = union_all([batch, known]).repartition("order_id")
+        winners = first_per_key(contenders, STATUS_KEY, [*map(F.desc, POSITION), F.desc_nulls_last("_file")])
+        return stored.upsert(
+            with_order_created_at(winners)
+            .where("_file IS NULL OR NOT (order_created_at <=> stored_created_at)")
+            .drop("_file", "stored_created_at")
+        )
 
 
 def read_history(stored: KeyedTable) -> DataFrame:
@@ -110,23 +107,29 @@ class IncrementalOrders:
         self.bronze_path = bronze_path
         self.table = KeyedTable(spark, f"{location}/history", STATUS_KEY)
         self.position = HighWaterMark(spark, f"{location}/position")
+        self._seen_notes = f"{location}/late-hours"
 
     def advance(self, before: datetime | None = None) -> None:
         """Merge what was ingested from the position reached up to ``before``, or else to the end.
 
-        Where bronze is stamped with message times, rows can land behind the position. Keep
-        ``before`` far enough in the past for them, or :meth:`backfill` them later.
+        The earlier hours that a replay has added rows to are merged as well. Where bronze is stamped
+        with message times, the ingest too can land rows behind the position. Keep ``before`` far
+        enough in the past for those, or :meth:`backfill` them later.
         """
-        since = self.position.read()
-        if before and since and as_utc(before) <= since:
+        since, late = self.position.read(), LateHours(self.spark, self.bronze_path)
+        notes = late.unseen(self._seen_notes)
+        if before and since and as_utc(before) <= since and not notes:
             return
         rows = read_bronze(self.spark, self.bronze_path, ORDERS, since, before)
-        merge_history(self.table, rows)
-        reached = before or rows.agg(F.max("_ingested_at")).first()[0]
-        if reached:
+        if since and notes:
+            passed_hours = [hour for hour in late.hours_in(notes) if hour < since]
+            rows = rows.union(read_hours(self.spark, self.bronze_path, ORDERS, passed_hours))
+        written = merge_history(self.table, rows)
+        if reached := before or written.agg(F.max("_ingested_at")).first()[0]:
             self.position.advance(reached)
+        late.mark_seen(self._seen_notes, notes)
 
-    def backfill(self, since: datetime, before: datetime) -> None:
+    def backfill(self, since: datetime, before: datetime | None = None) -> None:
         """Merge a past span of ingestion time again, leaving the position as it is."""
         merge_history(self.table, read_bronze(self.spark, self.bronze_path, ORDERS, since, before))
 

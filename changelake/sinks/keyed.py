@@ -16,16 +16,17 @@ from changelake.sinks.stored import StoredTable
 class KeyedTable(StoredTable):
     """A base and the patches written since, each of which appears whole or not at all.
 
-    The first of ``keys`` is an id.
+    The first of ``keys`` is an id. Rows that fail the SQL condition ``lasting`` only serve to cancel
+    earlier ones, and are left out of each new base.
     """
 
     MAX_PATCHES = 16
     MAX_ID_RANGES = 32
-    MAX_BROADCAST_IDS = 200_000
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], lasting: str = "true"):
         super().__init__(spark, path)
         self.keys = list(keys)
+        self.lasting = lasting
 
     def read(self) -> DataFrame:
         """All rows. While the patches are small, Spark broadcasts their keys and the base isn't shuffled."""
@@ -35,26 +36,24 @@ class KeyedTable(StoredTable):
         unchanged = join_null_safe(self._scan(base), self._scan(*patches), self.keys, "left_anti")
         return unchanged.unionByName(self._fold(patches))
 
-    def versions_near(self, changes: DataFrame) -> DataFrame:
-        """All stored versions of the ids in ``changes``, and perhaps others, each with its ``_file``.
+    def versions_of(self, changes: DataFrame) -> DataFrame:
+        """All stored versions of the ids in the cached ``changes``, each with its ``_file``.
 
         Ids grow over time and recent rows change most, so the ids of a batch tend to lie in a few
-        ranges, outside of which Parquet statistics skip the data. A batch that is small enough to
-        broadcast also filters the rows inside them.
+        ranges, outside of which Parquet statistics skip the sorted files. Spark knows the size of a
+        cached batch, and broadcasts its ids if they are few.
         """
         ids, versions = F.col(self.keys[0]), self._versions(self.folders())
-        extent = F.min(ids).alias("low"), F.max(ids).alias("high"), F.count("*").alias("rows")
+        extent = F.min(ids).alias("low"), F.max(ids).alias("high")
         ranges = changes.groupBy(F.shiftright(ids, 24)).agg(*extent).take(self.MAX_ID_RANGES + 1)
-        touched = changes.select(F.zeroifnull(ids).alias("_touched")).distinct()
-        is_touched = F.zeroifnull(ids) == F.col("_touched")
-        if len(ranges) > self.MAX_ID_RANGES:
-            return versions.join(touched, is_touched, "left_semi")
-
-        within = [ids.isNull() if one.low is None else ids.between(one.low, one.high) for one in ranges]
-        versions = versions.where(any_of(within))
-        if sum(one.rows for one in ranges) > self.MAX_BROADCAST_IDS:
-            return versions
-        return versions.join(F.broadcast(touched), is_touched, "left_semi")
+        if len(ranges) <= self.MAX_ID_RANGES:
+            within = [ids.isNull() if one.low is None else ids.between(one.low, one.high) for one in ranges]
+            versions = versions.where(any_of(within))
+        return join_null_safe(versions, changes.select(ids), self.keys[:1], "left_semi")
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Write a new base, in which each file covers a range of ids of its own."""
+        return super().replace(rows.where(self.lasting).orderBy(self.keys[0]))
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or replace ``rows``, at most one per key, and return them as stored."""

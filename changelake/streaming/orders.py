@@ -7,14 +7,13 @@ to remember lies on disk, and a batch reads only the part that concerns it.
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake import files
-from changelake.functions.times import elapsed
-from changelake.operators.latest import live, running_newest
+from changelake.functions.times import elapsed, instant
+from changelake.operators.latest import live, newest, running_newest
 from changelake.operators.skew import look_up
 from changelake.plans.marts.products import ORDER_VALUE
 from changelake.plans.silver.models import FULL_NAME, current_state
@@ -25,15 +24,15 @@ from changelake.sources.dataset import Dataset
 from changelake.sources.parquet import scan_or_empty
 from changelake.streaming.jobs import BronzeJob, drain
 from changelake.streaming.totals import RunningTotals
-from changelake.tables import CUSTOMERS, OPEN_STATUSES, ORDERS, POSITION, PRODUCTS, Table
-from changelake.workspace import cached, new_workspace
+from changelake.tables import CUSTOMERS, DELETE, OPEN_STATUSES, ORDERS, POSITION, PRODUCTS, Table
+from changelake.workspace import cached, materialize, new_workspace
 
 
 class RedeliveryFilter(BronzeJob):
     """Append each change once, however often and however late it lands again.
 
-    The output is the memory. It is laid out by ranges of offsets, so a batch is compared only with
-    the ranges it touches.
+    The output is the memory. It is laid out by topic partition and range of offsets, and has a digest
+    of each change. So a batch reads three narrow columns, of just the ranges it touches.
     """
 
     def __init__(self, spark: SparkSession, bronze_path: str, location: str, table: Table = ORDERS):
@@ -42,7 +41,10 @@ class RedeliveryFilter(BronzeJob):
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         changes = batch.drop("_ingested_at").distinct()
-        append_once(changes, self.output, {"offset_range": F.shiftright("_offset", 20)}, changes.columns)
+        content = F.to_json(F.array(*[F.col(name).cast("string").cast("binary") for name in changes.columns]))
+        folders = {"topic_partition": F.col("_partition"), "offset_range": F.shiftright("_offset", 20)}
+        digested = changes.withColumn("_digest", F.unhex(F.sha2(content, 256)))
+        append_once(digested, self.output, folders, ["_partition", "_offset", "_digest"])
 
     def read(self) -> DataFrame:
         return scan_or_empty(self.spark, self.output, self.table.bronze_schema).drop("_ingested_at")
@@ -62,7 +64,7 @@ class StatusCounts(BronzeJob):
         return changes.select("order_id", "order_status", units.alias("units"), "_op", *POSITION)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self._moves(batch)) as moves:
+        with cached(newest(batch, ORDERS.key)) as changes, cached(self._moves(changes)) as moves:
             entering = live(moves.select("now.*")).selectExpr("order_status", "1L AS order_count", "units")
             leaving = live(moves.select("was.*")).selectExpr("order_status", "-1L", "-units")
             # The counts go first: once the orders are stored, they no longer look moved.
@@ -76,7 +78,7 @@ class StatusCounts(BronzeJob):
         """The orders that ``batch`` moves, with their newest change as it ``was`` and is ``now``."""
         changes = batch.withColumn("_file", F.lit(None).cast("string"))
         if self.orders.exists():
-            changes = changes.unionByName(self.orders.versions_near(batch))
+            changes = changes.unionByName(self.orders.versions_of(batch))
         change = F.struct(*POSITION, "_op", "order_status", "units")
         return (
             changes.groupBy("order_id")
@@ -89,8 +91,8 @@ class StuckOrders(BronzeJob):
     """Keep a table of the open orders that haven't changed for ``patience``.
 
     The clock is the latest ingestion time of any row, so the changes of other orders raise the
-    alert for one that gets none. The state store knows the newest change of every order, but a
-    batch revisits only the open ones, however many have been closed.
+    alert for one that gets none. The state store knows the newest change of every order. A batch
+    writes only the orders that it has changed, and those whose patience has run out since.
     """
 
     output_mode = "update"
@@ -100,8 +102,7 @@ class StuckOrders(BronzeJob):
         super().__init__(spark, bronze_path, location, ORDERS)
         self.patience = patience
         self.clock = StoredTable(spark, f"{location}/clock")
-        self.open_orders = StoredTable(spark, f"{location}/open")
-        self.alerts = StoredTable(spark, f"{location}/alerts")
+        self.orders = KeyedTable(spark, f"{location}/orders", ORDERS.key, lasting="is_open")
 
     def stream(self) -> DataFrame:
         changes = super().stream().select("order_id", "customer_id", "order_status", "_op", *POSITION)
@@ -109,62 +110,66 @@ class StuckOrders(BronzeJob):
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            clock, open_orders = self._advance_clock(batch), self._update_open_orders(batch)
-        self.alerts.replace(
-            open_orders.withColumn("now", clock.scalar())
-            .where(F.col("now") - F.col("last_seen_at") >= self.patience)
-            .withColumn("idle_hours", elapsed("HOUR", "last_seen_at", "now"))
-            .drop("now")
-        )
+            is_stuck = F.col("is_open") & (F.col("last_seen_at") <= instant(self._advance_clock(batch)) - self.patience)
+            is_open = (F.col("_op") != DELETE) & F.col("order_status").isin(*OPEN_STATUSES).eqNullSafe(True)
+            rows = batch.where("order_id IS NOT NULL").select(
+                "order_id",
+                "customer_id",
+                "order_status",
+                F.col("_ingested_at").alias("last_seen_at"),
+                is_open.alias("is_open"),
+            )
+            if self.orders.exists():
+                overdue = self.orders.read().where(is_stuck & ~F.col("is_alerted")).drop("is_alerted")
+                rows = rows.unionByName(overdue.join(batch, "order_id", "left_anti"))
+            self.orders.upsert(rows.withColumn("is_alerted", is_stuck))
 
     def read(self) -> DataFrame:
-        return self.alerts.read()
+        alerts = self.orders.read().where("is_alerted").withColumn("now", self.clock.read().scalar())
+        idle_hours = elapsed("HOUR", "last_seen_at", "now").alias("idle_hours")
+        return alerts.select("order_id", "customer_id", "order_status", "last_seen_at", idle_hours)
 
-    def _advance_clock(self, changed: DataFrame) -> DataFrame:
+    def _advance_clock(self, changed: DataFrame) -> datetime:
         times = changed.select("_ingested_at")
         if self.clock.exists():
             times = times.union(self.clock.read())
-        return self.clock.replace(times.agg(F.max("_ingested_at").alias("now")))
-
-    def _update_open_orders(self, changed: DataFrame) -> DataFrame:
-        open_orders = (
-            live(changed)
-            .where(F.isnotnull("order_id") & F.col("order_status").isin(*OPEN_STATUSES))
-            .selectExpr("order_id", "customer_id", "order_status", "_ingested_at AS last_seen_at")
-        )
-        if self.open_orders.exists():
-            open_orders = open_orders.union(self.open_orders.read().join(changed, "order_id", "left_anti"))
-        return self.open_orders.replace(open_orders)
+        return self.clock.replace(times.agg(F.max("_ingested_at").alias("now"))).first().now or datetime.max
 
 
 class EnrichedOrders(BronzeJob):
     """Append each new order with the name of its customer and the name and price of its product.
 
-    ``silver`` gives the current rows of a table. It is asked for each batch, so that customers who
-    sign up while the stream runs are found.
+    ``silver`` gives the stored current rows of a table. It is asked for each batch, so that customers
+    who sign up while the stream runs are found. Equal orders may land twice, so an order is known
+    by its place in the bronze files.
     """
 
+    _ORDER = "order_id long, customer_id long, product_item_id long, ordered_quantity int, _ingested_at timestamp_ntz"
+    _DETAILS = "full_name string, product_name string, unit_price decimal(10,2), order_value decimal(38,2)"
+
     def __init__(self, spark: SparkSession, bronze_path: str, location: str, silver: Callable[[Table], DataFrame]):
         super().__init__(spark, bronze_path, location, ORDERS)
         self.silver = silver
         self.output = f"{location}/orders"
 
     def stream(self) -> DataFrame:
+        order = "order_id", "customer_id", "product_item_id", "ordered_quantity", "_ingested_at"
         inserts = super().stream().where("_op = 'c'")
-        return inserts.select("order_id", "customer_id", "product_item_id", "ordered_quantity", "_ingested_at")
+        return inserts.selectExpr(*order, "_metadata.file_path AS _file", "_metadata.row_index AS _row")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        output = StoredTable(self.spark, f"{self.output}/batch-{batch_id}")
-        if output.exists():
-            return
         customers = self.silver(CUSTOMERS).selectExpr("customer_id", FULL_NAME)
         products = self.silver(PRODUCTS).selectExpr("item_id AS product_item_id", "product_name", "unit_price")
-        enriched = look_up(look_up(batch, customers, "customer_id"), products, "product_item_id")
-        output.replace(enriched.selectExpr(*batch.columns, "full_name", "product_name", "unit_price", ORDER_VALUE))
+        with cached(batch):
+            enriched = batch
+            for details, key in ((customers, "customer_id"), (products, "product_item_id")):
+                # Narrowed to the ids of a small batch as it is scanned, a large table isn't shuffled.
+                enriched = look_up(enriched, details.join(batch.select(key).distinct(), key, "left_semi"), key)
+            rows = enriched.selectExpr(*batch.columns, "full_name", "product_name", "unit_price", ORDER_VALUE)
+            append_once(rows, self.output, {"batch": F.lit(batch_id)}, ["_file", "_row"], self.resumed)
 
     def read(self) -> DataFrame:
-        batches = [StoredTable(self.spark, f"{self.output}/{name}") for name in files.names_in(self.spark, self.output)]
-        return self.spark.read.parquet(*[folder for batch in batches for folder in batch.folders()])
+        return scan_or_empty(self.spark, self.output, f"{self._ORDER}, {self._DETAILS}")
 
 
 def stream_redelivery_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,11 +195,15 @@ def stream_stuck_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_orders_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the bronze orders, and return the new ones with their customers and products."""
-    data = Dataset(spark, data_dir)
-
-    def silver(table: Table) -> DataFrame:
-        return current_state(data.bronze(table), table)
-
-    job = EnrichedOrders(spark, data.bronze_path(ORDERS), new_workspace(spark, "enriched-orders"), silver)
+    data, location = Dataset(spark, data_dir), new_workspace(spark, "enriched-orders")
+    needed = {
+        CUSTOMERS: ["customer_id", "first_name", "last_name"],
+        PRODUCTS: ["item_id", "product_name", "unit_price"],
+    }
+    silver = {
+        table: materialize(current_state(data.bronze(table), table).select(columns), f"{location}/{table.name}")
+        for table, columns in needed.items()
+    }
+    job = EnrichedOrders(spark, data.bronze_path(ORDERS), location, silver.get)
     drain(job)
     return job.read()

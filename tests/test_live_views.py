@@ -103,3 +103,14 @@ def test_an_alert_is_raised_by_the_changes_of_other_orders_and_cleared_by_a_move
     assert alerts_after(0, order_id=1, order_status="PENDING") == []
     assert alerts_after(48, order_id=None, order_status="PENDING") == [(1, 48)]
     assert alerts_after(20, order_id=1, order_status="PROCESSING") == []
+
+
+def test_a_small_batch_writes_only_the_orders_that_it_changes_or_makes_overdue(spark, tmp_path):
+    job = orders.StuckOrders(spark, str(tmp_path / "input"), str(tmp_path / "view"))
+    placed = [change("c", minute, order_id=minute, order_status="PENDING") for minute in range(48 * 60 + 10)]
+    for rows in (placed, [change("u", len(placed) + 1, order_id=3, order_status="DELIVERED")]):
+        add_file(tmp_path / "input", "bronze_orders", rows)
+        drain(job)
+    written = spark.read.parquet(job.orders.folders()[-1])
+    assert_same_rows(written["order_id", "is_alerted"], [(3, False), (10, True), (11, True)])
+    assert_same_rows(job.read().select("order_id"), [(order,) for order in range(12) if order != 3])
