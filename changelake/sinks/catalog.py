@@ -6,25 +6,36 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changelake import files
 from changelake.sinks.stored import StoredTable
+from changelake.workspace import is_workspace
 
 DEFAULT_SCHEMA = "silver"
 
 
 class Schema:
-    """A catalog schema whose tables keep their files below ``location``."""
+    """A catalog schema whose tables keep their files below ``location``.
+
+    A catalog that outlasts the session is never pointed at scratch folders.
+    """
 
     def __init__(self, spark: SparkSession, location: str, name: str = DEFAULT_SCHEMA):
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory" and is_workspace(spark, location):
+            raise ValueError(f"This would point the shared schema {name} at scratch files. Run it without a metastore.")
         self.spark = spark
         self.location = files.qualified(spark, location)
         self.name = name
+        self._tables: dict[str, StoredTable] = {}
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(name)} LOCATION {_literal(self.location)}")
 
+    def stored(self, table_name: str) -> StoredTable:
+        """The files of a table, which need not exist yet."""
+        return self._tables.setdefault(table_name, StoredTable(self.spark, f"{self.location}/{table_name}"))
+
     def publish(self, table_name: str, rows: DataFrame) -> DataFrame:
         """Replace a table by ``rows``, and return it.
 
         The name moves to the new files once they are complete, so readers never see part of them.
         """
-        stored = StoredTable(self.spark, f"{self.location}/{table_name}")
+        stored = self.stored(table_name)
         written = stored.replace(rows)
         self._point(table_name, stored.location(), written)
         return written
@@ -32,7 +43,7 @@ class Schema:
     def attach(self) -> None:
         """Make the tables that other sessions have published here known to this one."""
         for table_name in files.names_in(self.spark, self.location):
-            stored = StoredTable(self.spark, f"{self.location}/{table_name}")
+            stored = self.stored(table_name)
             if stored.exists():
                 self._point(table_name, stored.location(), stored.read())
 

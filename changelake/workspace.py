@@ -13,13 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 def new_workspace(spark: SparkSession, job: str) -> str:
     """The path of a fresh folder below ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
+    if not _root(spark):
         if context.master != "local" and not context.master.startswith("local["):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="changelake-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/changelake/{job}-{uuid.uuid4().hex}"
+    return f"{_root(spark)}/{job}-{uuid.uuid4().hex}"
+
+
+def is_workspace(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` lies in a folder from :func:`new_workspace`."""
+    root = _root(spark)
+    return bool(root) and path.startswith(f"{root}/")
 
 
 def materialize(rows: DataFrame, path: str) -> DataFrame:
@@ -36,3 +40,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _root(spark: SparkSession) -> str | None:
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return shared and f"{shared.rstrip('/')}/changelake"

@@ -1,18 +1,21 @@
 """Writes must be safe to repeat and to interrupt."""
 
 from datetime import datetime
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from changelake.session import configured
 from changelake.sinks.appends import append_bronze
 from changelake.sinks.catalog import Schema
 from changelake.sinks.keyed import KeyedTable
 from changelake.sinks.stored import HighWaterMark, StoredTable
 from changelake.sources.bronze import read_landed
 from changelake.tables import ORDERS
+from changelake.workspace import new_workspace
 from tests.building import change, to_frame
 from tests.comparing import assert_same_rows
 
@@ -89,17 +92,25 @@ def test_upserts_survive_compaction_and_interruption(spark, tmp_path, monkeypatc
     assert Path(table.location()).name.startswith("0000000001") == (base_rows > 1)
 
 
-@pytest.mark.parametrize("limit", [None, "MAX_ID_RANGES", "MAX_BROADCAST_IDS"])
-def test_all_versions_of_the_changed_ids_are_found_beyond_each_limit(spark, tmp_path, monkeypatch, limit):
-    if limit:
-        monkeypatch.setattr(KeyedTable, limit, 1)
+@pytest.mark.parametrize("ranges", [1, KeyedTable.MAX_ID_RANGES])
+def test_just_the_versions_of_the_changed_ids_are_found(spark, tmp_path, monkeypatch, ranges):
+    monkeypatch.setattr(KeyedTable, "MAX_ID_RANGES", ranges)
     table = KeyedTable(spark, str(tmp_path), ["id"])
     table.upsert(pairs(spark, {None: "a", 1: "a", 2**40: "a", 2**50: "a"}))
     table.upsert(pairs(spark, {1: "b"}))
-    found = table.versions_near(pairs(spark, dict.fromkeys([None, 1, 2**50, 2**60], "new")))
+    found = table.versions_of(pairs(spark, dict.fromkeys([None, 1, 2**50, 2**60], "new")))
     assert_same_rows(found.drop("_file"), [(None, "a"), (1, "a"), (1, "b"), (2**50, "a")])
 
 
+def test_a_large_batch_too_leaves_untouched_ids_out_and_base_files_cover_disjoint_ranges(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.upsert(spark.range(600_000).repartition(4))
+    assert table.versions_of(spark.range(0, 600_000, 2)).count() == 300_000
+    extents = [pq.read_metadata(file).row_group(0).column(0).statistics for file in sorted(tmp_path.rglob("*.parquet"))]
+    assert len(extents) > 1 and all(earlier.max < later.min for earlier, later in pairwise(extents))
+
+
 def test_a_high_water_mark_never_moves_back(spark, tmp_path):
     mark = HighWaterMark(spark, str(tmp_path / "mark"))
     assert mark.read() is None
@@ -128,3 +139,15 @@ def test_a_table_whose_files_are_gone_can_be_published_again(spark, tmp_path):
     spark.sql(f"CREATE TABLE restored.things (id bigint) USING parquet LOCATION '{tmp_path}/gone'")
     schema.publish("things", spark.range(3))
     assert spark.table("restored.things").count() == 3
+
+
+def test_a_lasting_catalog_is_never_pointed_at_scratch_files(spark, tmp_path, monkeypatch):
+    setting = type(spark.conf).get
+
+    def with_metastore(conf, key, *default):
+        return "hive" if key == "spark.sql.catalogImplementation" else setting(conf, key, *default)
+
+    monkeypatch.setattr(type(spark.conf), "get", with_metastore)
+    Schema(spark, str(tmp_path), "lasting")
+    with pytest.raises(ValueError, match="scratch"):
+        Schema(spark, new_workspace(spark, "silver"), "lasting")
