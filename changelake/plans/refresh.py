@@ -4,21 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.functions import wire
 from changelake.lake import Lake
-from changelake.operators.frames import stack, union_all
+from changelake.operators.frames import union_all
+from changelake.plans.bronze.load import landed_rows, whole_bronze
 from changelake.plans.quality.checks import run_checks
-from changelake.plans.silver.models import deciding_changes, rebuild
+from changelake.plans.silver.models import publish_silver
+from changelake.session import side_by_side
 from changelake.sinks.catalog import DEFAULT_SCHEMA, Schema
-from changelake.sources.bronze import read_landed
 from changelake.sources.dataset import Dataset
 from changelake.streaming.archive import DeadLetterArchive
 from changelake.streaming.ingest import BronzeIngest
 from changelake.streaming.jobs import drain
-from changelake.tables import TABLES, Table
+from changelake.tables import ORDERS, TABLES, Table
 from changelake.workspace import new_workspace
 
 
@@ -39,34 +40,40 @@ def refresh(
     if ingest.rejects.exists(spark):
         drain(archive)
 
-    landed = {table: read_landed(spark, lake.bronze(table), table) for table in TABLES}
-    bronze = landed | {table: union_all([landed[table], rows]) for table, rows in (earlier_bronze or {}).items()}
-    run_checks(spark, rebuild(bronze, Schema(spark, lake.silver_root, schema_name)), lake)
-    return _totals(spark, landed, archive.read(), bronze)
-
-
-def _totals(
-    spark: SparkSession, landed: Mapping[Table, DataFrame], archived: DataFrame, bronze: Mapping[Table, DataFrame]
-) -> DataFrame:
-    every_table = spark.tvf.explode(F.lit([table.name for table in TABLES])).toDF("table_name")
-    silver = stack({table: deciding_changes(rows, table) for table, rows in bronze.items()})
+    bronze, schema = whole_bronze(spark, lake, earlier_bronze), Schema(spark, lake.silver_root, schema_name)
+    silver, figures = zip(*side_by_side(spark, lambda table: _publish(bronze[table], table, schema), TABLES))
+    run_checks(spark, dict(zip(TABLES, silver)), lake)
     events = union_all(
         [
-            every_table,
-            stack(landed).selectExpr("table_name", "true AS is_landed"),
-            archived.select(wire.table_name().alias("table_name"), F.lit(True).alias("is_dead")),
-            silver.select("table_name", "_topic", "_ingested_at"),
+            landed_rows(spark, lake).selectExpr("table_name", "true AS is_landed"),
+            archive.read().select(wire.table_name().alias("table_name"), F.lit(True).alias("is_dead")),
+            *figures,
         ]
     )
     return events.groupBy(F.expr("concat('stg_', table_name) AS tbl")).agg(
         F.count("is_landed").alias("landed"),
         F.count("is_dead").alias("dead_letters"),
-        F.count("_ingested_at").alias("silver_rows"),
-        F.count("_topic").alias("refreshed_rows"),
-        F.max("_ingested_at").alias("newest_change"),
+        F.count("changed_at").alias("silver_rows"),
+        F.sum("refreshed_rows").alias("refreshed_rows"),
+        F.max("changed_at").alias("newest_change"),
     )
 
 
+def _publish(bronze: DataFrame, table: Table, schema: Schema) -> tuple[DataFrame, DataFrame]:
+    """The new silver table, and rows for its totals. What the table doesn't show is counted during the write."""
+    seen = Observation()
+    new_rows = F.count("_topic").alias("new")
+    stored = publish_silver(bronze, table, schema, watch=lambda changes: changes.observe(seen, new_rows))
+    changed_at = "status_updated_at" if table is ORDERS else "last_seen_at"
+    # Spark drops the observer from a plan that turns out to have no rows.
+    refreshed = 0 if stored.isEmpty() else seen.get["new"]
+    figures = [
+        stored.selectExpr(f"{changed_at} AS changed_at"),
+        schema.spark.sql(f"SELECT {refreshed}L AS refreshed_rows"),
+    ]
+    return stored, union_all(figures).withColumn("table_name", F.lit(table.name))
+
+
 def topics_to_silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring silver up to date with the waiting messages, and tell what they changed in each table."""
     data, lake = Dataset(spark, data_dir), Lake(new_workspace(spark, "refresh"))

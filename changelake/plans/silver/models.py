@@ -7,21 +7,24 @@ ignored, and each order keeps one row for every status it ever had.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from changelake.functions.fields import IMAGE_TYPE, read_field
 from changelake.operators.frames import union_all
 from changelake.operators.latest import current, live, newest
 from changelake.operators.skew import cluster_unless_hot
 from changelake.session import side_by_side
 from changelake.sinks.catalog import Schema
 from changelake.sources.dataset import Dataset
-from changelake.tables import CATEGORIES, CUSTOMERS, LINKS, ORDERS, PRODUCTS, Table
+from changelake.sources.parquet import no_rows
+from changelake.tables import CATEGORIES, CUSTOMERS, LINKS, ORDERS, PRODUCTS, TEXT, Field, Table
 from changelake.workspace import new_workspace
 
 STATUS_KEY = ("order_id", "order_status")
+COMMON_KEY_SCHEMA = "tbl string, row_id bigint, link_category_id bigint, order_status string"
 
 # SQL for the name of a customer. It is null if either part is.
 FULL_NAME = "concat(first_name, ' ', last_name) AS full_name"
@@ -49,8 +52,8 @@ def with_order_created_at(statuses: DataFrame) -> DataFrame:
     return statuses.withColumn("order_created_at", F.min("created_at").over(Window.partitionBy("order_id")))
 
 
-def history_columns(statuses: DataFrame) -> DataFrame:
-    return statuses.selectExpr(*ORDERS.columns, "_ingested_at AS status_updated_at", "order_created_at")
+def history_columns(statuses: DataFrame, *others: str) -> DataFrame:
+    return statuses.selectExpr(*ORDERS.columns, "_ingested_at AS status_updated_at", "order_created_at", *others)
 
 
 def order_history(bronze_orders: DataFrame) -> DataFrame:
@@ -58,21 +61,55 @@ def order_history(bronze_orders: DataFrame) -> DataFrame:
     return history_columns(with_order_created_at(status_changes(bronze_orders)))
 
 
+def silver_key(table: Table) -> tuple[str, ...]:
+    return STATUS_KEY if table is ORDERS else table.key
+
+
 def deciding_changes(bronze: DataFrame, table: Table) -> DataFrame:
     """The bronze rows behind the silver table of ``table``, with all their columns."""
-    return status_changes(bronze) if table is ORDERS else current(bronze, table.key)
+    return with_order_created_at(status_changes(bronze)) if table is ORDERS else current(bronze, table.key)
+
+
+def silver_columns(changes: DataFrame, table: Table, added: Sequence[str] = ()) -> DataFrame:
+    """:func:`deciding_changes` as silver rows, with the ``added`` text columns from their undeclared fields."""
+    if added:
+        undeclared = F.col("_extra") if "_extra" in changes.columns else F.lit(None).cast("string")
+        changes = changes.withColumn("_undeclared", F.from_json(undeclared, IMAGE_TYPE))
+        changes = changes.withColumns({name: read_field("_undeclared", Field(name, TEXT)) for name in added})
+    others = [f"`{name}`" for name in added]
+    return history_columns(changes, *others) if table is ORDERS else state_columns(changes, table, *others)
+
+
+def added_columns(schema: Schema, table: Table) -> list[str]:
+    """The columns that the stored silver table has beyond those that ``table`` declares."""
+    stored = schema.stored(table.silver_name)
+    if not stored.exists():
+        return []
+    declared = build_silver(no_rows(schema.spark, table.bronze_schema), table).columns
+    return [name for name in stored.read().columns if name not in declared]
 
 
 def build_silver(bronze: DataFrame, table: Table) -> DataFrame:
     """The silver table of ``table``."""
-    return order_history(bronze) if table is ORDERS else current_state(bronze, table)
+    return silver_columns(deciding_changes(bronze, table), table)
+
 
+def publish_silver(
+    bronze: DataFrame,
+    table: Table,
+    schema: Schema,
+    new_columns: Sequence[str] = (),
+    watch: Callable[[DataFrame], DataFrame] = lambda changes: changes,
+) -> DataFrame:
+    """Replace the silver table of ``table`` in ``schema``, and return it as stored.
 
-def publish_silver(bronze: DataFrame, table: Table, schema: Schema) -> DataFrame:
-    """Replace the silver table of ``table`` in ``schema``, and return it as stored."""
+    It keeps the columns that were added to it before, and gains ``new_columns``. ``watch`` may observe
+    the :func:`deciding_changes` as they are written.
+    """
     if table is ORDERS:
         bronze = cluster_unless_hot(bronze, "order_id")
-    return schema.publish(table.silver_name, build_silver(bronze, table))
+    added = list(dict.fromkeys([*added_columns(schema, table), *new_columns]))
+    return schema.publish(table.silver_name, silver_columns(watch(deciding_changes(bronze, table)), table, added))
 
 
 def rebuild(bronze: Mapping[Table, DataFrame], schema: Schema) -> dict[Table, DataFrame]:
@@ -81,6 +118,17 @@ def rebuild(bronze: Mapping[Table, DataFrame], schema: Schema) -> dict[Table, Da
     return dict(zip(bronze, stored))
 
 
+def keys_in_common_columns(rows: DataFrame, table: Table, *others: str) -> DataFrame:
+    """The name and the key of a silver table in the columns of ``COMMON_KEY_SCHEMA``, followed by ``others``."""
+    return rows.selectExpr(
+        f"'{table.silver_name}' AS tbl",
+        f"{table.id_column} AS row_id",
+        f"bigint({'category_id' if table is LINKS else 'NULL'}) AS link_category_id",
+        f"string({'order_status' if table is ORDERS else 'NULL'}) AS order_status",
+        *others,
+    )
+
+
 def row_counts(silver: Mapping[Table, DataFrame]) -> DataFrame:
     """The name and the number of rows of each silver table."""
     counts = (rows.selectExpr(f"'{table.silver_name}' AS tbl", "count(*) AS cnt") for table, rows in silver.items())

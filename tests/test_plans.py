@@ -9,10 +9,12 @@ from changelake.operators.routing import bronze_rows, route
 from changelake.plans.feed import audits
 from changelake.plans.marts import orders, products
 from changelake.plans.quality import checks
+from changelake.plans.refresh import topics_to_silver_refresh
 from changelake.plans.silver.models import current_state, order_history
 from changelake.session import configured
 from changelake.sources.dataset import Dataset
 from changelake.tables import CUSTOMERS, ORDERS, POSITION
+from changelake.workspace import cached
 
 
 @pytest.fixture
@@ -62,6 +64,23 @@ def test_each_message_is_parsed_once(spark, sample, plan_of):
         assert (plan.count("parseJson"), plan.count("ArrowEvalPython"), plan.count("BatchEvalPython")) == (1, 1, 0)
 
 
+def test_only_the_frames_of_a_batch_pass_through_python(spark, sample, plan_of):
+    data = Dataset(spark, sample)
+    with cached(data.messages().repartition(spark.sparkContext.defaultParallelism)) as batch:
+        assert re.search(r"ArrowEvalPython .*\n.* Project .*\n.* Filter .*0x00", plan_of(route(batch, data.registry())))
+        assert "Python" not in plan_of(route(batch, {}))
+
+
+def test_tombstones_are_audited_in_one_scan_without_a_join(spark, sample, plan_of):
+    plan = plan_of(audits.tombstone_audit(spark, sample))
+    assert (plan.count("FileScan"), plan.count("Join"), plan.count("Exchange hashpartitioning(msg_key")) == (1, 0, 1)
+
+
+def test_the_totals_of_a_refresh_come_from_stored_silver_without_another_ranking(spark, awkward, plan_of):
+    plan = plan_of(topics_to_silver_refresh(spark, awkward))
+    assert "stg_orders" in plan and "Window" not in plan
+
+
 def test_prices_are_matched_to_orders_without_a_join(spark, sample, plan_of):
     assert "Join" not in plan_of(products.orders_priced_at_creation(spark, sample))
 

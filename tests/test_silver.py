@@ -1,15 +1,20 @@
 """What the silver tables make of telling histories, when rebuilt and when merged."""
 
+import json
 from datetime import timedelta
+from functools import partial
 
 import pytest
 
-from changelake.plans.silver import merges, models
+from changelake.operators.routing import route
+from changelake.plans.bronze.load import land
+from changelake.plans.silver import evolution, merges, models
 from changelake.sinks.catalog import Schema
 from changelake.sinks.keyed import KeyedTable
+from changelake.sources.bronze import read_all_bronze
 from changelake.sources.dataset import EXTRACT_TIME, Dataset
-from changelake.tables import CUSTOMERS, LINKS, PRODUCTS
-from tests.building import NOON, add_file, change, to_frame
+from changelake.tables import CUSTOMERS, LINKS, ORDERS, PRODUCTS, TEXT, Field, Table
+from tests.building import NOON, REGISTRY, add_file, change, envelope_schema, message, to_frame
 from tests.comparing import assert_same_rows, rows_of
 
 EARLIER = NOON - timedelta(days=1)
@@ -81,6 +86,41 @@ def test_an_incremental_run_writes_only_the_rows_that_change(spark, tmp_path):
     assert_same_rows(written, [(1, "PENDING", EARLIER), (1, "SHIPPED", EARLIER), (2, "SHIPPED", NOON)])
 
 
+def test_a_merge_reads_its_changes_once(spark, awkward, tmp_path):
+    reads, bronze = spark.sparkContext.accumulator(0), Dataset(spark, awkward).bronze(ORDERS)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    for merge, key in [(merges.merge_history, models.STATUS_KEY), (merges.merge_newest, ORDERS.key)] * 2:
+        merge(KeyedTable(spark, str(tmp_path / merge.__name__), key), bronze.mapInArrow(counted, bronze.schema))
+    assert reads.value == 4 * bronze.count()
+
+
+def test_gained_columns_come_from_the_deciding_change_and_survive_a_rebuild(spark, registry, lake):
+    extras = {1: '"TIER":"gold","STRAY":"x"', 2: '"tier":"low","HUGE":1e999', 3: '"TIER":7', 4: '"TIER":null,"tier":""'}
+    values = ['{"after":{"CUSTOMER_ID":%d,%s}}' % item for item in [(5, extras[1]), *extras.items(), (5, '"CITY":"A"')]]
+    messages = [message(value, offset, CUSTOMERS.topic) for offset, value in enumerate(values)]
+    land(route(to_frame(spark, "cdc_messages", messages), registry), lake, rejects=None)
+    wider = Table(CUSTOMERS.name, CUSTOMERS.key, (*CUSTOMERS.fields, Field("tier", TEXT)))
+    version = {"schema_id": 9, "subject": f"{wider.topic}-value", "schema_version": 2}
+    version["schema_text"] = json.dumps(envelope_schema(wider))
+    versions = to_frame(spark, "schema_registry", [*REGISTRY, version])
+
+    gained, bronze = evolution.gained_columns(versions), read_all_bronze(spark, lake.bronze_root, [CUSTOMERS])
+    assert gained == {CUSTOMERS: ["tier"]}
+    schema = Schema(spark, lake.silver_root, "widened")
+    narrow = models.rebuild(bronze, schema)[CUSTOMERS]
+    for publish in [partial(evolution.widen_silver, bronze, gained)] * 2 + [partial(models.rebuild, bronze)]:
+        publish(schema)
+        wide = spark.table("widened.stg_customers")
+        assert wide.columns == [*narrow.columns, "tier"]
+        assert_same_rows(wide["customer_id", "tier"], [(1, "gold"), (2, "low"), (3, None), (4, None), (5, None)])
+    assert_same_rows(wide.drop("tier"), narrow)
+
+
 def test_a_second_resync_changes_nothing(spark, awkward, tmp_path):
     data, stored = Dataset(spark, awkward), KeyedTable(spark, str(tmp_path), PRODUCTS.key)
     merges.merge_newest(stored, data.bronze(PRODUCTS))
