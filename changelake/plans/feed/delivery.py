@@ -9,32 +9,42 @@ from pyspark.sql import functions as F
 
 from changelake.functions import wire
 from changelake.functions.times import seconds_between
+from changelake.operators.envelopes import decode
 from changelake.operators.frames import stack, union_all
 from changelake.operators.latest import first_deliveries
 from changelake.operators.sequences import Histories, offset_blocks
-from changelake.operators.skew import look_up
+from changelake.operators.skew import across_cores
 from changelake.sources.dataset import Dataset
 from changelake.tables import CHANGE_TOPICS, ENTITIES, POSITION, Table
+from changelake.workspace import materialize, new_workspace
 
 Bronze = Mapping[Table, DataFrame]
 
 
-def waiting_messages(messages: DataFrame, bronze: Bronze) -> DataFrame:
-    """Per topic partition, the last offset in bronze and the messages beyond it."""
+def waiting_messages(messages: DataFrame, bronze: Bronze, registry: DataFrame) -> DataFrame:
+    """Per topic partition, the last offset in bronze and the changes that are ``waiting`` beyond it.
+
+    Tombstones and junk never reach bronze, so they are counted apart, as ``rejected``.
+    """
     partition = ["table_name", "msg_partition"]
     landed = (
         stack(bronze)
         .groupBy("table_name", F.col("_partition").alias("msg_partition"))
         .agg(F.max("_offset").alias("landed_offset"))
     )
-    is_waiting = F.isnull("landed_offset") | (F.col("msg_offset") > F.col("landed_offset"))
+    # Stored, its small size is known in time to spare the messages a shuffle.
+    landed = materialize(landed, new_workspace(messages.sparkSession, "landed-offsets"))
+    is_beyond = F.isnull("landed_offset") | (F.col("msg_offset") > F.col("landed_offset"))
+    placed = messages.withColumn("table_name", wire.table_name()).join(landed, partition, "left").drop("table_name")
+    is_waiting = F.isnotnull("_op")
     return (
-        look_up(messages.withColumn("table_name", wire.table_name()), landed, partition)
+        decode(placed.withColumn("msg_value", F.when(is_beyond, F.col("msg_value"))), registry)
         .groupBy("topic", "msg_partition", "landed_offset")
         .agg(
             F.max("msg_offset").alias("end_offset"),
             F.count_if(is_waiting).alias("waiting"),
             F.min(F.when(is_waiting, F.col("msg_timestamp"))).alias("waiting_since"),
+            F.count_if(is_beyond & ~is_waiting).alias("rejected"),
         )
     )
 
@@ -80,10 +90,13 @@ def double_sends(bronze: DataFrame, table: Table) -> DataFrame:
 
 
 def split_keys(bronze: Bronze) -> DataFrame:
-    """Keys whose changes came through several topic partitions, between which nothing keeps their order."""
+    """Keys whose changes came through several topic partitions, between which nothing keeps their order.
+
+    Replayed letters of unknown origin have a negative stand-in for their partition, and are left out.
+    """
     return (
         stack(bronze)
-        .where("row_id IS NOT NULL")
+        .where("row_id IS NOT NULL AND _partition >= 0")
         .groupBy("table_name", "row_id")
         .agg(
             F.min("_partition").alias("lowest_partition"),
@@ -98,7 +111,8 @@ def split_keys(bronze: Bronze) -> DataFrame:
 def ingest_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the ingest is behind on each partition of the change topics."""
     data = Dataset(spark, data_dir)
-    return waiting_messages(data.messages(*CHANGE_TOPICS), data.bronze_tables())
+    messages = across_cores(data.messages(*CHANGE_TOPICS), "msg_offset")
+    return waiting_messages(messages, data.bronze_tables(), data.registry())
 
 
 def message_lateness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from changelake.lake import Lake
 from changelake.operators.frames import union_all
 from changelake.operators.skew import look_up
-from changelake.plans.silver.models import FULL_NAME, rebuild, row_counts, silver_of
+from changelake.plans.silver.models import FULL_NAME, rebuild, row_counts, silver_customers, silver_of
 from changelake.session import side_by_side
 from changelake.sinks.catalog import Schema
 from changelake.sinks.stored import StoredTable
@@ -170,8 +170,12 @@ def silver_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_duplicate_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that occur more than once among the silver customers. There should be none."""
-    return duplicate_customer_ids(silver_of(spark, data_dir, CUSTOMERS))
+    """The ids that occur more than once in the files of the silver customers, as after a botched copy.
+
+    It reads the stored table of a lake. For other data, that table is published first.
+    """
+    stored = StoredTable(spark, Lake(data_dir).silver(CUSTOMERS))
+    return duplicate_customer_ids({CUSTOMERS: stored.read() if stored.exists() else silver_customers(spark, data_dir)})
 
 
 def check_status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -350,6 +350,49 @@ def topics_to_silver_refresh(data_dir):
         yield table.silver_name, landed, rejected, len(rows), refreshed, newest
 
 
+def silver_key(row: dict, table: Table) -> tuple:
+    link_category, status = row["category_id"] if table is LINKS else None, row.get("order_status")
+    return table.silver_name, row[table.id_column], link_category, status
+
+
+def recovery_effects(data_dir, ingested_at):
+    """What the changes with a schema version above 1 do to silver, if they are added to all others."""
+    late_ids = {row["schema_id"] for row in read_input(data_dir, "schema_registry") if row["schema_version"] > 1}
+    for table in TABLES:
+        rows = read_input(data_dir, f"bronze_{table.name}") + [
+            sent.bronze_row()
+            | {"_ingested_at": ingested_at, "is_new": True, "is_late": int.from_bytes(sent.value[:5]) in late_ids}
+            for sent in accepted(data_dir, table)
+        ]
+        before = {silver_key(row, table) for row in silver_rows([row for row in rows if not row.get("is_late")], table)}
+        for row in silver_rows(rows, table) if table is ORDERS else newest_rows(rows, table.key):
+            was_there, stays = silver_key(row, table) in before, row["_op"] != "delete"
+            effect = ("replaced" if stays else "removed") if was_there else ("added" if stays else None)
+            if effect and row.get("is_late"):
+                yield *silver_key(row, table), effect, row["_partition"], row["_offset"]
+
+
+def silver_schema_evolution(data_dir):
+    versions = sorted(read_input(data_dir, "schema_registry"), key=lambda row: row["schema_version"])
+    newest = {row["subject"]: json.loads(row["schema_text"]) for row in versions}
+    for table in TABLES:
+        declared = [field["name"].lower() for field in newest[f"{table.topic}-value"]["fields"][0]["type"][1]["fields"]]
+        new = [sent.bronze_row() | {"is_new": True, "payload": sent.payload} for sent in accepted(data_dir, table)]
+        for row in silver_rows(read_input(data_dir, f"bronze_{table.name}") + new, table):
+            for name in set(declared) - set(table.columns):
+                yield *silver_key(row, table), name, typed(field_of(row.get("payload", {}), name), TEXT)
+
+
+def ingest_backlog(data_dir):
+    for (table, partition), sent in grouped(changes(data_dir), lambda one: (one.table, one.partition)).items():
+        bronze = read_input(data_dir, f"bronze_{table.name}")
+        offsets = [row["_offset"] for row in bronze if row["_partition"] == partition]
+        landed = max(offsets, default=None)
+        beyond = [one for one in sent if landed is None or one.offset > landed]
+        times, end = [one.time for one in beyond if one.operation], max(one.offset for one in sent)
+        yield table.topic, partition, landed, end, len(times), min(times, default=None), len(beyond) - len(times)
+
+
 def customer_identity_clusters(data_dir):
     rows = [row for row in read_input(data_dir, "bronze_customers") if row["customer_id"] is not None]
     cluster = {row["customer_id"]: {row["customer_id"]} for row in rows}

@@ -24,6 +24,11 @@ def test_checks_that_fail_or_cannot_run_leave_the_others_alone(spark, awkward, l
     assert_same_rows(StoredTable(spark, lake.report("op_column")).read(), enumerate(silver[CUSTOMERS].columns, 1))
 
 
+def test_duplicates_in_the_stored_customers_of_a_lake_are_found(spark, lake):
+    StoredTable(spark, lake.silver(CUSTOMERS)).replace(spark.range(3).selectExpr("id % 2 AS customer_id"))
+    assert_same_rows(checks.check_duplicate_customer_ids(spark, lake.root), [(0, 2)])
+
+
 def test_listings_come_in_their_stated_order(spark, sample):
     statuses = [row.cnt for row in checks.check_status_distribution(spark, sample).collect()]
     customers = [row.order_count for row in checks.check_top_customers(spark, sample).collect()]
