@@ -13,12 +13,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from changelake.lake import Lake
-from changelake.plans.bronze import upkeep
+from changelake.plans.bronze import erasure, upkeep
 from changelake.plans.capture import snapshots
-from changelake.plans.dead_letters import repair, replay
+from changelake.plans.dead_letters import recovery, repair, replay
 from changelake.plans.quality import checks
 from changelake.plans.refresh import refresh
-from changelake.plans.silver import merges, models
+from changelake.plans.silver import evolution, merges, models
 from changelake.queries import ready_made_queries
 from changelake.session import build_session, size_shuffles
 from changelake.sinks.catalog import DEFAULT_SCHEMA, Schema
@@ -26,7 +26,7 @@ from changelake.sinks.stored import StoredTable
 from changelake.sources.bronze import read_all_bronze
 from changelake.sources.extracts import read_extract
 from changelake.sources.mixed_schemas import read_mixed_bronze
-from changelake.sources.registry import read_registry
+from changelake.sources.registry import SchemaCache, open_registry, read_registry
 from changelake.sources.topics import Topics, open_topics
 from changelake.streaming import jobs, monitors, orders, silver
 from changelake.streaming.archive import DeadLetterArchive
@@ -45,6 +45,10 @@ _OPTIONS = {
     "--registry": {"required": True, "help": "the Avro schemas: URL of a registry service, or a Parquet table"},
     "--ingestion-time": {"choices": ["clock", "message"], "default": "clock", "help": "what stamps landed rows"},
     "--drop-tombstones": {"action": "store_true", "help": "skip null values instead of making them dead letters"},
+    "--wait-for-registry": {"action": "store_true", "help": "in a registry outage, hold up frames with new schemas"},
+    "--allow-data-loss": {"action": "store_true", "help": "go on if the broker has expired unread messages"},
+    "--retry-wait": {"type": float, "default": jobs.Waits.other, "help": "seconds to wait after a source error"},
+    "--outage-wait": {"type": float, "default": jobs.Waits.brokers_down, "help": "the same when no broker answers"},
     "--batch-size": {"type": int, "help": "most messages (broker) or files (folder) per batch"},
     "--interval": {"type": float, "default": jobs.DEFAULT_INTERVAL_SECONDS, "help": "seconds between batches"},
     "--once": {"action": "store_true", "help": "process what has arrived, then exit"},
@@ -58,6 +62,7 @@ _OPTIONS = {
     "--target": {"required": True, "help": "folder that holds the versions of a table"},
     "--file-megabytes": {"type": int, "default": upkeep.DEFAULT_FILE_BYTES >> 20, "help": "target size of a file"},
     "--cutoff": {"required": True, "type": datetime.fromisoformat, "help": "history before this UTC time is thinned"},
+    "--since": {"type": datetime.fromisoformat, "help": "merge again what was ingested from this UTC time on"},
     "--before": {"type": datetime.fromisoformat, "help": "merge only what was ingested before this UTC time"},
     "--data": {"required": True, "help": "folder of the input tables, each as <name>.parquet, or a lake"},
     "--output": {"help": "new folder for the whole result as Parquet (default: print the first rows)"},
@@ -66,8 +71,9 @@ _OPTIONS = {
     "statement": {"help": "such as: SELECT count(*) FROM silver.stg_orders"},
     "query": {"choices": sorted(ready_made_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
-_INGEST = ("--lake", "--source", "--registry", "--dead-letters", "--ingestion-time", "--drop-tombstones")
-_SCHEDULE = ("--interval", "--once")
+_FEED = ("--source", "--allow-data-loss", "--registry")
+_INGEST = ("--lake", *_FEED, "--wait-for-registry", "--dead-letters", "--ingestion-time", "--drop-tombstones")
+_SCHEDULE = ("--interval", "--once", "--retry-wait", "--outage-wait")
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
@@ -100,7 +106,7 @@ def ingest_command(spark: SparkSession, args: Namespace) -> None:
     _run_stream(_ingest_job(spark, args), args)
 
 
-@_command("archive", "--lake", "--dead-letters", "--batch-size", *_SCHEDULE)
+@_command("archive", "--lake", "--dead-letters", "--allow-data-loss", "--batch-size", *_SCHEDULE)
 def archive_command(spark: SparkSession, args: Namespace) -> None:
     """Stream the dead-letter topics into the JSON archive."""
     _run_stream(DeadLetterArchive(spark, _dead_letters(args), Lake(args.lake), args.batch_size), args)
@@ -139,21 +145,42 @@ def refresh_command(spark: SparkSession, args: Namespace) -> None:
     _show(refresh(_ingest_job(spark, args), schema_name=args.schema))
 
 
-@_command("merge-orders", "--lake", "--before")
+@_command("merge-orders", "--lake", "--since", "--before")
 def merge_orders_command(spark: SparkSession, args: Namespace) -> None:
     """Merge the bronze orders that have landed since the last run into a stored status history."""
     lake = Lake(args.lake)
-    merges.IncrementalOrders(spark, lake.bronze(ORDERS), lake.view("merged-orders")).advance(args.before)
+    history = merges.IncrementalOrders(spark, lake.bronze(ORDERS), lake.view("merged-orders"))
+    if args.since and (reached := history.position.read()):
+        history.backfill(args.since, reached)
+    history.advance(args.before)
+
+
+@_command("widen", "--lake", "--registry", "--schema")
+def widen_command(spark: SparkSession, args: Namespace) -> None:
+    """Add the columns that the source has gained to the silver tables, filled from bronze."""
+    lake, gained = Lake(args.lake), evolution.gained_columns(read_registry(spark, args.registry))
+    size_shuffles(spark, lake.bronze_root)
+    bronze = read_all_bronze(spark, lake.bronze_root, list(gained))
+    evolution.widen_silver(bronze, gained, Schema(spark, lake.silver_root, args.schema))
+    for table, columns in gained.items():
+        print(table.silver_name, *columns)
 
 
 @_command("replay", "--lake", "--dead-letters", "--registry")
 def replay_command(spark: SparkSession, args: Namespace) -> None:
     """Land the dead letters that decode by now in bronze. Pause the ingest meanwhile."""
     lake = Lake(args.lake)
-    replay.replay(_dead_letters(args).read(spark, DEAD_LETTER_TOPICS), read_registry(spark, args.registry), lake)
+    replay.replay(*_letters_and_schemas(spark, args), lake)
     _show(replay.replay_outcomes(spark, lake).groupBy("table_name", "recovered").count())
 
 
+@_command("recover", "--lake", "--dead-letters", "--registry", "--schema")
+def recover_command(spark: SparkSession, args: Namespace) -> None:
+    """Replay the dead letters, and merge what they bring into the silver tables. Pause the ingest meanwhile."""
+    effects = recovery.recover(*_letters_and_schemas(spark, args), Lake(args.lake), schema_name=args.schema)
+    _show(effects.groupBy("tbl", "effect").count())
+
+
 @_command("repair", "--lake", "--dead-letters", "--registry")
 def repair_command(spark: SparkSession, args: Namespace) -> None:
     """Repair malformed dead letters. Replay them with --dead-letters LAKE/topics/repaired."""
@@ -174,6 +201,19 @@ def prune_command(spark: SparkSession, args: Namespace) -> None:
     _rewrite(upkeep.prune, spark, args, cutoff=args.cutoff)
 
 
+@_command("erase", "--lake", "--target", "--schema")
+def erase_command(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite bronze and silver without the personal data of deleted customers. Prints what is left to do."""
+    lake = Lake(args.lake)
+    size_shuffles(spark, lake.bronze_root)
+    sources = {table: lake.bronze(table) for table in erasure.PERSONAL_COLUMNS}
+    targets = {table: StoredTable(spark, f"{args.target}/{table.name}") for table in sources}
+    for folder in erasure.erase(sources, targets, Schema(spark, lake.silver_root, args.schema)):
+        print("Remove", folder)
+    for table, target in targets.items():
+        print("Move", target.location(), "to", sources[table])
+
+
 @_command("superseded", "--target")
 def superseded_command(spark: SparkSession, args: Namespace) -> None:
     """List the folders of a stored table that it no longer needs."""
@@ -201,15 +241,15 @@ def watch_orders_command(spark: SparkSession, args: Namespace) -> None:
     _keep_view(job, args)
 
 
-@_command("watch-topics", "topic_view", "--lake", "--source", "--registry", "--batch-size", *_SCHEDULE)
+@_command("watch-topics", "topic_view", "--lake", *_FEED, "--batch-size", *_SCHEDULE)
 def watch_topics_command(spark: SparkSession, args: Namespace) -> None:
     """Keep a live view straight from the change topics."""
     job = {"health": monitors.TopicHealth, "history": silver.OrderHistoryFromTopic}[args.topic_view]
     location = Lake(args.lake).view(args.topic_view)
-    _keep_view(job(spark, open_topics(args.source), args.registry, location, args.batch_size), args)
+    _keep_view(job(spark, _topics(args.source, args), args.registry, location, args.batch_size), args)
 
 
-@_command("watch-bursts", "--lake", "--dead-letters", *_SCHEDULE)
+@_command("watch-bursts", "--lake", "--dead-letters", "--allow-data-loss", *_SCHEDULE)
 def watch_bursts_command(spark: SparkSession, args: Namespace) -> None:
     """Keep a live table of the bursts of dead letters."""
     location = Lake(args.lake).view("bursts")
@@ -235,13 +275,14 @@ def sql_command(spark: SparkSession, args: Namespace) -> None:
 def _ingest_job(spark: SparkSession, args: Namespace) -> BronzeIngest:
     return BronzeIngest(
         spark,
-        open_topics(args.source),
+        _topics(args.source, args),
         args.registry,
         Lake(args.lake),
         rejects=_dead_letters(args),
         ingestion_time=args.ingestion_time,
         batch_size=args.batch_size,
         drop_tombstones=args.drop_tombstones,
+        wait_for_registry=args.wait_for_registry,
     )
 
 
@@ -253,7 +294,16 @@ def _rewrite(job: Callable[..., str], spark: SparkSession, args: Namespace, **se
 
 
 def _dead_letters(args: Namespace) -> Topics:
-    return open_topics(args.dead_letters or Lake(args.lake).dead_letter_topics)
+    return _topics(args.dead_letters or Lake(args.lake).dead_letter_topics, args)
+
+
+def _topics(address: str, args: Namespace) -> Topics:
+    return open_topics(address, fail_on_data_loss=not getattr(args, "allow_data_loss", False))
+
+
+def _letters_and_schemas(spark: SparkSession, args: Namespace) -> tuple[DataFrame, dict[int, str]]:
+    letters = _dead_letters(args).read(spark, DEAD_LETTER_TOPICS)
+    return letters, SchemaCache(open_registry(spark, args.registry), wait=True).for_messages(letters)
 
 
 def _run_stream(job: jobs.StreamJob, args: Namespace) -> None:
@@ -261,7 +311,7 @@ def _run_stream(job: jobs.StreamJob, args: Namespace) -> None:
     if not args.once:
         for number in (signal.SIGINT, signal.SIGTERM):
             signal.signal(number, lambda *_: stop.set())
-    jobs.supervise(job, stop, None if args.once else args.interval)
+    jobs.supervise(job, stop, None if args.once else args.interval, jobs.Waits(args.outage_wait, args.retry_wait))
 
 
 def _keep_view(job: jobs.StreamJob, args: Namespace) -> None:
