@@ -93,7 +93,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     aligned = (
         candidates.join(items, "item")
         .join(passages, "passage")
-        .selectExpr("key", "item_id", "item_words", "first_word + low AS origin", "slice(words, low + 1, high - low) AS words")
+        .withColumn("words", F.expr("slice(words, low + 1, high - low)"))
+        .selectExpr("key", "item_id", "item_words", "first_word + low AS origin", "words")
         .mapInArrow(
             _align_candidates,
             "key struct<doc_id: bigint, text_hash: bigint>, item_id bigint, item_length bigint, score bigint,"
@@ -134,7 +135,7 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _rare_ngrams(docs: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
     """The seeds: ``ngram``, its ``item``, its ``offset`` there and the ``item_length``."""
-    ngrams = items.select("item", F.size("item_words").alias("item_length"), F.posexplode("ngrams").alias("offset", "ngram"))
+    ngrams = items.selectExpr("item", "size(item_words) AS item_length", "posexplode(ngrams) AS (offset, ngram)")
     in_corpus = docs.select("text").mapInArrow(
         partial(_count_ngrams, wanted=BloomFilter.of(ngrams, "ngram"), rules=rules), "ngram bigint, count bigint"
     )

@@ -150,7 +150,8 @@ class _BlockReader:
         self._numbered += 1
         region = _region(tag, attributes, parent)
         in_article = parent.in_article or region == Region.ARTICLE
-        return _Element(tag, is_hidden, is_link, len(self._stack), region, in_article, (self._numbered, *parent.lineage[:2]))
+        lineage = self._numbered, *parent.lineage[:2]
+        return _Element(tag, is_hidden, is_link, len(self._stack), region, in_article, lineage)
 
 
 def _hides(attributes: dict[str, str]) -> bool:
@@ -171,7 +172,8 @@ def _region(tag: str, attributes: dict[str, str], parent: _Element) -> Region:
         return Region.ASIDE
     if not _FRAME_WORDS.isdisjoint(words):
         return Region.FRAME
-    return Region.ARTICLE if parent.region == Region.UNMARKED and not _ARTICLE_WORDS.isdisjoint(words) else parent.region
+    is_article = parent.region == Region.UNMARKED and not _ARTICLE_WORDS.isdisjoint(words)
+    return Region.ARTICLE if is_article else parent.region
 
 
 def _name_words(attributes: dict[str, str]) -> list[str]:

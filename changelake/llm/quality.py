@@ -35,6 +35,7 @@ _STATISTICS = {
     "sqrt(n_repeat_words / n_words)": 0.15,
 }
 _DIMENSIONS = len(_STATISTICS)
+_MODEL = "center array<double>, matrix array<double>"
 
 
 def judge_quality(
@@ -79,9 +80,8 @@ def keep_good(docs: DataFrame, **settings) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main statistics of each document, and whether it is fit for training."""
-    return judge_quality(read_documents(spark, data_dir)).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"
-    )
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return judge_quality(read_documents(spark, data_dir)).select("doc_id", *counts, "base_failed", "kept", "distance")
 
 
 def _verdict_key() -> Column:
@@ -110,7 +110,7 @@ def _fit_groups(vectors: DataFrame, min_rows: int, block_rows: int) -> DataFrame
         .applyInArrow(_fit_block, "scope array<string>, moments array<double>")
         .groupBy("scope")
         .agg(pooled.alias("moments"))
-        .select("scope", F.arrow_udf(_to_models, "center array<double>, matrix array<double>")("moments").alias("model"))
+        .select("scope", F.arrow_udf(_to_models, _MODEL)("moments").alias("model"))
     )
     return look_up(choices, models, "scope", "inner").select("group", "model")
 
@@ -128,8 +128,9 @@ def _to_models(moments: pa.Array) -> pa.Array:
 
 
 def _distance() -> Column:
+    offsets = [f"(vector[{at}] - model.center[{at}])" for at in range(_DIMENSIONS)]
     coordinates = (
-        " + ".join(f"model.matrix[{row * _DIMENSIONS + at}] * (vector[{at}] - model.center[{at}])" for at in range(row + 1))
+        " + ".join(f"model.matrix[{row * _DIMENSIONS + at}] * {offsets[at]}" for at in range(row + 1))
         for row in range(_DIMENSIONS)
     )
     return F.sqrt(F.expr(" + ".join(f"pow({coordinate}, 2)" for coordinate in coordinates)))

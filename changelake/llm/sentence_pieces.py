@@ -141,11 +141,8 @@ def tokenize(docs: DataFrame, model: bytes) -> DataFrame:
 
     name = unused_name(docs, "encoded")
     encoded = F.col(name)
-    return (
-        docs.withColumn(name, encode_and_verify(_valid_text("text")))
-        .withColumns({"ids": encoded.ids, "n_tokens": F.size(encoded.ids).cast("bigint"), "round_trip": encoded.round_trip})
-        .drop("text", name)
-    )
+    results = {"ids": encoded.ids, "n_tokens": F.size(encoded.ids).cast("bigint"), "round_trip": encoded.round_trip}
+    return docs.withColumn(name, encode_and_verify(_valid_text("text"))).withColumns(results).drop("text", name)
 
 
 def sentence_piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

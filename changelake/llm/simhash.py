@@ -85,7 +85,8 @@ def _group(docs: DataFrame, shingle_words: int, max_bits: int) -> tuple[DataFram
 
     components = connected_components(close_pairs(points, max_bits, spanning_only=True), f"{scratch}/components")
     labelled = points.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "fingerprint")), f"{scratch}/labels")
+    labelled = labelled.withColumn("component", F.coalesce("component", "fingerprint"))
+    labelled = materialize(labelled, f"{scratch}/labels")
     firsts = labelled.groupBy("component").agg(F.min("first").alias("first"))
     return prints, look_up(labelled.drop("first"), firsts, "component").drop("component")
 

@@ -16,7 +16,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.llm.arrays import as_lists, as_struct, bounds_of, flattened, merge_spans, over_runs, run_bounds, scramble
+from changelake.llm.arrays import (
+    as_lists,
+    as_struct,
+    bounds_of,
+    flattened,
+    merge_spans,
+    over_runs,
+    run_bounds,
+    scramble,
+)
 from changelake.llm.corpus import read_documents, unused_name
 from changelake.llm.suffixes import Suffixes, WindowShape, anchored_suffixes
 from changelake.llm.texts import Texts, in_portions

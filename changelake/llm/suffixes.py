@@ -87,7 +87,8 @@ class Suffixes:
         ``doc_id`` has it too.
         """
         for offset in range(self.shape.slack + 1):
-            rows = np.flatnonzero((self.places["left"] >= offset) & (self.places["right"] >= self.shape.length - offset))
+            has_window = (self.places["left"] >= offset) & (self.places["right"] >= self.shape.length - offset)
+            rows = np.flatnonzero(has_window)
             if len(rows):
                 first = self.shape.slack - offset
                 strings = self.contexts[rows, first : first + self.shape.length]

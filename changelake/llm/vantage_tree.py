@@ -102,7 +102,8 @@ class _Shard:
             rows, leaves = self.tree.reach(some, radius)
             for visits in portions(self.sizes[leaves], _COMPARISONS_AT_ONCE):
                 sizes = self.sizes[leaves[visits]]
-                asked, met = np.repeat(some[rows[visits]], sizes), self.points[ranges(self.starts[leaves[visits]], sizes)]
+                asked = np.repeat(some[rows[visits]], sizes)
+                met = self.points[ranges(self.starts[leaves[visits]], sizes)]
                 is_close = np.bitwise_count(asked ^ met) <= radius
                 yield np.stack([asked[is_close], met[is_close]]).view(np.int64)
 

@@ -51,7 +51,8 @@ class WordModel:
             F.sum(F.when(F.col("word") == _END, F.col("count")).otherwise(0)).alias("texts"),
         )
         bands = sorted(bands.collect(), reverse=True)
-        fitting = [row.band for row, words in zip(bands, accumulate(row.words for row in bands)) if words <= frequent_words]
+        words_so_far = accumulate(row.words for row in bands)
+        fitting = [row.band for row, words in zip(bands, words_so_far) if words <= frequent_words]
         frequent = counts.where((band >= min(fitting, default=math.inf)) & (F.length("word") <= _LONGEST_FREQUENT_WORD))
         tokens, distinct, texts = (sum(row[name] for row in bands) for name in ("tokens", "words", "texts"))
         return cls(counts, tokens, distinct, texts, frequent.toArrow().combine_chunks())

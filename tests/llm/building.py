@@ -23,7 +23,7 @@ SYLLABLES = {
     "fr": "eau oi ou è é ê ç ai elle ment que tre aux ier pa vi eux".split(),
 }
 # Names that the operators use for their own intermediate and result columns.
-_CLASHING = "key listed_key text_key cut version span count stats vector level block rank fingerprint component slot part"
+_CLASHING = "key listed_key text_key cut version span count counts vector group scope block rank fingerprint slot part"
 
 
 def prose(seed: int, words: int = 120, lang: str = "en") -> str:

@@ -53,7 +53,8 @@ def test_pooled_blocks_recover_the_population_under_a_third_of_outliers():
 
 def test_verdicts_agree_with_the_labels(spark, sample):
     labels = spark.read.parquet(f"{sample}/labels.parquet")
-    judged = bag(quality_report(spark, sample).where("NOT base_failed").join(labels, "doc_id").select("quality", "kept"))
+    report = quality_report(spark, sample).where("NOT base_failed")
+    judged = bag(report.join(labels, "doc_id").select("quality", "kept"))
     assert judged[1, False] <= 0.01 * judged[1, True]
     assert judged[0, True] <= 0.05 * judged[0, False]
 

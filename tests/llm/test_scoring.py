@@ -12,7 +12,16 @@ from changelake.llm import context_mixing
 from changelake.llm.context_mixing import ContextMixer, MixerShape
 from changelake.llm.scoring import language_model_scores, score_documents
 from changelake.llm.texts import Texts
-from tests.llm.building import document, frame, lowered, odd_documents, prose, read_rows, with_clashing_columns, words_of
+from tests.llm.building import (
+    document,
+    frame,
+    lowered,
+    odd_documents,
+    prose,
+    read_rows,
+    with_clashing_columns,
+    words_of,
+)
 
 SMALL = MixerShape(table_bits=18)
 BASE_COLUMNS = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score"]
@@ -49,7 +58,8 @@ def test_the_baseline_matches_brute_force(spark, corpus_dir):
         return doc_id is not None and zlib.crc32(str(doc_id).encode()) % 5 == 1
 
     scores = language_model_scores(spark, corpus_dir)
-    assert scores.dtypes[:7] == [*zip([*BASE_COLUMNS, "score"], ["bigint", "boolean", *["bigint"] * 3, "double", "double"])]
+    assert scores.columns[:7] == [*BASE_COLUMNS, "score"]
+    assert [kind for _, kind in scores.dtypes[:7]] == ["bigint", "boolean", *["bigint"] * 3, "double", "double"]
     rows = scores.collect()
     assert_same_rows([row[:6] for row in rows], brute_force(read_rows(corpus_dir), is_held_out))
     assert all(-math.inf < row.score < 0 for row in rows)
@@ -60,7 +70,8 @@ def test_rare_words_are_joined_to_the_same_result(spark, held_out_from):
     docs = with_clashing_columns(frame(spark, odd_documents()))
     held_out = F.col("doc_id").isNull() | (F.col("doc_id") >= held_out_from)
     scores = score_documents(docs, held_out, SMALL, frequent_words=30).select(BASE_COLUMNS)
-    assert_same_rows(scores.collect(), brute_force(odd_documents(), lambda doc_id: doc_id is None or doc_id >= held_out_from))
+    expected = brute_force(odd_documents(), lambda doc_id: doc_id is None or doc_id >= held_out_from)
+    assert_same_rows(scores.collect(), expected)
 
 
 def test_an_untrained_model_needs_eight_bits_a_byte():

@@ -76,7 +76,8 @@ def test_unigram_ids_are_those_of_the_library(model):
 
 
 def test_every_document_gets_the_ids_of_the_library_and_decodes_again(spark, corpus_dir, library):
-    found = [(row.doc_id, tuple(row.ids), row.n_tokens, row.round_trip) for row in sentence_piece_ids(spark, corpus_dir).collect()]
+    rows = sentence_piece_ids(spark, corpus_dir).collect()
+    found = [(row.doc_id, tuple(row.ids), row.n_tokens, row.round_trip) for row in rows]
     expected = [(doc_id, tuple(library.encode(text or ""))) for doc_id, text, *_ in read_rows(corpus_dir)]
     assert bag(found) == bag((doc_id, ids, len(ids), True) for doc_id, ids in expected)
 

@@ -51,7 +51,8 @@ def test_every_document_is_stored_on_the_shard_of_its_slot(spark, corpus_dir):
         hashed = 42 if key is None else int.from_bytes(xxhash.xxh64_digest(key, 42), signed=True)
         return table[hashed % TABLE_SLOTS]
 
-    expected = [(doc_id, shard_of(doc_id, text), len((text or "").encode())) for doc_id, text, *_ in read_rows(corpus_dir)]
+    rows = read_rows(corpus_dir)
+    expected = [(doc_id, shard_of(doc_id, text), len((text or "").encode())) for doc_id, text, *_ in rows]
     assert bag(shard_placement(spark, corpus_dir)) == bag(expected)
 
 

@@ -8,7 +8,17 @@ import xxhash
 from changelake.llm import vantage_tree
 from changelake.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_duplicate_report
 from changelake.llm.vantage_tree import VantageTree, close_pairs
-from tests.llm.building import bag, document, frame, lowered, odd_documents, prose, read_rows, with_clashing_columns, words_of
+from tests.llm.building import (
+    bag,
+    document,
+    frame,
+    lowered,
+    odd_documents,
+    prose,
+    read_rows,
+    with_clashing_columns,
+    words_of,
+)
 
 
 def simhash(text, length=3):
@@ -24,7 +34,7 @@ def brute_force(rows, length=3, max_bits=2):
     for doc_id, own in prints:
         reached = [own]
         for member in reached:
-            reached += [other for other in distinct if (member ^ other).bit_count() <= max_bits and other not in reached]
+            reached += {other for other in distinct if (member ^ other).bit_count() <= max_bits} - set(reached)
         ids = [other_id for other_id, other in prints if other in reached and other_id is not None]
         yield doc_id, f"{own:016x}", min(ids, default=None)
 
@@ -33,7 +43,7 @@ def clustered_points(seed):
     """Sparse points with a few neighbours each, and a cluster that fills a subcube."""
     chance = random.Random(seed)
     centers = [chance.getrandbits(64) for _ in range(600)]
-    near = {center ^ sum(1 << bit for bit in chance.sample(range(64), flips)) for center in centers for flips in range(4)}
+    near = {center ^ sum(1 << bit for bit in chance.sample(range(64), n)) for center in centers for n in range(4)}
     return np.array(list(near | {centers[0] ^ bits << 56 for bits in range(256)}), np.uint64)
 
 
@@ -52,7 +62,8 @@ def test_the_report_matches_brute_force(spark, corpus_dir):
 @pytest.mark.parametrize("radius", [0, 2, 5])
 def test_sharded_trees_find_every_pair_once(spark, radius):
     points = clustered_points(radius)
-    found = close_pairs(spark.createDataFrame(pa.table({"fingerprint": points.view(np.int64)})), radius, shard_points=50)
+    fingerprints = spark.createDataFrame(pa.table({"fingerprint": points.view(np.int64)}))
+    found = close_pairs(fingerprints, radius, shard_points=50)
     assert bag(found) == bag(all_close_pairs(points, radius))
 
 

@@ -80,7 +80,7 @@ def test_a_tokenizer_that_keeps_white_space_encodes_whole_texts(spark, tmp_path)
 
 def test_files_are_sorted_and_the_manifest_places_them(spark, striped):
     files = [orc.ORCFile(path) for path in sorted((striped / "ids").glob("*.orc"))]
-    assert [doc_id for file in files for doc_id in file.read(["doc_id"])["doc_id"].to_pylist()] == [*range(0, 12_000, 2)]
+    assert pa.concat_tables(file.read(["doc_id"]) for file in files)["doc_id"].to_pylist() == [*range(0, 12_000, 2)]
     assert [row.n_documents for row in read_manifest(spark, str(striped)).collect()] == [file.nrows for file in files]
     assert_contiguous_in_id_order(read_token_files(spark, str(striped)).drop("ids").collect())
 
