@@ -7,12 +7,13 @@ are compared, never hashes, so the result is exact.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ from changelake.llm.arrays import (
 )
 from changelake.llm.corpus import read_documents, unused_name
 from changelake.llm.suffixes import Suffixes, WindowShape, anchored_suffixes
-from changelake.llm.texts import Texts, in_portions
+from changelake.llm.texts import Texts, in_portions, text_portions
 from changelake.operators.frames import union_all
 from changelake.operators.skew import look_up
 from changelake.session import configured
@@ -40,8 +41,10 @@ BUCKET_SUFFIXES = 200_000
 MAX_BUCKETS = 2**20
 
 _BLOCK_BYTES = 4 * 2**20
+_MAX_FAN_OUT, _BUCKETS_PER_TASK = 1024, 4
 _SAMPLED_DOCUMENTS, _SAMPLED_SUFFIXES = 1 / 16, 1 / 64
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_BLOCK = "route bigint, places binary, contexts binary"
 _FINDING = "doc_id bigint, version bigint, span bigint, undecided binary"
 
 
@@ -129,21 +132,11 @@ def _repeated_spans(texts: DataFrame, shape: WindowShape, bucket_suffixes: int,
     spark = texts.sparkSession
     scratch = new_workspace(spark, "suffix-dedup")
     splitters = spark.sparkContext.broadcast(_sample_splitters(texts, shape, bucket_suffixes, waves, scratch))
-
-    def search(blocks: pa.Table) -> pa.Table:
-        bucket = blocks["bucket"][0].as_py()
-        suffixes = Suffixes.unpacked(shape, blocks["places"].to_pylist(), blocks["contexts"].to_pylist())
-        return pa.concat_tables(_search_bucket(suffixes, splitters.value[max(bucket - 1, 0) : bucket + 1]))
-
-    def search_wave(wave: int) -> DataFrame:
-        blocks = texts.mapInArrow(
-            lambda batches: _deal(batches, shape, splitters.value, wave, waves),
-            "bucket bigint, places binary, contexts binary",
-        )
-        return materialize(blocks.groupBy("bucket").applyInArrow(search, _FINDING), f"{scratch}/wave-{wave}")
-
     with configured(spark, _FREE_SHUFFLES):
-        findings = union_all([search_wave(wave) for wave in range(waves)])
+        findings = union_all(
+            materialize(_search_wave(texts, shape, splitters, wave, waves), f"{scratch}/wave-{wave}")
+            for wave in range(waves)
+        )
 
     at_boundaries = findings.where("undecided IS NOT NULL")
     firsts = at_boundaries.groupBy("undecided").agg(F.min("doc_id").alias("first_id"))
@@ -151,6 +144,31 @@ def _repeated_spans(texts: DataFrame, shape: WindowShape, bucket_suffixes: int,
     return union_all([findings.where("undecided IS NULL"), across_boundaries]).select("doc_id", "version", "span")
 
 
+def _search_wave(texts: DataFrame, shape: WindowShape, splitters: Broadcast, wave: int, waves: int) -> DataFrame:
+    """The findings in every ``waves``-th bucket.
+
+    Dealt to very many buckets at once, blocks would be too small to compress or to fetch well. So
+    they then go to wide ranges of buckets first, where they are dealt again.
+    """
+    buckets, widths = len(splitters.value) // waves + 1, [1]
+    while buckets > widths[0] * _MAX_FAN_OUT:
+        widths.insert(0, widths[0] * _MAX_FAN_OUT)
+
+    def deal(rows: DataFrame, read: Callable[..., Iterator[Suffixes]], width: int) -> DataFrame:
+        return rows.mapInArrow(lambda batches: _deal(read(batches, shape), splitters.value, wave, waves, width), _BLOCK)
+
+    def search(blocks: pa.Table) -> pa.Table:
+        bucket = blocks["route"][0].as_py() * waves + wave
+        boundaries = splitters.value[max(bucket - 1, 0) : bucket + 1]
+        return pa.concat_tables(_search_bucket(_unpacked(blocks, shape), boundaries))
+
+    dealt = deal(texts, _suffixes_of, widths[0])
+    for width in widths[1:]:
+        dealt = deal(dealt.hint("rebalance", "route").sortWithinPartitions("route"), _relayed, width)
+    tasks = max(buckets // _BUCKETS_PER_TASK, 4 * texts.sparkSession.sparkContext.defaultParallelism)
+    return dealt.repartition(tasks, "route").groupBy("route").applyInArrow(search, _FINDING)
+
+
 def _sample_splitters(
     texts: DataFrame, shape: WindowShape, bucket_suffixes: int, waves: int, scratch: str
 ) -> np.ndarray:
@@ -171,6 +189,15 @@ def _suffixes_of(batches: Iterator[pa.RecordBatch], shape: WindowShape) -> Itera
         yield from anchored_suffixes(Texts.of(batch["text"]), doc_ids, versions, shape, 5 * _BLOCK_BYTES // 4)
 
 
+def _relayed(batches: Iterator[pa.RecordBatch], shape: WindowShape) -> Iterator[Suffixes]:
+    for batch in batches:
+        yield from (_unpacked(batch[rows], shape) for rows in text_portions(batch["contexts"], _BLOCK_BYTES))
+
+
+def _unpacked(blocks: pa.Table | pa.RecordBatch, shape: WindowShape) -> Suffixes:
+    return Suffixes.unpacked(shape, blocks["places"].to_pylist(), blocks["contexts"].to_pylist())
+
+
 def _sample_leads(batches: Iterator[pa.RecordBatch], shape: WindowShape) -> Iterator[pa.RecordBatch]:
     for suffixes in _suffixes_of(batches, shape):
         leads = suffixes.leads()[_lots(suffixes) < _SAMPLED_SUFFIXES]
@@ -184,10 +211,13 @@ def _lots(suffixes: Suffixes) -> np.ndarray:
 
 
 def _deal(
-    batches: Iterator[pa.RecordBatch], shape: WindowShape, splitters: np.ndarray, wave: int, waves: int
+    portions: Iterator[Suffixes], splitters: np.ndarray, wave: int, waves: int, width: int
 ) -> Iterator[pa.RecordBatch]:
-    """Pack the suffixes of one wave by bucket. A lead that equals splitters is spread over the buckets around them."""
-    for suffixes in _suffixes_of(batches, shape):
+    """Pack the suffixes of one wave by ``route``, a range of ``width`` of its buckets.
+
+    A lead that equals splitters is spread over all the buckets around them.
+    """
+    for suffixes in portions:
         leads = suffixes.leads()
         buckets = np.searchsorted(splitters, leads)
         if len(splitters):
@@ -195,12 +225,12 @@ def _deal(
             choices = np.searchsorted(splitters, leads[tied], "right") - buckets[tied] + 1
             buckets[tied] += (_lots(suffixes[tied]) * choices).astype(np.int64)
 
-        rows = np.flatnonzero(buckets % waves == wave)
-        rows = rows[np.argsort(buckets[rows], kind="stable")]
-        runs = run_bounds(buckets[rows])
+        routes, rows = buckets // (waves * width), np.flatnonzero(buckets % waves == wave)
+        rows = rows[np.argsort(routes[rows], kind="stable")]
+        runs = run_bounds(routes[rows])
         if len(rows):
             places, contexts = zip(*(suffixes[rows[start:end]].packed() for start, end in pairwise(runs)))
-            yield pa.record_batch({"bucket": buckets[rows[runs[:-1]]], "places": places, "contexts": contexts})
+            yield pa.record_batch({"route": routes[rows[runs[:-1]]], "places": places, "contexts": contexts})
 
 
 def _search_bucket(suffixes: Suffixes, boundaries: np.ndarray) -> Iterator[pa.Table]:

@@ -62,7 +62,9 @@ def test_texts_of_two_letters_repeat_in_every_way_across_bucket_boundaries(spark
     assert_exact(remove_repeats(frame(spark, rows), length, bucket_suffixes=50, waves=waves), rows, length)
 
 
-def test_a_passage_in_most_documents_stays_in_the_first_only(spark):
+@pytest.mark.parametrize("fan_out", [1024, 3], ids=["dealt at once", "dealt in steps"])
+def test_a_passage_in_most_documents_stays_in_the_first_only(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(suffix_dedup, "_MAX_FAN_OUT", fan_out)
     rows = [document(500 - n, f"{prose(n, 9)} {prose(-1, 30)} {prose(1000 + n, 9)}") for n in range(2, 500)]
     assert_exact(remove_repeats(frame(spark, rows), bucket_suffixes=100), rows, 50)
 
