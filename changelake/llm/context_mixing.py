@@ -7,6 +7,8 @@ known. An adaptive probability map then refines the result.
 Learning is online: each block of text is first predicted, and only then counted, so the weights
 learn how far a context can be trusted on unseen text. Every task does so on its share of the corpus.
 All that it learns is a sum, so the tasks' models add up to one.
+
+An event is a byte with the bytes before it, as one number. Equal events of a block are worked on once.
 """
 
 from collections.abc import Iterator
@@ -22,12 +24,15 @@ from changelake.llm.arrays import as_struct, factorize, octets, scramble
 from changelake.llm.packing import pack, unpack
 from changelake.llm.texts import Texts, in_portions, per_text
 
-_FIRST_BLOCK_BYTES, _BLOCK_BYTES = 256, 4 * 2**20
+_PORTION_BYTES = 4 * 2**20
+_FIRST_BLOCK_BYTES, _BLOCK_BYTES = 256, 5 * 2**20
 _EVENTS_PER_STEP = 1024
 _LEARNING_RATE = 0.04
 _PRIOR_COUNT = np.float32(0.2)
 # The gate tells how many predictors have seen their context more often than each of these.
 _FAMILIARITY_LEVELS = (0, 6, 60)
+# A slot's reading is 16 bits: its log odds in these steps, and then two bits for its familiarity.
+_ODDS_STEP = np.float32(1 / 128)
 _MAP_BINS, _MAP_PRIOR = 24, np.float32(30)
 _MAX_LOG_ODDS, _MAX_CORRECTION = 20, 2
 _MERGED_SLICES = 256
@@ -40,47 +45,75 @@ _BITS = (np.arange(256) >> (7 - _SHIFTS) & 1).astype(np.float32)
 
 @dataclass(frozen=True)
 class MixerShape:
-    """The context lengths in bytes, and the table of counters that they share, at 8 bytes a slot.
+    """The context lengths in bytes, and the size of the table of slots that they share.
 
-    The table is all that the model needs of memory, however large the corpus is.
+    A slot takes 8 bytes while learning and 2 in the finished model, however large the corpus is.
     """
 
     orders: tuple[int, ...] = (0, 1, 2, 3, 4, 5)
     table_bits: int = 23
 
     def __post_init__(self):
-        if not self.orders or not set(self.orders) <= set(range(8)) or not 8 <= self.table_bits <= 26:
-            raise ValueError("Orders must be from 0 to 7, and the table must have 8 to 26 bits.")
+        if not self.orders or not set(self.orders) <= set(range(8)) or not 8 <= self.table_bits <= 27:
+            raise ValueError("Orders must be from 0 to 7, and the table must have 8 to 27 bits.")
 
-    @property
-    def parts(self) -> list[tuple[int, ...]]:
-        """The shapes of the counters, the weights, the use of each gate, and the probability map."""
-        gates = (len(self.orders) + 1) ** len(_FAMILIARITY_LEVELS)
-        return [(2**self.table_bits, 2), (len(self.orders), gates), (gates,), (2, 256 * _MAP_BINS)]
+    def events(self, texts: Texts, begin: int, end: int) -> np.ndarray:
+        """The events of a stretch of the buffer. Before the start of a text, all bytes are zero."""
+        events = octets(np.pad(texts.data[max(begin - 7, 0) : end], (max(7 - begin, 0), 0)))
+        masks = np.array([256 ** (length + 1) - 1 for length in range(max(self.orders) + 1)], np.uint64)
+        events &= masks[-1]
+        for offset, mask in enumerate(masks[:-1]):
+            openings = texts.bounds[:-1] + offset
+            events[openings[(openings >= begin) & (openings < end)] - begin] &= mask
+        return events
 
+    def slots(self, events: np.ndarray) -> np.ndarray:
+        """The slot of each predictor for each bit of each event."""
+        orders = np.array(self.orders, np.uint64)[:, None]
+        contexts = events >> 8 & ((1 << 8 * orders) - 1) | (orders + 1) << 56
+        homes = (scramble(contexts) >> (64 - self.table_bits)).view(np.int64)
+        return homes[:, None, :] ^ _of_bytes(_PREFIXES, events)
 
-class _Prediction(NamedTuple):
-    """For each bit of some events; the inputs also for each predictor."""
 
-    inputs: np.ndarray
-    gates: np.ndarray
-    mixed: np.ndarray
-    cells: np.ndarray
+@dataclass(frozen=True)
+class ContextMixer:
+    """The finished model: a reading per slot, weights per predictor and gate, and the map's corrections."""
 
+    shape: MixerShape
+    readings: np.ndarray
+    weights: np.ndarray
+    corrections: np.ndarray
 
-class ContextMixer:
-    """The model, as views of one flat ``state`` that can be added to others.
+    def bits(self, texts: Texts) -> np.ndarray:
+        """The code length of each text, its end included."""
+        totals = np.zeros(len(texts))
+        for begin in range(0, len(texts.data), _BLOCK_BYTES):
+            end = min(begin + _BLOCK_BYTES, len(texts.data))
+            places, events = factorize(self.shape.events(texts, begin, end))
+            steps = np.array_split(events.to_numpy(), len(events) // _EVENTS_PER_STEP + 1)
+            costs = np.concatenate([self.costs(some) for some in steps])[places]
+            owners = slice(np.searchsorted(texts.bounds, begin, "right") - 1, np.searchsorted(texts.bounds, end))
+            totals[owners] += np.add.reduceat(costs, np.maximum(texts.bounds[owners] - begin, 0), dtype=np.float64)
+        return totals / np.log(2)
 
-    An event is a byte with the bytes before it, as one number. Equal events of a block are worked
-    on once, with their number as a weight.
-    """
+    def costs(self, events: np.ndarray) -> np.ndarray:
+        """The negative natural log of each event's probability."""
+        mixture = _mix(self.readings.take(self.shape.slots(events)), self.weights, events)
+        refined = mixture.log_odds + self.corrections[mixture.cells]
+        return np.log1p(np.exp(refined * (1 - 2 * _of_bytes(_BITS, events)))).sum(axis=0)
+
+
+class Learner:
+    """A model in training, as views of one flat ``state`` that can be added to those of other learners."""
 
     def __init__(self, shape: MixerShape, state: np.ndarray | None = None):
-        ends = np.cumsum([np.prod(part) for part in shape.parts])
+        gates = (len(shape.orders) + 1) ** len(_FAMILIARITY_LEVELS)
+        parts = [(2**shape.table_bits, 2), (len(shape.orders), gates), (gates,), (2, 256 * _MAP_BINS)]
+        ends = np.cumsum([np.prod(part) for part in parts])
         self.shape, self.state = shape, np.zeros(ends[-1], np.float32) if state is None else state
-        views = map(np.reshape, np.split(self.state, ends[:-1]), shape.parts)
+        views = map(np.reshape, np.split(self.state, ends[:-1]), parts)
         self._counters, self._weight_sums, self._gate_use, self._map = views
-        # A merged model has the mean of the learners' weights. Those of an unused gate are equal.
+        # Added states give the mean of the learners' weights. Those of an unused gate are equal.
         self._weights = (self._weight_sums + np.float32(1 / len(shape.orders))) / (self._gate_use + 1)
         self._squared_gradients = np.ones_like(self._weights)
         self._learned_bytes = 0
@@ -89,8 +122,8 @@ class ContextMixer:
         """Blocks grow with what has been read, so that a small corpus trains the weights too."""
         begin = 0
         while begin < len(texts.data):
-            end = min(begin + min(self._learned_bytes + _FIRST_BLOCK_BYTES, 2 * _BLOCK_BYTES), len(texts.data))
-            events, counts = np.unique(self._events(texts, begin, end), return_counts=True)
+            end = min(begin + min(self._learned_bytes + _FIRST_BLOCK_BYTES, _BLOCK_BYTES), len(texts.data))
+            events, counts = np.unique(self.shape.events(texts, begin, end), return_counts=True)
             counts = counts.astype(np.float32)
             steps = len(events) // _EVENTS_PER_STEP + 1
             for step in range(steps):
@@ -101,56 +134,16 @@ class ContextMixer:
             begin = end
         self._weight_sums[:] = self._weights * self._gate_use
 
-    def bits(self, texts: Texts) -> np.ndarray:
-        """The code length of each text, its end included. The model stays as it is."""
-        totals = np.zeros(len(texts))
-        for begin in range(0, len(texts.data), 2 * _BLOCK_BYTES):
-            end = min(begin + 2 * _BLOCK_BYTES, len(texts.data))
-            places, events = factorize(self._events(texts, begin, end))
-            steps = np.array_split(events.to_numpy(), len(events) // _EVENTS_PER_STEP + 1)
-            costs = np.concatenate([self.costs(some) for some in steps])[places]
-            owners = slice(np.searchsorted(texts.bounds, begin, "right") - 1, np.searchsorted(texts.bounds, end))
-            totals[owners] += np.add.reduceat(costs, np.maximum(texts.bounds[owners] - begin, 0), dtype=np.float64)
-        return totals / np.log(2)
-
-    def costs(self, events: np.ndarray) -> np.ndarray:
-        """The negative natural log of each event's probability."""
-        prediction = self._predict(events)
+    def finish(self) -> ContextMixer:
+        readings = np.concatenate([_read(some) for some in np.array_split(self._counters, _MERGED_SLICES)])
         corrections = (self._map[0] / (self._map[1] + _MAP_PRIOR)).clip(-_MAX_CORRECTION, _MAX_CORRECTION)
-        refined = prediction.mixed + corrections[prediction.cells]
-        return np.log1p(np.exp(refined * (1 - 2 * _of_bytes(_BITS, events)))).sum(axis=0)
-
-    def _events(self, texts: Texts, begin: int, end: int) -> np.ndarray:
-        """The events of a stretch of the buffer. Before the start of a text, all bytes are zero."""
-        events = octets(np.pad(texts.data[max(begin - 7, 0) : end], (max(7 - begin, 0), 0)))
-        masks = np.array([256 ** (length + 1) - 1 for length in range(max(self.shape.orders) + 1)], np.uint64)
-        events &= masks[-1]
-        for offset, mask in enumerate(masks[:-1]):
-            openings = texts.bounds[:-1] + offset
-            events[openings[(openings >= begin) & (openings < end)] - begin] &= mask
-        return events
-
-    def _slots(self, events: np.ndarray) -> np.ndarray:
-        orders = np.array(self.shape.orders, np.uint64)[:, None]
-        contexts = events >> 8 & ((1 << 8 * orders) - 1) | (orders + 1) << 56
-        homes = (scramble(contexts) >> (64 - self.shape.table_bits)).view(np.int64)
-        return homes[:, None, :] ^ _of_bytes(_PREFIXES, events)
-
-    def _predict(self, events: np.ndarray) -> _Prediction:
-        counters = self._counters.take(self._slots(events), axis=0)
-        zeros, ones = counters[..., 0] + _PRIOR_COUNT, counters[..., 1] + _PRIOR_COUNT
-        inputs, seen = np.log(ones / zeros), zeros + ones
-        gates = np.zeros(seen.shape[1:], np.int64)
-        for level in _FAMILIARITY_LEVELS:
-            gates = gates * (len(inputs) + 1) + (seen > level + 1).sum(axis=0, dtype=np.uint8)
-        mixed = np.einsum("ijk,ijk->jk", self._weights.take(gates, axis=1), inputs).clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)
-        bins = (mixed + _MAP_BINS // 2).astype(np.int64).clip(0, _MAP_BINS - 1)
-        return _Prediction(inputs, gates, mixed, _of_bytes(_PREFIXES, events) * _MAP_BINS + bins)
+        return ContextMixer(self.shape, readings, self._weights.copy(), corrections)
 
     def _adapt(self, events: np.ndarray, counts: np.ndarray) -> None:
         """One AdaGrad step for the weights. The map sums slope and curvature, for a Newton step per cell."""
-        inputs, gates, mixed, cells = self._predict(events)
-        chances = 1 / (1 + np.exp(-mixed))
+        readings = _read(self._counters.take(self.shape.slots(events), axis=0))
+        inputs, gates, log_odds, cells = _mix(readings, self._weights, events)
+        chances = 1 / (1 + np.exp(-log_odds))
         errors = (_of_bytes(_BITS, events) - chances) * counts
         by_gate = partial(np.bincount, gates.ravel(), minlength=len(self._gate_use))
         gradients = np.array([by_gate(slopes.ravel()) for slopes in inputs * errors], np.float32)
@@ -161,14 +154,14 @@ class ContextMixer:
             sums += np.bincount(cells.ravel(), terms.ravel(), len(sums))
 
     def _count(self, events: np.ndarray, counts: np.ndarray) -> None:
-        places = 2 * self._slots(events) + _of_bytes(_BITS, events).astype(np.int64)
+        places = 2 * self.shape.slots(events) + _of_bytes(_BITS, events).astype(np.int64)
         np.add.at(self._counters.ravel(), places.ravel(), np.broadcast_to(counts, places.shape).ravel())
 
 
 def train_mixer(docs: DataFrame, shape: MixerShape = MixerShape()) -> ContextMixer:
     """Learn from the ``text`` of every row. Repeated rows count again, and no rows give even odds for every bit.
 
-    The counters are the same however the rows are partitioned. The weights vary slightly with that.
+    The counts don't depend on how the rows are partitioned. The weights vary slightly with that.
     """
     slices = (
         docs.select("text")
@@ -179,7 +172,7 @@ def train_mixer(docs: DataFrame, shape: MixerShape = MixerShape()) -> ContextMix
         .sort_by("slice")
     )
     states = [unpack(state.as_py(), np.float32) for state in slices["state"]]
-    return ContextMixer(shape, np.concatenate(states) if states else None)
+    return Learner(shape, np.concatenate(states) if states else None).finish()
 
 
 def code_length(spark: SparkSession, text: Column | str, mixer: ContextMixer) -> Column:
@@ -188,13 +181,40 @@ def code_length(spark: SparkSession, text: Column | str, mixer: ContextMixer) ->
     The model reads a text as its words, with A to Z lowered, one space between them and a line
     break at the end. A null or blank text is just that end.
     """
-    shape, state = mixer.shape, spark.sparkContext.broadcast(mixer.state)
+    shape, arrays = mixer.shape, spark.sparkContext.broadcast((mixer.readings, mixer.weights, mixer.corrections))
 
     def measure(texts: Texts) -> pa.Array:
         texts = texts.lowered().single_spaced()
-        return as_struct(bits=ContextMixer(shape, state.value).bits(texts), n_bytes=np.diff(texts.bounds))
+        return as_struct(bits=ContextMixer(shape, *arrays.value).bits(texts), n_bytes=np.diff(texts.bounds))
+
+    return per_text(text, measure, "bits double, n_bytes bigint", _PORTION_BYTES)
+
+
+class _Mixture(NamedTuple):
+    """For each bit of some events; the inputs also for each predictor."""
+
+    inputs: np.ndarray
+    gates: np.ndarray
+    log_odds: np.ndarray
+    cells: np.ndarray
+
+
+def _read(counters: np.ndarray) -> np.ndarray:
+    zeros, ones = counters[..., 0] + _PRIOR_COUNT, counters[..., 1] + _PRIOR_COUNT
+    readings, seen = np.rint(np.log(ones / zeros) / _ODDS_STEP).astype(np.int16) << 2, zeros + ones
+    for level in _FAMILIARITY_LEVELS:
+        readings += seen > level + 1
+    return readings
+
 
-    return per_text(text, measure, "bits double, n_bytes bigint", _BLOCK_BYTES)
+def _mix(readings: np.ndarray, weights: np.ndarray, events: np.ndarray) -> _Mixture:
+    inputs, familiarity = (readings >> 2) * _ODDS_STEP, readings & 3
+    gates = np.zeros(readings.shape[1:], np.int64)
+    for level in range(len(_FAMILIARITY_LEVELS)):
+        gates = gates * (len(inputs) + 1) + (familiarity > level).sum(axis=0, dtype=np.uint8)
+    log_odds = np.einsum("ijk,ijk->jk", weights.take(gates, axis=1), inputs).clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)
+    bins = (log_odds + _MAP_BINS // 2).astype(np.int64).clip(0, _MAP_BINS - 1)
+    return _Mixture(inputs, gates, log_odds, _of_bytes(_PREFIXES, events) * _MAP_BINS + bins)
 
 
 def _of_bytes(table: np.ndarray, events: np.ndarray) -> np.ndarray:
@@ -202,12 +222,12 @@ def _of_bytes(table: np.ndarray, events: np.ndarray) -> np.ndarray:
 
 
 def _learn_share(batches: Iterator[pa.RecordBatch], shape: MixerShape) -> Iterator[pa.RecordBatch]:
-    mixer = None
-    for batch in in_portions(batches, _BLOCK_BYTES):
-        mixer = mixer or ContextMixer(shape)
-        mixer.learn(Texts.of(batch["text"]).lowered().single_spaced())
-    if mixer:
-        states = [pack(state) for state in np.array_split(mixer.state, _MERGED_SLICES)]
+    learner = None
+    for batch in in_portions(batches, _PORTION_BYTES):
+        learner = learner or Learner(shape)
+        learner.learn(Texts.of(batch["text"]).lowered().single_spaced())
+    if learner:
+        states = [pack(state) for state in np.array_split(learner.state, _MERGED_SLICES)]
         yield pa.record_batch({"slice": np.arange(len(states)), "state": states})
 
 

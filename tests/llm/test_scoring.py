@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changelake.llm import context_mixing
-from changelake.llm.context_mixing import ContextMixer, MixerShape
+from changelake.llm.context_mixing import Learner, MixerShape
 from changelake.llm.scoring import language_model_scores, score_documents
 from changelake.llm.texts import Texts
 from tests.llm.building import (
@@ -46,11 +46,15 @@ def texts_of(*texts):
     return Texts.of(pa.array(texts))
 
 
+def trained(shape):
+    learner = Learner(shape)
+    learner.learn(texts_of(*map(prose, range(150))))
+    return learner.finish()
+
+
 @pytest.fixture(scope="module")
 def mixer():
-    trained = ContextMixer(SMALL)
-    trained.learn(texts_of(*map(prose, range(150))))
-    return trained
+    return trained(SMALL)
 
 
 def test_the_baseline_matches_brute_force(spark, corpus_dir):
@@ -75,7 +79,7 @@ def test_rare_words_are_joined_to_the_same_result(spark, held_out_from):
 
 
 def test_an_untrained_model_needs_eight_bits_a_byte():
-    assert ContextMixer(SMALL).bits(texts_of("four", None)) == pytest.approx([40, 8])
+    assert Learner(SMALL).finish().bits(texts_of("four", None)) == pytest.approx([40, 8])
 
 
 def test_the_chances_of_all_next_bytes_add_up_to_one(mixer):
@@ -87,9 +91,7 @@ def test_mixing_beats_each_predictor_alone_and_a_general_compressor(mixer):
     training, unseen = [prose(n) for n in range(150)], prose(999, 2000)
     mixed = mixer.bits(texts_of(unseen))[0]
     for order in SMALL.orders:
-        single = ContextMixer(MixerShape((order,), 18))
-        single.learn(texts_of(*training))
-        assert mixed < single.bits(texts_of(unseen))[0]
+        assert mixed < trained(MixerShape((order,), 18)).bits(texts_of(unseen))[0]
     history = " ".join(training).encode()
     assert mixed < 0.85 * 8 * (len(zlib.compress(history + unseen.encode(), 9)) - len(zlib.compress(history, 9)))
 
@@ -97,7 +99,7 @@ def test_mixing_beats_each_predictor_alone_and_a_general_compressor(mixer):
 def test_a_score_depends_on_neither_neighbours_nor_blocks(mixer, monkeypatch):
     texts = [prose(500), "", "a", prose(501)]
     alone = [mixer.bits(texts_of(text))[0] for text in texts]
-    monkeypatch.setattr(context_mixing, "_BLOCK_BYTES", 7)
+    monkeypatch.setattr(context_mixing, "_BLOCK_BYTES", 14)
     assert mixer.bits(texts_of(*texts)) == pytest.approx(alone, rel=1e-5)
 
 
