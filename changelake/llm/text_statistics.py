@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from changelake.llm.arrays import as_struct, factorize
+from changelake.llm.arrays import as_binary, as_struct, factorize
 from changelake.llm.texts import Texts, per_text
 
 # The characters behind each count.
@@ -55,7 +55,7 @@ def _count_characters(texts: Texts) -> dict[str, np.ndarray]:
 def _count_lines(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     bounds = np.append(0, np.flatnonzero(texts.data == ord("\n")) + 1)
     has_word = np.diff(np.searchsorted(texts.word_spans[:, 0], bounds)) > 0
-    lines = factorize(texts.cut(bounds))[0][has_word]
+    lines = factorize(as_binary(texts.data, bounds))[0][has_word]
     owners = np.searchsorted(texts.bounds, bounds[:-1][has_word], "right") - 1
     distinct_owners = np.unique(lines * len(texts) + owners) % len(texts)
     return np.bincount(owners, minlength=len(texts)), np.bincount(distinct_owners, minlength=len(texts))

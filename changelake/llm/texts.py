@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from changelake.llm.arrays import owners_of, portions
+from changelake.llm.arrays import as_binary, owners_of, portions
 
 # Tasks work on this much text at a time, which keeps their arrays small and in the cache.
 PORTION_BYTES = 2**20
@@ -44,11 +44,6 @@ class Texts:
         """The sum of a value per byte over each text."""
         return np.add.reduceat(per_byte, self.bounds[:-1], dtype=np.result_type(per_byte, np.int64))
 
-    def cut(self, bounds: np.ndarray) -> pa.Array:
-        """The stretches of the buffer between ascending positions, without a copy."""
-        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(self.data)]
-        return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
-
     def lowered(self) -> "Texts":
         """With A to Z in lower case."""
         return Texts(self.data + self.between("A", "Z") * np.uint8(32), self.bounds)
@@ -83,7 +78,7 @@ class Texts:
 
     @cached_property
     def words(self) -> pa.Array:
-        words_and_gaps = self.cut(np.append(self.word_spans, len(self.data)))
+        words_and_gaps = as_binary(self.data, np.append(self.word_spans, len(self.data)))
         return words_and_gaps.take(np.arange(0, len(words_and_gaps), 2))
 
     def windows(self, length: int) -> np.ndarray:

@@ -1,14 +1,13 @@
 """Encoding many texts with a tokenizer of the tokenizers library, each distinct word once where that is safe."""
 
 import json
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tokenizers
 
-from changelake.llm.arrays import as_lists, bounds_of, factorize, flattened
+from changelake.llm.arrays import as_binary, as_lists, bounds_of, factorize, flattened
 from changelake.llm.texts import Texts
 
 _CACHED_WORDS, _LONGEST_CACHED_WORD = 2**19, 64
@@ -24,6 +23,9 @@ class TokenEncoder:
         settings = json.loads(tokenizer) | {"truncation": None, "padding": None}
         self._tokenizer = tokenizers.Tokenizer.from_str(json.dumps(settings))
         self._known_words: dict[bytes, bytes] = {}
+        vocabulary, mark = self._tokenizer.get_vocab(), settings["model"].get("end_of_word_suffix")
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if mark and token.endswith(mark)]] = True
         probe = pa.array([" ".join([_PROBE, *(token["content"] for token in settings["added_tokens"])])])
         self.is_word_wise = np.array_equal(self._by_word(probe)[0], self._whole(probe)[0])
 
@@ -37,29 +39,39 @@ class TokenEncoder:
     def _by_word(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts = _detach_stops(Texts.of(column))
         places, words = factorize(texts.words)
-        packed = pa.array(self._look_up(words.to_numpy(zero_copy_only=False).tolist()), pa.binary())
-        joined = pc.binary_join(as_lists(packed.take(places), texts.word_bounds), b"")
+        joined = pc.binary_join(as_lists(self._look_up(words).take(places), texts.word_bounds), b"")
         ids = np.frombuffer(b"".join(joined.to_pylist()), np.int32)
         return ids, bounds_of(pc.binary_length(joined).to_numpy() // ids.itemsize)
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
+    def _look_up(self, words: pa.Array) -> pa.Array:
         """The packed ids of each word. The first words seen, which include all frequent ones, are remembered."""
-        known = self._known_words
-        found = list(map(known.get, words))
-        missing = [at for at, packed in enumerate(found) if packed is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            some = missing[first : first + _WORDS_PER_CALL]
-            for at, packed in zip(some, self._encode_words([words[at].decode() for at in some])):
-                found[at] = packed
-            if len(known) < _CACHED_WORDS:
-                known.update((words[at], found[at]) for at in some if len(words[at]) <= _LONGEST_CACHED_WORD)
-        return found
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, np.int32)
-        bounds, data = ids.itemsize * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)), ids.tobytes()
-        return [data[start:end] for start, end in pairwise(bounds.tolist())]
+        known, keys = self._known_words, words.to_numpy(zero_copy_only=False)
+        found = np.fromiter(map(known.get, keys), object, len(keys))
+        missing = np.flatnonzero(np.equal(found, None))
+        is_plain = pc.utf8_is_alpha(words.take(missing).view(pa.large_string())).to_numpy(zero_copy_only=False)
+        for places, encode in ((missing[is_plain], self._encode_plain_words), (missing[~is_plain], self._encode_words)):
+            for first in range(0, len(places), _WORDS_PER_CALL):
+                some = places[first : first + _WORDS_PER_CALL]
+                found[some] = _packed(*encode(b" ".join(keys[some]).decode(), len(some)))
+        worth_keeping = missing[pc.binary_length(words).to_numpy()[missing] <= _LONGEST_CACHED_WORD]
+        if len(known) < _CACHED_WORDS:
+            known.update(zip(keys[worth_keeping], found[worth_keeping]))
+        return pa.array(found, pa.binary())
+
+    def _encode_plain_words(self, joined: str, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where the last token of a run of letters is marked, the library needn't track what belongs to which."""
+        ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.int32)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return (ids, np.append(0, ends)) if len(ends) == count else self._encode_words(joined, count)
+
+    def _encode_words(self, joined: str, count: int) -> tuple[np.ndarray, np.ndarray]:
+        encoding = self._tokenizer.encode(joined.split(" "), is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoding.ids, np.int32), np.searchsorted(encoding.word_ids, np.arange(count + 1))
+
+
+def _packed(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The bytes of each stretch of ids."""
+    return as_binary(ids, ids.itemsize * bounds).to_numpy(zero_copy_only=False)
 
 
 def _detach_stops(texts: Texts) -> Texts:
