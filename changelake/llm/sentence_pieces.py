@@ -20,7 +20,8 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 
 from changelake.llm.arrays import as_lists, as_struct, bounds_of, flattened
 from changelake.llm.corpus import read_documents, read_tokenizer, unused_name
-from changelake.llm.texts import Memo, text_portions
+from changelake.llm.memory import Memo
+from changelake.llm.texts import text_portions
 from changelake.llm.viterbi import MergeLattice, UnigramLattice
 
 DEFAULT_MODEL = "piece_bpe_32k.model"

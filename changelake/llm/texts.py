@@ -108,19 +108,3 @@ def per_text(
         return pa.concat_arrays([measure(Texts.of(column[rows])) for rows in text_portions(column, size)])
 
     return measure_texts(text)
-
-
-class Memo(dict):
-    """The results of ``compute`` by argument. It starts afresh when it holds ``capacity`` of them."""
-
-    def __init__(self, compute: Callable, capacity: int, longest_key: int = 64):
-        super().__init__()
-        self.compute, self.capacity, self.longest_key = compute, capacity, longest_key
-
-    def __missing__(self, key):
-        result = self.compute(key)
-        if len(self) >= self.capacity:
-            self.clear()
-        if len(key) <= self.longest_key:
-            self[key] = result
-        return result

@@ -8,7 +8,7 @@ has one row per file, with its place in the stream of all ids, and is written la
 
 import math
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from changelake.llm.arrays import as_lists, flattened
 from changelake.llm.corpus import read_documents, read_tokenizer
+from changelake.llm.memory import per_worker
 from changelake.llm.texts import in_portions
 from changelake.llm.token_encoder import TokenEncoder
 from changelake.workspace import new_workspace
@@ -75,7 +76,7 @@ def write_token_files(
     (
         texts.repartitionByRange(layout.file_count(docs), *order)
         .sortWithinPartitions(*order)
-        .mapInArrow(partial(_encode_part, tokenizer=tokenizer, end_id=end_id), _ROW)
+        .mapInArrow(partial(_encode_part, encoder=per_worker(partial(TokenEncoder, tokenizer)), end_id=end_id), _ROW)
         .write.options(**layout.options())
         .orc(f"{path}/ids")
     )
@@ -121,10 +122,12 @@ def _stored_rows(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_ROW).orc(f"{path}/ids")
 
 
-def _encode_part(batches: Iterator[pa.RecordBatch], tokenizer: bytes, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder, written = TokenEncoder(tokenizer), 0
+def _encode_part(
+    batches: Iterator[pa.RecordBatch], encoder: Callable[[], TokenEncoder], end_id: int
+) -> Iterator[pa.RecordBatch]:
+    written = 0
     for batch in in_portions(batches, 2 * 2**20):
-        ids, bounds = encoder.encode(batch["text"])
+        ids, bounds = encoder().encode(batch["text"])
         ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
         yield pa.record_batch(
             {

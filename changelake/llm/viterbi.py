@@ -9,7 +9,7 @@ import math
 from collections.abc import Iterable, Iterator, Mapping
 from itertools import pairwise
 
-from changelake.llm.texts import Memo
+from changelake.llm.memory import Memo
 
 _CACHED_STEPS, _CACHED_PAIRS = 2**17, 2**18
 
