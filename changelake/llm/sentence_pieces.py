@@ -8,6 +8,7 @@ byte-pair models. Nothing is shuffled.
 import re
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -20,7 +21,7 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 
 from changelake.llm.arrays import as_lists, as_struct, bounds_of, flattened
 from changelake.llm.corpus import read_documents, read_tokenizer, unused_name
-from changelake.llm.memory import Memo
+from changelake.llm.memory import Memo, per_worker
 from changelake.llm.texts import text_portions
 from changelake.llm.viterbi import MergeLattice, UnigramLattice
 
@@ -102,11 +103,11 @@ class PieceCodec:
 
 def encode(text: Column | str, model: bytes) -> Column:
     """The ids of a text, without marks for its start and end. A null or empty text has none."""
+    codec = per_worker(partial(PieceCodec, model))
 
     @F.arrow_udf("array<int>")
     def encode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = PieceCodec(model)
-        return (codec.encode(texts[rows]) for texts in batches for rows in text_portions(texts))
+        return (codec().encode(texts[rows]) for texts in batches for rows in text_portions(texts))
 
     return encode_pieces(_valid_text(text))
 
@@ -117,10 +118,11 @@ def decode(ids: Column | str, model: bytes) -> Column:
     Null and control ids give nothing, as does a null array. An id outside the vocabulary reads as
     the unknown piece, and bytes that aren't UTF-8 as U+FFFD.
     """
+    codec = per_worker(partial(PieceCodec, model))
 
     @F.arrow_udf("binary")
-    def decode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(PieceCodec(model).decode, batches)
+    def decode_pieces(id_lists: pa.Array) -> pa.Array:
+        return codec().decode(id_lists)
 
     return F.make_valid_utf8(decode_pieces(F.array_compact(ids)).cast("string"))
 
@@ -132,13 +134,13 @@ def tokenize(docs: DataFrame, model: bytes) -> DataFrame:
     space. Every row and every other column stays, unless it has one of these three names. A null
     text is empty.
     """
+    codec = per_worker(partial(PieceCodec, model))
 
     @F.arrow_udf("ids array<int>, round_trip boolean")
     def encode_and_verify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = PieceCodec(model)
         for texts in (batch[rows] for batch in batches for rows in text_portions(batch)):
-            ids = codec.encode(texts)
-            yield as_struct(ids=ids, round_trip=pc.equal(codec.decode(ids), texts.cast(pa.binary())))
+            ids = codec().encode(texts)
+            yield as_struct(ids=ids, round_trip=pc.equal(codec().decode(ids), texts.cast(pa.binary())))
 
     name = unused_name(docs, "encoded")
     encoded = F.col(name)
