@@ -20,7 +20,7 @@ from changelake.workspace import materialize, new_workspace
 # Under a normal law, fewer than one in ten million vectors lie further out.
 MAX_DISTANCE = 7.0
 MIN_GROUP_ROWS = 50
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 1000
 
 _BASE_RULE = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
 # Each statistic, transformed to be roughly normal, and the least standard deviation to allow it. Without
