@@ -173,13 +173,16 @@ def _sample_splitters(
     texts: DataFrame, shape: WindowShape, bucket_suffixes: int, waves: int, scratch: str
 ) -> np.ndarray:
     """Ascending leads that cut the suffixes into even buckets. A frequent lead occurs several times."""
-    leads = texts.sample(_SAMPLED_DOCUMENTS, seed=0).mapInArrow(partial(_sample_leads, shape=shape), "lead binary")
+    some_texts = texts.sample(_SAMPLED_DOCUMENTS, seed=0)
+    leads = some_texts.mapInArrow(partial(_sample_leads, shape=shape), "lead binary, lot double")
     leads = materialize(leads, f"{scratch}/sample")
     sampled = leads.count()
     needed = sampled / (_SAMPLED_DOCUMENTS * _SAMPLED_SUFFIXES * bucket_suffixes)
     buckets = min(max(needed, 2 * waves * texts.sparkSession.sparkContext.defaultParallelism), MAX_BUCKETS)
     step = max(math.ceil(sampled / buckets), 1)
-    chosen = leads.orderBy("lead").where(F.monotonically_increasing_id() % step == step - 1)
+    # Each sorted partition starts counting at a random place, so that short ones get their share too.
+    place = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
+    chosen = leads.orderBy("lead", "lot").where(place % step == 0)
     return np.sort(np.array(chosen.toArrow()["lead"].to_pylist(), f"S{shape.lead}"))
 
 
@@ -200,8 +203,8 @@ def _unpacked(blocks: pa.Table | pa.RecordBatch, shape: WindowShape) -> Suffixes
 
 def _sample_leads(batches: Iterator[pa.RecordBatch], shape: WindowShape) -> Iterator[pa.RecordBatch]:
     for suffixes in _suffixes_of(batches, shape):
-        leads = suffixes.leads()[_lots(suffixes) < _SAMPLED_SUFFIXES]
-        yield pa.record_batch({"lead": pa.array(leads.tolist(), pa.binary())})
+        drawn = suffixes[np.flatnonzero(_lots(suffixes) < _SAMPLED_SUFFIXES)]
+        yield pa.record_batch({"lead": pa.array(drawn.leads().tolist(), pa.binary()), "lot": _lots(drawn)})
 
 
 def _lots(suffixes: Suffixes) -> np.ndarray:
