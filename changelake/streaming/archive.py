@@ -14,7 +14,7 @@ from changelake.sinks.appends import FOLDER_WRITE_SETTINGS, append_once
 from changelake.sources.dataset import Dataset
 from changelake.sources.parquet import no_rows
 from changelake.sources.topics import Topics
-from changelake.streaming.jobs import StreamJob, drain
+from changelake.streaming.jobs import StreamJob, drain, reading_source
 from changelake.tables import DEAD_LETTER_TOPICS, TABLES, Table
 from changelake.workspace import cached, new_workspace
 
@@ -50,7 +50,8 @@ class DeadLetterArchive(StreamJob):
             append_once(records, path, folders, ["partition", "offset"], self.resumed, "json", ignoreNullFields=False)
 
         with cached(batch), configured(batch.sparkSession, FOLDER_WRITE_SETTINGS):
-            topics = {topic for (topic,) in batch.select("topic").distinct().collect()}
+            with reading_source():
+                topics = {topic for (topic,) in batch.select("topic").distinct().collect()}
             side_by_side(batch.sparkSession, archive, [table for table in TABLES if table.dead_letter_topic in topics])
 
     def read(self) -> DataFrame:

@@ -1,14 +1,16 @@
 """The commands, run as an operator would. The shop and its broken messages are made up for the tests."""
 
+import json
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 from changelake import cli
+from changelake.plans.silver.merges import IncrementalOrders
 from changelake.sources.dataset import Dataset
-from changelake.tables import CUSTOMERS, LINKS, ORDERS
-from tests.building import NOON, add_file, avro_value, change, json_value, message
+from changelake.tables import CUSTOMERS, LINKS, ORDERS, TEXT, Field, Table
+from tests.building import NOON, REGISTRY, add_file, avro_value, change, envelope_schema, json_value, message
 from tests.comparing import assert_same_rows
 
 ANN = {"customer_id": 1, "first_name": "Ann", "last_name": "Lee"}
@@ -86,6 +88,34 @@ def test_views_upkeep_and_queries_on_bronze(spark, run, lake, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "top")), [(1, "Ann Lee", 1)])
 
 
+def test_recovery_widening_and_erasure(spark, run, lake, tmp_path):
+    wider = Table(CUSTOMERS.name, CUSTOMERS.key, (*CUSTOMERS.fields, Field("tier", TEXT)))
+    messages = [
+        message(json_value(CUSTOMERS, "c", None, ANN), 0, CUSTOMERS.topic),
+        message(avro_value(CUSTOMERS, "d", ANN, None), 1, CUSTOMERS.topic),
+        message(json_value(wider, "c", None, {"customer_id": 2, "tier": "gold"}), 2, CUSTOMERS.topic),
+    ]
+    schemas = "--registry", add_file(tmp_path / "schemas", "schema_registry", [])
+    run("refresh", "--source", add_file(tmp_path / "inbox", "cdc_messages", messages), *schemas, "--schema", "shop")
+
+    version = {"schema_id": 9, "schema_version": 2, "schema_text": json.dumps(envelope_schema(wider))}
+    add_file(tmp_path / "schemas", "schema_registry", [*REGISTRY, REGISTRY[0] | version])
+    assert run("widen", *schemas, "--schema", "shop") == "stg_customerstier\n"
+    assert "|stg_customers|removed|1|" in run("recover", *schemas, "--schema", "shop")
+    assert f"Remove{lake.bronze(CUSTOMERS)}" in run("erase", "--target", tmp_path / "erased", "--schema", "shop")
+    assert_same_rows(spark.table("shop.stg_customers")["customer_id", "tier"], [(2, "gold")])
+
+
+def test_rows_behind_the_position_are_merged_on_request(spark, run, lake):
+    for offset in (5, 1):
+        add_file(Path(lake.bronze(ORDERS)), "bronze_orders", [change("c", offset, order_id=offset)])
+        run("merge-orders")
+    merged = IncrementalOrders(spark, lake.bronze(ORDERS), lake.view("merged-orders"))
+    assert merged.read().count() == 1
+    run("merge-orders", "--since", NOON)
+    assert merged.read().count() == 2
+
+
 def test_batches_are_thirty_seconds_apart_by_default():
     arguments = cli.build_parser().parse_args(["ingest", "--lake", "l", "--source", "s", "--registry", "r"])
     assert (arguments.interval, arguments.ingestion_time) == (30, "clock")
