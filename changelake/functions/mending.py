@@ -44,9 +44,10 @@ def requoted(text: Column) -> Column:
 def closed(text: Column) -> Column:
     """Cut-off JSON up to its last complete member, with the open objects marked and closed.
 
-    A value counts only once a comma or brace follows it, since a cut number still looks whole.
+    A number counts only once a comma or brace follows it, since a cut one still looks whole.
     """
-    members = F.regexp_extract(text, rf'^(?:(?:{JSON_STRING}|[^",}}]++)*+[,}}])*+', 0)
+    last_member = rf"\s*{JSON_STRING}\s*:\s*(?:{JSON_STRING}|null|true|false)\s*$"
+    members = F.regexp_extract(text, rf'^(?:(?:{JSON_STRING}|[^",}}]++)*+[,}}])*+(?:{last_member})?', 0)
     braces = F.regexp_replace(members, JSON_STRING, "")
     depth = F.regexp_count(braces, F.lit(r"\{")) - F.regexp_count(braces, F.lit(r"\}"))
     return F.concat(F.regexp_replace(members, ",$", ""), F.repeat(F.lit(CUT_ENDING), depth))

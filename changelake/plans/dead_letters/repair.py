@@ -133,9 +133,8 @@ def _with_stand_in_op(proposals: DataFrame) -> DataFrame:
 
 
 def _original_operation() -> Column:
-    """The images tell a lost op. The snapshot of a never modified row passes for an insert, as in silver."""
-    is_modified = has_value(field_of("payload", "modified_at"))
-    of_new_row = F.when(F.size("before") > 0, "u").when(is_modified, "r").otherwise("c")
+    """The images tell a lost op. Nothing tells a snapshot row from an insert, which silver treats alike."""
+    of_new_row = F.when(F.size("before") > 0, "u").otherwise("c")
     has_new_row = F.col("op_is_inferred") & (F.col("_op") != DELETE)
     return F.when(F.col("op_is_unknown"), None).when(has_new_row, of_new_row).otherwise(F.col("_op"))
 

@@ -80,7 +80,7 @@ def test_a_cut_that_took_the_op_is_told_from_the_images(spark, registry, lake):
 
 
 @pytest.mark.parametrize("encode", [json_value, avro_value])
-def test_no_cut_gives_a_repaired_row_with_another_op_or_other_values(spark, registry, lake, encode):
+def test_no_cut_gives_a_repaired_row_with_a_corrupt_op_or_other_values(spark, registry, lake, encode):
     moved = ORDER | {"order_status": "SHIPPED", "modified_at": NOON, "modified_by": "clerk"}
     changes = {"r": (None, moved), "c": (None, ORDER), "u": (ORDER, moved), "d": (moved, None)}
     whole = {op: encode(ORDERS, op, *images) for op, images in changes.items()}
@@ -94,7 +94,10 @@ def test_no_cut_gives_a_repaired_row_with_another_op_or_other_values(spark, regi
     replay(FileTopics(lake.repaired).read(spark, DEAD_LETTER_TOPICS), registry, lake)
     rows = {op: (*(after or before).values(), "delete" if op == "d" else op) for op, (before, after) in changes.items()}
     landed = read_bronze(spark, lake.bronze(ORDERS), ORDERS).select("_offset", *ORDERS.columns, "_op")
-    assert_same_rows(landed, [(at, *rows[op]) for at, (op, _) in enumerate(cuts) if outcomes[at] == "repaired"])
+    # A snapshot row that has lost its op can only pass for an insert.
+    rows["r without its op"] = (*moved.values(), "c")
+    kinds = ["r without its op" if op == "r" and not value.endswith(b'"r"') else op for op, value in cuts]
+    assert_same_rows(landed, [(at, *rows[kind]) for at, kind in enumerate(kinds) if outcomes[at] == "repaired"])
 
 
 def test_every_malformed_letter_gets_one_verdict(spark, data_dir):
