@@ -2,7 +2,8 @@
 
 Each stage takes what the one before it kept. Its result is stored in the shared checkpoint folder, so
 a lost executor costs no earlier stage. All stages but the last return the columns they were given.
-What becomes of null, empty and repeated rows is stated at each stage's operator.
+Extra columns pass through whatever their names, texts of any length are processed whole, and an empty
+table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,27 +14,46 @@ from changelake.workspace import materialize, new_workspace
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, too repetitive, or outliers for their language and source."""
+    """Drop documents that are too short, too repetitive, or outliers for their language and source.
+
+    Null and empty texts are too short. Null is a language or source like any other, and repeated rows
+    share their verdict.
+    """
     return quality.keep_good(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of copies and near copies."""
+    """Keep the first document of each group of copies and near copies.
+
+    Repeated rows are copies, and null and blank texts are one group. A null id comes last, and
+    hashes of the content decide between rows with the same id.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_bits=2)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what an earlier document has too, and drop documents of which nothing is left."""
+    """Cut out what an earlier document has too, and drop documents of which nothing is left.
+
+    Rows with a null id, or a null or empty text, stay as they are. Of rows with the same id, none is
+    the earlier one.
+    """
     return suffix_dedup.without_repeats(docs, min_bytes=50)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a copy of a test item."""
+    """Drop documents that hold a copy of a test item.
+
+    Null and empty texts stay. Each row is judged by its own text, even if its id is null or repeated.
+    """
     return decontamination.decontaminate(docs, read_benchmark(spark, sf_dir))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ids, checked by decoding them."""
+    """Replace each text by its SentencePiece ids, checked by decoding them.
+
+    Every row stays, and a null or empty text has no ids. Columns named ``ids``, ``n_tokens`` or
+    ``round_trip`` are replaced.
+    """
     return sentence_pieces.tokenize(docs, read_tokenizer(spark, sentence_pieces.DEFAULT_MODEL))
 
 
