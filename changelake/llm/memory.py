@@ -1,9 +1,19 @@
-"""What a Python worker remembers from one batch and one task to the next."""
+"""What a Python worker holds: the batches it is sent, and what it remembers from one to the next."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import SparkSession
 
+from changelake.session import configured
+
+_BATCH_BYTES = 8 * 2**20
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, Spark sends rows to Python a few megabytes at a time. Both sides hold several copies."""
+    return configured(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BATCH_BYTES)})
+
 
 class Memo(dict):
     """The results of ``compute`` by argument, ``capacity`` at most.

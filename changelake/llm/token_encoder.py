@@ -1,7 +1,5 @@
 """Encoding many texts with a tokenizer of the tokenizers library, each distinct word once where that is safe."""
 
-import json
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,16 +15,17 @@ _PROBE = " One, two.\n\nIt's  3.5,\tor e.g. x.y,z... (Été).\r\n\x0b\x0c'tis -
 
 
 class TokenEncoder:
-    """Turns the texts of one task into their ids, end to end, and the bounds between texts."""
+    """Turns the texts of one worker into their ids, end to end, and the bounds between texts."""
 
     def __init__(self, tokenizer: bytes):
-        settings = json.loads(tokenizer) | {"truncation": None, "padding": None}
-        self._tokenizer = tokenizers.Tokenizer.from_str(json.dumps(settings))
+        self._tokenizer = tokenizers.Tokenizer.from_buffer(tokenizer)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         self._known_words: dict[bytes, bytes] = {}
-        vocabulary, mark = self._tokenizer.get_vocab(), settings["model"].get("end_of_word_suffix")
+        vocabulary, mark = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[number for token, number in vocabulary.items() if mark and token.endswith(mark)]] = True
-        probe = pa.array([" ".join([_PROBE, *(token["content"] for token in settings["added_tokens"])])])
+        probe = pa.array([" ".join([_PROBE, *map(str, self._tokenizer.get_added_tokens_decoder().values())])])
         self.is_word_wise = np.array_equal(self._by_word(probe)[0], self._whole(probe)[0])
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from changelake.llm.arrays import as_lists, flattened
 from changelake.llm.corpus import read_documents, read_tokenizer
-from changelake.llm.memory import per_worker
+from changelake.llm.memory import per_worker, small_batches
 from changelake.llm.texts import in_portions
 from changelake.llm.token_encoder import TokenEncoder
-from changelake.workspace import new_workspace
+from changelake.workspace import materialize, new_workspace
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
@@ -73,13 +73,10 @@ def write_token_files(
     """
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(make_valid_utf8(text), '') AS text")
     order = "doc_id", F.xxhash64("text")
-    (
-        texts.repartitionByRange(layout.file_count(docs), *order)
-        .sortWithinPartitions(*order)
-        .mapInArrow(partial(_encode_part, encoder=per_worker(partial(TokenEncoder, tokenizer)), end_id=end_id), _ROW)
-        .write.options(**layout.options())
-        .orc(f"{path}/ids")
-    )
+    ordered = texts.repartitionByRange(layout.file_count(docs), *order).sortWithinPartitions(*order)
+    encode = partial(_encode_part, encoder=per_worker(partial(TokenEncoder, tokenizer)), end_id=end_id)
+    with small_batches(docs.sparkSession):
+        ordered.mapInArrow(encode, _ROW).write.options(**layout.options()).orc(f"{path}/ids")
 
     parts = _stored_rows(docs.sparkSession, path).groupBy("part")
     earlier_parts = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -115,7 +112,9 @@ def token_file_digests(
     tokenizer = read_tokenizer(spark, DEFAULT_TOKENIZER, tokenizer_dir)
     write_token_files(read_documents(spark, data_dir), path, tokenizer)
     checksum = F.arrow_udf(_checksums, "bigint")("ids")
-    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", checksum.alias("ids_crc32"))
+    digests = read_token_files(spark, path).select("doc_id", "start", "n_tokens", checksum.alias("ids_crc32"))
+    with small_batches(spark):
+        return materialize(digests, new_workspace(spark, "token-digests"))
 
 
 def _stored_rows(spark: SparkSession, path: str) -> DataFrame:
