@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from changelake.llm.context_mixing import MixerShape, code_length, train_mixer
 from changelake.llm.corpus import read_documents
+from changelake.llm.memory import small_batches
 from changelake.llm.word_model import FREQUENT_WORDS, WordModel
 from changelake.workspace import new_workspace
 
@@ -27,10 +28,11 @@ def score_documents(
     spark, scratch = docs.sparkSession, new_workspace(docs.sparkSession, "scoring")
     rows = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
     training = rows.where("NOT held_out")
-    words, mixer = WordModel.train(training, f"{scratch}/words", frequent_words), train_mixer(training, shape)
-
-    measured = rows.withColumns({"tally": words.tally("text"), "code": code_length(spark, "text", mixer)}).drop("text")
-    return words.score(measured, f"{scratch}/measured").select(
+    with small_batches(spark):
+        words, mixer = WordModel.train(training, f"{scratch}/words", frequent_words), train_mixer(training, shape)
+        measured = rows.withColumns({"tally": words.tally("text"), "code": code_length(spark, "text", mixer)})
+        scored = words.score(measured.drop("text"), f"{scratch}/measured")
+    return scored.select(
         "doc_id",
         "held_out",
         "n_tokens",
