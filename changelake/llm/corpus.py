@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from changelake.operators.skew import across_cores
 
+KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars`` of each document."""
@@ -38,7 +40,7 @@ def read_tokenizer(spark: SparkSession, name: str, folder: str | None = None) ->
 
 def document_key() -> Column:
     """What tells documents apart where ids are null or repeat. In a join its null fields are equal."""
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    return F.struct("doc_id", F.xxhash64("text")).cast(KEY_TYPE)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from changelake.llm.alignment import MATCH, MAX_STRETCH, align
 from changelake.llm.arrays import as_lists, as_struct, bounds_of, flattened, merge_spans, portions, ranges
 from changelake.llm.bloom import BloomFilter
-from changelake.llm.corpus import document_key, match_keys, read_benchmark, read_documents
+from changelake.llm.corpus import KEY_TYPE, document_key, match_keys, read_benchmark, read_documents
 from changelake.llm.texts import in_portions
 from changelake.llm.word_hashes import HashedWords, WordHasher
 from changelake.operators.frames import union_all
@@ -75,8 +75,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     reach = MAX_STRETCH * (seeds.agg(F.max("item_length")).first()[0] or 0)
     passages = docs.select(document_key().alias("key"), "text").mapInArrow(
         partial(_cut_passages, seeds=BloomFilter.of(seeds, "ngram"), reach=reach, rules=rules),
-        "key struct<doc_id: bigint, text_hash: bigint>, first_word bigint, words array<int>,"
-        " hits array<struct<ngram: bigint, at: bigint>>",
+        f"key {KEY_TYPE}, first_word bigint, words array<int>, hits array<struct<ngram: bigint, at: bigint>>",
     )
     passages = materialize(passages.withColumn("passage", F.monotonically_increasing_id()), f"{scratch}/passages")
 
@@ -97,8 +96,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
         .selectExpr("key", "item_id", "item_words", "first_word + low AS origin", "words")
         .mapInArrow(
             _align_candidates,
-            "key struct<doc_id: bigint, text_hash: bigint>, item_id bigint, item_length bigint, score bigint,"
-            " first_word bigint, end_word bigint",
+            f"key {KEY_TYPE}, item_id bigint, item_length bigint, score bigint, first_word bigint, end_word bigint",
         )
     )
     similarity = (F.col("score") / (MATCH * F.col("item_length"))).alias("similarity")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changelake.llm.arrays import owners_of, ranges, run_bounds
-from changelake.llm.corpus import document_key, match_keys, read_documents, unused_name
+from changelake.llm.corpus import document_key, read_documents, unused_name
 from changelake.llm.texts import Texts, per_text
 from changelake.llm.vantage_tree import close_pairs
 from changelake.operators.components import connected_components
@@ -44,10 +44,9 @@ def near_duplicate_groups(
     id are grouped by their own texts, and a group in which every id is null has a null
     ``component_id``. Other columns are ignored.
     """
-    prints, groups = _group(docs, shingle_words, max_bits)
-    return look_up(prints, groups, "fingerprint").selectExpr(
-        "key.doc_id", "fingerprint", "first.key.doc_id AS component_id"
-    )
+    prints, components, firsts = _group(docs, shingle_words, max_bits)
+    groups = look_up(components, firsts, "component").selectExpr("fingerprint", "key.doc_id AS component_id")
+    return look_up(prints, groups, "fingerprint").select("key.doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -57,7 +56,7 @@ def drop_near_duplicates(
 
     It has the least id, and a null id only where there is no other. Hashes of the content break ties.
     """
-    _, groups = _group(docs, shingle_words, max_bits)
+    *_, firsts = _group(docs, shingle_words, max_bits)
     key, rank = unused_name(docs, "key"), unused_name(docs, "rank")
     others = F.to_json(F.struct("*").dropFields("text"))
     distinct = (
@@ -65,8 +64,8 @@ def drop_near_duplicates(
         .withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64(others))))
         .where(F.col(rank) == 1)
     )
-    firsts = groups.where("fingerprint = first.fingerprint").select("first.key")
-    return match_keys(distinct, F.col(key), firsts, "left_semi").drop(key, rank)
+    # Spark would move a semi join below the window, and then shuffle the texts for each of the two.
+    return distinct.join(firsts.select("key").toDF(key), key).drop(key, rank)
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,20 +74,20 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def _group(docs: DataFrame, shingle_words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
-    """The ``fingerprint`` of each row's ``key``, and for each fingerprint the ``first`` row of its group."""
+def _group(docs: DataFrame, shingle_words: int, max_bits: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The ``fingerprint`` of each row's ``key``, the ``component`` of each fingerprint, and its first ``key``."""
     scratch = new_workspace(docs.sparkSession, "simhash")
     prints = docs.select(document_key().alias("key"), fingerprint("text", shingle_words).alias("fingerprint"))
     prints = materialize(prints, f"{scratch}/fingerprints")
-    precedence = F.expr("struct(key.doc_id IS NULL AS lacks_id, key, fingerprint)")
+    precedence = F.expr("struct(key.doc_id IS NULL AS lacks_id, key)")
     points = materialize(prints.groupBy("fingerprint").agg(F.min(precedence).alias("first")), f"{scratch}/points")
 
     components = connected_components(close_pairs(points, max_bits, spanning_only=True), f"{scratch}/components")
     labelled = points.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "fingerprint"))
     labelled = materialize(labelled, f"{scratch}/labels")
-    firsts = labelled.groupBy("component").agg(F.min("first").alias("first"))
-    return prints, look_up(labelled.drop("first"), firsts, "component").drop("component")
+    firsts = labelled.groupBy("component").agg(F.min("first")["key"].alias("key"))
+    return prints, labelled.drop("first"), firsts
 
 
 def _fingerprints(texts: Texts, shingle_words: int) -> pa.Array:

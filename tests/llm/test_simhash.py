@@ -8,6 +8,7 @@ import xxhash
 from changelake.llm import vantage_tree
 from changelake.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_duplicate_report
 from changelake.llm.vantage_tree import VantageTree, close_pairs
+from changelake.session import configured
 from tests.llm.building import (
     bag,
     document,
@@ -87,3 +88,10 @@ def test_exactly_one_row_of_each_group_stays(spark):
     firsts = {simhash(row[1]): row for row in ordered}
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes and bag(kept) == bag(with_clashing_columns(frame(spark, list(firsts.values()))))
+
+
+def test_the_texts_are_shuffled_once(spark, small_corpus):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(spark.read.parquet(f"{small_corpus}/documents.parquet"))
+        down_to_the_texts = kept._jdf.queryExecution().executedPlan().toString().partition("FileScan")[0]
+    assert down_to_the_texts.count("Exchange") == 1
