@@ -7,12 +7,13 @@ are compared, never hashes, so the result is exact.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from changelake.llm.arrays import (
     scramble,
 )
 from changelake.llm.corpus import read_documents, unused_name
+from changelake.llm.memory import small_batches
 from changelake.llm.suffixes import Suffixes, WindowShape, anchored_suffixes
 from changelake.llm.texts import Texts, in_portions, text_portions
 from changelake.operators.frames import union_all
@@ -42,10 +44,11 @@ MAX_BUCKETS = 2**20
 
 _BLOCK_BYTES = 4 * 2**20
 _MAX_FAN_OUT, _BUCKETS_PER_TASK = 1024, 4
-_SAMPLED_DOCUMENTS, _SAMPLED_SUFFIXES = 1 / 16, 1 / 64
+# One in so many suffixes is sampled. They come from one in so many short texts, and from every long one.
+_SAMPLED_SUFFIX, _SAMPLED_TEXT, _LONG_TEXT_BYTES = 1024, 16, 2**16
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _BLOCK = "route bigint, places binary, contexts binary"
-_FINDING = "doc_id bigint, version bigint, span bigint, undecided binary"
+_FINDING = "doc_id bigint, version bigint, start int, length int, undecided binary"
 
 
 def remove_repeats(
@@ -101,13 +104,17 @@ def _with_cuts(
     """Add the struct ``name``: the ``removed`` runs and, if there are any, the ``kept`` bytes."""
     if not 8 <= min_bytes <= 2048:
         raise ValueError("Repeats must be between 8 and 2048 bytes long.")
-    doc_id, version = F.col("doc_id").cast("bigint").alias("doc_id"), _text_version(docs).alias("version")
-    texts = docs.select(doc_id, version, "text").where(f"doc_id IS NOT NULL AND octet_length(text) >= {min_bytes}")
+    scratch = new_workspace(docs.sparkSession, "suffix-dedup")
+    identity, texts = _distinct_texts(docs, min_bytes, scratch)
     key = unused_name(docs, "text_key")
+    # Spans that start within one window's length overlap. Merged, they are few even for a text of one letter.
     spans = (
-        _repeated_spans(texts, WindowShape(min_bytes), bucket_suffixes, waves)
+        _repeated_spans(texts, WindowShape(min_bytes), bucket_suffixes, waves, scratch)
+        .repartition("doc_id", "version")
+        .groupBy("doc_id", "version", F.expr(f"start DIV {min_bytes}"))
+        .agg(F.expr("shiftleft(bigint(min(start)), 32) + max(start + length) AS span"))
         .groupBy("doc_id", "version")
-        .agg(F.collect_set("span").alias(name))
+        .agg(F.collect_list("span").alias(name))
         .select(F.struct("doc_id", "version").alias(key), name)
     )
 
@@ -115,24 +122,32 @@ def _with_cuts(
     def cut_out(column: pa.Array, span_lists: pa.Array) -> pa.Array:
         return _cut_out(column, span_lists, whole_characters)
 
-    rows = look_up(docs.withColumn(key, F.struct(doc_id, version)), spans, key).drop(key)
+    rows = look_up(docs.withColumn(key, identity), spans, key).drop(key)
     affected = F.when(F.col(name).isNotNull(), F.col("text").cast("binary"))
     # The mark keeps Spark from running the function a second time for a filter on its result.
     return rows.withColumn(name, cut_out.asNondeterministic()(affected, name))
 
 
-def _text_version(docs: DataFrame) -> Column:
-    """What tells apart texts with the same id. Where ids are unique it is zero, which packs to nothing."""
-    are_unique = docs.groupBy("doc_id").count().where("count > 1").isEmpty()
-    return F.lit(0).cast("bigint") if are_unique else F.xxhash64("text")
+def _distinct_texts(docs: DataFrame, min_bytes: int, scratch: str) -> tuple[Column, DataFrame]:
+    """A struct of ``doc_id`` and ``version`` that identifies a text, and each text that may hold a repeat, once.
 
-
-def _repeated_spans(texts: DataFrame, shape: WindowShape, bucket_suffixes: int, waves: int) -> DataFrame:
-    """Overlapping spans that cover just the repeated bytes. A ``span`` is ``start << 32 | end``."""
+    The version tells apart texts with the same id. Where ids are unique it is zero, which packs to nothing.
+    """
+    rows = docs.selectExpr("bigint(doc_id) AS doc_id", "text").where("doc_id IS NOT NULL")
+    shared_ids = materialize(rows.groupBy("doc_id").count().where("count > 1"), f"{scratch}/shared-ids")
+    version = F.lit(0).cast("bigint")
+    if not shared_ids.isEmpty():
+        variants = materialize(rows.join(shared_ids, "doc_id", "left_semi").distinct(), f"{scratch}/variants")
+        version, rows = F.xxhash64("text"), rows.join(shared_ids, "doc_id", "left_anti").union(variants)
+    identity = F.col("doc_id").cast("bigint").alias("doc_id"), version.alias("version")
+    return F.struct(*identity), rows.where(F.octet_length("text") >= min_bytes).select(*identity, "text")
+
+
+def _repeated_spans(texts: DataFrame, shape: WindowShape, bucket_suffixes: int, waves: int, scratch: str) -> DataFrame:
+    """Overlapping spans, by ``start`` and ``length``, that cover just the repeated bytes."""
     spark = texts.sparkSession
-    scratch = new_workspace(spark, "suffix-dedup")
     splitters = spark.sparkContext.broadcast(_sample_splitters(texts, shape, bucket_suffixes, waves, scratch))
-    with configured(spark, _FREE_SHUFFLES):
+    with configured(spark, _FREE_SHUFFLES), small_batches(spark):
         findings = union_all(
             materialize(_search_wave(texts, shape, splitters, wave, waves), f"{scratch}/wave-{wave}")
             for wave in range(waves)
@@ -141,7 +156,7 @@ def _repeated_spans(texts: DataFrame, shape: WindowShape, bucket_suffixes: int,
     at_boundaries = findings.where("undecided IS NOT NULL")
     firsts = at_boundaries.groupBy("undecided").agg(F.min("doc_id").alias("first_id"))
     across_boundaries = look_up(at_boundaries, firsts, "undecided", "inner").where("doc_id > first_id")
-    return union_all([findings.where("undecided IS NULL"), across_boundaries]).select("doc_id", "version", "span")
+    return union_all([findings.where("undecided IS NULL"), across_boundaries]).drop("undecided", "first_id")
 
 
 def _search_wave(texts: DataFrame, shape: WindowShape, splitters: Broadcast, wave: int, waves: int) -> DataFrame:
@@ -173,11 +188,12 @@ def _sample_splitters(
     texts: DataFrame, shape: WindowShape, bucket_suffixes: int, waves: int, scratch: str
 ) -> np.ndarray:
     """Ascending leads that cut the suffixes into even buckets. A frequent lead occurs several times."""
-    some_texts = texts.sample(_SAMPLED_DOCUMENTS, seed=0)
+    stands_for = F.when(F.octet_length("text") < _LONG_TEXT_BYTES, _SAMPLED_TEXT).otherwise(1)
+    some_texts = texts.withColumn("weight", stands_for).where("xxhash64(doc_id, version) % weight = 0")
     leads = some_texts.mapInArrow(partial(_sample_leads, shape=shape), "lead binary, lot double")
     leads = materialize(leads, f"{scratch}/sample")
     sampled = leads.count()
-    needed = sampled / (_SAMPLED_DOCUMENTS * _SAMPLED_SUFFIXES * bucket_suffixes)
+    needed = sampled * _SAMPLED_SUFFIX / bucket_suffixes
     buckets = min(max(needed, 2 * waves * texts.sparkSession.sparkContext.defaultParallelism), MAX_BUCKETS)
     step = max(math.ceil(sampled / buckets), 1)
     # Each sorted partition starts counting at a random place, so that short ones get their share too.
@@ -186,7 +202,7 @@ def _sample_splitters(
     return np.sort(np.array(chosen.toArrow()["lead"].to_pylist(), f"S{shape.lead}"))
 
 
-def _suffixes_of(batches: Iterator[pa.RecordBatch], shape: WindowShape) -> Iterator[Suffixes]:
+def _suffixes_of(batches: Iterable[pa.RecordBatch], shape: WindowShape) -> Iterator[Suffixes]:
     for batch in in_portions(batches, _BLOCK_BYTES):
         doc_ids, versions = batch["doc_id"].to_numpy(), batch["version"].to_numpy()
         yield from anchored_suffixes(Texts.of(batch["text"]), doc_ids, versions, shape, 5 * _BLOCK_BYTES // 4)
@@ -202,9 +218,11 @@ def _unpacked(blocks: pa.Table | pa.RecordBatch, shape: WindowShape) -> Suffixes
 
 
 def _sample_leads(batches: Iterator[pa.RecordBatch], shape: WindowShape) -> Iterator[pa.RecordBatch]:
-    for suffixes in _suffixes_of(batches, shape):
-        drawn = suffixes[np.flatnonzero(_lots(suffixes) < _SAMPLED_SUFFIXES)]
-        yield pa.record_batch({"lead": pa.array(drawn.leads().tolist(), pa.binary()), "lot": _lots(drawn)})
+    for batch in batches:
+        for weight in batch["weight"].unique():
+            for suffixes in _suffixes_of([batch.filter(pc.equal(batch["weight"], weight))], shape):
+                drawn = suffixes[np.flatnonzero(_lots(suffixes) < weight.as_py() / _SAMPLED_SUFFIX)]
+                yield pa.record_batch({"lead": pa.array(drawn.leads().tolist(), pa.binary()), "lot": _lots(drawn)})
 
 
 def _lots(suffixes: Suffixes) -> np.ndarray:
@@ -265,19 +283,20 @@ def _search_bucket(suffixes: Suffixes, boundaries: np.ndarray) -> Iterator[pa.Ta
 def _findings(
     places: np.ndarray, left: np.ndarray | int, right: np.ndarray | int, undecided: np.ndarray | None = None
 ) -> pa.Table:
-    positions = places["position"].astype(np.int64)
     windows = [None] * len(places) if undecided is None else [window.tobytes() for window in undecided]
     return pa.table(
         {
             "doc_id": places["doc_id"].copy(),
             "version": places["version"].copy(),
-            "span": (positions - left) << 32 | (positions + right),
+            "start": (places["position"] - left).astype(np.int32),
+            "length": np.full(len(places), left + right, np.int32),
             "undecided": pa.array(windows, pa.binary()),
         }
     )
 
 
 def _cut_out(texts: pa.Array, span_lists: pa.Array, whole_characters: bool) -> pa.StructArray:
+    """A span is ``start << 32 | end``."""
     spans, bounds = flattened(span_lists)
     kept, run_counts, runs = [None] * len(texts), np.zeros(len(texts), np.int64), [np.empty((2, 0), np.int64)]
     for row in np.flatnonzero(np.diff(bounds)):

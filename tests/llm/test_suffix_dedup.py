@@ -69,6 +69,19 @@ def test_a_passage_in_most_documents_stays_in_the_first_only(spark, monkeypatch,
     assert_exact(remove_repeats(frame(spark, rows), bucket_suffixes=100), rows, 50)
 
 
+def test_one_long_text_of_one_letter_is_spread_over_the_buckets(spark, monkeypatch):
+    search = suffix_dedup._search_bucket
+
+    def search_small_bucket(suffixes, boundaries):
+        if len(suffixes.places) > 100_000:
+            raise MemoryError
+        return search(suffixes, boundaries)
+
+    monkeypatch.setattr(suffix_dedup, "_search_bucket", search_small_bucket)
+    rows = [document(1, "a" * 60), document(2, "b" + "a" * 500_000)]
+    assert_exact(remove_repeats(frame(spark, rows), bucket_suffixes=20_000), rows, 50)
+
+
 def test_a_repeat_needs_the_full_length(spark):
     shared = "".join(map(chr, range(65, 115)))
     rows = [document(1, shared), document(2, f"1{shared[:49]}2"), document(3, f"3{shared}4")]
