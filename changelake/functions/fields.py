@@ -115,16 +115,44 @@ def _rounded_price(digits: Column, scale: Column) -> Column:
 def _signed_digits(nibbles: Column, scale: Column) -> Column:
     """The decimal digits of a two's-complement number of any width, given in hexadecimal.
 
-    It is null where the width alone shows that the scaled number fits no column.
+    Where the width alone shows that the scaled number is too large for any column, it is null. Where
+    it shows a number far below a hundredth, 1 stands in for the digits.
     """
     is_negative = nibbles >= "8"
     sign = F.when(is_negative, "F").otherwise("0")
-    one_word = F.conv(F.lpad(nibbles, 16, sign), 16, -10)
-    may_fit = (F.length(F.ltrim(nibbles, sign)) - 1) * math.log10(16) - scale <= _ID_DIGITS
-    is_zero = F.ltrim(nibbles, F.lit("0")) == ""
-    literal = F.when(is_negative, F.concat(F.lit("-0x"), _negated(nibbles))).otherwise(F.concat(F.lit("0x"), nibbles))
-    any_width = F.reflect(F.lit("org.apache.commons.lang3.math.NumberUtils"), F.lit("createBigInteger"), literal)
-    return F.when(F.length(nibbles) <= 16, one_word).when(may_fit | is_zero, any_width)
+    one_word = F.conv(F.lpad(F.right(nibbles, F.lit(16)), 16, sign), 16, -10)
+    width = F.length(F.ltrim(nibbles, sign))
+    magnitude = width * math.log10(16) - scale
+    unsigned = _let(F.when(is_negative, _negated(nibbles)).otherwise(nibbles), _unsigned_digits)
+    return (
+        F.when((F.length(nibbles) <= 16) | (width < 16), one_word)
+        .when(magnitude < -_ID_DIGITS, "1")
+        .when(magnitude < 2 * _ID_DIGITS, F.concat(F.when(is_negative, "-").otherwise(""), unsigned))
+    )
+
+
+def _unsigned_digits(nibbles: Column) -> Column:
+    """Convert seven hexadecimal digits at a time into limbs of nine decimal ones, the lowest first."""
+    factor, base = 16**7, 10**9
+
+    def carry_of(value: Column) -> Column:
+        return F.call_function("div", value, F.lit(base))
+
+    def shift_in(limbs: Column, chunk: Column) -> Column:
+        """A carry moves up by one limb only. Limbs stay small enough until the last pass settles them."""
+        carries = F.transform(limbs, lambda limb: carry_of(limb * factor))
+        incoming = F.array_prepend(carries, F.conv(chunk, 16, 10).cast("bigint"))
+        return F.zip_with(limbs, incoming, lambda limb, carry: F.coalesce(limb * factor % base, F.lit(0)) + carry)
+
+    def settle(lower: Column, limb: Column) -> Column:
+        total = limb + lower["carry"]
+        digits = F.concat(F.lpad((total % base).cast("string"), 9, "0"), lower["digits"])
+        return F.struct(digits.alias("digits"), carry_of(total).alias("carry"))
+
+    significant = F.ltrim(nibbles, F.lit("0"))
+    padded = F.concat(F.repeat(F.lit("0"), F.pmod(-F.length(significant), F.lit(7))), significant)
+    limbs = F.aggregate(F.regexp_extract_all(padded, F.lit(".{7}"), 0), F.array().cast("array<bigint>"), shift_in)
+    return F.ltrim(F.aggregate(limbs, F.expr("struct('' AS digits, 0L AS carry)"), settle)["digits"], F.lit("0"))
 
 
 def _negated(nibbles: Column) -> Column:

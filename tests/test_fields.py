@@ -37,6 +37,7 @@ CASES = {
         json.dumps(scaled(-256 * 10**400, 400)): -256,
         json.dumps(scaled(10**400 + 1, 400)): None,
         json.dumps(scaled(10**400)): None,
+        json.dumps(scaled(10**400, 2**31 - 1)): None,
         json.dumps({"scale": -40, "value": "AAAA" * 9}): 0,
         json.dumps({"scale": 0, "value": "////" * 9}): -1,
         json.dumps(scaled(0, 2**31 - 1)): 0,
@@ -63,6 +64,7 @@ CASES = {
         json.dumps(scaled(10**10)["value"]): None,
         json.dumps(AVRO_DECIMAL | scaled(19_995, 3)): Decimal("20.00"),
         json.dumps(AVRO_DECIMAL | scaled(-(10**50) // 8, 50)): Decimal("-0.13"),
+        json.dumps(AVRO_DECIMAL | scaled(10**400, 999)): Decimal("0.00"),
         json.dumps(AVRO_DECIMAL | scaled(7, -2)): Decimal("700.00"),
         json.dumps(AVRO_DECIMAL | scaled(7, 2**31 - 1)): Decimal("0.00"),
         json.dumps(AVRO_DECIMAL | scaled(7, -(2**31))): None,
