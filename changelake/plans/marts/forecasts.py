@@ -151,9 +151,9 @@ def _fit(
         VectorAssembler(inputCols=["hashed_traits", "log_quantity"], outputCol="features"),
         regression.setParams(weightCol="weight", regParam=_REGULARIZATION),
     ]
-    model = Pipeline(stages=stages).fit(examples)
-    model.save(f"{location}/model")
-    return model
+    Pipeline(stages=stages).fit(examples).save(f"{location}/model")
+    # A model that was just fitted refers to the session, which can't always be sent to the executors.
+    return PipelineModel.load(f"{location}/model")
 
 
 def _publish_report(report: DataFrame, location: str) -> DataFrame:

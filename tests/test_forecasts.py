@@ -7,6 +7,8 @@ from datetime import timedelta
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from changelake.plans.marts import forecasts
 from changelake.plans.marts.forecasts import DEFAULT_CUTOFF
@@ -93,3 +95,8 @@ def test_rare_traits_and_large_quantities_count(spark, tmp_path):
     forecast = forecasts.forecast_delivery_times(to_frame(spark, "bronze_orders", rows), DEFAULT_CUTOFF, str(tmp_path))
     usual, rare, large = (hours for _, hours in sorted(forecast.predictions.collect()))
     assert min(rare, large) > 5 * usual
+
+
+def test_orders_are_scored_in_a_session_that_has_observed_a_write(spark, sample):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert forecasts.order_cancellation_model(spark, sample).agg(F.max("cancel_probability")).first()[0] < 1
