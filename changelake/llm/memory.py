@@ -1,8 +1,11 @@
 """What a Python worker holds: the batches it is sent, and what it remembers from one to the next."""
 
+import ctypes
+import platform
 from collections.abc import Callable
 from contextlib import AbstractContextManager
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from changelake.session import configured
@@ -44,7 +47,15 @@ def per_worker(build: Callable) -> Callable:
 
     def built():
         if not shelf.value:
+            _release_freed_memory()
             shelf.value.append(build())
         return shelf.value[0]
 
     return built
+
+
+def _release_freed_memory() -> None:
+    """The allocators of Arrow and NumPy keep what earlier tasks have freed, and Python's objects can't use it."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)

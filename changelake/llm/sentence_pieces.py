@@ -7,7 +7,7 @@ byte-pair models. Nothing is shuffled.
 
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -23,18 +23,18 @@ from changelake.llm.arrays import as_lists, as_struct, bounds_of, flattened
 from changelake.llm.corpus import read_documents, read_tokenizer, unused_name
 from changelake.llm.memory import Memo, per_worker
 from changelake.llm.texts import text_portions
-from changelake.llm.viterbi import MergeLattice, UnigramLattice
+from changelake.llm.viterbi import Lattice, MergeLattice, UnigramLattice
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _SPACE = "▁"
 # Characters that few pieces have anywhere but at their start.
 _BREAKS = f"{_SPACE}\n.,"
-_CACHED_WORDS = 2**19
+_CACHED_WORDS = 2**18
 
 
 class PieceCodec:
-    """Encodes and decodes the batches of one task."""
+    """Encodes and decodes the batches of one worker."""
 
     def __init__(self, model: bytes):
         stored = model_format.ModelProto.FromString(model)
@@ -46,14 +46,10 @@ class PieceCodec:
             raise ValueError("Models with user-defined or unused pieces aren't supported.")
 
         scores = {piece.piece: piece.score for piece in stored.pieces if piece.type == kinds.NORMAL}
-        ids = {piece.piece: array("i", [number]).tobytes() for number, piece in enumerate(stored.pieces)}
-        self._lattice = lattices[trainer.model_type](scores)
-        self._ids = {piece: ids[piece] for piece in scores}
-        self._byte_ids = [ids[f"<0x{byte:02X}>"] for byte in range(256)] if trainer.byte_fallback else None
-        self._unknown_id = trainer.unk_id
+        self._unknown_id, self._has_byte_pieces = trainer.unk_id, trainer.byte_fallback
         self._normalize = sentencepiece.SentencePieceProcessor(model_proto=model).normalize
         self._stretches = _stretch_pattern(scores)
-        self._known_stretches = Memo(self._encode_stretch, _CACHED_WORDS)
+        self._known_stretches = Memo(_stretch_encoder(stored, lattices[trainer.model_type](scores)), _CACHED_WORDS)
 
         def surface(piece, opens_text: bool) -> bytes:
             if piece.type == kinds.BYTE:
@@ -73,7 +69,7 @@ class PieceCodec:
         ]
         ids = np.frombuffer(b"".join(encoded), np.int32)
         bounds = bounds_of([len(packed) // ids.itemsize for packed in encoded])
-        return as_lists(ids, bounds) if self._byte_ids else self._fuse_unknowns(ids, bounds)
+        return as_lists(ids, bounds) if self._has_byte_pieces else self._fuse_unknowns(ids, bounds)
 
     def decode(self, id_lists: pa.ListArray) -> pa.BinaryArray:
         ids, bounds = flattened(id_lists)
@@ -84,15 +80,6 @@ class PieceCodec:
         ids[openings[openings < bounds[1:]]] += size
         return pc.binary_join(as_lists(self._surfaces.take(ids), bounds), b"")
 
-    def _encode_stretch(self, stretch: str) -> bytes:
-        known = self._ids.get
-        return b"".join([known(piece) or self._spell(piece) for piece in self._lattice.segment(stretch)])
-
-    def _spell(self, character: str) -> bytes:
-        if self._byte_ids:
-            return b"".join(self._byte_ids[byte] for byte in character.encode())
-        return array("i", [self._unknown_id]).tobytes()
-
     def _fuse_unknowns(self, ids: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
         """A run of unknown characters gets one id."""
         stays = np.ones(len(ids) + 1, bool)
@@ -154,6 +141,18 @@ def sentence_piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     return tokenize(docs, read_tokenizer(spark, DEFAULT_MODEL, tokenizer_dir))
 
 
+def _stretch_encoder(stored: "model_format.ModelProto", lattice: Lattice) -> Callable[[str], bytes]:
+    """Gives the packed ids of some text. A character that is no piece is spelled in bytes, or else unknown."""
+    ids = {piece.piece: array("i", [number]).tobytes() for number, piece in enumerate(stored.pieces)}
+    byte_ids = [ids[f"<0x{byte:02X}>"] for byte in range(256)] if stored.trainer_spec.byte_fallback else None
+    unknown = array("i", [stored.trainer_spec.unk_id]).tobytes()
+
+    def spell(character: str) -> bytes:
+        return b"".join(byte_ids[byte] for byte in character.encode()) if byte_ids else unknown
+
+    return lambda stretch: b"".join([ids.get(piece) or spell(piece) for piece in lattice.segment(stretch)])
+
+
 def _stretch_pattern(pieces: Iterable[str]) -> re.Pattern:
     """Cuts text into word-like stretches that no piece reaches across.
 

@@ -6,7 +6,9 @@ all of those meet, everything before is final. It is committed and forgotten.
 """
 
 import math
+import sys
 from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
 from itertools import pairwise
 
 from changelake.llm.memory import Memo
@@ -20,8 +22,8 @@ class Lattice:
     def __init__(self, scores: Mapping[str, float]):
         self.scores = scores
         self.longest = max(map(len, scores), default=1)
-        self._prefixes = {piece[:end] for piece in scores for end in range(len(piece))} | {""}
-        self._steps = Memo(self._step, _CACHED_STEPS)
+        prefixes = {piece[:end] for piece in scores for end in range(len(piece))} | {""}
+        self._steps = Memo(partial(_step, scores, prefixes), _CACHED_STEPS)
 
     def segment(self, characters: Iterable[str]) -> Iterator[str]:
         """The pieces of the best path, each given out soon after it can no longer change."""
@@ -43,12 +45,6 @@ class Lattice:
         """The backpointer of the next position, among the pieces that end there, longest first."""
         raise NotImplementedError
 
-    def _step(self, recent: str) -> tuple[str, tuple[str, ...]]:
-        """The longest end of ``recent`` that may still grow into a piece, and the ends that are pieces."""
-        endings = [recent[start:] for start in range(len(recent) + 1)]
-        pending = next(ending for ending in endings if ending in self._prefixes)
-        return pending, tuple(ending for ending in endings if ending in self.scores or len(ending) == 1)
-
     def _meeting_point(self, pieces: list[str]) -> int:
         """The last position that all surviving paths pass."""
         heads = set(range(len(pieces) - self.longest, len(pieces)))
@@ -83,22 +79,30 @@ class MergeLattice(Lattice):
 
     def __init__(self, scores: Mapping[str, float]):
         super().__init__(scores)
-        self._allowed = Memo(self._survives_merging, _CACHED_PAIRS)
+        self._allowed = Memo(partial(_survives_merging, scores), _CACHED_PAIRS)
 
     def _choose(self, candidates: tuple[str, ...], pieces: list[str], totals: list[float]) -> str:
         for piece in candidates:
             if len(piece) == 1 or self._allowed[pieces[-len(piece)], piece]:
                 return piece
 
-    def _survives_merging(self, pair: tuple[str, str]) -> bool:
-        symbols = list("".join(pair))
-        while len(symbols) > 1:
-            priorities = [self.scores.get(left + right, -math.inf) for left, right in pairwise(symbols)]
-            if (highest := max(priorities)) == -math.inf:
-                break
-            at = priorities.index(highest)
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return symbols == [piece for piece in pair if piece]
+
+def _step(scores: Mapping[str, float], prefixes: set[str], recent: str) -> tuple[str, tuple[str, ...]]:
+    """The longest end of ``recent`` that may still grow into a piece, and the ends that are pieces."""
+    endings = [recent[start:] for start in range(len(recent) + 1)]
+    pending = next(ending for ending in endings if ending in prefixes)
+    return pending, tuple(sys.intern(ending) for ending in endings if ending in scores or len(ending) == 1)
+
+
+def _survives_merging(scores: Mapping[str, float], pair: tuple[str, str]) -> bool:
+    symbols = list("".join(pair))
+    while len(symbols) > 1:
+        priorities = [scores.get(left + right, -math.inf) for left, right in pairwise(symbols)]
+        if (highest := max(priorities)) == -math.inf:
+            break
+        at = priorities.index(highest)
+        symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+    return symbols == [piece for piece in pair if piece]
 
 
 def _path(pieces: list[str], end: int) -> list[str]:
