@@ -60,7 +60,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     document's ``key``. A copy is found if it leaves one seed intact.
 
     Null and empty texts, and items shorter than a seed, match nothing. Ids may be null or repeat. A
-    repeated item counts once, and a repeated document gives its rows again. Other columns are ignored.
+    repeated item counts once, and a repeated document gives its rows again. Of equally good
+    alignments in a passage, the one that starts last is given. Long texts are searched whole, an empty
+    table on either side gives no rows, and other columns are ignored.
     """
     scratch = new_workspace(docs.sparkSession, "decontamination")
     items = (

@@ -86,7 +86,8 @@ def main_text(html: Column | str, weights: Sequence[float] = tuple(PRIOR_WEIGHTS
 def extract_articles(pages: DataFrame) -> DataFrame:
     """Add, or replace, ``text``: the :func:`main_text` of ``html`` under a classifier trained on ``pages``.
 
-    Every row stays, repeated ones too, with all its other columns.
+    Every row stays, repeated ones too, with all its other columns. Long pages are read whole, a block
+    that costs the same either way is content, and no rows give no rows.
     """
     return pages.withColumn("text", main_text("html", train_block_classifier(pages)))
 

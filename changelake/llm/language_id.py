@@ -41,7 +41,8 @@ def identify_languages(pages: DataFrame, profiles: LanguageProfiles, prior_pages
     markup and address say on their own.
 
     Evidence that is null or empty is left out, so a page with none gets the crawl's main language.
-    Without any profile, ``lang`` is null. Repeated rows count again. Other columns are ignored.
+    Without any profile, ``lang`` is null. Repeated rows count again. Long texts are read whole, no
+    rows give no rows, and other columns are ignored.
     """
     spark, count = pages.sparkSession, len(profiles.languages)
     likelihoods = profiles.log_likelihoods(spark, "text").alias("from_text")

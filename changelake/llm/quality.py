@@ -52,7 +52,8 @@ def judge_quality(
     A ``lang`` and ``source`` with fewer than ``min_group_rows`` distinct vectors is measured against its
     language, or else against the corpus. If that is too small as well, there is no distance and the
     document is kept. Null is a language or source like any other. Copies and repeated rows count once
-    in the estimates and get the same verdict. Other columns are ignored.
+    in the estimates and get the same verdict. Long texts are measured whole, no rows give no rows, and
+    other columns are ignored.
     """
     scratch = new_workspace(docs.sparkSession, "quality")
     counted = docs.select(_verdict_key().alias("key"), text_statistics("text").alias("counts"))

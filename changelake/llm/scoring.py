@@ -23,7 +23,8 @@ def score_documents(
     with A to Z lowered, and an end. But only the mixer pays for spelling a word that it hasn't seen.
 
     A null or blank text is just the end. A row for which ``held_out`` is null is learned from.
-    Repeated rows are learned from and scored each time. Other columns are ignored.
+    Repeated rows are learned from and scored each time. Long texts are scored whole, no rows give no
+    rows, and other columns are ignored.
     """
     spark, scratch = docs.sparkSession, new_workspace(docs.sparkSession, "scoring")
     rows = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")

@@ -119,7 +119,8 @@ def tokenize(docs: DataFrame, model: bytes) -> DataFrame:
 
     They don't where the model normalizes the text, or where it holds U+2581, which stands for a
     space. Every row and every other column stays, unless it has one of these three names. A null
-    text is empty.
+    text is empty, long ones are encoded whole, and no rows give no rows. Between equally good paths
+    the longer last piece wins, and between equal merges the leftmost.
     """
     codec = per_worker(partial(PieceCodec, model))
 

@@ -52,7 +52,8 @@ def assign_shards(docs: DataFrame, shards: Sequence[str], slots: int = TABLE_SLO
     """Add, or replace, ``shard`` by one look-up per row, without a shuffle. Every row stays.
 
     The slot is a hash of ``doc_id``, so repeated rows and edited texts stay on their shard. Rows
-    without an id are placed by their ``text``.
+    without an id are placed by their ``text``, be it null, empty or long. Other columns pass through,
+    and no rows give no rows.
     """
     slot = unused_name(docs, "slot")
     table = docs.sparkSession.createDataFrame(pa.table({slot: np.arange(slots), "shard": lookup_table(shards, slots)}))

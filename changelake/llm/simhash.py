@@ -42,7 +42,7 @@ def near_duplicate_groups(
 
     Links pass through other documents. Blank and null texts link like any others. Rows that share an
     id are grouped by their own texts, and a group in which every id is null has a null
-    ``component_id``. Other columns are ignored.
+    ``component_id``. Long texts are hashed whole, no rows give no rows, and other columns are ignored.
     """
     prints, components, firsts = _group(docs, shingle_words, max_bits)
     groups = look_up(components, firsts, "component").selectExpr("fingerprint", "key.doc_id AS component_id")

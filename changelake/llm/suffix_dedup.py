@@ -61,7 +61,8 @@ def remove_repeats(
     ``kept`` is the other bytes; both replace columns of the same name. A cut may split a character.
 
     Every row stays. A null text is empty. Rows that share an id don't count as earlier than each
-    other, and a row without an id neither loses bytes nor causes a loss.
+    other, and a row without an id neither loses bytes nor causes a loss. Long texts are searched whole,
+    and no rows give no rows.
 
     The buckets are worked off in ``waves``. Each scans the texts once, and holds only its share of
     the suffixes on the executors' disks.

@@ -69,7 +69,8 @@ def write_token_files(
     """Encode each ``text`` with a tokenizer's JSON, append ``end_id``, and write the new folder ``path``.
 
     Every row is written. A null or empty text has just the end id. Rows without a ``doc_id`` come
-    first, and a hash of the text orders rows that share one. Other columns are ignored.
+    first, and a hash of the text orders rows that share one. Long texts are never truncated, no rows
+    give files that read as empty, and other columns are ignored.
     """
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(make_valid_utf8(text), '') AS text")
     order = "doc_id", F.xxhash64("text")
