@@ -40,6 +40,7 @@ def best_total(text):
     return totals[-1]
 
 
+@settings(deadline=None, database=None)
 @given(st.text("abc", max_size=80))
 def test_committed_pieces_make_up_the_best_path(text):
     pieces = list(UnigramLattice(SCORES).segment(text))
@@ -54,7 +55,7 @@ def test_pieces_are_committed_while_an_endless_text_streams_in(lattice):
         assert len(read) - committed <= 4 * max(map(len, SCORES))
 
 
-@settings(max_examples=500, deadline=None)
+@settings(max_examples=500, deadline=None, database=None)
 @given(st.lists(texts, min_size=1, max_size=3))
 def test_byte_pair_ids_and_their_text_are_those_of_the_library(codec, library, batch):
     ids = codec.encode(pa.array(batch))

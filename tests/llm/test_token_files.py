@@ -62,7 +62,7 @@ def test_stored_ids_are_those_of_the_library(spark, corpus_dir):
     assert_contiguous_in_id_order(rows)
 
 
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.text("ae.,'sJ \n1é<|>\u030c\u00a0\x1c", max_size=30) | st.text(max_size=20), min_size=1, max_size=3))
 def test_encoding_word_by_word_changes_no_id(encoders, texts):
     encoder, library = encoders
