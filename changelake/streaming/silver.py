@@ -36,7 +36,9 @@ class CurrentState(BronzeJob):
         return running_newest(super().stream(), self.table.key)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.stored.upsert(batch)
+        # Sorting a first batch samples it, which must not update the state store a second time.
+        with cached(batch):
+            self.stored.upsert(batch)
 
     def read(self) -> DataFrame:
         return read_state(self.stored, self.table)
