@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from changelake.llm.arrays import flattened
 from changelake.llm.corpus import read_pages
-from changelake.llm.html_blocks import Block, Region, text_blocks
+from changelake.llm.html_blocks import HEADING_TAGS, Block, parse_page
+from changelake.llm.html_marks import Region
 from changelake.llm.min_cut import source_side
+from changelake.llm.page_layout import regions_of
 
 SAMPLE_PAGES = 1000
 SAMPLE_BLOCKS = 200_000
@@ -35,9 +37,10 @@ PRIOR_WEIGHTS = {
 }
 _PRIOR_STRENGTH = 0.1
 _NEWTON_STEPS = 10
-# The log odds that marked regions add. They label the training blocks, so they can't be learned from those.
-_REGION_ODDS = {Region.ASIDE: -14.0, Region.FRAME: -10.0, Region.UNMARKED: 0.0, Region.ARTICLE: 3.5}
+# The log odds that regions add. They label the training blocks, so they can't be learned from those.
+_REGION_ODDS = {Region.ASIDE: -14, Region.FRAME: -10, Region.MARGIN: -7, Region.UNMARKED: 0, Region.ARTICLE: 3.5}
 _OUTSIDE_ARTICLE_ODDS = -5.0
+_TRAINING_LABELS = {Region.ASIDE: False, Region.FRAME: False, Region.ARTICLE: True}
 
 # The costs, in log odds, of different labels for consecutive blocks, for siblings and for cousins.
 _ADJACENCY_COST, _KINSHIP_COSTS = 0.4, (1.2, 0.3)
@@ -100,10 +103,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def content_of(page: str, weights: Sequence[float]) -> list[str]:
     """The texts of the blocks on the content side of the minimum cut."""
-    blocks = text_blocks(page)
-    odds = np.reshape([_features(block) for block in blocks], (-1, len(weights))) @ weights + _region_odds(blocks)
+    parsed = parse_page(page)
+    blocks, regions = parsed.blocks, regions_of(parsed)
+    odds = np.reshape(list(map(_features, blocks)), (-1, len(weights))) @ weights + _region_odds(blocks, regions)
     capacities = np.rint(odds * _CAPACITY_PER_ODDS).astype(int).tolist()
-    edges = ((a, b, round(cost * _CAPACITY_PER_ODDS)) for a, b, cost in _smoothness_edges(blocks))
+    edges = ((a, b, round(cost * _CAPACITY_PER_ODDS)) for a, b, cost in _smoothness_edges(blocks, regions))
     return [block.text for block, is_content in zip(blocks, source_side(capacities, edges)) if is_content]
 
 
@@ -119,41 +123,46 @@ def _features(block: Block) -> tuple[float, ...]:
         block.link_share,
         float(block.text[-1] in ".!?…。\"”"),
         float(block.tag in ("p", "pre", "blockquote")),
-        float(block.tag in ("h1", "h2", "h3", "h4", "h5", "h6")),
+        float(block.tag in HEADING_TAGS),
         float(block.tag == "li"),
         float("©" in block.text),
     )
 
 
-def _region_odds(blocks: list[Block]) -> list[float]:
+def _region_odds(blocks: list[Block], regions: list[Region]) -> list[float]:
     """Unmarked text is suspect as far as the page has put its text into marked articles instead."""
     lengths = dict.fromkeys(Region, 0)
-    for block in blocks:
-        lengths[block.region] += len(block.text)
+    for block, region in zip(blocks, regions):
+        lengths[region] += len(block.text)
     marked_share = lengths[Region.ARTICLE] / max(lengths[Region.ARTICLE] + lengths[Region.UNMARKED], 1)
     odds = _REGION_ODDS | {Region.UNMARKED: _OUTSIDE_ARTICLE_ODDS * min(2 * marked_share, 1)}
-    return [odds[block.region] for block in blocks]
+    return [odds[region] for region in regions]
 
 
-def _smoothness_edges(blocks: list[Block]) -> Iterator[tuple[int, int, float]]:
+def _smoothness_edges(blocks: list[Block], regions: list[Region]) -> Iterator[tuple[int, int, float]]:
     """Each block is tied to the one before it, and to the last one below each of its near ancestors.
 
     So the edges grow with the blocks, not with their pairs. Ties through the tree stop at the border of a region.
     """
     last_below: dict[tuple[int, Region], int] = {}
-    for number, block in enumerate(blocks):
+    for number, (block, region) in enumerate(zip(blocks, regions)):
         if number:
             yield number - 1, number, _ADJACENCY_COST
         for ancestor, cost in zip(block.lineage[1:], _KINSHIP_COSTS):
-            if (relative := last_below.get((ancestor, block.region))) is not None:
+            if (relative := last_below.get((ancestor, region))) is not None:
                 yield relative, number, cost
         for element in block.lineage:
-            last_below[element, block.region] = number
+            last_below[element, region] = number
 
 
 def _marked_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for page in batch["html"]:
-            if blocks := [block for block in text_blocks(page.as_py()) if block.region != Region.UNMARKED]:
-                labels = [block.region == Region.ARTICLE for block in blocks]
-                yield pa.record_batch({"features": list(map(_features, blocks)), "is_content": labels})
+            parsed = parse_page(page.as_py())
+            examples = [
+                {"features": _features(block), "is_content": _TRAINING_LABELS[region]}
+                for block, region in zip(parsed.blocks, regions_of(parsed))
+                if region in _TRAINING_LABELS
+            ]
+            if examples:
+                yield pa.RecordBatch.from_pylist(examples)

@@ -4,9 +4,10 @@ import html
 import re
 from collections import defaultdict
 from collections.abc import Container
-from enum import IntEnum
 from typing import NamedTuple
 
+from changelake.llm.html_marks import ADVERT_WORDS, Region, mark_of, name_words
+
 # A comment, an element whose content isn't text, a tag, or a declaration. The end of the page closes each.
 _MARKUP = re.compile(
     r"""<(?: !--(?:-?>|.*?(?:-->|\Z))
@@ -16,11 +17,10 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-# The words of class names and ids. Those after "has", "with" and the like describe something else.
-_NAME_WORD = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S*|([a-z]+)")
+_INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Kinds of HTML elements.
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCK_TAGS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure"
     " footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table"
@@ -32,47 +32,47 @@ _TEXTLESS_TAGS = frozenset("audio button canvas datalist label object select svg
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY["tr"] = {"td", "th", "tr"}
 
-# Tags, roles and words of class names that mark the regions of a page.
-_ASIDE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert aside breadcrumb breadcrumbs comment comments complementary consent"
-    " contentinfo cookie cookies dialog footer menu modal nav navbar navigation newsletter notice pagination popup"
-    " promo recommended related replies reply share sharing social sponsor sponsored subscribe".split()
-)
-_FRAME_WORDS = frozenset("banner byline form header login masthead search side sidebar signup toolbar widget".split())
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
-
 
-class Region(IntEnum):
-    """What the markup around a block says about it. Unlike an aside, a frame may wrap the article."""
+class Element(NamedTuple):
+    """A block element. Its ``role`` is its tag unless it states one, and its ``mark`` ignores its ancestors."""
 
-    ASIDE = -2
-    FRAME = -1
-    UNMARKED = 0
-    ARTICLE = 1
+    tag: str
+    parent: int
+    role: str
+    classes: str
+    mark: Region
 
 
 class Block(NamedTuple):
     text: str
     tag: str
-    region: Region
     link_share: float
     # The numbers of the block's element, its parent and its grandparent.
     lineage: tuple[int, ...]
 
+    @property
+    def element(self) -> int:
+        return self.lineage[0]
+
+
+class Page(NamedTuple):
+    """Blocks and elements in page order. Element 0 is the page itself, and its own parent."""
 
-class _Element(NamedTuple):
+    blocks: list[Block]
+    elements: list[Element]
+
+
+class _OpenTag(NamedTuple):
     tag: str
     is_hidden: bool
     is_link: bool
     # The rest describes the nearest block element, which may be this one.
     block_depth: int
-    region: Region
-    in_article: bool
     lineage: tuple[int, ...]
 
 
-def text_blocks(page: str) -> list[Block]:
-    """The blocks in page order, with character references decoded and white space collapsed."""
+def parse_page(page: str) -> Page:
+    """Character references are decoded, white space is collapsed, and adverts within a line are left out."""
     reader, position = _BlockReader(), 0
     for markup in _MARKUP.finditer(page):
         if markup.start() > position:
@@ -85,7 +85,7 @@ def text_blocks(page: str) -> list[Block]:
             reader.open(tag.lower(), attributes)
     reader.add_text(page[position:])
     reader.end_block()
-    return reader.blocks
+    return Page(reader.blocks, reader.elements)
 
 
 class _BlockReader:
@@ -93,10 +93,11 @@ class _BlockReader:
 
     def __init__(self):
         self.blocks: list[Block] = []
-        self._stack = [_Element("", False, False, 0, Region.UNMARKED, False, (0,))]
+        self.elements = [Element("", 0, "", "", Region.UNMARKED)]
+        self._stack = [_OpenTag("", False, False, 0, (0,))]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
-        self._link_length = self._numbered = 0
+        self._link_length = 0
 
     def add_text(self, raw: str) -> None:
         element = self._stack[-1]
@@ -108,25 +109,25 @@ class _BlockReader:
     def end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             element = self._stack[self._stack[-1].block_depth]
-            self.blocks.append(Block(text, element.tag, element.region, self._link_length / len(text), element.lineage))
+            self.blocks.append(Block(text, element.tag, self._link_length / len(text), element.lineage))
         self._pieces, self._link_length = [], 0
 
     def open(self, tag: str, markup: str) -> None:
-        if tag in _BLOCK_TAGS:
+        if is_block := _is_block(tag):
             self.end_block()
             self._close_implied(_ENDED_BY.get(tag, ()))
         if tag == "br":
             self.add_text(" ")
-        elif tag not in _VOID_TAGS and (tag in _BLOCK_TAGS or tag == "a" or not markup.endswith("/")):
+        elif tag not in _VOID_TAGS and (is_block or tag == "a" or not markup.endswith("/")):
             self._depths[tag].append(len(self._stack))
             self._stack.append(self._child(tag, markup))
 
     def close(self, tag: str) -> None:
         """An end tag without a start is ignored, and that of an inline element never ends a visible block."""
-        if tag in _BLOCK_TAGS:
+        if is_block := _is_block(tag):
             self.end_block()
         if depths := self._depths[tag]:
-            if tag in _BLOCK_TAGS or depths[-1] > self._stack[-1].block_depth or self._stack[depths[-1]].is_hidden:
+            if is_block or depths[-1] > self._stack[-1].block_depth or self._stack[depths[-1]].is_hidden:
                 self._unwind(depths[-1])
 
     def _close_implied(self, ended: Container[str]) -> None:
@@ -140,41 +141,28 @@ class _BlockReader:
         while len(self._stack) > depth:
             self._depths[self._stack.pop().tag].pop()
 
-    def _child(self, tag: str, markup: str) -> _Element:
+    def _child(self, tag: str, markup: str) -> _OpenTag:
         parent = self._stack[-1]
-        attributes = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(markup.lower())} if markup else {}
+        attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(markup)} if markup else {}
+        classes, identifier = attributes.get("class", ""), attributes.get("id", "")
+        words = name_words(f"{classes} {identifier}") if classes or identifier else set()
         is_hidden = parent.is_hidden or tag in _TEXTLESS_TAGS or _hides(attributes)
         is_link = parent.is_link or (tag == "a" and not attributes.get("href", "#none").startswith("#"))
-        if tag not in _BLOCK_TAGS:
-            return _Element(tag, is_hidden, is_link, *parent[3:])
-        self._numbered += 1
-        region = _region(tag, attributes, parent)
-        in_article = parent.in_article or region == Region.ARTICLE
-        lineage = self._numbered, *parent.lineage[:2]
-        return _Element(tag, is_hidden, is_link, len(self._stack), region, in_article, lineage)
+        if not _is_block(tag):
+            return _OpenTag(tag, is_hidden or not ADVERT_WORDS.isdisjoint(words), is_link, *parent[3:])
+        role = attributes.get("role", tag).lower()
+        mark = Region.UNMARKED if tag in ("html", "body") else mark_of({role, *tag.split("-"), *words})
+        lineage = len(self.elements), *parent.lineage[:2]
+        self.elements.append(Element(tag, parent.lineage[0], role, classes, mark))
+        return _OpenTag(tag, is_hidden, is_link, len(self._stack), lineage)
+
+
+def _is_block(tag: str) -> bool:
+    """Custom elements are inline, unless they name a region, as ``<site-footer>`` does."""
+    return tag in _BLOCK_TAGS or ("-" in tag and mark_of(set(tag.split("-"))) != Region.UNMARKED)
 
 
 def _hides(attributes: dict[str, str]) -> bool:
-    if "hidden" in attributes or attributes.get("aria-hidden") == "true":
+    if "hidden" in attributes or attributes.get("aria-hidden", "").lower() == "true":
         return True
     return "style" in attributes and bool(_INVISIBLE_STYLE.search(attributes["style"]))
-
-
-def _region(tag: str, attributes: dict[str, str], parent: _Element) -> Region:
-    role = attributes.get("role", tag)
-    if role == "main" or (parent.region != Region.ASIDE and (role == "article" or tag == "h1" and parent.in_article)):
-        if tag != "article" or _ASIDE_WORDS.isdisjoint(_name_words(attributes)):
-            return Region.ARTICLE
-    if parent.region == Region.ASIDE or tag in ("html", "body"):
-        return parent.region
-    words = {tag, role, *_name_words(attributes)}
-    if not _ASIDE_WORDS.isdisjoint(words):
-        return Region.ASIDE
-    if not _FRAME_WORDS.isdisjoint(words):
-        return Region.FRAME
-    is_article = parent.region == Region.UNMARKED and not _ARTICLE_WORDS.isdisjoint(words)
-    return Region.ARTICLE if is_article else parent.region
-
-
-def _name_words(attributes: dict[str, str]) -> list[str]:
-    return _NAME_WORD.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}") if attributes else []

@@ -8,12 +8,38 @@ from hypothesis import strategies as st
 
 from changelake.llm.corpus import read_pages
 from changelake.llm.extraction import PRIOR_WEIGHTS, content_of, extract_articles, page_texts, train_block_classifier
-from changelake.llm.html_blocks import text_blocks
+from changelake.llm.html_blocks import parse_page
 from changelake.llm.min_cut import source_side
 from tests.llm.building import bag, frame, prose, read_rows, with_clashing_columns
 
 FIRST, SECOND, OTHER = (" ".join(prose(seed, 60).split()) + "." for seed in range(3))
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(5))
+STORY = f"<h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p>"
+# Pages around the same story. The reader comments and adverts are made up for the tests.
+COMMENTS = f"<div><b>someone</b><p>{OTHER}</div>" * 9
+LAYOUTS = {
+    "camel case": f'<div class="userComments"><p>{OTHER}</div>{STORY}<div id="rightSidebar"><p>{OTHER}</div>',
+    "joined words": f'<div id="sitefooter"><p>{OTHER}</div>{STORY}<div class="commentlist"><p>{OTHER}</div>',
+    "custom elements": f"<site-header><p>{OTHER}</site-header>{STORY}<site-footer><p>{OTHER}</site-footer>",
+    "inline adverts": STORY.replace("</p>", '<span class="ad">Buy now</span><ins class="adslot">Sale</ins></p>'),
+    "generated names": f'<h1>Title</h1><p id="3ad9">{FIRST}<p><span class="css-ad7x">{SECOND}</span>',
+    "commentary": f'<h1>Title</h1><div class="commentary"><p>{FIRST}<p>{SECOND}</div>',
+    "state of a wrapper": f'<div class="page nav-open"><ul>{LINKS}</ul><article>{STORY}</article></div>',
+    "state of the article": f'<article class="post comments-open">{STORY}<div id="comments">{COMMENTS}</div></article>',
+    "nested wrappers": f'<form><div class="ad-free"><div id="content">{STORY}</div><aside><p>{OTHER}</aside></div>',
+    "sidebar wrapper": f'<div class="content-sidebar-wrap"><div>{STORY}</div><div class="sidebar"><p>{OTHER}</div>',
+    "wordy site header": f'<div class="header"><h1>Site</h1><p>{OTHER * 9}</div><article>{STORY}</article>',
+    "titled comments": f"<div>{STORY}</div><div><h3>9 Comments</h3>{COMMENTS}</div>",
+    "comments in the article": f"<article>{STORY}<section><h3>Kommentare (9)</h3>{COMMENTS}</section></article>",
+    "bare sidebar": f"<div><div>{STORY}</div><div><h3>About</h3><p>{OTHER}</p><ul>{LINKS}</ul></div></div>",
+    "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<td><p>{OTHER}</table>",
+    "notices in main": f"<main><div><p>{OTHER}</div><article>{STORY}</article><div><p>{OTHER}</div></main>",
+    "teasers": f'<div class="sidebar"><article><p>{OTHER}</article></div><article>{STORY}</article>',
+    "sections": f"<section><h1>Title</h1><p>{FIRST}</section><section><p>{SECOND}</section>",
+    "named parts": f'<div class="post-lead"><h1>Title</h1><p>{FIRST}</div><div class="post-body"><p>{SECOND}</div>',
+    "parts of an article": f"<article><div><h1>Title</h1><p>{FIRST}</div><div><p>{SECOND}</div></article>",
+    "headline apart": f"<div><h1>Title</h1></div><div><p>{FIRST}</div><div><p>{SECOND}</div>",
+}
 
 
 @pytest.fixture(scope="module", params=["prior", "trained"])
@@ -51,7 +77,7 @@ def test_the_cut_has_the_least_cost_of_all_labellings(preferences, edges):
     ],
 )
 def test_broken_markup_gives_the_visible_blocks(page, expected):
-    assert [block.text for block in text_blocks(page)] == expected
+    assert [block.text for block in parse_page(page).blocks] == expected
 
 
 def test_marked_boilerplate_goes_however_much_it_reads_like_prose(weights):
@@ -65,6 +91,32 @@ def test_marked_boilerplate_goes_however_much_it_reads_like_prose(weights):
     assert content_of(page, weights) == ["Title", FIRST, "Part", "No.", "one", "two", f"{SECOND} source"]
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_every_layout_gives_the_same_story(weights, layout):
+    assert content_of(LAYOUTS[layout], weights) == ["Title", FIRST, SECOND]
+
+
+def test_a_chapter_about_comments_is_no_comment_section(weights):
+    chapters = f"<section><h2>Names</h2><p>{FIRST}</section><section><h2>Comments</h2><p>{SECOND}</section>"
+    assert content_of(f"<article>{chapters}</article>", weights) == ["Names", FIRST, "Comments", SECOND]
+
+
+def test_a_page_of_nothing_but_boilerplate_is_empty(weights):
+    assert content_of(f"<header><h1>Site</h1><p>{OTHER}</header><ul>{LINKS}</ul><footer>{OTHER}", weights) == []
+
+
+tags = st.sampled_from("div p h1 h3 li td a b form main article section site-footer svg".split())
+names = st.sampled_from(["", " class=ad", " class=nav-open", " id=post", " hidden", "/"])
+fragments = st.builds("<{}{}>".format, tags, names) | tags.map("</{}>".format) | st.sampled_from([FIRST, "Comments"])
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(fragments, max_size=40).map("".join))
+def test_any_tag_soup_gives_some_of_its_blocks_in_order(page):
+    blocks = (block.text for block in parse_page(page).blocks)
+    assert all(text in blocks for text in content_of(page, list(PRIOR_WEIGHTS.values())))
+
+
 def test_without_marks_neighbours_decide_what_a_short_block_is(weights):
     page = f"""<div><ul>{LINKS}<li>In short{LINKS}</ul></div>
         <div><h1>Title</h1><div>{FIRST}</div><div>In short</div><div>{SECOND}</div></div>
