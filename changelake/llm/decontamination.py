@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changelake.llm.alignment import MATCH, MAX_STRETCH, align
-from changelake.llm.arrays import as_lists, as_struct, bounds_of, flattened, merge_spans, portions, ranges
+from changelake.llm.arrays import as_lists, as_struct, bounds_of, factorize, flattened, merge_spans, portions, ranges
 from changelake.llm.bloom import BloomFilter
 from changelake.llm.corpus import KEY_TYPE, document_key, match_keys, read_benchmark, read_documents
 from changelake.llm.texts import in_portions
@@ -35,6 +35,7 @@ class LeakRules:
     An n-gram of ``seed_words`` is a seed unless it is a stock phrase: one that occurs more than
     ``rare_rate`` times per document, and also over ``rare_factor`` times as often as the median
     n-gram of its item. So an item keeps half of its seeds at least, however widely it has leaked.
+    An n-gram that is in ``few_texts`` different texts at most is a seed, however often they are copied.
 
     A copy must score as much as an exact copy of ``min_share`` of the item would. Runs of
     ``enough_words`` always suffice, and fewer than ``min_words`` only if they are the whole item.
@@ -43,6 +44,7 @@ class LeakRules:
     seed_words: int = 3
     rare_rate: float = 1e-4
     rare_factor: float = 8
+    few_texts: int = 8
     min_share: float = 0.5
     min_words: int = 8
     enough_words: int = 13
@@ -135,16 +137,29 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _rare_ngrams(docs: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
     """The seeds: ``ngram``, its ``item``, its ``offset`` there and the ``item_length``."""
-    ngrams = items.selectExpr("item", "size(item_words) AS item_length", "posexplode(ngrams) AS (offset, ngram)")
-    in_corpus = docs.select("text").mapInArrow(
-        partial(_count_ngrams, wanted=BloomFilter.of(ngrams, "ngram"), rules=rules), "ngram bigint, count bigint"
+    ngrams = items.select(
+        "item",
+        F.size("item_words").alias("item_length"),
+        _text_bit("item_words"),
+        F.posexplode("ngrams").alias("offset", "ngram"),
+    )
+    in_corpus = docs.select(_text_bit("text"), "text").mapInArrow(
+        partial(_count_ngrams, wanted=BloomFilter.of(ngrams, "ngram"), rules=rules),
+        "ngram bigint, count bigint, text_bits bigint",
     )
     # The items count too, which makes a stock phrase of the wording that many of them share.
-    in_items = ngrams.selectExpr("ngram", "1L AS count")
-    totals = union_all([in_corpus, in_items]).groupBy("ngram").agg(F.sum("count").alias("count"))
+    in_items = ngrams.selectExpr("ngram", "1L AS count", "text_bits")
+    in_few_texts = (F.bit_count(F.bit_or("text_bits")) <= rules.few_texts).alias("in_few_texts")
+    totals = union_all([in_corpus, in_items]).groupBy("ngram").agg(F.sum("count").alias("count"), in_few_texts)
     usual = F.median("count").over(Window.partitionBy("item"))
     limit = F.greatest(rules.rare_factor * usual, F.lit(rules.rare_rate * docs.count()))
-    return look_up(ngrams, totals, "ngram").withColumn("most", limit).where("count <= most").drop("count", "most")
+    seeds = look_up(ngrams, totals, "ngram").withColumn("most", limit).where("count <= most OR in_few_texts")
+    return seeds.select("ngram", "item", "offset", "item_length")
+
+
+def _text_bit(content: str) -> Column:
+    """One of 64 bits, the same for all copies. Or-ed together, they never overstate the number of different texts."""
+    return F.expr(f"shiftleft(1L, int(pmod(xxhash64({content}), 64))) AS text_bits")
 
 
 def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, HashedWords]]:
@@ -167,9 +182,19 @@ def _read_items(batches: Iterator[pa.RecordBatch], rules: LeakRules) -> Iterator
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch], wanted: BloomFilter, rules: LeakRules) -> Iterator[pa.RecordBatch]:
-    for _, words in _hashed(batches):
-        _, ngrams = words.ngrams(rules.seed_words)
-        yield pa.record_batch(pc.value_counts(ngrams[wanted.hits(ngrams)]).flatten(), ["ngram", "count"])
+    for batch, words in _hashed(batches):
+        _, owners, ngrams = _hits(words, wanted, rules)
+        places, distinct = factorize(ngrams)
+        text_bits = np.zeros(len(distinct), np.int64)
+        np.bitwise_or.at(text_bits, places, batch["text_bits"].to_numpy()[owners])
+        yield pa.record_batch({"ngram": distinct, "count": np.bincount(places), "text_bits": text_bits})
+
+
+def _hits(words: HashedWords, wanted: BloomFilter, rules: LeakRules) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first word, the text and the hash of each n-gram that passes the filter."""
+    firsts, ngrams = words.ngrams(rules.seed_words)
+    hits = wanted.hits(ngrams)
+    return firsts[hits], np.searchsorted(words.bounds, firsts[hits], "right") - 1, ngrams[hits]
 
 
 def _cut_passages(
@@ -177,10 +202,7 @@ def _cut_passages(
 ) -> Iterator[pa.RecordBatch]:
     """The stretches of documents within ``reach`` words of a seed, each with the seeds in it."""
     for batch, words in _hashed(batches):
-        firsts, ngrams = words.ngrams(rules.seed_words)
-        hits = seeds.hits(ngrams)
-        at, ngrams = firsts[hits], ngrams[hits]
-        owners = np.searchsorted(words.bounds, at, "right") - 1
+        at, owners, ngrams = _hits(words, seeds, rules)
         lows, highs = np.maximum(at - reach, words.bounds[owners]), np.minimum(at + reach, words.bounds[owners + 1])
         # Shortened by a word, the stretches of neighbouring documents don't touch.
         starts, lasts = merge_spans(lows, highs - 1)

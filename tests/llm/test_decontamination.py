@@ -82,6 +82,15 @@ def test_a_widely_leaked_item_is_found_but_a_stock_phrase_is_not_a_leak(spark):
     assert sorted(row.doc_id for row in kept.collect()) == list(range(10, 110, 2))
 
 
+def test_copying_a_document_does_not_hide_the_part_of_an_item_in_it(spark):
+    item = prose(1, 70)
+    opening, ending = " ".join(item.split()[:15]), " ".join(item.split()[-15:])
+    rows = [document(n, around(5, opening)) for n in range(100)]
+    rows += [document(100, around(100, f"{ending} " * 50)), document(101, prose(101))]
+    kept = decontaminate(frame(spark, rows), frame(spark, [(1, item)], "benchmark"))
+    assert [row.doc_id for row in kept.collect()] == [101]
+
+
 def test_filtering_keeps_odd_rows_and_clashing_columns(spark):
     docs = with_clashing_columns(frame(spark, odd_documents()))
     items = frame(spark, [(None, prose(11)), (1, prose(16)), (1, None), (2, "two words")], "benchmark")
