@@ -2,7 +2,7 @@
 
 The SentencePiece library only reads the model and normalizes text. Segmentation is the streaming
 Viterbi search of :mod:`changelake.llm.viterbi`, which gives the library's ids for both unigram and
-byte-pair models. Nothing is shuffled.
+byte-pair models. Only where unigram paths tie may rounding pick another. Nothing is shuffled.
 """
 
 import re
@@ -23,7 +23,7 @@ from changelake.llm.arrays import as_lists, as_struct, bounds_of, flattened
 from changelake.llm.corpus import read_documents, read_tokenizer, unused_name
 from changelake.llm.memory import Memo, per_worker
 from changelake.llm.texts import text_portions
-from changelake.llm.viterbi import Lattice, MergeLattice, UnigramLattice
+from changelake.llm.viterbi import MergeLattice, UnigramLattice
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
@@ -31,6 +31,10 @@ _SPACE = "▁"
 # Characters that few pieces have anywhere but at their start.
 _BREAKS = f"{_SPACE}\n.,"
 _CACHED_WORDS = 2**18
+# In a unigram model, what a user-defined piece scores for each byte after its first.
+_USER_PIECE_BONUS = 0.1
+
+_Search = Callable[[str], Iterable[str]]
 
 
 class PieceCodec:
@@ -39,22 +43,23 @@ class PieceCodec:
     def __init__(self, model: bytes):
         stored = model_format.ModelProto.FromString(model)
         trainer, kinds = stored.trainer_spec, model_format.ModelProto.SentencePiece
-        lattices = {trainer.UNIGRAM: UnigramLattice, trainer.BPE: MergeLattice}
-        if trainer.model_type not in lattices or trainer.treat_whitespace_as_suffix:
+        if trainer.model_type not in (trainer.UNIGRAM, trainer.BPE) or trainer.treat_whitespace_as_suffix:
             raise ValueError("Only unigram and byte-pair models that mark the starts of words are supported.")
-        if any(piece.type in (kinds.USER_DEFINED, kinds.UNUSED) for piece in stored.pieces):
-            raise ValueError("Models with user-defined or unused pieces aren't supported.")
+        if any(piece.type == kinds.UNUSED for piece in stored.pieces):
+            raise ValueError("Models with unused pieces aren't supported.")
 
         scores = {piece.piece: piece.score for piece in stored.pieces if piece.type == kinds.NORMAL}
+        user_pieces = [piece.piece for piece in stored.pieces if piece.type == kinds.USER_DEFINED]
+        segment = (_merge_search if trainer.model_type == trainer.BPE else _unigram_search)(scores, user_pieces)
         self._unknown_id, self._has_byte_pieces = trainer.unk_id, trainer.byte_fallback
         self._normalize = sentencepiece.SentencePieceProcessor(model_proto=model).normalize
-        self._stretches = _stretch_pattern(scores)
-        self._known_stretches = Memo(_stretch_encoder(stored, lattices[trainer.model_type](scores)), _CACHED_WORDS)
+        self._stretches = _stretch_pattern([*scores, *user_pieces])
+        self._known_stretches = Memo(_stretch_encoder(stored, segment), _CACHED_WORDS)
 
         def surface(piece, opens_text: bool) -> bytes:
             if piece.type == kinds.BYTE:
                 return bytes([int(piece.piece[1:-1], 16)])
-            text = {kinds.NORMAL: piece.piece, kinds.UNKNOWN: trainer.unk_surface}.get(piece.type, "")
+            text = {kinds.CONTROL: "", kinds.UNKNOWN: trainer.unk_surface}.get(piece.type, piece.piece)
             return (text.removeprefix(_SPACE) if opens_text else text).replace(_SPACE, " ").encode()
 
         # Each piece's text within a document, then each one's at the start, without the space that encoding adds.
@@ -142,7 +147,27 @@ def sentence_piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     return tokenize(docs, read_tokenizer(spark, DEFAULT_MODEL, tokenizer_dir))
 
 
-def _stretch_encoder(stored: "model_format.ModelProto", lattice: Lattice) -> Callable[[str], bytes]:
+def _unigram_search(scores: dict[str, float], user_pieces: list[str]) -> _Search:
+    """User-defined pieces compete with the others, at no cost."""
+    bonuses = {piece: _USER_PIECE_BONUS * (len(piece.encode()) - 1) for piece in user_pieces}
+    return UnigramLattice(scores | bonuses).segment
+
+
+def _merge_search(scores: dict[str, float], user_pieces: list[str]) -> _Search:
+    """User-defined pieces are cut out first, leftmost and longest, and never merged."""
+    lattice = MergeLattice(scores)
+    if not user_pieces:
+        return lattice.segment
+    pattern = re.compile(f"({'|'.join(map(re.escape, sorted(user_pieces, key=len, reverse=True)))})")
+
+    def segment(stretch: str) -> Iterator[str]:
+        for number, part in enumerate(pattern.split(stretch)):
+            yield from [part] if number % 2 else lattice.segment(part)
+
+    return segment
+
+
+def _stretch_encoder(stored: "model_format.ModelProto", segment: _Search) -> Callable[[str], bytes]:
     """Gives the packed ids of some text. A character that is no piece is spelled in bytes, or else unknown."""
     ids = {piece.piece: array("i", [number]).tobytes() for number, piece in enumerate(stored.pieces)}
     byte_ids = [ids[f"<0x{byte:02X}>"] for byte in range(256)] if stored.trainer_spec.byte_fallback else None
@@ -151,7 +176,7 @@ def _stretch_encoder(stored: "model_format.ModelProto", lattice: Lattice) -> Cal
     def spell(character: str) -> bytes:
         return b"".join(byte_ids[byte] for byte in character.encode()) if byte_ids else unknown
 
-    return lambda stretch: b"".join([ids.get(piece) or spell(piece) for piece in lattice.segment(stretch)])
+    return lambda stretch: b"".join([ids.get(piece) or spell(piece) for piece in segment(stretch)])
 
 
 def _stretch_pattern(pieces: Iterable[str]) -> re.Pattern:

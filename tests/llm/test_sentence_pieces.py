@@ -1,4 +1,5 @@
 import math
+import random
 from itertools import cycle, islice
 
 import pyarrow as pa
@@ -63,19 +64,38 @@ def test_byte_pair_ids_and_their_text_are_those_of_the_library(codec, library, b
     assert [text.decode() for text in codec.decode(ids).to_pylist()] == [library.decode(row) for row in ids.to_pylist()]
 
 
-def test_unigram_ids_are_those_of_the_library(model):
-    # The same pieces as a unigram model without byte fallback, with scores made up for the test.
+def as_unigram(model):
+    """The same pieces as a unigram model without byte fallback, with scores made up for the tests."""
     stored = model_format.ModelProto.FromString(model)
     stored.trainer_spec.model_type, stored.trainer_spec.byte_fallback = stored.trainer_spec.UNIGRAM, False
     del stored.pieces[3:259]
     for rank, piece in enumerate(stored.pieces):
         piece.score = -math.log(rank + 2)
-    unigram = stored.SerializeToString()
+    return stored.SerializeToString()
+
+
+def test_unigram_ids_are_those_of_the_library(model):
+    unigram = as_unigram(model)
     batch = [prose(1, 40), prose(2, 40, "de").replace(" ", ""), "", "𓀀𓀁 a\n\nb𓀂", "𓀀"]
     expected = sentencepiece.SentencePieceProcessor(model_proto=unigram).encode(batch)
     assert PieceCodec(unigram).encode(pa.array(batch)).to_pylist() == expected
 
 
+# Unigram paths with the same pieces in another order tie, and the library's rounding picks one of them.
+@pytest.mark.parametrize("convert, compared", [(bytes, list), (as_unigram, lambda ids: sorted(filter(None, ids)))])
+def test_user_defined_pieces_get_the_ids_of_the_library(model, convert, compared):
+    stored, added = model_format.ModelProto.FromString(convert(model)), ["<turn>", "<turn>>", "\n\n", "e.g.", "a▁t"]
+    for piece in added:
+        stored.pieces.add(piece=piece, type=stored.SentencePiece.USER_DEFINED)
+    extended, chance = stored.SerializeToString(), random.Random(0)
+    parts = [*added[:4], *"<>at \n.", "the", "turn", "e.", " a t"]
+    batch = ["".join(chance.choices(parts, k=count % 30)) for count in range(600)]
+    codec, library = PieceCodec(extended), sentencepiece.SentencePieceProcessor(model_proto=extended)
+    ids = codec.encode(pa.array(batch))
+    assert list(map(compared, ids.to_pylist())) == list(map(compared, library.encode(batch)))
+    assert [text.decode() for text in codec.decode(ids).to_pylist()] == [library.decode(row) for row in ids.to_pylist()]
+
+
 def test_every_document_gets_the_ids_of_the_library_and_decodes_again(spark, corpus_dir, library):
     rows = sentence_piece_ids(spark, corpus_dir).collect()
     found = [(row.doc_id, tuple(row.ids), row.n_tokens, row.round_trip) for row in rows]
