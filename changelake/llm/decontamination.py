@@ -1,8 +1,8 @@
 """Finding test items in training documents, also where the copy was edited.
 
-A first scan counts how often the items' n-grams occur in the corpus, and the rare ones become seeds.
-A second scan cuts out the passages around seeds. They are joined to the items on those seeds, and
-each pair is scored by Smith-Waterman alignment. Bloom filters keep all other text out of the shuffles.
+The items' n-grams are the seeds, however often they occur in the corpus. One scan cuts out the passages
+around them. These are joined to the items on their seeds, and each pair is scored by Smith-Waterman
+alignment. A Bloom filter keeps all other text out of the shuffles.
 """
 
 from collections.abc import Iterator
@@ -12,16 +12,15 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.llm.alignment import MATCH, MAX_STRETCH, align
-from changelake.llm.arrays import as_lists, as_struct, bounds_of, factorize, flattened, merge_spans, portions, ranges
+from changelake.llm.arrays import as_lists, as_struct, bounds_of, flattened, merge_spans, portions, ranges
 from changelake.llm.bloom import BloomFilter
 from changelake.llm.corpus import KEY_TYPE, document_key, match_keys, read_benchmark, read_documents
 from changelake.llm.texts import in_portions
 from changelake.llm.word_hashes import HashedWords, WordHasher
-from changelake.operators.frames import union_all
 from changelake.operators.skew import look_up
 from changelake.workspace import materialize, new_workspace
 
@@ -32,23 +31,24 @@ _WORDS_ALIGNED_AT_ONCE = 2**14
 class LeakRules:
     """What seeds a comparison, and what counts as a copy.
 
-    An n-gram of ``seed_words`` is a seed unless it is a stock phrase: one that occurs more than
-    ``rare_rate`` times per document, and also over ``rare_factor`` times as often as the median
-    n-gram of its item. So an item keeps half of its seeds at least, however widely it has leaked.
-    An n-gram that is in ``few_texts`` different texts at most is a seed, however often they are copied.
+    Every n-gram of ``seed_words`` is a seed, except within a stock phrase: a run of ``min_words`` or more that
+    over ``few_items`` different items share, such as an instruction before each question. Where those make up
+    half of an item, they are its substance and are seeds too. How many documents hold a phrase plays no part.
 
     A copy must score as much as an exact copy of ``min_share`` of the item would. Runs of
     ``enough_words`` always suffice, and fewer than ``min_words`` only if they are the whole item.
     """
 
     seed_words: int = 3
-    rare_rate: float = 1e-4
-    rare_factor: float = 8
-    few_texts: int = 8
+    few_items: int = 8
     min_share: float = 0.5
     min_words: int = 8
     enough_words: int = 13
 
+    @property
+    def phrase_words(self) -> int:
+        return max(self.min_words, self.seed_words)
+
     def required_score(self, item_words: Column) -> Column:
         words = F.greatest(item_words * self.min_share, F.lit(self.min_words))
         return MATCH * F.least(words, item_words, F.lit(self.enough_words))
@@ -70,11 +70,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     items = (
         benchmark.select(F.col("item_id").cast("bigint"), "text")
         .distinct()
-        .mapInArrow(partial(_read_items, rules=rules), "item_id bigint, item_words array<int>, ngrams array<bigint>")
+        .mapInArrow(
+            partial(_read_items, rules=rules),
+            "item_id bigint, item_words array<int>, ngrams array<bigint>, phrases array<bigint>",
+        )
         .withColumn("item", F.monotonically_increasing_id())
     )
     items = materialize(items, f"{scratch}/items")
-    seeds = materialize(_rare_ngrams(docs, items, rules), f"{scratch}/seeds")
+    seeds = materialize(_seeds(items, rules), f"{scratch}/seeds")
 
     reach = MAX_STRETCH * (seeds.agg(F.max("item_length")).first()[0] or 0)
     passages = docs.select(document_key().alias("key"), "text").mapInArrow(
@@ -135,31 +138,22 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _rare_ngrams(docs: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
+def _seeds(items: DataFrame, rules: LeakRules) -> DataFrame:
     """The seeds: ``ngram``, its ``item``, its ``offset`` there and the ``item_length``."""
-    ngrams = items.select(
-        "item",
-        F.size("item_words").alias("item_length"),
-        _text_bit("item_words"),
-        F.posexplode("ngrams").alias("offset", "ngram"),
+    phrases = items.selectExpr("item", "xxhash64(item_words) AS wording", "posexplode(phrases) AS (start, phrase)")
+    shared = phrases.groupBy("phrase").agg(F.count_distinct("wording").alias("n_items"))
+    stock = (
+        look_up(phrases, shared.where(F.col("n_items") > rules.few_items), "phrase", "inner")
+        .selectExpr("item", f"explode(sequence(start, start + {rules.phrase_words - rules.seed_words})) AS offset")
+        .groupBy("item")
+        .agg(F.collect_set("offset").alias("stock"))
     )
-    in_corpus = docs.select(_text_bit("text"), "text").mapInArrow(
-        partial(_count_ngrams, wanted=BloomFilter.of(ngrams, "ngram"), rules=rules),
-        "ngram bigint, count bigint, text_bits bigint",
+    return (
+        items.join(stock, "item", "left")
+        .selectExpr("*", "posexplode(ngrams) AS (offset, ngram)")
+        .where("stock IS NULL OR 2 * size(stock) >= size(ngrams) OR NOT array_contains(stock, offset)")
+        .selectExpr("ngram", "item", "offset", "size(item_words) AS item_length")
     )
-    # The items count too, which makes a stock phrase of the wording that many of them share.
-    in_items = ngrams.selectExpr("ngram", "1L AS count", "text_bits")
-    in_few_texts = (F.bit_count(F.bit_or("text_bits")) <= rules.few_texts).alias("in_few_texts")
-    totals = union_all([in_corpus, in_items]).groupBy("ngram").agg(F.sum("count").alias("count"), in_few_texts)
-    usual = F.median("count").over(Window.partitionBy("item"))
-    limit = F.greatest(rules.rare_factor * usual, F.lit(rules.rare_rate * docs.count()))
-    seeds = look_up(ngrams, totals, "ngram").withColumn("most", limit).where("count <= most OR in_few_texts")
-    return seeds.select("ngram", "item", "offset", "item_length")
-
-
-def _text_bit(content: str) -> Column:
-    """One of 64 bits, the same for all copies. Or-ed together, they never overstate the number of different texts."""
-    return F.expr(f"shiftleft(1L, int(pmod(xxhash64({content}), 64))) AS text_bits")
 
 
 def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, HashedWords]]:
@@ -172,24 +166,17 @@ def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
 def _read_items(batches: Iterator[pa.RecordBatch], rules: LeakRules) -> Iterator[pa.RecordBatch]:
     for batch, words in _hashed(batches):
         _, ngrams = words.ngrams(rules.seed_words)
+        _, phrases = words.ngrams(rules.phrase_words)
         yield pa.record_batch(
             {
                 "item_id": batch["item_id"],
                 "item_words": as_lists(words.hashes.astype(np.int32), words.bounds),
                 "ngrams": as_lists(ngrams, bounds_of(words.ngram_counts(rules.seed_words))),
+                "phrases": as_lists(phrases, bounds_of(words.ngram_counts(rules.phrase_words))),
             }
         )
 
 
-def _count_ngrams(batches: Iterator[pa.RecordBatch], wanted: BloomFilter, rules: LeakRules) -> Iterator[pa.RecordBatch]:
-    for batch, words in _hashed(batches):
-        _, owners, ngrams = _hits(words, wanted, rules)
-        places, distinct = factorize(ngrams)
-        text_bits = np.zeros(len(distinct), np.int64)
-        np.bitwise_or.at(text_bits, places, batch["text_bits"].to_numpy()[owners])
-        yield pa.record_batch({"ngram": distinct, "count": np.bincount(places), "text_bits": text_bits})
-
-
 def _hits(words: HashedWords, wanted: BloomFilter, rules: LeakRules) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The first word, the text and the hash of each n-gram that passes the filter."""
     firsts, ngrams = words.ngrams(rules.seed_words)

@@ -76,12 +76,33 @@ def test_edited_copies_get_the_score_of_a_full_alignment(spark, monkeypatch):
 def test_a_widely_leaked_item_is_found_but_a_stock_phrase_is_not_a_leak(spark):
     stock_phrase, leaked = prose(1, 14), prose(2, 30)
     items = [(1, f"{stock_phrase} {prose(3, 40)}"), (2, leaked)]
+    items += [(n, f"{stock_phrase} {prose(1000 + n, 40)}") for n in range(3, 11)]
     rows = [document(n, around(n, leaked if n % 2 else stock_phrase)) for n in range(10, 110)]
     rows.append(document(110, around(110, items[0][1])))
     kept = decontaminate(frame(spark, rows), frame(spark, items, "benchmark"))
     assert sorted(row.doc_id for row in kept.collect()) == list(range(10, 110, 2))
 
 
+def test_part_of_an_item_is_found_however_many_different_documents_hold_it(spark):
+    items = [(1, prose(1001, 40)), (2, prose(1002, 54))]
+    # An edited copy and a verbatim run, made up for the test.
+    edited = " ".join("changed" if at % 5 == 4 else word for at, word in enumerate(items[0][1].split()))
+    run = " ".join(items[1][1].split()[:13])
+    rows = [document(n, around(n, run if n % 2 else edited)) for n in range(10, 110)]
+    leaks = find_leaks(frame(spark, [*rows, document(110, prose(110))]), frame(spark, items, "benchmark"))
+    assert bag(leaks.select("doc_id", "item_id", "score")) == bag(
+        (n, n % 2 + 1, smith_waterman(plain_words(items[n % 2][1]), plain_words(text))) for n, text, *_ in rows
+    )
+
+
+def test_repeated_items_and_variants_of_one_item_are_no_stock_phrase(spark):
+    repeated, question = prose(1001, 60), prose(1002, 30)
+    items = [(n, repeated) for n in range(12)] + [(n, f"{question} {n}") for n in range(12, 24)]
+    rows = [document(1, around(1, " ".join(repeated.split()[:15]))), document(2, around(2, question))]
+    leaks = find_leaks(frame(spark, rows), frame(spark, items, "benchmark"))
+    assert bag(leaks.select("doc_id", "item_id")) == bag((n // 12 + 1, n) for n in range(24))
+
+
 def test_copying_a_document_does_not_hide_the_part_of_an_item_in_it(spark):
     item = prose(1, 70)
     opening, ending = " ".join(item.split()[:15]), " ".join(item.split()[-15:])
