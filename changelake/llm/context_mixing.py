@@ -1,13 +1,16 @@
 """A byte-level language model that predicts bit by bit, by logistic context mixing (Mahoney, 2005).
 
-Each predictor hashes the last few bytes and the bits of the current one to a slot that counts zeros
-and ones. Their log odds are mixed by a set of weights that a gate picks by how well the contexts are
-known. An adaptive probability map then refines the result.
+Each predictor counts the zeros and ones that followed the last few bytes and the bits of the current one.
+Their log odds are mixed by a set of weights that a gate picks by how well the contexts are known. An
+adaptive probability map then refines the result.
 
 Learning is online: each block of text is first predicted, and only then counted, so the weights
 learn how far a context can be trusted on unseen text. Every task does so on its share of the corpus.
 All that it learns is a sum, so the tasks' models add up to one.
 
+The counts are exact, grow with the corpus and stay a table. Tasks get a bounded number of its most frequent
+contexts, and all others are joined to the texts that need them.
+
 An event is a byte with the bytes before it, as one number. Equal events of a block are worked on once.
 """
 
@@ -18,24 +21,32 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from changelake.llm.arrays import as_struct, factorize, octets, scramble
+from changelake.llm.arrays import as_struct, factorize, octets
+from changelake.llm.context_counts import Counts, by_order, count_contexts, grams_of, missing_contexts
 from changelake.llm.packing import pack, unpack
 from changelake.llm.texts import Texts, in_portions, per_text
+from changelake.workspace import materialize
 
 _PORTION_BYTES = 4 * 2**20
 _FIRST_BLOCK_BYTES, _BLOCK_BYTES = 256, 5 * 2**20
 _EVENTS_PER_STEP = 1024
+_EVENTS_READ_AT_ONCE, _GRAMS_READ_AT_ONCE = 2**19, 2048
 _LEARNING_RATE = 0.04
 _PRIOR_COUNT = np.float32(0.2)
 # The gate tells how many predictors have seen their context more often than each of these.
 _FAMILIARITY_LEVELS = (0, 6, 60)
-# A slot's reading is 16 bits: its log odds in these steps, and then two bits for its familiarity.
+# A predictor's reading is 16 bits: its log odds in these steps, and then two bits for its familiarity.
 _ODDS_STEP = np.float32(1 / 128)
 _MAP_BINS, _MAP_PRIOR = 24, np.float32(30)
 _MAX_LOG_ODDS, _MAX_CORRECTION = 20, 2
 _MERGED_SLICES = 256
+_SHARE = pa.schema({"slice": pa.int64(), "state": pa.binary(), "event": pa.int64(), "count": pa.int64()})
+_CODE = "struct<bits: double, n_bytes: bigint>"
 
 _SHIFTS = np.arange(8)[:, None]
 # For each bit of each byte value: the bits before it behind a leading one, and the bit itself.
@@ -45,9 +56,9 @@ _BITS = (np.arange(256) >> (7 - _SHIFTS) & 1).astype(np.float32)
 
 @dataclass(frozen=True)
 class MixerShape:
-    """The context lengths in bytes, and the size of the table of slots that they share.
+    """The context lengths in bytes, and how many counts a task keeps: ``2**table_bits``, of 16 bytes each.
 
-    A slot takes 8 bytes while learning and 2 in the finished model, however large the corpus is.
+    Further counts go through Spark, so the model has all of them whatever ``table_bits`` is.
     """
 
     orders: tuple[int, ...] = (0, 1, 2, 3, 4, 5)
@@ -67,20 +78,13 @@ class MixerShape:
             events[openings[(openings >= begin) & (openings < end)] - begin] &= mask
         return events
 
-    def slots(self, events: np.ndarray) -> np.ndarray:
-        """The slot of each predictor for each bit of each event."""
-        orders = np.array(self.orders, np.uint64)[:, None]
-        contexts = events >> 8 & ((1 << 8 * orders) - 1) | (orders + 1) << 56
-        homes = (scramble(contexts) >> (64 - self.table_bits)).view(np.int64)
-        return homes[:, None, :] ^ _of_bytes(_PREFIXES, events)
-
 
 @dataclass(frozen=True)
 class ContextMixer:
-    """The finished model: a reading per slot, weights per predictor and gate, and the map's corrections."""
+    """The finished model: the parts of its counts, weights per predictor and gate, and the map's corrections."""
 
     shape: MixerShape
-    readings: np.ndarray
+    counts: list[dict[int, Counts]]
     weights: np.ndarray
     corrections: np.ndarray
 
@@ -90,29 +94,34 @@ class ContextMixer:
         for begin in range(0, len(texts.data), _BLOCK_BYTES):
             end = min(begin + _BLOCK_BYTES, len(texts.data))
             places, events = factorize(self.shape.events(texts, begin, end))
-            steps = np.array_split(events.to_numpy(), len(events) // _EVENTS_PER_STEP + 1)
-            costs = np.concatenate([self.costs(some) for some in steps])[places]
+            groups = np.array_split(events.to_numpy(), len(events) // _EVENTS_READ_AT_ONCE + 1)
+            costs = np.concatenate([self.costs(some) for some in groups])[places]
             owners = slice(np.searchsorted(texts.bounds, begin, "right") - 1, np.searchsorted(texts.bounds, end))
             totals[owners] += np.add.reduceat(costs, np.maximum(texts.bounds[owners] - begin, 0), dtype=np.float64)
         return totals / np.log(2)
 
     def costs(self, events: np.ndarray) -> np.ndarray:
         """The negative natural log of each event's probability."""
-        mixture = _mix(self.readings.take(self.shape.slots(events)), self.weights, events)
+        readings, steps = _look_up(self.shape, self.counts, events), len(events) // _EVENTS_PER_STEP + 1
+        return np.concatenate([*map(self._costs, np.array_split(readings, steps), np.array_split(events, steps))])
+
+    def _costs(self, readings: np.ndarray, events: np.ndarray) -> np.ndarray:
+        mixture = _mix(readings, self.weights, events)
         refined = mixture.log_odds + self.corrections[mixture.cells]
         return np.log1p(np.exp(refined * (1 - 2 * _of_bytes(_BITS, events)))).sum(axis=0)
 
 
 class Learner:
-    """A model in training, as views of one flat ``state`` that can be added to those of other learners."""
+    """A model in training: ``counts``, and views of one flat ``state``. Both can be added to those of others."""
 
     def __init__(self, shape: MixerShape, state: np.ndarray | None = None):
         gates = (len(shape.orders) + 1) ** len(_FAMILIARITY_LEVELS)
-        parts = [(2**shape.table_bits, 2), (len(shape.orders), gates), (gates,), (2, 256 * _MAP_BINS)]
+        parts = [(len(shape.orders), gates), (gates,), (2, 256 * _MAP_BINS)]
         ends = np.cumsum([np.prod(part) for part in parts])
         self.shape, self.state = shape, np.zeros(ends[-1], np.float32) if state is None else state
         views = map(np.reshape, np.split(self.state, ends[:-1]), parts)
-        self._counters, self._weight_sums, self._gate_use, self._map = views
+        self._weight_sums, self._gate_use, self._map = views
+        self.counts = dict.fromkeys(shape.orders, Counts())
         # Added states give the mean of the learners' weights. Those of an unused gate are equal.
         self._weights = (self._weight_sums + np.float32(1 / len(shape.orders))) / (self._gate_use + 1)
         self._squared_gradients = np.ones_like(self._weights)
@@ -124,24 +133,25 @@ class Learner:
         while begin < len(texts.data):
             end = min(begin + min(self._learned_bytes + _FIRST_BLOCK_BYTES, _BLOCK_BYTES), len(texts.data))
             events, counts = np.unique(self.shape.events(texts, begin, end), return_counts=True)
-            counts = counts.astype(np.float32)
-            steps = len(events) // _EVENTS_PER_STEP + 1
-            for step in range(steps):
-                self._adapt(events[step::steps], counts[step::steps])
-            for some, their_counts in zip(np.array_split(events, steps), np.array_split(counts, steps)):
-                self._count(some, their_counts)
+            groups = len(events) // _EVENTS_READ_AT_ONCE + 1
+            for group in range(groups):
+                self._predict(events[group::groups], counts[group::groups].astype(np.float32))
+            self._count(events, counts)
             self._learned_bytes += end - begin
             begin = end
         self._weight_sums[:] = self._weights * self._gate_use
 
     def finish(self) -> ContextMixer:
-        readings = np.concatenate([_read(some) for some in np.array_split(self._counters, _MERGED_SLICES)])
         corrections = (self._map[0] / (self._map[1] + _MAP_PRIOR)).clip(-_MAX_CORRECTION, _MAX_CORRECTION)
-        return ContextMixer(self.shape, readings, self._weights.copy(), corrections)
+        return ContextMixer(self.shape, [dict(self.counts)], self._weights.copy(), corrections)
 
-    def _adapt(self, events: np.ndarray, counts: np.ndarray) -> None:
+    def _predict(self, events: np.ndarray, counts: np.ndarray) -> None:
+        readings, steps = _look_up(self.shape, [self.counts], events), len(events) // _EVENTS_PER_STEP + 1
+        for step in range(steps):
+            self._adapt(readings[step::steps], events[step::steps], counts[step::steps])
+
+    def _adapt(self, readings: np.ndarray, events: np.ndarray, counts: np.ndarray) -> None:
         """One AdaGrad step for the weights. The map sums slope and curvature, for a Newton step per cell."""
-        readings = _read(self._counters.take(self.shape.slots(events), axis=0))
         inputs, gates, log_odds, cells = _mix(readings, self._weights, events)
         chances = 1 / (1 + np.exp(-log_odds))
         errors = (_of_bytes(_BITS, events) - chances) * counts
@@ -154,40 +164,68 @@ class Learner:
             sums += np.bincount(cells.ravel(), terms.ravel(), len(sums))
 
     def _count(self, events: np.ndarray, counts: np.ndarray) -> None:
-        places = 2 * self.shape.slots(events) + _of_bytes(_BITS, events).astype(np.int64)
-        np.add.at(self._counters.ravel(), places.ravel(), np.broadcast_to(counts, places.shape).ravel())
+        for order in sorted(self.counts, reverse=True):
+            events, places = np.unique(grams_of(events, order), return_inverse=True)
+            counts = np.bincount(places, counts).astype(np.int64)
+            self.counts[order] = self.counts[order].plus(events, counts)
 
 
-def train_mixer(docs: DataFrame, shape: MixerShape = MixerShape()) -> ContextMixer:
+def train_mixer(docs: DataFrame, path: str, shape: MixerShape = MixerShape()) -> tuple[ContextMixer, DataFrame | None]:
     """Learn from the ``text`` of every row. Repeated rows count again, and no rows give even odds for every bit.
 
-    The counts don't depend on how the rows are partitioned. The weights vary slightly with that.
+    Returns the model with its frequent contexts, and the table of the rare ones, if any, in the new folder ``path``.
+    The counts don't depend on how the rows are partitioned, or on ``table_bits``. The weights vary slightly with both.
     """
+    shares = docs.select("text").mapInArrow(
+        partial(_learn_share, shape=shape), "slice bigint, state binary, event bigint, count bigint"
+    )
+    shares = materialize(shares, f"{path}/shares")
     slices = (
-        docs.select("text")
-        .mapInArrow(partial(_learn_share, shape=shape), "slice bigint, state binary")
+        shares.where("slice IS NOT NULL")
         .groupBy("slice")
         .applyInArrow(_add_slices, "slice bigint, state binary")
         .toArrow()
         .sort_by("slice")
     )
     states = [unpack(state.as_py(), np.float32) for state in slices["state"]]
-    return Learner(shape, np.concatenate(states) if states else None).finish()
+    events = shares.where("event IS NOT NULL")
+    frequent, rare = count_contexts(events, shape.orders, 2**shape.table_bits, f"{path}/counts")
+    learner = Learner(shape, np.concatenate(states) if states else None)
+    learner.counts = by_order(frequent, shape.orders)
+    return learner.finish(), rare
 
 
-def code_length(spark: SparkSession, text: Column | str, mixer: ContextMixer) -> Column:
-    """A struct of the ``bits`` that ``mixer`` needs for a text, and the ``n_bytes`` that they encode.
+def with_code_length(rows: DataFrame, mixer: ContextMixer, rare: DataFrame | None, path: str) -> DataFrame:
+    """Add ``code``, a struct of the ``bits`` that the model needs for ``text``, and the ``n_bytes`` that they encode.
 
     The model reads a text as its words, with A to Z lowered, one space between them and a line
-    break at the end. A null or blank text is just that end.
+    break at the end. A null or blank text is just that end. If there are ``rare`` contexts, the rows
+    are stored in the new folder ``path``, in portions, and each portion is joined to those that it needs.
     """
-    shape, arrays = mixer.shape, spark.sparkContext.broadcast((mixer.readings, mixer.weights, mixer.corrections))
+    shape, (held,) = mixer.shape, mixer.counts
+    plain = {order: tuple(counts) for order, counts in held.items()}
+    arrays = rows.sparkSession.sparkContext.broadcast((plain, mixer.weights, mixer.corrections))
 
-    def measure(texts: Texts) -> pa.Array:
-        texts = texts.lowered().single_spaced()
-        return as_struct(bits=ContextMixer(shape, *arrays.value).bits(texts), n_bytes=np.diff(texts.bounds))
+    def frequent() -> dict[int, Counts]:
+        return {order: Counts(*counts) for order, counts in arrays.value[0].items()}
 
-    return per_text(text, measure, "bits double, n_bytes bigint", _PORTION_BYTES)
+    def measure(texts: Texts, *fetched: dict[int, Counts]) -> pa.Array:
+        texts, model = texts.lowered().single_spaced(), ContextMixer(shape, [frequent(), *fetched], *arrays.value[1:])
+        return as_struct(bits=model.bits(texts), n_bytes=np.diff(texts.bounds))
+
+    def measure_portion(portion: pa.Table, fetched: pa.Table) -> pa.Table:
+        code = measure(Texts.of(portion["text"].combine_chunks()), by_order(fetched, shape.orders))
+        return portion.drop_columns("portion").append_column("code", code)
+
+    if rare is None:
+        return rows.withColumn("code", per_text("text", measure, _CODE, _PORTION_BYTES))
+    stored = rows.mapInArrow(
+        lambda batches: _request_contexts(batches, shape, frequent()), _widened(rows, "portion bigint, context bigint")
+    )
+    stored = materialize(stored, path)
+    fetched = stored.selectExpr("portion AS wanted_by", "context").join(rare, "context")
+    portions = stored.where("context IS NULL").drop("context").groupBy("portion")
+    return portions.cogroup(fetched.groupBy("wanted_by")).applyInArrow(measure_portion, _widened(rows, f"code {_CODE}"))
 
 
 class _Mixture(NamedTuple):
@@ -199,8 +237,21 @@ class _Mixture(NamedTuple):
     cells: np.ndarray
 
 
+def _look_up(shape: MixerShape, counts: list[dict[int, Counts]], events: np.ndarray) -> np.ndarray:
+    """The reading for each event, predictor and bit."""
+    readings = np.empty((len(events), len(shape.orders), 8), np.int16)
+    grams, places = events, np.arange(len(events))
+    for predictor, order in sorted(enumerate(shape.orders), key=lambda pair: -pair[1]):
+        grams, shorter = np.unique(grams_of(grams, order), return_inverse=True)
+        places = shorter[places]
+        steps = np.array_split(grams, len(grams) // _GRAMS_READ_AT_ONCE + 1)
+        found = [_read(sum(part[order].of_bits(some) for part in counts)).T.copy() for some in steps]
+        readings[:, predictor] = np.concatenate(found).take(places, axis=0)
+    return readings
+
+
 def _read(counters: np.ndarray) -> np.ndarray:
-    zeros, ones = counters[..., 0] + _PRIOR_COUNT, counters[..., 1] + _PRIOR_COUNT
+    zeros, ones = counters + _PRIOR_COUNT
     readings, seen = np.rint(np.log(ones / zeros) / _ODDS_STEP).astype(np.int16) << 2, zeros + ones
     for level in _FAMILIARITY_LEVELS:
         readings += seen > level + 1
@@ -208,6 +259,7 @@ def _read(counters: np.ndarray) -> np.ndarray:
 
 
 def _mix(readings: np.ndarray, weights: np.ndarray, events: np.ndarray) -> _Mixture:
+    readings = readings.transpose(1, 2, 0).copy()
     inputs, familiarity = (readings >> 2) * _ODDS_STEP, readings & 3
     gates = np.zeros(readings.shape[1:], np.int64)
     for level in range(len(_FAMILIARITY_LEVELS)):
@@ -226,9 +278,44 @@ def _learn_share(batches: Iterator[pa.RecordBatch], shape: MixerShape) -> Iterat
     for batch in in_portions(batches, _PORTION_BYTES):
         learner = learner or Learner(shape)
         learner.learn(Texts.of(batch["text"]).lowered().single_spaced())
+        if sum(len(counts.grams) for counts in learner.counts.values()) > 2**shape.table_bits:
+            yield from _hand_over(learner)
+            learner = None
     if learner:
-        states = [pack(state) for state in np.array_split(learner.state, _MERGED_SLICES)]
-        yield pa.record_batch({"slice": np.arange(len(states)), "state": states})
+        yield from _hand_over(learner)
+
+
+def _hand_over(learner: Learner) -> Iterator[pa.RecordBatch]:
+    """The state in slices, and the counts of the highest order, from which those of the others follow."""
+    states = [pack(state) for state in np.array_split(learner.state, _MERGED_SLICES)]
+    yield from _padded(_SHARE, pa.table({"slice": np.arange(len(states)), "state": states}))
+    events, sums = learner.counts[max(learner.counts)]
+    yield from _padded(_SHARE, pa.table({"event": events.view(np.int64), "count": np.diff(sums)}))
+
+
+def _request_contexts(
+    batches: Iterator[pa.RecordBatch], shape: MixerShape, frequent: dict[int, Counts]
+) -> Iterator[pa.RecordBatch]:
+    """The rows with the number of their ``portion``, and a further row for each ``context`` that a portion lacks."""
+    for number, batch in enumerate(in_portions(batches, _PORTION_BYTES), TaskContext.get().partitionId() << 32):
+        texts, missing = Texts.of(batch["text"]).lowered().single_spaced(), []
+        for begin in range(0, len(texts.data), _BLOCK_BYTES):
+            events = pc.unique(shape.events(texts, begin, min(begin + _BLOCK_BYTES, len(texts.data))))
+            missing.append(missing_contexts(frequent, events.to_numpy()))
+        columns = [*zip(batch.schema.names, batch.schema.types), ("portion", pa.int64()), ("context", pa.int64())]
+        for rows in (pa.table(batch), pa.table({"context": pc.unique(pa.chunked_array(missing))})):
+            yield from _padded(pa.schema(columns), rows.append_column("portion", pa.repeat(number, len(rows))))
+
+
+def _padded(schema: pa.Schema, rows: pa.Table) -> Iterator[pa.RecordBatch]:
+    """``rows`` in small batches, with nulls in the columns of ``schema`` that they lack."""
+    for batch in rows.to_batches(2**16):
+        given = dict(zip(batch.schema.names, batch.columns))
+        yield pa.record_batch({field.name: given.get(field.name, pa.nulls(len(batch), field.type)) for field in schema})
+
+
+def _widened(rows: DataFrame, columns: str) -> StructType:
+    return StructType([*rows.schema.toNullable(), *StructType.fromDDL(columns)])
 
 
 def _add_slices(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

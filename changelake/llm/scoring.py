@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.llm.context_mixing import MixerShape, code_length, train_mixer
+from changelake.llm.context_mixing import MixerShape, train_mixer, with_code_length
 from changelake.llm.corpus import read_documents
 from changelake.llm.memory import small_batches
 from changelake.llm.word_model import FREQUENT_WORDS, WordModel
@@ -30,8 +30,9 @@ def score_documents(
     rows = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
     training = rows.where("NOT held_out")
     with small_batches(spark):
-        words, mixer = WordModel.train(training, f"{scratch}/words", frequent_words), train_mixer(training, shape)
-        measured = rows.withColumns({"tally": words.tally("text"), "code": code_length(spark, "text", mixer)})
+        words = WordModel.train(training, f"{scratch}/words", frequent_words)
+        mixer, rare = train_mixer(training, f"{scratch}/mixer", shape)
+        measured = with_code_length(rows, mixer, rare, f"{scratch}/portions").withColumn("tally", words.tally("text"))
         scored = words.score(measured.drop("text"), f"{scratch}/measured")
     return scored.select(
         "doc_id",

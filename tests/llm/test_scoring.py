@@ -2,6 +2,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changelake.llm import context_mixing
-from changelake.llm.context_mixing import Learner, MixerShape
+from changelake.llm.context_mixing import Learner, MixerShape, train_mixer, with_code_length
 from changelake.llm.scoring import language_model_scores, score_documents
 from changelake.llm.texts import Texts
 from tests.llm.building import (
@@ -103,6 +104,38 @@ def test_a_score_depends_on_neither_neighbours_nor_blocks(mixer, monkeypatch):
     assert mixer.bits(texts_of(*texts)) == pytest.approx(alone, rel=1e-5)
 
 
+def test_a_small_table_does_not_blur_contexts(mixer):
+    unseen = texts_of(prose(999))
+    assert trained(MixerShape(table_bits=8)).bits(unseen) == pytest.approx(mixer.bits(unseen))
+
+
+@pytest.mark.parametrize("order", [0, 2, 7])
+def test_the_counts_of_bits_match_brute_force(order):
+    text, learner = prose(1, 400, "de"), Learner(MixerShape((0, 2, 7), 8))
+    learner.learn(texts_of(text))
+
+    def grams(text):
+        data = bytes(order) + text.encode() + b"\n"
+        return [int.from_bytes(data[at : at + order + 1]) for at in range(len(data) - order)]
+
+    seen = Counter((shift, gram >> shift) for gram in grams(text) for shift in range(8))
+    asked, shifts = sorted(grams(prose(2, 100, "de"))), range(7, -1, -1)
+    expected = [[[seen[shift, gram >> shift & ~1 | bit] for gram in asked] for shift in shifts] for bit in (0, 1)]
+    assert learner.counts[order].of_bits(np.array(asked, np.uint64)).tolist() == expected
+
+
+def test_rare_contexts_are_joined_to_the_same_result(spark, tmp_path):
+    shape, docs = MixerShape((0, 1, 3, 7), 10), frame(spark, odd_documents()).select("doc_id", "text")
+    mixer, rare = train_mixer(docs, str(tmp_path / "mixer"), shape)
+    assert 0 < sum(len(counts.grams) for counts in mixer.counts[0].values()) <= 2**10 < rare.count()
+    rows = with_code_length(docs, mixer, rare, str(tmp_path / "portions")).collect()
+    assert Counter(row[:2] for row in rows) == Counter(row[:2] for row in odd_documents())
+
+    texts, whole = texts_of(*(row.text for row in rows)).lowered().single_spaced(), Learner(shape)
+    whole.learn(texts)
+    assert [row.code.bits for row in rows] == pytest.approx(replace(mixer, counts=[whole.counts]).bits(texts))
+
+
 def test_held_out_text_teaches_nothing_and_gibberish_stands_out(spark):
     # Shuffled letters, made up for the test.
     gibberish = "".join(random.Random(0).sample(prose(0), 500))
