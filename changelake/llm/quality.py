@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from changelake.llm.arrays import as_struct, flattened
 from changelake.llm.corpus import document_key, match_keys, read_documents
-from changelake.llm.robust_covariance import inlier_moments, whitening
+from changelake.llm.robust_covariance import inlier_moments, robust_spread, whitening
 from changelake.llm.text_statistics import COUNTS, text_statistics
 from changelake.operators.skew import look_up
 from changelake.workspace import materialize, new_workspace
@@ -23,8 +23,8 @@ MIN_GROUP_ROWS = 50
 BLOCK_ROWS = 1000
 
 _BASE_RULE = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
-# Each statistic, transformed to be roughly normal, and the least standard deviation to allow it. Without
-# that, a source that never shows a digit would lose every document with a date in it.
+# Each statistic, transformed to be roughly normal, and the most that its floor may be. Without that
+# bound, junk would set the floor of a statistic in which only junk varies.
 _STATISTICS = {
     "ln(word_chars / n_words)": 0.1,
     "sqrt(n_symbols / word_chars)": 0.035,
@@ -35,6 +35,7 @@ _STATISTICS = {
     "sqrt(n_repeat_words / n_words)": 0.15,
 }
 _DIMENSIONS = len(_STATISTICS)
+_HISTOGRAM_STEP = 1e-4
 _MODEL = "center array<double>, matrix array<double>"
 
 
@@ -57,13 +58,14 @@ def judge_quality(
     """
     scratch = new_workspace(docs.sparkSession, "quality")
     counted = docs.select(_verdict_key().alias("key"), text_statistics("text").alias("counts"))
-    vector = ", ".join(f"{statistic} / {unit}D" for statistic, unit in _STATISTICS.items())
     measured = (
         materialize(counted, f"{scratch}/statistics")
         .select("key", "key.group", "counts.*")
         .withColumn("base_failed", F.expr(_BASE_RULE))
-        .withColumn("vector", F.expr(f"IF(base_failed, NULL, array({vector}))"))
     )
+    floors = _floors(measured.where("NOT base_failed"))
+    vector = ", ".join(f"{statistic} / {floor}D" for statistic, floor in floors.items())
+    measured = measured.withColumn("vector", F.expr(f"IF(base_failed, NULL, array({vector}))"))
     vectors = measured.where("NOT base_failed").select("group", "vector").distinct()
     models = materialize(_fit_groups(vectors, min_group_rows, block_rows), f"{scratch}/models")
     return (
@@ -90,6 +92,26 @@ def _verdict_key() -> Column:
     return F.struct(document_key().alias("document"), group.alias("group"))
 
 
+def _floors(measured: DataFrame) -> dict[str, float]:
+    """The least standard deviation to allow each statistic: its robust spread in the corpus. Copies count once.
+
+    Without a floor, a source that never shows a digit would lose every document with a date in it.
+    """
+    histograms = (
+        measured.selectExpr(f"array({', '.join(_STATISTICS)}) AS vector")
+        .distinct()
+        .selectExpr("posexplode(vector) AS (place, value)")
+        .groupBy("place", F.floor(F.col("value") / _HISTOGRAM_STEP).alias("step"))
+        .count()
+        .toArrow()
+    )
+    places, steps, counts = (column.to_numpy() for column in histograms.columns)
+    return {
+        statistic: min(_HISTOGRAM_STEP * robust_spread(steps[places == at], counts[places == at]) or most, most)
+        for at, (statistic, most) in enumerate(_STATISTICS.items())
+    }
+
+
 def _fit_groups(vectors: DataFrame, min_rows: int, block_rows: int) -> DataFrame:
     """The ``model`` of each ``group``: that of the longest prefix of it, its scope, with enough rows."""
     scopes = F.explode(F.expr("array(group, slice(group, 1, 1), slice(group, 1, 0))")).alias("scope")

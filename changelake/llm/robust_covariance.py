@@ -52,6 +52,24 @@ def whitening(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return center, np.linalg.inv(np.linalg.cholesky(covariance))
 
 
+def robust_spread(values: np.ndarray, counts: np.ndarray) -> float:
+    """The standard deviation of a histogram, from its median absolute deviation. Zero if no values differ.
+
+    Values on the median are left out, since they may be most of all. The median deviation of the others is
+    then a higher quantile of all deviations, and is scaled as that quantile of a normal law.
+    """
+    if len(values) < 2:
+        return 0.0
+    deviations = np.abs(values - _median(values, counts))
+    differs = deviations > 0
+    share = counts[differs].sum() / counts.sum()
+    return _median(deviations[differs], counts[differs]) / NormalDist().inv_cdf(1 - share / 4)
+
+
+def _median(values: np.ndarray, counts: np.ndarray) -> float:
+    return float(np.quantile(values, 0.5, weights=counts, method="inverted_cdf"))
+
+
 def _concentrate(points: np.ndarray, rows: np.ndarray, size: int, steps: int) -> np.ndarray:
     for _ in range(steps):
         distances = _squared_distances(points, *_estimate(_moments(points[rows])))

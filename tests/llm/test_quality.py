@@ -22,6 +22,10 @@ def table_like(seed):
     return prose(seed).replace(" ", " | ")
 
 
+def sentences(seed):
+    return ". ".join(sentence.capitalize() for sentence in prose(seed).split(". "))
+
+
 def rejected_ids(spark, rows, **settings):
     return {row.doc_id for row in judge_quality(frame(spark, rows), **settings).collect() if not row.kept}
 
@@ -68,6 +72,15 @@ def test_what_is_usual_for_one_source_is_an_outlier_in_another(spark):
     assert rejected_ids(spark, rows, block_rows=100) == {*range(200, 280), 400, 402}
 
 
+def test_mild_junk_is_rejected_and_clean_documents_stay(spark):
+    rows = [document(n, sentences(n) + " in 1999" * (n % 10 == 0)) for n in range(300)]
+    # Mildly corrupted text, made up for the test: about a third digits, a sixth capitals, and many commas.
+    rows.append(document(300, sentences(300).translate(str.maketrans("en", "30"))))
+    rows.append(document(301, prose(301)[:120].upper() + prose(301)[120:]))
+    rows.append(document(302, sentences(302).replace(" ", ", ")))
+    assert rejected_ids(spark, rows) == {300, 301, 302}
+
+
 def test_a_flood_of_copies_does_not_become_the_norm(spark):
     rows = [document(n, prose(n)) for n in range(80)] + [document(n, table_like(0)) for n in range(80, 400)]
     assert rejected_ids(spark, rows) == set(range(80, 400))
